@@ -1,6 +1,7 @@
 """Names of the columns that most tables are keyed on."""
 
 DAY = "report_date"
+RECEIVED = "received_date"
 MONTH = "month_start"
 L1 = "business_unit_l1"
 L2 = "business_unit_l2"
@@ -10,3 +11,5 @@ TAB = "tab_key"
 
 DAY_UNIT = (DAY, L1, L2)
 CASE_DAY = (DAY, L1, L2, CASE)
+
+DAY_UNIT_TYPES = {DAY: "date", L1: "string", L2: "string"}

@@ -1,5 +1,6 @@
 """Calendar periods, working days and UTC load times, all in closed form without a date table."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -16,10 +17,15 @@ _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400
 
 
-def period_start(day: Column | str, range_name: str) -> Column:
-    """First day of the calendar period that holds ``day``. Weeks start on Monday."""
+def check_range(range_name: str) -> None:
+    """Raise :class:`ValueError` unless the name is one of :data:`RANGES`."""
     if range_name not in RANGES:
         raise ValueError(f"unknown range {range_name!r}; expected one of {RANGES}")
+
+
+def period_start(day: Column | str, range_name: str) -> Column:
+    """First day of the calendar period that holds ``day``. Weeks start on Monday."""
+    check_range(range_name)
     return F.to_date(day) if range_name == "day" else F.trunc(day, range_name)
 
 
@@ -39,6 +45,12 @@ def each_day(first: date, last: date) -> Column:
     return F.explode(F.when(F.lit(first <= last), F.sequence(F.lit(first), F.lit(last))))
 
 
+def among_days(column: str, days: Collection[date]) -> Column:
+    """A row filter for a date column that is pushed down to the scan."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
+
+
 def month_end(day: date) -> date:
     """Last day of the month that holds ``day``."""
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1) - timedelta(days=1)
@@ -50,6 +62,15 @@ def prior_month(as_of: date) -> tuple[date, date]:
     return last.replace(day=1), last
 
 
+def reporting_period(first: date | None, last: date | None, as_of: date) -> tuple[date, date]:
+    """The given first and last day or, without either, those of the month before ``as_of``."""
+    if first is None and last is None:
+        return prior_month(as_of)
+    if first is None or last is None or last < first:
+        raise ValueError(f"a range needs a first and a last day, in that order; got {first} and {last}")
+    return first, last
+
+
 def utc_date(moment: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))

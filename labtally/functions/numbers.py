@@ -41,3 +41,9 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, digits: in
     scaled = _column(numerator).cast("decimal(30,0)") * 10 ** (digits + 1)
     cut_off = F.call_function("div", scaled, F.nullifzero(denominator)).cast("decimal(19,0)")
     return F.round(cut_off * Decimal(1).scaleb(-digits - 1), digits).cast(f"decimal(18,{digits})")
+
+
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the weighted mean of the non-null values; rounding can't take it outside their range."""
+    mean = ratio(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+    return F.least(F.greatest(mean, F.min(value)), F.max(value))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from labtally.columns import CASE, CASE_DAY, L2
 from labtally.functions.numbers import one_if
 from labtally.functions.text import mentions_lab, non_blank
-from labtally.operators.segments import without_segment
+from labtally.operators.segments import with_counted_flag, without_segment
 from labtally.rules import Rules
 
 OTD_MEASURES = ("otd_shipped", "otd_on_time")
@@ -60,7 +60,7 @@ def case_marks() -> dict[str, Column]:
 
 
 def case_days(shipments: DataFrame, *also_by: str) -> DataFrame:
-    """One row per case-day and ``also_by``, with :data:`CASE_MEASURES`, ``tat_rows`` and ``row_count``.
+    """One row per case-day and ``also_by``, with :data:`CASE_MEASURES` and ``tat_rows``.
 
     Spark drops the measures that a caller doesn't use, along with their source columns.
     """
@@ -68,5 +68,18 @@ def case_days(shipments: DataFrame, *also_by: str) -> DataFrame:
         *(F.max(mark).alias(name) for name, mark in case_marks().items()),
         F.sum("tat_business_days").alias("tat_sum"),
         F.count("tat_business_days").alias("tat_rows"),
-        F.count("*").alias("row_count"),
+    )
+
+
+def case_days_both_ways(shipments: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
+    """Case-days with and without the excluded segment, from one scan and one shuffle.
+
+    :data:`CASE_MEASURES` leave the segment out; the same counts with the prefix ``all_`` keep it.
+    """
+    flagged = with_counted_flag(unit_shipments(shipments, rules), accounts, rules.excluded_segment)
+    counted, marks = F.col("counted"), case_marks()
+    return flagged.groupBy(*CASE_DAY).agg(
+        *(F.max(F.when(counted, mark)).alias(name) for name, mark in marks.items()),
+        F.sum(F.when(counted, F.col("tat_business_days"))).alias("tat_sum"),
+        *(F.max(mark).alias(f"all_{name}") for name, mark in marks.items()),
     )

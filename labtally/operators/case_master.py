@@ -8,24 +8,39 @@ from labtally.columns import CASE, FLAG
 
 def case_flags(cases: DataFrame) -> DataFrame:
     """The distinct pairs of case number and analog/digital flag; a null flag is one too."""
-    return cases.where(F.isnotnull(CASE)).select(CASE, FLAG).distinct()
+    return rows_per_flag(cases).drop("case_rows")
+
+
+def rows_per_flag(cases: DataFrame) -> DataFrame:
+    """:func:`case_flags` with the number of master rows behind each pair, as ``case_rows``."""
+    return cases.where(F.isnotnull(CASE)).groupBy(CASE, FLAG).agg(F.count("*").alias("case_rows"))
 
 
 def with_case_details(per_case: DataFrame, details: DataFrame) -> DataFrame:
     """Left-join rows to columns taken from the case master, on the case number as stored.
 
     ``per_case`` must already be added up per case, day and unit. That leaves even a standing case
-    with a third of all lines only a few rows for each day, so the join has no hot key.
+    with a third of all lines only a few rows for each day, so the join has no hot key. The hint
+    keeps Spark from broadcasting a master whose files look small only because they compress well.
     """
-    return per_case.join(details, CASE, "left")
+    return per_case.join(details.hint("merge"), CASE, "left")
+
+
+def several_flags(cases: DataFrame) -> DataFrame:
+    """The cases that a join on their flag would multiply, with ``flag_count`` and ``case_rows``."""
+    per_case = rows_per_flag(cases).groupBy(CASE)
+    return per_case.agg(F.count("*").alias("flag_count"), F.sum("case_rows").alias("case_rows")).where("flag_count > 1")
 
 
 def single_flags(cases: DataFrame) -> DataFrame:
     """Exactly one row per case; conflicting flags count as unknown, so no join can double a fact."""
-    per_flag = cases.where(F.isnotnull(CASE)).groupBy(CASE, FLAG).count()
     flags = F.count(FLAG)
-    return per_flag.groupBy(CASE).agg(
-        F.when(flags == 1, F.max(FLAG)).alias(FLAG),
-        (flags > 1).alias("has_conflict"),
-        F.sum("count").alias("source_rows"),
+    return (
+        rows_per_flag(cases)
+        .groupBy(CASE)
+        .agg(
+            F.when(flags == 1, F.max(FLAG)).alias(FLAG),
+            (flags > 1).alias("has_conflict"),
+            F.sum("case_rows").alias("source_rows"),
+        )
     )

@@ -1,46 +1,92 @@
-"""Joins from a fact to a dimension that stay balanced when one key holds much of the fact."""
+"""Joins from a fact to a dimension that stay balanced when one key holds much of the fact.
+
+Every explicit broadcast in the library goes through this module. Salts are hashes of the row, never
+random, so a retried task deals its rows the same way. ``how`` is "inner", "left", "left_semi" or
+"left_anti".
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
-_SALT = "_salt"
+ROWS_PER_SALT = 100_000
+MOST_SALTED_KEYS = 10_000
+
+_SALT, _SALT_COUNT = "_salt", "_salt_count"
+_BYTES_PER_FIELD = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate is free, but it ignores filters. Where it is too high the rows are measured,
+    since one more pass over a dimension costs far less than a needless shuffle of the facts.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and (_estimated_bytes(rows) <= limit or _measured_bytes(rows) <= limit)
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """``rows`` marked for broadcast if they pass the size check, for a join without hot keys."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def narrowed_to(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``large`` with at least the rows whose ``key`` is in ``batch``, ahead of a join of the two.
+
+    If the batch's keys pass the size check, all other rows are dropped at the scan. A small batch
+    then costs no shuffle of the large side.
+    """
+    keys = batch.select(key).distinct()
+    return large.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else large
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
     """Join ``facts``, batch or streaming, to a dimension that is far smaller than they are.
 
     A dimension that passes the size check is broadcast. Beyond that, the facts of each key are
-    dealt over :data:`SALTS` buckets by the hash of ``spread_by``, and every bucket gets a copy of
-    the dimension row. The salt depends on the row alone, so a retried task deals the same way.
-    ``how`` is "inner", "left", "left_semi" or "left_anti".
+    dealt over :data:`SALTS` buckets by ``spread_by``, and every bucket gets a copy of the dimension
+    row. Adaptive execution splits any bucket that is still too large.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return _salted(facts, spread_by).join(copies, [key, _SALT], how).drop(_SALT)
+    return _salted_join(facts, dimension, key, how, spread_by, F.lit(SALTS))
 
 
 def lookup_large(facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
-    """Like :func:`lookup`, for a dimension that may be as large as the facts.
+    """Like :func:`lookup`, for batch facts and a dimension that is too large to copy as a whole.
 
-    A dimension row is copied only to the buckets in which its key occurs, which is one bucket for
-    most keys. That takes a second pass over the facts.
+    Only the most frequent keys are salted, each in proportion to its rows, which takes a count of
+    the facts' keys. All other keys join as they are.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    salted = _salted(facts, spread_by)
-    copies = salted.select(key, _SALT).distinct().join(dimension, key)
-    return salted.join(copies, [key, _SALT], how).drop(_SALT)
+    frequent = facts.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
+    hot = frequent.orderBy(F.desc("count"), key).limit(MOST_SALTED_KEYS)
+    salt_counts = hot.select(F.col(key).alias("_hot_key"), F.ceil(F.col("count") / ROWS_PER_SALT).alias(_SALT_COUNT))
+
+    def with_salt_count(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(salt_counts), F.equal_null(key, "_hot_key"), "left").drop("_hot_key")
+
+    salts = F.coalesce(_SALT_COUNT, F.lit(1))
+    return _salted_join(with_salt_count(facts), with_salt_count(dimension), key, how, spread_by, salts)
+
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str], salts: Column
+) -> DataFrame:
+    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return salted.join(copies.hint("merge"), [key, _SALT], how).drop(_SALT, _SALT_COUNT)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _salted(facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+def _measured_bytes(rows: DataFrame) -> int:
+    texts = [F.zeroifnull(F.octet_length(column)) for column, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

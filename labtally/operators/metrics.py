@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import TAB
 from labtally.functions.numbers import money, ratio, rounded_ratio
+from labtally.operators.joins import small
 
 _CUT_POINT = "decimal(18,4)"
 
@@ -80,8 +81,8 @@ def meets(numerator: Column, denominator: Column, cut_point: Column, higher_is_b
     return F.when(higher_is_better, margin >= 0).otherwise(margin <= 0)
 
 
-def as_cards(totals: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
-    """One row per ``keys`` and ``metric``, with ``metric_value`` and the exact figure in ``card``."""
+def exact_cards(metrics: Sequence[Metric]) -> Column:
+    """An array with one struct per metric: its name, its exact figure and how it is judged."""
     cards = [
         F.struct(
             F.lit(metric.name).alias("metric"),
@@ -92,9 +93,18 @@ def as_cards(totals: DataFrame, keys: Sequence[str], metrics: Sequence[Metric])
         )
         for metric in metrics
     ]
-    return totals.select(*keys, F.explode(F.array(*cards)).alias("card")).select(
-        *keys, "card.metric", ratio("card.numerator", "card.denominator").alias("metric_value"), "card"
-    )
+    return F.array(*cards)
+
+
+def as_cards(totals: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
+    """One row per ``keys`` and ``metric``, with ``metric_value`` and the exact figure in ``card``."""
+    cards = totals.select(*keys, F.explode(exact_cards(metrics)).alias("card"))
+    return cards.select(*keys, "card.metric", card_value("card").alias("metric_value"), "card")
+
+
+def card_value(card: str) -> Column:
+    """The figure of a card column as an unrounded double."""
+    return ratio(f"{card}.numerator", f"{card}.denominator")
 
 
 def card_status(cut_point: str) -> Column:
@@ -116,7 +126,7 @@ def judge(cards: DataFrame, targets: DataFrame) -> DataFrame:
     The tab's target for that very metric and range applies if there is one, else the standard.
     """
     return (
-        cards.join(targets, [TAB, "range_name", "metric"], "left")
+        cards.join(small(targets), [TAB, "range_name", "metric"], "left")
         .withColumn("cut_point", F.coalesce("target_value", "card.standard"))
         .withColumn("status", card_status("cut_point"))
         .drop("target_value")

@@ -1,6 +1,6 @@
 """The date window of each scorecard range for an as-of date."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from labtally.columns import DAY, L2, TAB
 from labtally.functions.calendar import WorkCalendar, period_start
 from labtally.operators.case_days import CASE_MEASURES
 from labtally.operators.tabs import under_each_tab
-from labtally.operators.totals import add_up, stack
+from labtally.operators.totals import measures_of, only, stack, stacked_totals
 
 LIVE_RANGES = ("day", "week")
 PRIOR_MONTH = "prior_month"
@@ -31,7 +31,7 @@ def each_window(as_of: Column, range_names: Sequence[str], calendar: WorkCalenda
             bounds = (period_start(last, "month"), last, last)
         else:
             bounds = (period_start(as_of, name), as_of, as_of if name in LIVE_RANGES else last_business_day)
-        return F.struct(*(part.alias(column) for part, column in zip((F.lit(name), *bounds), WINDOW)))
+        return F.struct(*(part.alias(column) for part, column in zip((F.lit(name), *bounds), WINDOW, strict=True)))
 
     return F.inline(F.array(*map(window, range_names)))
 
@@ -43,19 +43,18 @@ def in_any_window(as_of: date, range_names: Sequence[str]) -> Column:
 
 
 def window_totals(
-    rows: DataFrame,
-    tabs: DataFrame,
-    measures: Sequence[str],
-    as_of: date,
-    range_names: Sequence[str],
-    calendar: WorkCalendar,
+    sources: Iterable[DataFrame], tabs: DataFrame, as_of: date, range_names: Sequence[str], calendar: WorkCalendar
 ) -> DataFrame:
-    """Sums for every tab and range, even without data, with each measure cut at its own end date."""
+    """Sums for every tab and range, even without data, with each measure cut at its own end date.
+
+    The sources are read once for all ranges; only their daily totals are repeated per range.
+    """
     windows = each_window(F.lit(as_of), range_names, calendar)
-    daily = under_each_tab(add_up(rows, [DAY, L2], measures), tabs).select("*", windows)
+    daily = stacked_totals(only(sources, in_any_window(as_of, range_names)), [DAY, L2])
+    per_window = stack(under_each_tab(daily, tabs), tabs.select(TAB)).select("*", windows)
 
     def within_window(measure: str) -> Column:
         end = "ratio_end" if measure in CASE_MEASURES else "revenue_end"
         return F.expr(f"sum({measure}) FILTER (WHERE {DAY} BETWEEN start_date AND {end}) AS {measure}")
 
-    return stack(daily, tabs.select(TAB, windows)).groupBy(TAB, *WINDOW).agg(*map(within_window, measures))
+    return per_window.groupBy(TAB, *WINDOW).agg(*map(within_window, measures_of(daily)))

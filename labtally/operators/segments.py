@@ -1,25 +1,32 @@
-"""Market segments of accounts, and the exclusion of one of them from the shipments."""
+"""Market segments of accounts, and the exclusion of one of them from the shipments.
 
-from pyspark.sql import DataFrame
+Account numbers match once both sides are trimmed; letter case matters in them, but not in segments.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, DAY
 from labtally.functions.text import folded, non_blank
-from labtally.operators.joins import lookup
+from labtally.operators.joins import lookup, lookup_large
+
+ACCOUNT = "account_key"
+_SPREAD = (CASE, DAY)
 
-_ACCOUNT = "account_key"
 
+def in_segment(segment: str | None) -> Column:
+    """Whether a row of the account master names ``segment``."""
+    return folded("market_segment") == folded(F.lit(segment))
 
-def segment_accounts(accounts: DataFrame, segment: str) -> DataFrame:
+
+def segment_accounts(accounts: DataFrame, segment: str | None) -> DataFrame:
     """The trimmed numbers of the accounts that any master row places in ``segment``."""
-    members = accounts.where(folded("market_segment") == folded(F.lit(segment)))
-    return members.select(F.trim("account_number").alias(_ACCOUNT)).distinct()
+    return accounts.where(in_segment(segment)).select(F.trim("account_number").alias(ACCOUNT)).distinct()
 
 
-def match_accounts(shipments: DataFrame, per_account: DataFrame, how: str) -> DataFrame:
-    """Join shipments to one row per account on the trimmed number; letter case matters."""
-    keyed = shipments.withColumn(_ACCOUNT, F.trim("account_id"))
-    return lookup(keyed, per_account, _ACCOUNT, how, spread_by=(CASE, DAY)).drop(_ACCOUNT)
+def match_accounts(shipments: DataFrame, some_accounts: DataFrame, how: str) -> DataFrame:
+    """Join shipments to a selection of accounts, such as that of :func:`segment_accounts`."""
+    return lookup(_keyed(shipments), some_accounts, ACCOUNT, how, _SPREAD).drop(ACCOUNT)
 
 
 def without_segment(shipments: DataFrame, accounts: DataFrame, segment: str | None) -> DataFrame:
@@ -29,21 +36,32 @@ def without_segment(shipments: DataFrame, accounts: DataFrame, segment: str | No
     return match_accounts(shipments, segment_accounts(accounts, segment), "left_anti")
 
 
+def with_counted_flag(shipments: DataFrame, accounts: DataFrame, segment: str | None) -> DataFrame:
+    """All shipments, with ``counted`` true on those that :func:`without_segment` keeps."""
+    members = segment_accounts(accounts, segment).withColumn("counted", F.lit(False))
+    return match_accounts(shipments, members, "left").fillna({"counted": True})
+
+
 def with_segment(shipments: DataFrame, accounts: DataFrame, dominant: str | None) -> DataFrame:
     """Shipments with exactly one lower-cased ``segment`` each.
 
     An account with several segments is in ``dominant`` if that is one of them, as it is for the
     exclusion, and otherwise "mixed". An account without any is "unknown".
     """
-    segment, winner = folded("market_segment"), folded(F.lit(dominant))
+    segment = folded("market_segment")
     per_account = (
         accounts.where(non_blank("market_segment"))
-        .groupBy(F.trim("account_number").alias(_ACCOUNT))
+        .groupBy(F.trim("account_number").alias(ACCOUNT))
         .agg(
-            F.when(F.bool_or(segment == winner), winner)
+            F.when(F.bool_or(in_segment(dominant)), folded(F.lit(dominant)))
             .when(F.min(segment) == F.max(segment), F.min(segment))
             .otherwise("mixed")
             .alias("segment")
         )
     )
-    return match_accounts(shipments, per_account, "left").fillna({"segment": "unknown"})
+    matched = lookup_large(_keyed(shipments), per_account, ACCOUNT, "left", _SPREAD)
+    return matched.drop(ACCOUNT).fillna({"segment": "unknown"})
+
+
+def _keyed(shipments: DataFrame) -> DataFrame:
+    return shipments.withColumn(ACCOUNT, F.trim("account_id"))

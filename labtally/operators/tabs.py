@@ -4,15 +4,15 @@
 misspelt or padded unit is still counted, and the named tabs and "other" always add up to "all".
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally.columns import L2, TAB
 from labtally.functions.text import non_blank
-from labtally.operators.joins import lookup
-from labtally.operators.totals import add_up, stack
+from labtally.operators.joins import lookup, small
+from labtally.operators.totals import Keys, add_up, stack, stacked_totals
 
 ALL = "all"
 OTHER = "other"
@@ -20,8 +20,8 @@ OTHER = "other"
 
 def with_own_tab(rows: DataFrame, tabs: DataFrame, spread_by: Sequence[str] = (L2,)) -> DataFrame:
     """Rows with a non-blank L2, each with the ``tab_key`` of its named tab or of "other"."""
-    named = tabs.select(L2, TAB)
-    return lookup(rows.where(non_blank(L2)), named, L2, "left", spread_by).fillna({TAB: OTHER})
+    matched = lookup(rows.where(non_blank(L2)), tabs.select(L2, TAB), L2, "left", spread_by)
+    return matched.withColumn(TAB, F.coalesce(TAB, F.lit(OTHER)))
 
 
 def under_each_tab(rows: DataFrame, tabs: DataFrame, spread_by: Sequence[str] = (L2,)) -> DataFrame:
@@ -30,30 +30,26 @@ def under_each_tab(rows: DataFrame, tabs: DataFrame, spread_by: Sequence[str] =
 
 
 def tab_totals(
-    rows: DataFrame,
-    tabs: DataFrame,
-    keys: Sequence[Column | str],
-    measures: Sequence[str],
-    grid: DataFrame | None = None,
+    sources: Iterable[DataFrame], tabs: DataFrame, keys: Keys = (), grid: DataFrame | None = None
 ) -> DataFrame:
-    """Sums of ``measures`` per tab and ``keys``.
+    """The sums of all the sources' measures per tab and ``keys``.
 
-    Rows are first added up per unit, so only those few totals are matched to tabs and doubled for
-    "all". ``grid`` lists combinations of tab and keys that get a row even without data.
+    Each source is first added up per unit, so only those few totals are matched to tabs and doubled
+    for "all". ``grid`` lists combinations of tab and keys that get a row even without data.
     """
-    per_unit = add_up(rows, [*keys, L2], measures)
-    key_names = per_unit.columns[: len(keys)]
+    per_unit = stacked_totals(sources, [*keys, L2])
     per_tab = under_each_tab(per_unit, tabs)
-    return add_up(per_tab if grid is None else stack(per_tab, grid), [TAB, *key_names], measures)
+    return add_up(per_tab if grid is None else stack(per_tab, grid), [TAB, *per_unit.columns[: len(keys)]])
 
 
-def every_tab(totals: DataFrame, tabs: DataFrame) -> DataFrame:
-    """One row per tab in display order, with its position, its label and its totals if it has any."""
-    return tabs.drop(L2).join(totals, TAB, "left").coalesce(1).orderBy("tab_pos")
+def totals_in_tab_order(sources: Iterable[DataFrame], tabs: DataFrame) -> DataFrame:
+    """One row for each of the ten tabs, with or without data, with its position and its label."""
+    totals = tab_totals(sources, tabs, grid=tabs.select(TAB))
+    return totals.join(small(tabs.drop(L2)), TAB).coalesce(1).orderBy("tab_pos")
 
 
 def tab_filter(tabs: DataFrame, tab_key: str) -> Column:
-    """A row filter for one tab, made of literals so that it reaches the Parquet scan."""
+    """A row filter for one of the ten tabs, made of literals so that it reaches the Parquet scan."""
     units = dict(tabs.select(TAB, L2).collect())
     if tab_key not in units:
         raise ValueError(f"unknown tab {tab_key!r}; expected one of {sorted(units)}")

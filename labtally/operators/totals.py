@@ -1,7 +1,8 @@
-"""Lining up several sources by stacking and summing them.
+"""Adding up measures, and lining several sources up by stacking their totals.
 
-This stands in for chains of full outer joins. It needs one shuffle, of partial sums; null keys line
-up with each other; and a group that a source lacks gets null for that source's measures.
+Dates and texts label a row; its numbers are additive measures. Stacking and summing stands in for
+chains of full outer joins: only partial sums are shuffled, null keys line up with each other, and a
+group that a source lacks gets null for that source's measures.
 """
 
 from collections.abc import Iterable, Sequence
@@ -9,6 +10,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+Keys = Sequence[Column | str]
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -16,11 +20,38 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def only(sources: Iterable[DataFrame], condition: Column) -> list[DataFrame]:
+    """Each source with the same row filter applied."""
+    return [rows.where(condition) for rows in sources]
+
+
+def measures_of(rows: DataFrame, keys: Keys = ()) -> list[str]:
+    """The numeric columns of ``rows`` that aren't among ``keys``."""
+    names = {key for key in keys if isinstance(key, str)}
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType) and field.name not in names]
+
+
+def labels_of(rows: DataFrame) -> list[str]:
+    """The columns of ``rows`` that aren't numeric."""
+    return [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+
+
 def sums(measures: Iterable[str]) -> list[Column]:
     """A sum of each measure under its own name."""
     return [F.expr(f"sum({measure}) AS {measure}") for measure in measures]
 
 
-def add_up(rows: DataFrame, keys: Sequence[Column | str], measures: Iterable[str]) -> DataFrame:
-    """One row per ``keys`` with the sum of each measure; null where there is nothing to sum."""
-    return rows.groupBy(*keys).agg(*sums(measures))
+def add_up(rows: DataFrame, keys: Keys) -> DataFrame:
+    """One row per ``keys`` with the sum of every measure; null where there is nothing to sum."""
+    return rows.groupBy(*keys).agg(*sums(measures_of(rows, keys)))
+
+
+def stacked_totals(sources: Iterable[DataFrame], keys: Keys) -> DataFrame:
+    """Each source's own totals per ``keys``, stacked. The keys are the leading columns."""
+    return stack(*(add_up(rows, keys) for rows in sources))
+
+
+def side_by_side(sources: Iterable[DataFrame], keys: Keys) -> DataFrame:
+    """One row per ``keys`` found in any source, with the totals of all sources."""
+    totals = stacked_totals(sources, keys)
+    return add_up(totals, totals.columns[: len(keys)])

@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 from labtally.columns import DAY
 from labtally.functions.calendar import WorkCalendar
 
+DATE_FLOOR = date(2024, 4, 1)
+
+# The business units (L2) that each top-level unit (L1) holds.
+TAXONOMY = {
+    "Full Arch": ("Full Arch",),
+    "High Esthetics": ("High Esthetics",),
+    "Restorative": ("Crown & Bridge", "Implant"),
+    "Removable": ("Analog Denture", "Nightguard", "Printed Product"),
+    "Other": ("Hardware", "Samples", "Model", "Other", "Shipping", "Alloy"),
+}
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -21,7 +32,7 @@ class Rules:
         calendar: The days on which the labs work.
     """
 
-    date_floor: date | None = date(2024, 4, 1)
+    date_floor: date | None = DATE_FLOOR
     excluded_segment: str | None = "university"
     calendar: WorkCalendar = WorkCalendar()
 

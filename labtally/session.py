@@ -1,7 +1,8 @@
 """A Spark session set up for these jobs, and a way to overlap independent actions on it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,9 @@ Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,6 +30,19 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def setting_unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a SQL setting within a block, unless the session has made its own choice."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on a handful of items at once, so that their Spark jobs share the cluster.
 

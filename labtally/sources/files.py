@@ -1,29 +1,34 @@
-"""Marker files on whichever file system Spark writes to. Nothing here deletes anything."""
+"""Small text files on whichever file system Spark writes to."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its folders, unless it is there already."""
-    file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Make ``text`` the content of a file, creating its folders as needed."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder doesn't exist."""
-    file_system, location = _locate(spark, folder)
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a file; empty if there is none."""
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SchemaMismatch(ValueError):
@@ -31,6 +31,10 @@ class Table:
         """The declared columns of ``rows``, in their declared order and types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in the table's shape."""
+        return self.shape(spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in self.columns)))
+
     def check(self, rows: DataFrame) -> None:
         """Raise :class:`SchemaMismatch` unless ``rows`` has every declared column in its type."""
         found = dict(rows.dtypes)

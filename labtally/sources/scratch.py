@@ -3,9 +3,50 @@
 import re
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labtally.sources.files import locate
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in shared scratch space that no other run uses."""
+    return f"{_shared_root(spark)}/labtally-{label}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """A new folder for one run's intermediate tables.
+
+    As a context manager it removes that folder at the end. A query whose lazy result still reads
+    from the folder doesn't enter it, and leaves the clean-up to the cluster's retention policy.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = fresh_folder(spark, label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, own_folder = locate(self._spark, self._folder)
+        file_system.delete(own_folder, True)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into the folder and read them from there.
+
+        This cuts lineage in a way that survives the loss of executors, and it gives the joins that
+        follow a true size to plan with.
+        """
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -16,19 +57,3 @@ def _shared_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="labtally-"))
     return context.getCheckpointDir()
-
-
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in shared scratch space that no other run uses."""
-    return f"{_shared_root(spark)}/labtally-{label}-{uuid.uuid4().hex}"
-
-
-def written(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them from there.
-
-    This cuts lineage in a way that survives the loss of executors, and it gives the joins that
-    follow a true size to plan with.
-    """
-    folder = fresh_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import DAY
-from labtally.functions.calendar import month_start
+from labtally.functions.calendar import among_days, month_start
 from labtally.sources import files
 from labtally.sources.schema import Fact, Mart, Table
 from labtally.sources.scratch import fresh_folder
 
 PARTITION = "report_month"
-COMPLETE = "_SUCCESS"
-WITHDRAWN = "_WITHDRAWN"
+
+_COMPLETE = "_SUCCESS"
+_WITHDRAWN = "withdrawn"
+_MART_WRITERS = 16
 
 
 class NotPublished(LookupError):
@@ -26,7 +28,10 @@ class Store:
 
     Marts and facts are partitioned by month and sorted by day, so a date range reads only its own
     months. A mart has only a few rows a day; a folder per day would be all overhead.
-    A table takes one writer at a time.
+
+    Jobs keep their progress in *notes* inside a table's folder, where readers don't see them. So
+    the two can't drift apart: publishing a table in full also clears its notes. A table takes one
+    writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -39,34 +44,16 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table is completely written and in service."""
-        return self._marked(table, COMPLETE) and not self._marked(table, WITHDRAWN)
-
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Publish ``rows`` as the whole content of the table, in place of any earlier content."""
-        self._writer(table, rows, "static").parquet(self.path(table))
-
-    def write_months(self, mart: Mart, rows: DataFrame, months: Collection[date] = ()) -> None:
-        """Replace the months that ``rows`` fall in, and empty those of ``months`` that get no row.
-
-        The files of all other months stay as they are. The mart is created if it doesn't exist.
-        """
-        if self._marked(mart, WITHDRAWN):
-            raise NotPublished(f"{mart.name} is withdrawn; publish it in full before updating it")
-        self._writer(mart, rows, "dynamic").parquet(self.path(mart))
-        if months:
-            for emptied in set(months) - set(months_of(rows)):
-                mart.shape(rows).limit(0).write.parquet(f"{self.path(mart)}/{PARTITION}={emptied}", "overwrite")
-        files.touch(self.spark, f"{self.path(mart)}/{COMPLETE}")
-
-    def write_partitions(self, table: Table, rows: DataFrame, column: str) -> None:
-        """Replace only the rows that share a value of ``column`` with ``rows``."""
-        self._writer(table, rows, "dynamic").partitionBy(column).parquet(self.path(table))
-        files.touch(self.spark, f"{self.path(table)}/{COMPLETE}")
+        return files.exists(self.spark, f"{self.path(table)}/{_COMPLETE}") and not self.note(table, _WITHDRAWN)
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table."""
         return self._scan(table).select(*table.columns)
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """All rows of a table that a job may not have started yet."""
+        return self.read(table) if self.has(table) else table.empty(self.spark)
+
     def read_range(self, table: Mart | Fact, first: date, last: date) -> DataFrame:
         """The rows from ``first`` through ``last``; files of other months are not opened."""
         in_range = F.col(PARTITION).between(first.replace(day=1), last) & F.col(DAY).between(first, last)
@@ -74,11 +61,34 @@ class Store:
 
     def read_months(self, table: Mart | Fact, months: Collection[date]) -> DataFrame:
         """The rows of the months that start on the given days."""
-        return self._scan(table).where(F.col(PARTITION).isin(list(months))).select(*table.columns)
+        return self._scan(table).where(among_days(PARTITION, months)).select(*table.columns)
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Publish ``rows`` as the whole content of the table, in place of any earlier content."""
+        self._writer(table, rows).option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite")
+
+    def write_empty(self, table: Table) -> None:
+        """Publish the table without any rows."""
+        self.write(table, table.empty(self.spark))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table, which is created if it doesn't exist."""
+        self._writer(table, rows).parquet(self.path(table), "append")
+
+    def write_partitions(self, table: Table, rows: DataFrame, column: str) -> None:
+        """Replace only the rows that share a value of ``column`` with ``rows``."""
+        self._overwrite_partitions(table, self._writer(table, rows).partitionBy(column))
 
-    def register_view(self, table: Table) -> None:
-        """Make the table available to ``spark.sql`` under its name."""
-        self._scan(table).createOrReplaceTempView(table.name)
+    def write_months(self, mart: Mart, rows: DataFrame, even_if_empty: Collection[date] = ()) -> None:
+        """Replace the months that ``rows`` fall in, and those of ``even_if_empty`` in any case.
+
+        The files of all other months stay as they are. The mart is created if it doesn't exist.
+        """
+        folders = {month: f"{self.path(mart)}/{PARTITION}={month}" for month in even_if_empty}
+        outdated = {month for month, folder in folders.items() if files.exists(self.spark, folder)}
+        self._overwrite_partitions(mart, self._writer(mart, rows))
+        for month in outdated and outdated.difference(months_of(rows)):
+            mart.empty(self.spark).write.parquet(folders[month], "overwrite")
 
     def withdraw(self, table: Table) -> None:
         """Take a table out of the store until it is published again.
@@ -87,22 +97,19 @@ class Store:
         inspection, and the next publish replaces them.
         """
         if files.exists(self.spark, self.path(table)):
-            files.touch(self.spark, f"{self.path(table)}/{WITHDRAWN}")
-
-    def record(self, job: str, entry: str) -> None:
-        """Note a step of a job as done. The note is an empty file, so it can't be half written."""
-        files.touch(self.spark, f"{self.root}/_progress/{job}/{entry}")
+            self.set_note(table, _WITHDRAWN, "yes")
 
-    def is_recorded(self, job: str, entry: str) -> bool:
-        """Whether :meth:`record` has noted this step."""
-        return files.exists(self.spark, f"{self.root}/_progress/{job}/{entry}")
+    def note_path(self, table: Table, name: str) -> str:
+        """Where a note of the table is kept."""
+        return f"{self.path(table)}/_notes/{name}"
 
-    def progress(self, job: str) -> list[str]:
-        """All the steps noted for a job, sorted."""
-        return files.names_in(self.spark, f"{self.root}/_progress/{job}")
+    def note(self, table: Table, name: str) -> str:
+        """The text of a note; empty if it was never set."""
+        return files.read_text(self.spark, self.note_path(table, name))
 
-    def _marked(self, table: Table, marker: str) -> bool:
-        return files.exists(self.spark, f"{self.path(table)}/{marker}")
+    def set_note(self, table: Table, name: str, text: str) -> None:
+        """Keep a short text with the table."""
+        files.write_text(self.spark, self.note_path(table, name), text)
 
     def _scan(self, table: Table) -> DataFrame:
         if not self.has(table):
@@ -110,25 +117,29 @@ class Store:
         schema = f"{table.ddl}, {PARTITION} date" if isinstance(table, Mart | Fact) else table.ddl
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def _writer(self, table: Table, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        table.check(rows)
-        rows = rows.select(*table.columns)
-        if isinstance(table, Mart | Fact):
-            writer = self._by_month(table, rows).write.partitionBy(PARTITION)
-        else:
-            writer = rows.write
-        return writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-
-    def _by_month(self, table: Mart | Fact, rows: DataFrame) -> DataFrame:
+    def _overwrite_partitions(self, table: Table, writer: DataFrameWriter) -> None:
+        if self.note(table, _WITHDRAWN):
+            raise NotPublished(f"{table.name} is withdrawn; publish it in full before updating it")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
+        files.write_text(self.spark, f"{self.path(table)}/{_COMPLETE}")
+
+    @staticmethod
+    def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         """One file per month of a mart; for a fact, Spark splits each month into files of even size."""
-        rows = rows.withColumn(PARTITION, month_start())
-        if isinstance(table, Fact):
-            rows = rows.hint("rebalance", PARTITION)
-        else:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, PARTITION)
-        return rows.sortWithinPartitions(PARTITION, DAY)
+        table.check(rows)
+        if not isinstance(table, Mart | Fact):
+            return rows.select(*table.columns).write
+        dated = rows.select(*table.columns, month_start().alias(PARTITION))
+        is_large = isinstance(table, Fact)
+        by_month = dated.hint("rebalance", PARTITION) if is_large else dated.repartition(_MART_WRITERS, PARTITION)
+        return by_month.sortWithinPartitions(PARTITION, DAY).write.partitionBy(PARTITION)
+
+
+def days_of(rows: DataFrame) -> list[date]:
+    """The days that dated rows fall on, in order. The calendar bounds this list."""
+    return sorted(day for (day,) in rows.select(DAY).distinct().collect() if day)
 
 
 def months_of(rows: DataFrame) -> list[date]:
-    """The first days of the months that dated rows fall in; the calendar bounds this list."""
-    return sorted(month for (month,) in rows.select(month_start()).distinct().collect() if month)
+    """The first days of the months that dated rows fall in, in order."""
+    return days_of(rows.select(month_start().alias(DAY)))

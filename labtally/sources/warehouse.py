@@ -138,6 +138,26 @@ class Warehouse:
         """At most one target per tab, metric and range."""
         return self.read(TARGETS)
 
+    @cached_property
+    def revenue_feed(self) -> DataFrame:
+        """The nightly revenue snapshot that the scorecard shows."""
+        return self.read(REVENUE_FEED)
+
+    @cached_property
+    def snapshot_revenue_feed(self) -> DataFrame:
+        """A second nightly revenue snapshot, which attributes some work to other units."""
+        return self.read(SNAPSHOT_REVENUE_FEED)
+
+    @cached_property
+    def otd_feed(self) -> DataFrame:
+        """The nightly snapshot of shipped and on-time cases, with all market segments."""
+        return self.read(OTD_FEED)
+
+    @cached_property
+    def tat_feed(self) -> DataFrame:
+        """The nightly turnaround snapshot, with all market segments."""
+        return self.read(TAT_FEED)
+
 
 def read_checked(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read Parquet under a declared schema, failing at once on a missing or mistyped column.
