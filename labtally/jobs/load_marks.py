@@ -1,0 +1,44 @@
+"""How far the loads of a source have been worked into stored marts, by their ``loaded_at`` time."""
+
+from collections.abc import Iterable
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labtally.sources.schema import Table
+from labtally.sources.store import Store
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+def end_of_loads(rows: DataFrame) -> datetime:
+    """The first instant after the latest load among ``rows``."""
+    (latest,) = rows.agg(F.unix_micros(F.max("loaded_at"))).first()
+    return _EPOCH if latest is None else _EPOCH + timedelta(microseconds=latest + 1)
+
+
+def loaded_before(rows: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that had arrived before ``moment``."""
+    return rows.where(F.col("loaded_at") < moment)
+
+
+def loaded_since(rows: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that arrived at ``moment`` or later."""
+    return rows.where(F.col("loaded_at") >= moment)
+
+
+def read_mark(store: Store, marts: Iterable[Table], source: Table) -> datetime | None:
+    """The moment before which all of ``marts`` hold the loads of ``source``; none if any can't tell."""
+    notes = [store.note(mart, _note_name(source)) if store.has(mart) else "" for mart in marts]
+    return min(map(datetime.fromisoformat, notes)) if all(notes) else None
+
+
+def write_mark(store: Store, marts: Iterable[Table], source: Table, moment: datetime) -> None:
+    """Record that ``marts`` hold all loads of ``source`` before ``moment``."""
+    for mart in marts:
+        store.set_note(mart, _note_name(source), moment.isoformat())
+
+
+def _note_name(source: Table) -> str:
+    return f"{source.name}_loaded_before"

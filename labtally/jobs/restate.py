@@ -1,0 +1,88 @@
+"""Restating stored history when accounts move into the excluded segment.
+
+The exclusion has no start date, so one new master row takes an account's whole past off the board.
+Only the days on which such an account shipped are counted again.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from labtally.columns import DAY, DAY_UNIT, DAY_UNIT_TYPES
+from labtally.functions.calendar import among_days
+from labtally.jobs.load_marks import end_of_loads, loaded_before, read_mark, write_mark
+from labtally.jobs.refresh import replace_case_days
+from labtally.operators.case_days import counted_shipments, unit_shipments
+from labtally.operators.segments import ACCOUNT, in_segment, match_accounts
+from labtally.operators.totals import add_up, stack
+from labtally.plans.marts.operations import CASE_MARTS, OTD_MART, daily_case_totals, daily_deliveries
+from labtally.rules import DEFAULT_LOAD_CUTOFF, STANDARD_RULES, Rules
+from labtally.sources.schema import Table
+from labtally.sources.scratch import Scratch
+from labtally.sources.store import Store, days_of
+from labtally.sources.updates import finish_pending
+from labtally.sources.warehouse import ACCOUNTS, Warehouse
+
+_COUNTS = ("old_shipped", "old_on_time", "new_shipped", "new_on_time")
+
+RESTATEMENTS = Table(
+    "otd_restatements",
+    {**DAY_UNIT_TYPES, **dict.fromkeys(_COUNTS, "int"), "change_kind": "string", "restatement": "string"},
+)
+
+
+def restate(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Take newly excluded accounts out of the stored case marts; return the OTD rows that changed.
+
+    The changes are logged under the time of the latest account load before any mart is touched. A
+    rerun leaves the marts as they are and returns the same log.
+    """
+    marts = [mart for mart in CASE_MARTS if mart is OTD_MART or store.has(mart)]
+    since, until = read_mark(store, marts, ACCOUNTS), end_of_loads(warehouse.accounts)
+    restatement = f"{until:%Y%m%dT%H%M%S.%f}"
+    if since is None or since < until:
+        finish_pending(store, OTD_MART)
+        days = days_of(_newly_excluded_shipments(warehouse, since, rules))
+        on_those_days = among_days(DAY, days)
+        shipments = counted_shipments(warehouse.shipments.where(on_those_days), warehouse.accounts, rules)
+        needed = [measure for mart in marts for measure in mart.measures]
+        with Scratch(store.spark, "restate") as scratch:
+            daily = scratch.hold(daily_case_totals(shipments).select(*DAY_UNIT, *needed))
+            changes = _changes(store.read(OTD_MART).where(on_those_days), OTD_MART.from_totals(daily))
+            log = RESTATEMENTS.shape(changes.withColumn("restatement", F.lit(restatement)))
+            store.write_partitions(RESTATEMENTS, log, "restatement")
+            replace_case_days(store, marts, daily, days)
+        write_mark(store, marts, ACCOUNTS, until)
+    return store.read_or_empty(RESTATEMENTS).where(F.col("restatement") == restatement).drop("restatement")
+
+
+def restate_segment_changes(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = DEFAULT_LOAD_CUTOFF, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Drill: what the accounts loaded from ``cutoff`` on change in the OTD history.
+
+    The mart is built in a scratch store under the earlier accounts and then restated twice, as it
+    would be after a scheduler's retry.
+    """
+    store, warehouse = Store(spark), Warehouse(spark, data_dir)
+    earlier_accounts = loaded_before(warehouse.accounts, cutoff)
+    store.write(OTD_MART, daily_deliveries(counted_shipments(warehouse.shipments, earlier_accounts, rules)))
+    write_mark(store, [OTD_MART], ACCOUNTS, cutoff)
+    restate(store, warehouse, rules=rules)
+    return restate(store, warehouse, rules=rules)
+
+
+def _newly_excluded_shipments(warehouse: Warehouse, since: datetime | None, rules: Rules) -> DataFrame:
+    """Shipments of accounts that entered the segment from ``since`` on, or at any time without it."""
+    members = warehouse.accounts.where(in_segment(rules.excluded_segment))
+    entries = members.groupBy(F.trim("account_number").alias(ACCOUNT)).agg(F.min("loaded_at").alias("entered"))
+    newcomers = entries.where(F.col("entered") >= since) if since else entries
+    return match_accounts(unit_shipments(warehouse.shipments, rules), newcomers.select(ACCOUNT), "left_semi")
+
+
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    both = add_up(stack(old.toDF(*DAY_UNIT, *_COUNTS[:2]), new.toDF(*DAY_UNIT, *_COUNTS[2:])), DAY_UNIT)
+    kind = F.when(F.isnull("new_shipped"), "deleted").when(F.isnull("old_shipped"), "inserted").otherwise("updated")
+    changed = both.where("NOT (old_shipped <=> new_shipped AND old_on_time <=> new_on_time)")
+    return changed.withColumn("change_kind", kind)
