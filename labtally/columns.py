@@ -7,6 +7,7 @@ L1 = "business_unit_l1"
 L2 = "business_unit_l2"
 CASE = "case_number"
 FLAG = "analog_digital"
+LOCATION = "location_id"
 TAB = "tab_key"
 
 DAY_UNIT = (DAY, L1, L2)

@@ -25,3 +25,8 @@ def definition(name: str) -> str:
     """One self-contained statement that computes ``name`` from the source tables."""
     steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_dependencies(name))
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def defined_names() -> set[str]:
+    """The names that :func:`definition` knows."""
+    return set(_statements())

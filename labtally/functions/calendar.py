@@ -51,6 +51,11 @@ def among_days(column: str, days: Collection[date]) -> Column:
     return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
 
 
+def months_holding(days: Collection[date]) -> list[date]:
+    """The first days of the months that hold ``days``, in order."""
+    return sorted({day.replace(day=1) for day in days})
+
+
 def month_end(day: date) -> date:
     """Last day of the month that holds ``day``."""
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1) - timedelta(days=1)

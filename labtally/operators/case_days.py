@@ -59,27 +59,29 @@ def case_marks() -> dict[str, Column]:
     }
 
 
+def case_aggregates(among: Column | None = None, prefix: str = "") -> list[Column]:
+    """Aggregates for :data:`CASE_MEASURES` over a case-day's rows, or over those ``among`` them."""
+
+    def counted(value: Column) -> Column:
+        return value if among is None else F.when(among, value)
+
+    marks = [F.max(counted(mark)).alias(f"{prefix}{name}") for name, mark in case_marks().items()]
+    return [*marks, F.sum(counted(F.col("tat_business_days"))).alias(f"{prefix}tat_sum")]
+
+
 def case_days(shipments: DataFrame, *also_by: str) -> DataFrame:
     """One row per case-day and ``also_by``, with :data:`CASE_MEASURES` and ``tat_rows``.
 
     Spark drops the measures that a caller doesn't use, along with their source columns.
     """
-    return shipments.groupBy(*CASE_DAY, *also_by).agg(
-        *(F.max(mark).alias(name) for name, mark in case_marks().items()),
-        F.sum("tat_business_days").alias("tat_sum"),
-        F.count("tat_business_days").alias("tat_rows"),
-    )
+    timed_rows = F.count("tat_business_days").alias("tat_rows")
+    return shipments.groupBy(*CASE_DAY, *also_by).agg(*case_aggregates(), timed_rows)
 
 
 def case_days_both_ways(shipments: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
     """Case-days with and without the excluded segment, from one scan and one shuffle.
 
-    :data:`CASE_MEASURES` leave the segment out; the same counts with the prefix ``all_`` keep it.
+    :data:`CASE_MEASURES` leave the segment out; the same measures with the prefix ``all_`` keep it.
     """
     flagged = with_counted_flag(unit_shipments(shipments, rules), accounts, rules.excluded_segment)
-    counted, marks = F.col("counted"), case_marks()
-    return flagged.groupBy(*CASE_DAY).agg(
-        *(F.max(F.when(counted, mark)).alias(name) for name, mark in marks.items()),
-        F.sum(F.when(counted, F.col("tat_business_days"))).alias("tat_sum"),
-        *(F.max(mark).alias(f"all_{name}") for name, mark in marks.items()),
-    )
+    return flagged.groupBy(*CASE_DAY).agg(*case_aggregates(among=F.col("counted")), *case_aggregates(prefix="all_"))

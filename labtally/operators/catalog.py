@@ -27,4 +27,4 @@ def attributed_lines(booking_lines: DataFrame, products: DataFrame, rules: Rules
         "loaded_at",
     )
     units = products.where(non_blank(L2)).select(PRODUCT, F.trim(L1).alias(L1), F.trim(L2).alias(L2))
-    return lookup(lines, units, PRODUCT, "inner", spread_by=("line_id", DAY)).drop("line_id")
+    return lookup(lines, units, PRODUCT, "inner", spread_by=("line_id", DAY))

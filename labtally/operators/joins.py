@@ -52,6 +52,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    if how in ("left_semi", "left_anti"):
+        dimension = dimension.distinct()
     return _salted_join(facts, dimension, key, how, spread_by, F.lit(SALTS))
 
 

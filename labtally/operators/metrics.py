@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from labtally.columns import TAB
 from labtally.functions.numbers import money, ratio, rounded_ratio
 from labtally.operators.joins import small
+from labtally.operators.totals import labels_of
 
 _CUT_POINT = "decimal(18,4)"
 
@@ -81,27 +82,20 @@ def meets(numerator: Column, denominator: Column, cut_point: Column, higher_is_b
     return F.when(higher_is_better, margin >= 0).otherwise(margin <= 0)
 
 
-def exact_cards(metrics: Sequence[Metric]) -> Column:
-    """An array with one struct per metric: its name, its exact figure and how it is judged."""
-    cards = [
-        F.struct(
-            F.lit(metric.name).alias("metric"),
-            money(metric.numerator).alias("numerator"),
-            metric.denominator.alias("denominator"),
-            F.lit(metric.standard).cast(_CUT_POINT).alias("standard"),
-            F.lit(metric.higher_is_better).alias("higher_is_better"),
-        )
-        for metric in metrics
-    ]
-    return F.array(*cards)
-
-
 def as_cards(totals: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
     """One row per ``keys`` and ``metric``, with ``metric_value`` and the exact figure in ``card``."""
-    cards = totals.select(*keys, F.explode(exact_cards(metrics)).alias("card"))
+    cards = totals.select(*keys, F.explode(_exact_cards(metrics)).alias("card"))
     return cards.select(*keys, "card.metric", card_value("card").alias("metric_value"), "card")
 
 
+def card_pairs(totals: DataFrame, metrics: Sequence[Metric], prefix: str) -> DataFrame:
+    """Each row once per metric, with its ``card`` and the ``other`` card from the measures with ``prefix``."""
+    other_measures = {name.removeprefix(prefix): F.col(name) for name in totals.columns if name.startswith(prefix)}
+    cards = _exact_cards(metrics)
+    both = totals.withColumn("card", cards).withColumns(other_measures).withColumn("other", cards)
+    return both.select(*labels_of(totals), F.inline(F.arrays_zip("card", "other")))
+
+
 def card_value(card: str) -> Column:
     """The figure of a card column as an unrounded double."""
     return ratio(f"{card}.numerator", f"{card}.denominator")
@@ -114,10 +108,10 @@ def card_status(cut_point: str) -> Column:
     return F.when(good, "good").when(~good, "bad")
 
 
-def card_difference(card: Column, other: Column) -> Column:
-    """One card's figure minus another's, taken exactly and then made a double; null if either is."""
-    top = card["numerator"] * other["denominator"] - other["numerator"] * card["denominator"]
-    return ratio(top, card["denominator"].cast("double") * other["denominator"])
+def card_difference(card: str, other: str) -> Column:
+    """One card column's figure minus another's, taken exactly and then made a double; null if either is."""
+    top = F.expr(f"{card}.numerator * {other}.denominator - {other}.numerator * {card}.denominator")
+    return ratio(top, F.expr(f"double({card}.denominator) * {other}.denominator"))
 
 
 def judge(cards: DataFrame, targets: DataFrame) -> DataFrame:
@@ -131,3 +125,18 @@ def judge(cards: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("status", card_status("cut_point"))
         .drop("target_value")
     )
+
+
+def _exact_cards(metrics: Sequence[Metric]) -> Column:
+    """An array with one struct per metric: its name, its exact figure and how it is judged."""
+    cards = [
+        F.struct(
+            F.lit(metric.name).alias("metric"),
+            money(metric.numerator).alias("numerator"),
+            metric.denominator.alias("denominator"),
+            F.lit(metric.standard).cast(_CUT_POINT).alias("standard"),
+            F.lit(metric.higher_is_better).alias("higher_is_better"),
+        )
+        for metric in metrics
+    ]
+    return F.array(*cards)

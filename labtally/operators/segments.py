@@ -20,8 +20,8 @@ def in_segment(segment: str | None) -> Column:
 
 
 def segment_accounts(accounts: DataFrame, segment: str | None) -> DataFrame:
-    """The trimmed numbers of the accounts that any master row places in ``segment``."""
-    return accounts.where(in_segment(segment)).select(F.trim("account_number").alias(ACCOUNT)).distinct()
+    """The trimmed account number of each master row that names ``segment``; one such row is enough."""
+    return accounts.where(in_segment(segment)).select(F.trim("account_number").alias(ACCOUNT))
 
 
 def match_accounts(shipments: DataFrame, some_accounts: DataFrame, how: str) -> DataFrame:
@@ -38,7 +38,7 @@ def without_segment(shipments: DataFrame, accounts: DataFrame, segment: str | No
 
 def with_counted_flag(shipments: DataFrame, accounts: DataFrame, segment: str | None) -> DataFrame:
     """All shipments, with ``counted`` true on those that :func:`without_segment` keeps."""
-    members = segment_accounts(accounts, segment).withColumn("counted", F.lit(False))
+    members = segment_accounts(accounts, segment).distinct().withColumn("counted", F.lit(False))
     return match_accounts(shipments, members, "left").fillna({"counted": True})
 
 

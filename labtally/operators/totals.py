@@ -1,8 +1,8 @@
 """Adding up measures, and lining several sources up by stacking their totals.
 
-Dates and texts label a row; its numbers are additive measures. Stacking and summing stands in for
-chains of full outer joins: only partial sums are shuffled, null keys line up with each other, and a
-group that a source lacks gets null for that source's measures.
+Dates, texts and ids label a row; its other numbers are additive measures. Stacking and summing stands
+in for chains of full outer joins: only partial sums are shuffled, null keys line up with each other,
+and a group that a source lacks gets null for that source's measures.
 """
 
 from collections.abc import Iterable, Sequence
@@ -25,15 +25,16 @@ def only(sources: Iterable[DataFrame], condition: Column) -> list[DataFrame]:
     return [rows.where(condition) for rows in sources]
 
 
-def measures_of(rows: DataFrame, keys: Keys = ()) -> list[str]:
-    """The numeric columns of ``rows`` that aren't among ``keys``."""
-    names = {key for key in keys if isinstance(key, str)}
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType) and field.name not in names]
+def measures_of(rows: DataFrame) -> list[str]:
+    """The numeric columns of ``rows``, other than ids."""
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numbers if not name.endswith("_id")]
 
 
 def labels_of(rows: DataFrame) -> list[str]:
-    """The columns of ``rows`` that aren't numeric."""
-    return [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    """The columns of ``rows`` that aren't measures."""
+    measures = measures_of(rows)
+    return [name for name in rows.columns if name not in measures]
 
 
 def sums(measures: Iterable[str]) -> list[Column]:
@@ -43,7 +44,8 @@ def sums(measures: Iterable[str]) -> list[Column]:
 
 def add_up(rows: DataFrame, keys: Keys) -> DataFrame:
     """One row per ``keys`` with the sum of every measure; null where there is nothing to sum."""
-    return rows.groupBy(*keys).agg(*sums(measures_of(rows, keys)))
+    key_names = {key for key in keys if isinstance(key, str)}
+    return rows.groupBy(*keys).agg(*sums(name for name in measures_of(rows) if name not in key_names))
 
 
 def stacked_totals(sources: Iterable[DataFrame], keys: Keys) -> DataFrame:

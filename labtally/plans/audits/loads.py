@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labtally.columns import DAY, DAY_UNIT, L2, MONTH, RECEIVED
+from labtally.columns import DAY, DAY_UNIT, L2, LOCATION, MONTH, RECEIVED
 from labtally.functions.calendar import month_start, utc_date
 from labtally.functions.numbers import money, money_or_zero, ratio
 from labtally.operators.totals import add_up, measures_of, stack
@@ -79,6 +79,7 @@ def snapshot_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each upstream feed and each night that any of them sent: missing, repeated, incomplete or ok."""
     warehouse = Warehouse(spark, data_dir)
     sent = stack(*(_feed_nights(warehouse.read(feed)).withColumn("sender", F.lit(feed.name)) for feed in FEEDS))
+    counts = ("row_count", "locations", "surplus_rows", "incomplete_rows")
     own = F.col("sender") == F.col("table_name")
     verdict = (
         F.when(F.col("row_count") == 0, "missing")
@@ -89,7 +90,7 @@ def snapshot_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         sent.withColumn("table_name", F.explode(F.lit([feed.name for feed in FEEDS])))
         .groupBy("table_name", DAY)
-        .agg(*(F.sum(F.when(own, F.col(count)).otherwise(0)).alias(count) for count in measures_of(sent)))
+        .agg(*(F.sum(F.when(own, F.col(count)).otherwise(0)).alias(count) for count in counts))
         .withColumn("verdict", verdict)
     )
 
@@ -111,16 +112,11 @@ def bookings_drift(spark: SparkSession, data_dir: str, *, rules: Rules = STANDAR
 
 
 def _feed_nights(feed: DataFrame) -> DataFrame:
-    """A feed's counts per day. It should have one row per location and unit."""
-    incomplete = F.greatest(F.lit(False), *map(F.isnull, measures_of(feed, ["location_id"])))
-    return (
-        feed.groupBy(*DAY_UNIT, "location_id")
-        .agg(F.count("*").alias("rows"), F.count_if(incomplete).alias("incomplete"))
-        .groupBy(DAY)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.count_distinct("location_id").alias("locations"),
-            F.sum(F.col("rows") - 1).alias("surplus_rows"),
-            F.sum("incomplete").alias("incomplete_rows"),
-        )
+    """A feed's counts per day, still to be added up. It should have one row per location and unit."""
+    incomplete = F.greatest(F.lit(False), *map(F.isnull, measures_of(feed)))
+    per_key = feed.groupBy(*DAY_UNIT, LOCATION).agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - 1).alias("surplus_rows"),
+        F.count_if(incomplete).alias("incomplete_rows"),
     )
+    return stack(add_up(per_key, [DAY]), feed.groupBy(DAY).agg(F.count_distinct(LOCATION).alias("locations")))

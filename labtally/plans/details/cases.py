@@ -1,6 +1,6 @@
 """Reports with a row per case, for following up on a figure."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, CASE_DAY, DAY, RECEIVED, TAB
@@ -62,6 +62,34 @@ def case_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booked cases, and their value, that are waiting to ship at the end of each day with a change.
+
+    A case opens on its first receipt and closes on its first shipment; cancelled ones can't be told
+    apart and stay open. Openings and closings are netted per day, and the running sum over those
+    few rows replaces a join of every case to every day.
+    """
+    opens, closes = F.col("first_received"), F.greatest("first_shipped", "first_received")
+    moves = F.array(
+        F.struct(opens.alias(DAY), F.lit(1).alias("sign")),
+        F.struct(F.when(F.isnotnull("first_shipped"), closes).alias(DAY), F.lit(-1).alias("sign")),
+    )
+    sign, so_far = F.col("sign"), Window.orderBy(DAY)
+    return (
+        case_ledger(spark, data_dir)
+        .where(opens.isNotNull())
+        .select("booked", F.inline(moves))
+        .where(F.isnotnull(DAY))
+        .groupBy(DAY)
+        .agg(
+            F.count_if(sign > 0).alias("received"),
+            F.count_if(sign < 0).alias("shipped"),
+            F.sum(F.sum(sign)).over(so_far).alias("open_cases"),
+            money(F.sum(F.sum(sign * F.col("booked"))).over(so_far)).alias("open_value"),
+        )
+    )
+
+
 def remake_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each remake with the original case that it goes back to, and how many times that was redone.
 

@@ -36,7 +36,7 @@ class CaseMart(Mart):
 
     def to_totals(self, rows: DataFrame) -> DataFrame:
         """Rows with the mart's columns under the measures' names, which differ from mart to mart."""
-        return rows.select(*self.columns).toDF(*DAY_UNIT, *self.measures)
+        return rows.withColumnsRenamed(dict(zip(self.columns, (*DAY_UNIT, *self.measures), strict=True)))
 
 
 OTD_MART = CaseMart(

@@ -7,14 +7,9 @@ from labtally.columns import DAY, L2, MONTH, RECEIVED, TAB
 from labtally.functions.calendar import month_start
 from labtally.functions.numbers import money, money_or_zero, ratio
 from labtally.functions.text import non_blank
-from labtally.operators.case_days import (
-    CASE_MEASURES,
-    REMAKE_MEASURES,
-    case_days_both_ways,
-    is_delivery,
-)
+from labtally.operators.case_days import CASE_MEASURES, REMAKE_MEASURES, case_days_both_ways, is_delivery
 from labtally.operators.invoices import AMOUNT, invoiced
-from labtally.operators.metrics import CARDS, OTD, card_difference, card_value, exact_cards
+from labtally.operators.metrics import CARDS, OTD, card_difference, card_pairs, card_value
 from labtally.operators.tabs import tab_totals
 from labtally.operators.totals import only, side_by_side
 from labtally.plans.marts.bookings import booked_lines
@@ -35,22 +30,16 @@ def recon_profiles(spark: SparkSession, data_dir: str, *, rules: Rules = STANDAR
         revenue_measure(warehouse.revenue_feed),
         *(feed.withColumnsRenamed(_AS_SNAPSHOT) for feed in snapshot_feeds(warehouse)),
     ]
-    return (
-        tab_totals(only(sources, rules.reported()), warehouse.tabs, [month_start()])
-        .withColumn("ops", exact_cards(CARDS))
-        .withColumns({measure: F.col(snapshot) for measure, snapshot in _AS_SNAPSHOT.items()})
-        .withColumn("snapshot", exact_cards(CARDS))
-        .select(TAB, MONTH, F.inline(F.arrays_zip("ops", "snapshot")))
-        .select(
-            TAB,
-            MONTH,
-            "ops.metric",
-            card_value("ops").alias("ops_value"),
-            card_value("snapshot").alias("snapshot_value"),
-            card_difference(F.col("snapshot"), F.col("ops")).alias("gap"),
-        )
-        .dropna(how="all", subset=["ops_value", "snapshot_value"])
+    months = tab_totals(only(sources, rules.reported()), warehouse.tabs, [month_start()])
+    compared = card_pairs(months, CARDS, "snapshot_").select(
+        TAB,
+        MONTH,
+        "card.metric",
+        card_value("card").alias("ops_value"),
+        card_value("other").alias("snapshot_value"),
+        card_difference("other", "card").alias("gap"),
     )
+    return compared.dropna(how="all", subset=["ops_value", "snapshot_value"])
 
 
 def recon_revenue_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,23 @@
-"""The scorecard's figures along other lines than its tabs: units, flags, accounts and segments."""
+"""The scorecard's figures along other lines than its tabs: units, flags, accounts, segments and labs."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labtally.columns import CASE, DAY, FLAG, L1, L2, MONTH, TAB
+from labtally.columns import CASE, DAY, FLAG, L1, L2, LOCATION, MONTH, TAB
 from labtally.functions.calendar import month_start, period_start
 from labtally.functions.numbers import one_if, ratio
 from labtally.functions.text import blank_to_null, non_blank
 from labtally.operators.case_days import case_days, is_delivery, unit_shipments
 from labtally.operators.case_master import case_flags, with_case_details
 from labtally.operators.invoices import invoiced_by_both_dates, under_each_date
-from labtally.operators.metrics import BOOKINGS, RATIO_CARDS, REVENUE, values
+from labtally.operators.metrics import BOOKINGS, OTD, RATIO_CARDS, REVENUE, TAT, Metric, values
 from labtally.operators.segments import with_segment
 from labtally.operators.tabs import OTHER, with_own_tab
 from labtally.operators.totals import add_up, measures_of, only, side_by_side, stacked_totals, sums
 from labtally.plans.marts.analog_digital import case_health
-from labtally.plans.marts.operations import scorecard_shipments
+from labtally.plans.marts.operations import OTD_MART, TAT_MART, scorecard_shipments
 from labtally.plans.marts.parents import parent_deliveries, parent_money
 from labtally.plans.scorecard.profiles import ops_sources, revenue_measure
 from labtally.rules import STANDARD_RULES, Rules
@@ -97,9 +99,8 @@ def account_scorecard(spark: SparkSession, data_dir: str, *, rules: Rules = STAN
     """
     shipments = scorecard_shipments(Warehouse(spark, data_dir), rules)
     per_case = case_days(shipments.withColumn("account_id", blank_to_null("account_id")), "account_id")
-    missed = sum(one_if(~metric.meets_standard()) for metric in RATIO_CARDS)
     return add_up(per_case, [period_start(DAY, "quarter").alias("quarter_start"), "account_id"]).select(
-        "quarter_start", "account_id", _shipped(), "remakes", *values(RATIO_CARDS), missed.alias("standards_missed")
+        "quarter_start", "account_id", _shipped(), "remakes", *values(RATIO_CARDS), _standards_missed(RATIO_CARDS)
     )
 
 
@@ -111,5 +112,20 @@ def segment_scorecard(spark: SparkSession, data_dir: str, *, rules: Rules = STAN
     return months.select(MONTH, "segment", _shipped(), *values(RATIO_CARDS))
 
 
+def location_scorecard(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Revenue, delivery and turnaround per lab and month, and how many of the two standards they miss.
+
+    Only the upstream feeds name the lab, so all market segments count and there is no quality card.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    feeds = [warehouse.revenue_feed, OTD_MART.to_totals(warehouse.otd_feed), TAT_MART.to_totals(warehouse.tat_feed)]
+    months = side_by_side(only(feeds, rules.reported() & non_blank(L2)), [month_start(), LOCATION])
+    return months.select(MONTH, LOCATION, _shipped(), *values([REVENUE, OTD, TAT]), _standards_missed([OTD, TAT]))
+
+
+def _standards_missed(metrics: Sequence[Metric]) -> Column:
+    return sum(one_if(~metric.meets_standard()) for metric in metrics).alias("standards_missed")
+
+
 def _shipped() -> Column:
     return F.zeroifnull("otd_shipped").alias("shipped")

@@ -1,17 +1,19 @@
 """The cards themselves: for one date range, or for all ranges of an as-of date."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import DAY, MONTH, TAB
+from labtally.columns import DAY, L2, MONTH, TAB
 from labtally.functions.calendar import RANGES, month_start, reporting_period
 from labtally.functions.display import decimal_text, dollars_text
+from labtally.functions.text import non_blank
 from labtally.operators.metrics import BOOKINGS, CARDS, OTD, QUALITY, REMAKE, REVENUE, TAT, as_cards, judge, values
 from labtally.operators.ranges import WINDOW, window_totals
 from labtally.operators.tabs import tab_totals, totals_in_tab_order
-from labtally.operators.totals import only
+from labtally.operators.totals import only, side_by_side
 from labtally.plans.marts.bookings import booked_lines
 from labtally.plans.scorecard.profiles import case_measures, ops_sources, profile_named
 from labtally.rules import DEFAULT_AS_OF, STANDARD_RULES, Rules
@@ -53,6 +55,26 @@ def bu_scorecard_snapshot(
     return bu_scorecard(spark, data_dir, as_of=as_of, profile="snapshot", rules=rules).drop("tab_label")
 
 
+def unit_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    units: Sequence[str] = (),
+    first: date | None = None,
+    last: date | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    profile: str = "ops",
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """The scorecard per L2 label instead of per tab, for the given ``units`` or for all that have data.
+
+    It is the way to see a unit, such as Nightguard, that has no tab of its own.
+    """
+    chosen, wanted = profile_named(profile), F.col(L2).isin(*units) if units else non_blank(L2)
+    sources = only(chosen.sources(Warehouse(spark, data_dir), rules), wanted & in_period(first, last, as_of))
+    return side_by_side(sources, [L2]).select(L2, OTD.denominator.alias("shipped"), *values(chosen.metrics))
+
+
 def tab_bookings_and_remakes(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Bookings and remake rate per tab and month: the two cards that the board doesn't display."""
     warehouse = Warehouse(spark, data_dir)

@@ -126,7 +126,7 @@ def day_prior_compare(
             "prior_date",
             "metric_value",
             card_value("prior").alias("prior_value"),
-            card_difference(F.col("card"), F.col("prior")).alias("delta"),
+            card_difference("card", "prior").alias("delta"),
         )
     )
 

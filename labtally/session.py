@@ -31,16 +31,16 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 
 @contextmanager
-def setting_unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a SQL setting within a block, unless the session has made its own choice."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply those SQL settings for which the session has made no choice of its own."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

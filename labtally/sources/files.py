@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in epoch milliseconds; 0 if it is missing or that is unknown."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else 0
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Make ``text`` the content of a file, creating its folders as needed."""
     file_system, location = locate(spark, path)

@@ -67,9 +67,11 @@ class Store:
         """Publish ``rows`` as the whole content of the table, in place of any earlier content."""
         self._writer(table, rows).option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite")
 
-    def write_empty(self, table: Table) -> None:
-        """Publish the table without any rows."""
-        self.write(table, table.empty(self.spark))
+    def create(self, table: Table) -> None:
+        """Put a table into service for updates; it starts without rows unless it has some already."""
+        self._refuse_if_withdrawn(table)
+        if not self.has(table):
+            files.write_text(self.spark, f"{self.path(table)}/{_COMPLETE}")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, which is created if it doesn't exist."""
@@ -87,7 +89,8 @@ class Store:
         folders = {month: f"{self.path(mart)}/{PARTITION}={month}" for month in even_if_empty}
         outdated = {month for month, folder in folders.items() if files.exists(self.spark, folder)}
         self._overwrite_partitions(mart, self._writer(mart, rows))
-        for month in outdated and outdated.difference(months_of(rows)):
+        emptied = outdated.difference(months_of(rows)) if outdated else ()
+        for month in emptied:
             mart.empty(self.spark).write.parquet(folders[month], "overwrite")
 
     def withdraw(self, table: Table) -> None:
@@ -117,11 +120,14 @@ class Store:
         schema = f"{table.ddl}, {PARTITION} date" if isinstance(table, Mart | Fact) else table.ddl
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def _overwrite_partitions(self, table: Table, writer: DataFrameWriter) -> None:
+    def _refuse_if_withdrawn(self, table: Table) -> None:
         if self.note(table, _WITHDRAWN):
             raise NotPublished(f"{table.name} is withdrawn; publish it in full before updating it")
+
+    def _overwrite_partitions(self, table: Table, writer: DataFrameWriter) -> None:
+        self._refuse_if_withdrawn(table)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
-        files.write_text(self.spark, f"{self.path(table)}/{_COMPLETE}")
+        self.create(table)
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:

@@ -1,24 +1,23 @@
 """Changing some rows of a stored mart, in a way that can be interrupted at any point.
 
 Only the months concerned are rewritten. Their complete new content is saved first, and then copied
-over the old. If a run dies while copying, the next update finishes the copy before it does anything
-else, so it never builds on a half-changed mart.
+over the old. If a run dies while copying, the next update finishes the copy before it reads the
+mart, so it never builds on a half-changed one.
 """
 
 import json
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from labtally.columns import DAY
-from labtally.functions.calendar import among_days
-from labtally.operators.totals import add_up, labels_of, stack
+from labtally.columns import DAY, MONTH
+from labtally.functions.calendar import among_days, month_start, months_holding
+from labtally.operators.totals import add_up, labels_of, measures_of, stack
 from labtally.sources.schema import Mart
-from labtally.sources.store import Store, months_of
-
-Revision = Callable[[DataFrame], DataFrame]
+from labtally.sources.store import Store
 
 _PENDING = "pending_update"
 _NEW_MONTHS = "pending_rows"
@@ -26,37 +25,25 @@ _NEW_MONTHS = "pending_rows"
 
 def replace_days(store: Store, mart: Mart, rows: DataFrame, days: Collection[date]) -> None:
     """Make ``rows`` the mart's only rows on ``days``. A day that gets none ends up empty."""
-    months = {day.replace(day=1) for day in days}
-    other_days = ~among_days(DAY, days)
-    _revise(store, mart, months, lambda stored: stack(stored.where(other_days), rows), may_shrink=True)
+    finish_pending(store, mart)
+    months = months_holding(days)
+    if months:
+        other_days = store.read_months(mart, months).where(~among_days(DAY, days))
+        rewrite_months(store, mart, stack(other_days, rows), even_if_empty=months)
 
 
 def upsert(store: Store, mart: Mart, rows: DataFrame) -> None:
     """Put ``rows`` in place of the stored rows with the same labels, and insert the others."""
-
-    def revised(stored: DataFrame) -> DataFrame:
-        same_labels = [stored[label].eqNullSafe(rows[label]) for label in labels_of(rows)]
-        return stack(stored.join(rows, same_labels, "left_anti"), rows)
-
-    try:
-        _revise(store, mart, months_of(rows.persist()), revised)
-    finally:
-        rows.unpersist()
+    finish_pending(store, mart)
+    newest = [F.max_by(measure, "is_new").alias(measure) for measure in measures_of(rows)]
+    rewrite_months(store, mart, _with_stored_months(store, mart, rows).groupBy(MONTH, *labels_of(rows)).agg(*newest))
 
 
 def add_once(store: Store, mart: Mart, rows: DataFrame, batch_id: str) -> None:
-    """Add the measures of ``rows`` to the mart, unless a batch of this id has been added before."""
-
-    def revised(stored: DataFrame) -> DataFrame:
-        return add_up(stack(stored, rows), labels_of(rows))
-
-    revise_once(store, mart, months_of(rows), revised, batch_id)
-
-
-def revise_once(store: Store, mart: Mart, months: Collection[date], revised: Revision, batch_id: str) -> None:
-    """Rewrite the stored rows of ``months`` for a batch, unless the mart already holds that batch."""
+    """Add the measures of ``rows`` to the mart, unless it already holds a batch of this id."""
     if not holds_batch(store, mart, batch_id):
-        _revise(store, mart, months, revised, receipt=_receipt(batch_id))
+        totals = add_up(_with_stored_months(store, mart, rows), [MONTH, *labels_of(rows)])
+        rewrite_months(store, mart, totals, batch_id=batch_id)
 
 
 def holds_batch(store: Store, mart: Mart, batch_id: str) -> bool:
@@ -65,6 +52,19 @@ def holds_batch(store: Store, mart: Mart, batch_id: str) -> bool:
     return bool(store.note(mart, _receipt(batch_id)))
 
 
+def rewrite_months(
+    store: Store, mart: Mart, rows: DataFrame, even_if_empty: Collection[date] = (), batch_id: str | None = None
+) -> None:
+    """:meth:`Store.write_months` for rows that build on the mart's own, with a receipt for their batch.
+
+    The mart must have been read after :func:`finish_pending` or :func:`holds_batch`.
+    """
+    mart.shape(rows).write.parquet(store.note_path(mart, _NEW_MONTHS), "overwrite")
+    pending = {"even_if_empty": [month.isoformat() for month in even_if_empty], "batch_id": batch_id}
+    store.set_note(mart, _PENDING, json.dumps(pending))
+    finish_pending(store, mart)
+
+
 def finish_pending(store: Store, mart: Mart) -> None:
     """Copy the saved months of the latest update into the mart, unless that has been done."""
     note = store.note(mart, _PENDING)
@@ -73,27 +73,19 @@ def finish_pending(store: Store, mart: Mart) -> None:
     pending = json.loads(note)
     rows = store.spark.read.schema(mart.ddl).parquet(store.note_path(mart, _NEW_MONTHS))
     store.write_months(mart, rows, [date.fromisoformat(month) for month in pending["even_if_empty"]])
-    if pending["receipt"]:
-        store.set_note(mart, pending["receipt"], "added")
+    if pending["batch_id"]:
+        store.set_note(mart, _receipt(pending["batch_id"]), "added")
     store.set_note(mart, _PENDING, "")
 
 
-def _revise(
-    store: Store,
-    mart: Mart,
-    months: Collection[date],
-    revised: Revision,
-    may_shrink: bool = False,
-    receipt: str | None = None,
-) -> None:
-    finish_pending(store, mart)
-    if not months:
-        return
-    rows = mart.shape(revised(store.read_months(mart, months)))
-    rows.write.parquet(store.note_path(mart, _NEW_MONTHS), "overwrite")
-    pending = {"even_if_empty": sorted(map(str, months)) if may_shrink else [], "receipt": receipt}
-    store.set_note(mart, _PENDING, json.dumps(pending))
-    finish_pending(store, mart)
+def _with_stored_months(store: Store, mart: Mart, rows: DataFrame) -> DataFrame:
+    """``rows`` marked ``is_new``, and the stored rows of their months.
+
+    ``rows`` are evaluated just once, which matters if they are the output of a stateful stream.
+    """
+    both = stack(store.read(mart).withColumn("is_new", F.lit(False)), rows.withColumn("is_new", F.lit(True)))
+    month_changes = F.bool_or("is_new").over(Window.partitionBy(MONTH))
+    return both.withColumn(MONTH, month_start()).withColumn("month_changes", month_changes).where("month_changes")
 
 
 def _receipt(batch_id: str) -> str:

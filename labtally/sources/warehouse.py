@@ -1,10 +1,13 @@
 """The source tables. None of them enforces keys: values may be null and rows may repeat."""
 
-from functools import cached_property
+import uuid
+from collections.abc import Hashable
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtally.columns import CASE, DAY, FLAG, L1, L2, TAB
+from labtally.columns import CASE, DAY, FLAG, L1, L2, LOCATION, RECEIVED, TAB
+from labtally.sources import files
 from labtally.sources.schema import Table
 
 _AMOUNT = "decimal(18,2)"
@@ -12,7 +15,7 @@ _UNIT = {L1: "string", L2: "string"}
 
 
 def _feed(name: str, **measures: str) -> Table:
-    return Table(name, {DAY: "date", **_UNIT, **measures, "location_id": "bigint"})
+    return Table(name, {DAY: "date", **_UNIT, **measures, LOCATION: "bigint"})
 
 
 SHIPMENTS = Table(
@@ -35,7 +38,7 @@ INVOICE_LINES = Table(
     {
         "invoice_line_id": "bigint",
         DAY: "date",
-        "received_date": "date",
+        RECEIVED: "date",
         CASE: "string",
         **_UNIT,
         "line_revenue": _AMOUNT,
@@ -47,7 +50,7 @@ BOOKING_LINES = Table(
     {
         "line_id": "bigint",
         CASE: "string",
-        "received_date": "date",
+        RECEIVED: "date",
         "product_number": "string",
         "price_net": _AMOUNT,
         "loaded_at": "timestamp",
@@ -59,8 +62,8 @@ CASES = Table(
         CASE: "string",
         FLAG: "string",
         "account_number": "string",
-        "location_id": "bigint",
-        "received_date": "date",
+        LOCATION: "bigint",
+        RECEIVED: "date",
         "remake_of": "string",
         "instructions": "string",
     },
@@ -163,6 +166,12 @@ def read_checked(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read Parquet under a declared schema, failing at once on a missing or mistyped column.
 
     Spark alone would fill a missing column with nulls, and the marts would quietly count nothing.
+    The check takes a Spark job, so a session repeats it only after the path has changed.
     """
-    table.check(spark.read.parquet(path))
+    _check_files(spark, table, path, files.modified_at(spark, path) or uuid.uuid4())
     return spark.read.schema(table.ddl).parquet(path)
+
+
+@lru_cache
+def _check_files(spark: SparkSession, table: Table, path: str, _version: Hashable) -> None:
+    table.check(spark.read.parquet(path))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labtally.columns import CASE, CASE_DAY, DAY
-from labtally.functions.calendar import among_days, utc_hour
+from labtally.functions.calendar import among_days, months_holding, utc_hour
 from labtally.functions.numbers import ratio
 from labtally.operators.case_days import counted_shipments, is_delivery
 from labtally.operators.joins import narrowed_to
@@ -23,7 +23,7 @@ from labtally.operators.totals import add_up, stack
 from labtally.rules import STANDARD_RULES, Rules
 from labtally.sources.schema import Mart
 from labtally.sources.store import Store, days_of
-from labtally.sources.updates import holds_batch, revise_once
+from labtally.sources.updates import holds_batch, rewrite_months
 from labtally.sources.warehouse import SHIPMENTS, Warehouse
 from labtally.streaming.runner import prepare_mart, read_landing, replay, start
 
@@ -62,9 +62,9 @@ def _trace_batch(store: Store, loads: DataFrame, batch_id: int) -> None:
     new = ledger.where(F.col("batch") == batch_id)
     days = days_of(new)
     earlier = narrowed_to(ledger.where((F.col("batch") < batch_id) & among_days(DAY, days)), new, CASE)
-    changes = stack(_moves(earlier, new), new.select(DAY, HOUR))
-    months = {day.replace(day=1) for day in days}
-    revise_once(store, OTD_TRACE, months, lambda trace: _accumulated(stack(_hourly(trace), changes)), str(batch_id))
+    traced = _hourly(store.read_months(OTD_TRACE, months_holding(days)))
+    trace = _accumulated(stack(traced, _moves(earlier, new), new.select(DAY, HOUR)))
+    rewrite_months(store, OTD_TRACE, trace, batch_id=str(batch_id))
 
 
 def _moves(earlier: DataFrame, new: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from labtally.jobs.load_marks import loaded_before, loaded_since
-from labtally.session import setting_unless_set
+from labtally.session import default_settings
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
@@ -19,7 +19,6 @@ from labtally.sources.store import Store
 REPLAY_CUTOFFS = (datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 6, 9, 12, tzinfo=UTC))
 
 _FILES_PER_BATCH = 10_000
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -37,12 +36,17 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a stream that runs at intervals such as "1 minute", or else until caught up.
 
-    Spark repeats the latest batch after a failure, so ``write_batch`` must be idempotent. State goes
-    to RocksDB, off the heap, unless the session says otherwise.
+    Spark repeats the latest batch after a failure, so ``write_batch`` must be idempotent. Unless
+    the session says otherwise, state is kept off the heap in RocksDB, in one partition per core.
     """
+    spark = rows.sparkSession
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with setting_unless_set(rows.sparkSession, _STATE_STORE, _ROCKSDB):
+    with default_settings(spark, defaults):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -51,8 +55,7 @@ def prepare_mart(store: Store, mart: Table) -> str:
 
     The folder is one of the mart's notes, so the stream's progress lasts as long as the mart's rows.
     """
-    if not store.has(mart):
-        store.write_empty(mart)
+    store.create(mart)
     return store.note_path(mart, "stream")
 
 
