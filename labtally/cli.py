@@ -1,7 +1,7 @@
 """The command line: ``python -m labtally COMMAND --data FOLDER ...``.
 
-A command is any public function whose positional parameters are all things that the command line
-can supply. Its keyword-only parameters become options, and its docstring becomes the help.
+A command is any public function of ``(spark, data_dir)``, ``(store, warehouse)`` or ``(store)``. Its
+keyword-only parameters become options, and its docstring becomes the help.
 """
 
 import argparse
@@ -11,6 +11,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import cache
 from types import UnionType
 from typing import Any, get_args
 
@@ -24,6 +25,7 @@ from labtally.session import build_session
 from labtally.sources.store import Store
 from labtally.sources.warehouse import Warehouse
 
+_COMMAND_PARAMETERS = (["spark", "data_dir"], ["store", "warehouse"], ["store"])
 _SUPPLIERS: dict[str, Callable[[SparkSession, argparse.Namespace], Any]] = {
     "spark": lambda spark, options: spark,
     "data_dir": lambda spark, options: options.data,
@@ -60,8 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _is_command(function: Callable[..., Any]) -> bool:
-    positional = set(inspect.getfullargspec(function).args)
-    return not function.__name__.startswith("_") and bool(positional) and positional <= _SUPPLIERS.keys()
+    return not function.__name__.startswith("_") and inspect.getfullargspec(function).args in _COMMAND_PARAMETERS
 
 
 def _run(command: Callable[..., Any], spark: SparkSession, options: argparse.Namespace) -> Any:
@@ -73,6 +74,7 @@ def _run(command: Callable[..., Any], spark: SparkSession, options: argparse.Nam
     return command(**{name: argument(name) for name in inspect.signature(command).parameters})
 
 
+@cache
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="labtally", description="Daily marts and scorecards for dental labs.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

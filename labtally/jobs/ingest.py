@@ -33,14 +33,14 @@ class Export:
         """The table for the text of rows that don't parse."""
         return Table(f"{self.source.name}_quarantine", {RAW_TEXT: "string"})
 
-    def write(self, rows: DataFrame, exports: str, line_end: str = "\n") -> None:
+    def write(self, rows: DataFrame, exports: str) -> None:
         """Export rows of the source table in the form that :meth:`read` expects."""
-        write_csv(rows.select(*self.table.columns).toDF(*self.header), f"{exports}/{self.source.name}", line_end)
+        write_csv(rows.select(*self.table.columns).toDF(*self.header), f"{exports}/{self.source.name}")
 
-    def read(self, spark: SparkSession, exports: str, line_end: str = "\n") -> DataFrame:
+    def read(self, spark: SparkSession, exports: str, crlf: bool) -> DataFrame:
         """The exported rows under the table's names and types, with the raw text of unparsable ones."""
         header_types = dict(zip(self.header, self.table.columns.values(), strict=True))
-        rows = read_csv(spark, f"{exports}/{self.source.name}", header_types, line_end)
+        rows = read_csv(spark, f"{exports}/{self.source.name}", header_types, crlf)
         return rows.toDF(*self.table.columns, RAW_TEXT)
 
 
@@ -58,9 +58,9 @@ def ingest(store: Store, *, exports: str, crlf: bool = False) -> DataFrame:
     No value is altered. A row that doesn't parse is quarantined with its text. All files are parsed
     before anything is published, so a wrong header fails the run and leaves the earlier tables.
     """
-    spark, line_end = store.spark, "\r\n" if crlf else "\n"
+    spark = store.spark
     with Scratch(spark, "ingest") as scratch:
-        parsed = for_each(spark, lambda export: scratch.hold(export.read(spark, exports, line_end)), EXPORTS)
+        parsed = for_each(spark, lambda export: scratch.hold(export.read(spark, exports, crlf)), EXPORTS)
         contents = {}
         for export, rows in zip(EXPORTS, parsed, strict=True):
             contents[export.table] = rows.where(F.isnull(RAW_TEXT))

@@ -8,41 +8,52 @@ a large export should come as many files.
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labtally.sources.schema import Table
 
 RAW_TEXT = "raw_text"
 
-_DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "dateFormat": "yyyy-MM-dd",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write one file with a header per partition of ``rows``, in place of an earlier export."""
-    rows.write.options(**_DIALECT, lineSep=line_end).csv(path, "overwrite")
+    rows.write.options(**_DIALECT, header=True, lineSep="\n").csv(path, "overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, header_types: Mapping[str, str], line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, header_types: Mapping[str, str], crlf: bool = False) -> DataFrame:
     """Read files with the given header and types; reading a file with another header fails.
 
     A row that doesn't parse has its text in :data:`RAW_TEXT`, which is null on all other rows.
-    Spark turns empty text into null unless its null marker is something that no field holds.
+
+    Left to itself, Spark would read "1,50" as 150, round "1.005", take empty text for null and
+    rewrite line breaks in values. So fields are converted here, the null marker is something that
+    no field holds, and the caller has to say whether lines end in ``crlf``.
     """
-    reader = spark.read.schema(Table(path, {**header_types, RAW_TEXT: "string"}).ddl).options(
+    as_text = Table(path, dict.fromkeys([*header_types, RAW_TEXT], "string"))
+    reader = spark.read.schema(as_text.ddl).options(
         **_DIALECT,
-        lineSep=line_end,
-        multiLine="true",
-        enforceSchema="false",
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        lineSep="\r\n" if crlf else "\n",
         nullValue=uuid.uuid4().hex,
-        enableDateTimeParsingFallback="false",
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=RAW_TEXT,
     )
-    return reader.csv(path)
+    unfit = F.greatest(F.lit(False), *(_is_unfit(F.col(name), kind) for name, kind in header_types.items()))
+    raw_text = F.coalesce(RAW_TEXT, F.when(unfit, F.to_csv(F.struct(*header_types), _DIALECT)))
+    typed = [F.col(name).try_cast(kind).alias(name) for name, kind in header_types.items()]
+    return reader.csv(path).select(*typed, raw_text.alias(RAW_TEXT))
+
+
+def _is_unfit(text: Column, kind: str) -> Column:
+    """Whether a field holds something that the type can't keep exactly."""
+    value = text.try_cast(kind)
+    if kind.startswith("decimal"):
+        kept = value == text.try_cast("decimal(38,20)")
+    else:
+        kept = value.cast("string") == text
+    return (text != "") & ~F.equal_null(kept, F.lit(True))
