@@ -68,7 +68,8 @@ def _is_command(function: Callable[..., Any]) -> bool:
 def _run(command: Callable[..., Any], spark: SparkSession, options: argparse.Namespace) -> Any:
     def argument(name: str) -> Any:
         if name == "rules":
-            return Rules(options.date_floor, options.excluded_segment or None, WorkCalendar(frozenset(options.holidays)))
+            calendar = WorkCalendar(frozenset(options.holidays))
+            return Rules(options.date_floor, options.excluded_segment or None, calendar)
         return _SUPPLIERS[name](spark, options) if name in _SUPPLIERS else getattr(options, name)
 
     return command(**{name: argument(name) for name in inspect.signature(command).parameters})
@@ -101,9 +102,9 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
             required = parameter.name == "store"
             parser.add_argument("--output", required=required, metavar="FOLDER", help="where tables are published")
         case "rules":
-            floor, segment = STANDARD_RULES.date_floor, STANDARD_RULES.excluded_segment
-            parser.add_argument("--date-floor", type=_day_or_none, default=floor, help="'' for none; default: %(default)s")
-            parser.add_argument("--excluded-segment", default=segment, help="'' for none; default: %(default)s")
+            optional = "'' for none; default: %(default)s"
+            parser.add_argument("--date-floor", type=_day_or_none, default=STANDARD_RULES.date_floor, help=optional)
+            parser.add_argument("--excluded-segment", default=STANDARD_RULES.excluded_segment, help=optional)
             parser.add_argument("--holidays", type=date.fromisoformat, nargs="+", default=(), metavar="DAY")
         case name:
             required = parameter.default is parameter.empty

@@ -1,5 +1,6 @@
 """Calendar periods, working days and UTC load times, all in closed form without a date table."""
 
+from calendar import monthrange
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -58,7 +59,7 @@ def months_holding(days: Collection[date]) -> list[date]:
 
 def month_end(day: date) -> date:
     """Last day of the month that holds ``day``."""
-    return (day.replace(day=1) + timedelta(days=31)).replace(day=1) - timedelta(days=1)
+    return day.replace(day=monthrange(day.year, day.month)[1])
 
 
 def prior_month(as_of: date) -> tuple[date, date]:

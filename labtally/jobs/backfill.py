@@ -21,10 +21,11 @@ from labtally.plans.marts.operations import (
 )
 from labtally.rules import STANDARD_RULES, Rules
 from labtally.session import for_each
+from labtally.sources.load_marks import end_of_loads, write_mark
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store, months_of
-from labtally.sources.warehouse import Warehouse
+from labtally.sources.warehouse import SHIPMENTS, Warehouse
 
 PROGRESS = Table("backfill_progress", {MONTH: "date", "finished_in_run": "int"})
 
@@ -33,7 +34,7 @@ def backfill(
     store: Store,
     warehouse: Warehouse,
     *,
-    stop_before: date = date.max,
+    stop_before: date | None = None,
     months_per_step: int = 12,
     rules: Rules = STANDARD_RULES,
 ) -> list[date]:
@@ -41,11 +42,14 @@ def backfill(
 
     A month is recorded as finished once all three marts have it. Any other month is written from
     scratch, whatever a stopped run left of it, and finished months are never touched again. Each
-    step reads only its own dates, once for all three marts.
+    step reads only its own dates, once for all three marts. A later ``refresh`` takes over with the
+    shipments that have been loaded since the first run began.
     """
-    finished = dict(store.read_or_empty(PROGRESS).collect())
-    run = max(finished.values(), default=0) + 1
-    in_scope = warehouse.shipments.where(rules.reported() & (F.col(DAY) < stop_before.replace(day=1)))
+    run = _begin_run(store, warehouse)
+    finished = {month for month, _ in store.read(PROGRESS).collect()}
+    in_scope = warehouse.shipments.where(rules.reported())
+    if stop_before:
+        in_scope = in_scope.where(F.col(DAY) < stop_before.replace(day=1))
     unfinished = [month for month in months_of(in_scope) if month not in finished]
     for months in batched(unfinished, months_per_step):
         _write_step(store, _month_totals(warehouse, months, rules), months)
@@ -58,14 +62,14 @@ def backfill_status(store: Store) -> DataFrame:
     """The stored rows and cases of each case mart per month, with the run that finished the month."""
     marts = {"otd": OTD_MART, "tat": TAT_MART, "remake": REMAKE_MART}
     rows = [
-        mart.to_totals(store.read_or_empty(mart)).select(
+        mart.to_totals(store.read(mart)).select(
             F.lit(name).alias("mart"), month_start(), F.col(mart.measures[0]).alias("cases")
         )
         for name, mart in marts.items()
     ]
     return (
         stack(*rows)
-        .join(small(store.read_or_empty(PROGRESS)), MONTH, "left")
+        .join(small(store.read(PROGRESS)), MONTH, "left")
         .groupBy("mart", MONTH, "finished_in_run")
         .agg(F.count("*").alias("row_count"), F.sum("cases").alias("case_total"))
     )
@@ -85,6 +89,17 @@ def backfill_marts_resume(
     return backfill_status(store)
 
 
+def _begin_run(store: Store, warehouse: Warehouse) -> int:
+    """Count this run and return its number. The first one sets the tables up."""
+    run = int(store.note(PROGRESS, "runs") or 0) + 1
+    if run == 1:
+        for table in (*CASE_MARTS, PROGRESS):
+            store.create(table)
+        write_mark(store, CASE_MARTS, SHIPMENTS, end_of_loads(warehouse.shipments))
+    store.set_note(PROGRESS, "runs", str(run))
+    return run
+
+
 def _month_totals(warehouse: Warehouse, months: Sequence[date], rules: Rules) -> DataFrame:
     span = scorecard_shipments(warehouse, rules).where(F.col(DAY).between(months[0], month_end(months[-1])))
     return daily_case_totals(span.withColumn(MONTH, month_start()).where(among_days(MONTH, months)))

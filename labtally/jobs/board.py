@@ -62,6 +62,6 @@ def scorecard_display(
     """
     rows = displayed_cards(Warehouse(spark, data_dir), in_period(first, last, as_of), rules)
     report = Table.like("scorecard_display", rows)
-    folder = Store(spark, output).path(report)
-    write_csv(rows, folder)
+    folder = Store(spark, output).claim(report)
+    write_csv(rows, folder, "overwrite")
     return read_csv(spark, folder, report.columns).drop(RAW_TEXT)

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.jobs.publish import publish
 from labtally.operators.totals import stack
 from labtally.session import for_each
 from labtally.sources.csv_files import RAW_TEXT, read_csv, write_csv
@@ -65,7 +64,7 @@ def ingest(store: Store, *, exports: str, crlf: bool = False) -> DataFrame:
         for export, rows in zip(EXPORTS, parsed, strict=True):
             contents[export.table] = rows.where(F.isnull(RAW_TEXT))
             contents[export.quarantine] = rows.where(F.isnotnull(RAW_TEXT))
-        publish(store, contents)
+        store.write_all(contents)
     return stack(*(_load_profile(store, export) for export in EXPORTS))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from labtally.columns import CASE, DAY, FLAG, L1, L2
 from labtally.functions.calendar import month_start
 from labtally.functions.text import is_blank
-from labtally.jobs.publish import publish
 from labtally.operators.case_master import single_flags
 from labtally.operators.totals import stack
 from labtally.rules import STANDARD_RULES, Rules
@@ -38,7 +37,7 @@ def load_shipped_fact(
         LOADED_SHIPMENTS: shipments.where(rules.reported() & defect.isNull()),
         QUARANTINED_SHIPMENTS: shipments.withColumn("outcome", defect).where(F.isnotnull("outcome")),
     }
-    publish(store, contents)
+    store.write_all(contents)
     loaded = store.read(LOADED_SHIPMENTS).withColumn("outcome", F.lit("loaded"))
     return (
         stack(loaded, store.read(QUARANTINED_SHIPMENTS))

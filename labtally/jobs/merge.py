@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from labtally.columns import DAY_UNIT, DAY_UNIT_TYPES
 from labtally.functions.numbers import MONEY, money
-from labtally.jobs.load_marks import loaded_before, loaded_since
 from labtally.operators.catalog import attributed_lines
 from labtally.operators.totals import add_up, stack
 from labtally.plans.marts.bookings import BOOKINGS_MART, booked_lines, daily_bookings
 from labtally.rules import DEFAULT_LOAD_CUTOFF, STANDARD_RULES, Rules
+from labtally.sources.load_marks import loaded_before, loaded_since
 from labtally.sources.schema import Table
 from labtally.sources.store import Store
 from labtally.sources.updates import add_once, holds_batch

@@ -5,7 +5,6 @@ of them fails, the whole release is rolled back, so the board never mixes old ma
 """
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +29,11 @@ from labtally.plans.marts.bookings import BOOKINGS_MART, booked_lines, daily_boo
 from labtally.plans.marts.feeds import OTD_SNAPSHOT, REVENUE_MART, TAT_SNAPSHOT
 from labtally.plans.marts.operations import CASE_MARTS, OTD_MART, TAT_MART, daily_case_totals, scorecard_shipments
 from labtally.rules import STANDARD_RULES, Rules
-from labtally.session import for_each
+from labtally.sources.load_marks import end_of_loads, write_mark
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
-from labtally.sources.warehouse import Warehouse
+from labtally.sources.warehouse import SHIPMENTS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,16 +46,6 @@ RELEASES = {
 }
 
 
-def publish(store: Store, contents: Mapping[Table, DataFrame]) -> None:
-    """Write several tables at once, and withdraw all of them if any fails."""
-    try:
-        for_each(store.spark, lambda table: store.write(table, contents[table]), contents)
-    except Exception:
-        for table in contents:
-            store.withdraw(table)
-        raise
-
-
 def roll_back(store: Store, *, release: str) -> None:
     """Withdraw the tables of the release "ops", "l2" or "analog_digital", and nothing else."""
     if release not in RELEASES:
@@ -76,9 +65,10 @@ def publish_ops_marts(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish the revenue, OTD, turnaround and remake marts; return the whole lab's monthly totals."""
-    store = Store(spark, output)
+    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
     with Scratch(spark, "publish") as scratch:
-        publish(store, ops_contents(Warehouse(spark, data_dir), rules, scratch))
+        store.write_all(ops_contents(warehouse, rules, scratch))
+    write_mark(store, CASE_MARTS, SHIPMENTS, end_of_loads(warehouse.shipments))
     published = [store.read(REVENUE_MART), *(mart.to_totals(store.read(mart)) for mart in CASE_MARTS)]
     return _monthly(published).select(
         MONTH,
@@ -100,7 +90,7 @@ def publish_l2_marts(
         TAT_SNAPSHOT: warehouse.tat_feed,
         BOOKINGS_MART: daily_bookings(booked_lines(warehouse, rules)),
     }
-    publish(store, contents)
+    store.write_all(contents)
     published = [
         OTD_MART.to_totals(store.read(OTD_SNAPSHOT)),
         TAT_MART.to_totals(store.read(TAT_SNAPSHOT)),
@@ -120,17 +110,20 @@ def publish_analog_digital_marts(
     ``tat_days`` weights the daily means by their cases, which comes close to the mean over rows.
     """
     store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
-    shipments, invoice_lines = warehouse.shipments, warehouse.invoice_lines
+    flags = case_flags(warehouse.cases)
     with Scratch(spark, "publish") as scratch:
-        flags = scratch.hold(case_flags(warehouse.cases))
-        invoices = scratch.hold(split_invoices(invoice_lines, flags, rules))
+        health, invoices, flag_report = scratch.hold_together(
+            split_health(warehouse.shipments, flags, rules),
+            split_invoices(warehouse.invoice_lines, flags, rules),
+            several_flags(warehouse.cases).groupBy().count().toDF(*FLAG_REPORT.columns),
+        )
         contents = {
-            SPLIT_HEALTH_MART: split_health(shipments, flags, rules),
+            SPLIT_HEALTH_MART: health,
             SPLIT_REVENUE_MART: split_revenue(invoices, rules),
             SPLIT_BOOKINGS_MART: split_bookings(invoices, rules),
-            FLAG_REPORT: several_flags(flags).groupBy().count().toDF(*FLAG_REPORT.columns),
+            FLAG_REPORT: flag_report,
         }
-        publish(store, contents)
+        store.write_all(contents)
     (doubled,) = store.read(FLAG_REPORT).first()
     log.log(logging.WARNING if doubled else logging.INFO, "%d cases count under more than one flag", doubled)
     return _analog_digital_check(store)

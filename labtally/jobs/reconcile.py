@@ -31,7 +31,7 @@ def reconciliation_run(
     flags = case_flags(warehouse.cases)
     marts = [split_health(warehouse.shipments, flags, rules), split_invoices(warehouse.invoice_lines, flags, rules)]
     with Scratch(spark, "reconcile") as scratch:
-        health, invoices = for_each(spark, scratch.hold, marts)
+        health, invoices = scratch.hold_together(*marts)
         checks = {
             "recon_ad_to_l2": lambda: split_against_units(warehouse, health, invoices, rules).where("NOT ok"),
             "recon_l2_to_l1": lambda: split_against_parents(warehouse, health, invoices, rules).where("NOT ok"),

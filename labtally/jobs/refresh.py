@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtally.columns import DAY, DAY_UNIT
 from labtally.functions.calendar import among_days
-from labtally.jobs.load_marks import end_of_loads, loaded_before, loaded_since, read_mark, write_mark
-from labtally.jobs.publish import publish
 from labtally.operators.case_days import counted_shipments
 from labtally.operators.totals import add_up, stack
 from labtally.plans.marts.operations import CASE_MARTS, CaseMart, daily_case_totals
 from labtally.rules import DEFAULT_LOAD_CUTOFF, STANDARD_RULES, Rules
 from labtally.session import for_each
+from labtally.sources.load_marks import end_of_loads, loaded_before, loaded_since, read_mark, write_mark
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store, days_of
@@ -45,7 +44,7 @@ def refresh(
         else:
             daily = scratch.hold(totals)
             days = days_of(daily)
-            publish(store, {mart: mart.from_totals(daily) for mart in CASE_MARTS})
+            store.write_all({mart: mart.from_totals(daily) for mart in CASE_MARTS})
     write_mark(store, CASE_MARTS, SHIPMENTS, until)
     return days
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from labtally.columns import DAY, DAY_UNIT, DAY_UNIT_TYPES
 from labtally.functions.calendar import among_days
-from labtally.jobs.load_marks import end_of_loads, loaded_before, read_mark, write_mark
 from labtally.jobs.refresh import replace_case_days
 from labtally.operators.case_days import counted_shipments, unit_shipments
 from labtally.operators.segments import ACCOUNT, in_segment, match_accounts
 from labtally.operators.totals import add_up, stack
 from labtally.plans.marts.operations import CASE_MARTS, OTD_MART, daily_case_totals, daily_deliveries
 from labtally.rules import DEFAULT_LOAD_CUTOFF, STANDARD_RULES, Rules
+from labtally.sources.load_marks import end_of_loads, loaded_before, read_mark, write_mark
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store, days_of
@@ -41,6 +41,7 @@ def restate(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES
     marts = [mart for mart in CASE_MARTS if mart is OTD_MART or store.has(mart)]
     since, until = read_mark(store, marts, ACCOUNTS), end_of_loads(warehouse.accounts)
     restatement = f"{until:%Y%m%dT%H%M%S.%f}"
+    store.create(RESTATEMENTS)
     if since is None or since < until:
         finish_pending(store, OTD_MART)
         days = days_of(_newly_excluded_shipments(warehouse, since, rules))
@@ -54,7 +55,7 @@ def restate(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES
             store.write_partitions(RESTATEMENTS, log, "restatement")
             replace_case_days(store, marts, daily, days)
         write_mark(store, marts, ACCOUNTS, until)
-    return store.read_or_empty(RESTATEMENTS).where(F.col("restatement") == restatement).drop("restatement")
+    return store.read(RESTATEMENTS).where(F.col("restatement") == restatement).drop("restatement")
 
 
 def restate_segment_changes(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import L2, TAB
 from labtally.functions.calendar import reporting_period
-from labtally.jobs.publish import ops_contents, publish
+from labtally.jobs.publish import ops_contents
 from labtally.operators.metrics import CARDS, OTD, QUALITY, REVENUE, TAT, as_cards
 from labtally.operators.tabs import tab_filter, tab_totals
 from labtally.operators.totals import add_up
@@ -96,7 +96,7 @@ def scorecard_source_outage(
     store, warehouse = Store(spark), Warehouse(spark, data_dir)
     with Scratch(spark, "publish") as scratch:
         contents = ops_contents(warehouse, rules, scratch)
-        publish(store, {table: rows for table, rows in contents.items() if table is not TAT_MART})
+        store.write_all({table: rows for table, rows in contents.items() if table is not TAT_MART})
     return serve_scorecard(store, warehouse, as_of=as_of)
 
 

@@ -1,7 +1,7 @@
 """True numbers of cases and accounts over long periods, from small daily sketches.
 
 Daily distinct counts don't add up, since a case or an account recurs from day to day. HyperLogLog
-sketches do merge: each takes at most about 8 KB however many cases the day has, and any period can
+sketches do merge: each takes at most about 16 KB however many cases the day has, and any period can
 be answered from them to about 1 percent without reading the shipments again.
 """
 

@@ -64,7 +64,8 @@ def revenue_forecast(
 
 def _forecast(days: DataFrame, start: date) -> DataFrame:
     """The days from ``start`` on with their forecast. A window holds one row per calendar day."""
-    tab, tab_weekday = Window.partitionBy(TAB), Window.partitionBy(TAB, F.weekday(DAY))
+    all_days = Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tab, tab_weekday = all_days.partitionBy(TAB), all_days.partitionBy(TAB, F.weekday(DAY))
     actual, week = F.col("actual").cast("double"), F.floor(F.datediff(DAY, F.lit(start)) / 7)
 
     def past_mean(value: Column, half_life: int, window: WindowSpec) -> Column:

@@ -34,13 +34,9 @@ def several_flags(cases: DataFrame) -> DataFrame:
 
 def single_flags(cases: DataFrame) -> DataFrame:
     """Exactly one row per case; conflicting flags count as unknown, so no join can double a fact."""
-    flags = F.count(FLAG)
+    agree = F.equal_null(F.min(FLAG), F.max(FLAG))
     return (
-        rows_per_flag(cases)
+        cases.where(F.isnotnull(CASE))
         .groupBy(CASE)
-        .agg(
-            F.when(flags == 1, F.max(FLAG)).alias(FLAG),
-            (flags > 1).alias("has_conflict"),
-            F.sum("case_rows").alias("source_rows"),
-        )
+        .agg(F.when(agree, F.min(FLAG)).alias(FLAG), (~agree).alias("has_conflict"), F.count("*").alias("source_rows"))
     )

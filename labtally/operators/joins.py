@@ -39,8 +39,8 @@ def narrowed_to(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     If the batch's keys pass the size check, all other rows are dropped at the scan. A small batch
     then costs no shuffle of the large side.
     """
-    keys = batch.select(key).distinct()
-    return large.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else large
+    keys = batch.select(key)
+    return large.join(F.broadcast(keys.distinct()), key, "left_semi") if fits_broadcast(keys) else large
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:

@@ -2,7 +2,8 @@ WITH links AS (
     SELECT 'shipment_case' AS link_name, 'cases' AS master, report_date, case_number AS stored, case_number AS sought
     FROM fact_case_shipped
     UNION ALL SELECT 'invoice_case', 'cases', report_date, case_number, case_number FROM fact_invoice_line
-    UNION ALL SELECT 'shipment_account', 'accounts', report_date, account_id, trim(account_id, ' ') FROM fact_case_shipped
+    UNION ALL
+    SELECT 'shipment_account', 'accounts', report_date, account_id, trim(account_id, ' ') FROM fact_case_shipped
 ), masters AS (
     SELECT 'cases' AS master, case_number AS known FROM cases
     UNION SELECT 'accounts', trim(account_number, ' ') FROM accounts

@@ -9,7 +9,8 @@ WITH sent AS (
     UNION ALL BY NAME
     SELECT 'tat_daily_l2' AS table_name, *, case_count IS NULL OR tat_sum IS NULL AS gappy FROM tat_daily_l2
 ), nights AS (
-    SELECT unnest(['daily_revenue_by_bu', 'daily_revenue_l2', 'otd_daily_l2', 'tat_daily_l2']) AS table_name, report_date
+    SELECT unnest(['daily_revenue_by_bu', 'daily_revenue_l2', 'otd_daily_l2', 'tat_daily_l2']) AS table_name,
+           report_date
     FROM (SELECT DISTINCT report_date FROM sent)
 )
 SELECT nights.*, count(gappy) AS row_count, count(DISTINCT location_id) AS locations,

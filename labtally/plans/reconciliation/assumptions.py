@@ -51,7 +51,7 @@ def recon_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of unit labels in the facts and the catalog, with its worst fault against the taxonomy."""
     warehouse = Warehouse(spark, data_dir)
     labels = [
-        warehouse.read(table).groupBy(L1, L2).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        warehouse.read(table).groupBy(F.lit(table.name).alias("table_name"), L1, L2).count()
         for table in (SHIPMENTS, INVOICE_LINES, PRODUCTS)
     ]
     parents = [F.lit(label) for parent, units in TAXONOMY.items() for unit in units for label in (unit, parent)]
@@ -64,4 +64,4 @@ def recon_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
         .when((F.trim(L1) != F.col(L1)) | (F.trim(L2) != F.col(L2)), "padded")
         .otherwise("ok")
     )
-    return stack(*labels).select("table_name", L1, L2, "row_count", verdict.alias("verdict"))
+    return stack(*labels).withColumnRenamed("count", "row_count").withColumn("verdict", verdict)

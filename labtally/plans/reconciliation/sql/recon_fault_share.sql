@@ -8,7 +8,8 @@ WITH units AS (
 )
 SELECT own.*, own.lab_faults / own.remakes AS lab_share,
        sum(rest.lab_faults) / nullif(sum(rest.remakes), 0) AS rest_share,
-       CAST(1 + count(*) FILTER (rest.lab_faults * own.remakes > own.lab_faults * rest.remakes) AS INTEGER) AS share_rank
+       CAST(1 + count(*) FILTER (rest.lab_faults * own.remakes > own.lab_faults * rest.remakes) AS INTEGER)
+           AS share_rank
 FROM units AS own
 LEFT JOIN units AS rest ON rest.month_start = own.month_start AND rest.business_unit_l2 <> own.business_unit_l2
 WHERE own.remakes > 0

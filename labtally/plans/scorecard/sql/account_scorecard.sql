@@ -10,7 +10,8 @@ WITH quarters AS (
            count(DISTINCT case_day) FILTER (tat_business_days IS NOT NULL) AS timed,
            sum(tat_business_days) AS tat_sum
     FROM (
-        SELECT *, if(case_number IS NULL, NULL, (report_date, business_unit_l1, business_unit_l2, case_number)) AS case_day
+        SELECT *, if(case_number IS NULL, NULL, (report_date, business_unit_l1, business_unit_l2, case_number))
+                      AS case_day
         FROM counted_shipments
     )
     GROUP BY ALL

@@ -18,7 +18,7 @@ SELECT month_start, metric, tab.tab_key,
        if(tab.cases > 0 AND tab.old_cases > 0,
           (tab.amount / tab.cases - tab.old_amount / tab.old_cases) * tab.cases / lab.cases, 0) AS rate_effect,
        ifnull(tab.amount, 0) / lab.cases - ifnull(tab.old_amount, 0) / lab.old_cases - rate_effect
-           - (ifnull(tab.cases, 0) / lab.cases - ifnull(tab.old_cases, 0) / lab.old_cases) * lab.old_amount / lab.old_cases
-           AS mix_effect
+           - (ifnull(tab.cases, 0) / lab.cases - ifnull(tab.old_cases, 0) / lab.old_cases)
+           * lab.old_amount / lab.old_cases AS mix_effect
 FROM pairs AS tab JOIN pairs AS lab USING (month_start, metric)
 WHERE tab.tab_key <> 'all' AND lab.tab_key = 'all' AND lab.cases > 0 AND lab.old_cases > 0

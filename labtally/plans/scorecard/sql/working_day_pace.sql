@@ -13,6 +13,7 @@ SELECT tab_key, month_start,
        revenue / nullif(elapsed_days, 0) AS revenue_per_day,
        revenue_per_day * working_days AS projected_revenue
 FROM (
-    SELECT *, [d FOR d IN generate_series(month_start, last_day(month_start), INTERVAL 1 DAY) IF isodow(d) <= 5] AS weekdays
+    SELECT *, [d FOR d IN generate_series(month_start, last_day(month_start), INTERVAL 1 DAY) IF isodow(d) <= 5]
+                  AS weekdays
     FROM months
 )

@@ -18,9 +18,9 @@ RAW_TEXT = "raw_text"
 _DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write one file with a header per partition of ``rows``, in place of an earlier export."""
-    rows.write.options(**_DIALECT, header=True, lineSep="\n").csv(path, "overwrite")
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one file with a header per partition of ``rows``."""
+    rows.write.options(**_DIALECT, header=True, lineSep="\n").csv(path, mode)
 
 
 def read_csv(spark: SparkSession, path: str, header_types: Mapping[str, str], crlf: bool = False) -> DataFrame:

@@ -1,14 +1,20 @@
-"""Small text files on whichever file system Spark writes to."""
+"""Small reads and writes on whichever file system Spark uses, without the cost of a Spark job."""
 
 from contextlib import closing
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+# A Parquet file ends with its footer, the footer's length in four bytes, and a four-byte signature.
+_PARQUET_TRAILER = 8
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,12 +24,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in epoch milliseconds; 0 if it is missing or that is unknown."""
-    file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else 0
-
-
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Make ``text`` the content of a file, creating its folders as needed."""
     file_system, location = locate(spark, path)
@@ -34,7 +34,34 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a file; empty if there is none."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return ""
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    return _read_from(file_system, location, 0).decode() if file_system.exists(location) else ""
+
+
+def parquet_columns(spark: SparkSession, path: str) -> dict[str, str]:
+    """The columns and Spark types of the first file at or below ``path``; none unless it is Parquet."""
+    file_system, location = locate(spark, path)
+    status = file_system.exists(location) and _first_file(file_system, location)
+    if not status:
+        return {}
+    file, trailer_start = status.getPath(), status.getLen() - _PARQUET_TRAILER
+    trailer = _read_from(file_system, file, trailer_start)
+    if not trailer.endswith(b"PAR1"):
+        return {}
+    footer = _read_from(file_system, file, trailer_start - int.from_bytes(trailer[:4], "little"))
+    schema = from_arrow_schema(pq.ParquetFile(pa.BufferReader(footer)).schema_arrow)
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _first_file(file_system: JavaObject, location: JavaObject) -> JavaObject | None:
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            return entry if entry.isFile() else _first_file(file_system, entry.getPath())
+    return None
+
+
+def _read_from(file_system: JavaObject, file: JavaObject, offset: int) -> bytes:
+    with closing(file_system.open(file)) as stream:
+        stream.seek(offset)
+        return bytes(stream.readAllBytes())

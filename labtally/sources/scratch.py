@@ -6,7 +6,9 @@ import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labtally.operators.totals import stack
 from labtally.sources.files import locate
 
 
@@ -47,6 +49,13 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def hold_together(self, *results: DataFrame) -> list[DataFrame]:
+        """:meth:`hold` for several small results in one query, so that they share common shuffles."""
+        names = [f"result_{index}" for index in range(len(results))]
+        packed = [rows.select(F.struct("*").alias(name)) for rows, name in zip(results, names, strict=True)]
+        held = self.hold(stack(*packed))
+        return [held.where(F.isnotnull(name)).select(f"{name}.*") for name in names]
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext

@@ -1,6 +1,6 @@
 """Published outputs: one plain Parquet folder per table under a common root."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import DAY
 from labtally.functions.calendar import among_days, month_start
+from labtally.session import for_each
 from labtally.sources import files
 from labtally.sources.schema import Fact, Mart, Table
 from labtally.sources.scratch import fresh_folder
@@ -15,6 +16,7 @@ from labtally.sources.scratch import fresh_folder
 PARTITION = "report_month"
 
 _COMPLETE = "_SUCCESS"
+_OWN_TABLES = "_tables"
 _WITHDRAWN = "withdrawn"
 _MART_WRITERS = 16
 
@@ -30,8 +32,9 @@ class Store:
     months. A mart has only a few rows a day; a folder per day would be all overhead.
 
     Jobs keep their progress in *notes* inside a table's folder, where readers don't see them. So
-    the two can't drift apart: publishing a table in full also clears its notes. A table takes one
-    writer at a time.
+    the two can't drift apart: publishing a table in full also clears its notes.
+
+    A table takes one writer at a time. A folder that the store didn't create is never written to.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -42,6 +45,14 @@ class Store:
         """The folder of a table."""
         return f"{self.root}/{table.name}"
 
+    def claim(self, table: Table) -> str:
+        """The folder of a table, for writing; fails if something else already lies there."""
+        if not self._owns(table):
+            if files.exists(self.spark, self.path(table)):
+                raise FileExistsError(f"{self.path(table)} is not a table of this store")
+            files.write_text(self.spark, f"{self.root}/{_OWN_TABLES}/{table.name}")
+        return self.path(table)
+
     def has(self, table: Table) -> bool:
         """Whether the table is completely written and in service."""
         return files.exists(self.spark, f"{self.path(table)}/{_COMPLETE}") and not self.note(table, _WITHDRAWN)
@@ -50,10 +61,6 @@ class Store:
         """All rows of a table."""
         return self._scan(table).select(*table.columns)
 
-    def read_or_empty(self, table: Table) -> DataFrame:
-        """All rows of a table that a job may not have started yet."""
-        return self.read(table) if self.has(table) else table.empty(self.spark)
-
     def read_range(self, table: Mart | Fact, first: date, last: date) -> DataFrame:
         """The rows from ``first`` through ``last``; files of other months are not opened."""
         in_range = F.col(PARTITION).between(first.replace(day=1), last) & F.col(DAY).between(first, last)
@@ -65,17 +72,26 @@ class Store:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole content of the table, in place of any earlier content."""
-        self._writer(table, rows).option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite")
+        self._writer(table, rows).option("partitionOverwriteMode", "static").parquet(self.claim(table), "overwrite")
+
+    def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Publish several tables at once, and withdraw all of them if any fails."""
+        try:
+            for_each(self.spark, lambda table: self.write(table, contents[table]), contents)
+        except Exception:
+            for table in contents:
+                self.withdraw(table)
+            raise
 
     def create(self, table: Table) -> None:
         """Put a table into service for updates; it starts without rows unless it has some already."""
         self._refuse_if_withdrawn(table)
         if not self.has(table):
-            files.write_text(self.spark, f"{self.path(table)}/{_COMPLETE}")
+            files.write_text(self.spark, f"{self.claim(table)}/{_COMPLETE}")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, which is created if it doesn't exist."""
-        self._writer(table, rows).parquet(self.path(table), "append")
+        self._writer(table, rows).parquet(self.claim(table), "append")
 
     def write_partitions(self, table: Table, rows: DataFrame, column: str) -> None:
         """Replace only the rows that share a value of ``column`` with ``rows``."""
@@ -99,7 +115,7 @@ class Store:
         Like dropping a view, this removes the name and destroys no data: the files stay for
         inspection, and the next publish replaces them.
         """
-        if files.exists(self.spark, self.path(table)):
+        if self._owns(table):
             self.set_note(table, _WITHDRAWN, "yes")
 
     def note_path(self, table: Table, name: str) -> str:
@@ -114,6 +130,9 @@ class Store:
         """Keep a short text with the table."""
         files.write_text(self.spark, self.note_path(table, name), text)
 
+    def _owns(self, table: Table) -> bool:
+        return files.exists(self.spark, f"{self.root}/{_OWN_TABLES}/{table.name}")
+
     def _scan(self, table: Table) -> DataFrame:
         if not self.has(table):
             raise NotPublished(f"{table.name} is not published under {self.root}")
@@ -126,7 +145,7 @@ class Store:
 
     def _overwrite_partitions(self, table: Table, writer: DataFrameWriter) -> None:
         self._refuse_if_withdrawn(table)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.claim(table), "overwrite")
         self.create(table)
 
     @staticmethod

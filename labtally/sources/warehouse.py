@@ -1,13 +1,14 @@
 """The source tables. None of them enforces keys: values may be null and rows may repeat."""
 
-import uuid
-from collections.abc import Hashable
-from functools import cached_property, lru_cache
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyarrow import ArrowException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from labtally.columns import CASE, DAY, FLAG, L1, L2, LOCATION, RECEIVED, TAB
-from labtally.sources import files
+from labtally.sources.files import parquet_columns
 from labtally.sources.schema import Table
 
 _AMOUNT = "decimal(18,2)"
@@ -163,15 +164,23 @@ class Warehouse:
 
 
 def read_checked(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """Read Parquet under a declared schema, failing at once on a missing or mistyped column.
+    """Read Parquet under a declared schema, once :func:`check_files` has passed it."""
+    check_files(spark, table, path)
+    return spark.read.schema(table.ddl).parquet(path)
+
+
+def check_files(spark: SparkSession, table: Table, path: str) -> None:
+    """Fail on a missing or mistyped column.
 
     Spark alone would fill a missing column with nulls, and the marts would quietly count nothing.
-    The check takes a Spark job, so a session repeats it only after the path has changed.
     """
-    _check_files(spark, table, path, files.modified_at(spark, path) or uuid.uuid4())
-    return spark.read.schema(table.ddl).parquet(path)
+    if not _first_file_fits(spark, table, path):
+        table.check(spark.read.parquet(path))
 
 
-@lru_cache
-def _check_files(spark: SparkSession, table: Table, path: str, _version: Hashable) -> None:
-    table.check(spark.read.parquet(path))
+def _first_file_fits(spark: SparkSession, table: Table, path: str) -> bool:
+    """A glance that spares most reads a second listing and a job. In any doubt, Spark's view decides."""
+    try:
+        return table.columns.items() <= parquet_columns(spark, path).items()
+    except (Py4JJavaError, PySparkException, ArrowException):
+        return False

@@ -46,8 +46,8 @@ _CARD_COUNTS = ("otd_shipped", "otd_on_time", "tat_cases", "remake_shipped", "la
 def first_sightings(shipments: DataFrame, counts: Sequence[str]) -> DataFrame:
     """A row each time that a case-day enters one of ``counts``: 1 in that column, 0 in the others."""
     marks = case_marks()
-    entered = F.array_compact(F.array(*(F.when(marks[count] == 1, index) for index, count in enumerate(counts))))
-    sightings = shipments.select(*CASE_DAY, F.explode(entered).alias("entered")).dropDuplicates()
+    each_count = F.posexplode(F.array(*(marks[count] for count in counts))).alias("entered", "mark")
+    sightings = shipments.select(*CASE_DAY, each_count).where("mark = 1").drop("mark").dropDuplicates()
     ones = [(F.col("entered") == index).cast("int").alias(count) for index, count in enumerate(counts)]
     return sightings.select(*DAY_UNIT, *ones)
 
@@ -88,7 +88,7 @@ def follow_cards(
         cards = judge(as_cards(totals, [TAB, "range_name"], RATIO_CARDS), warehouse.targets)
         store.write_partitions(LIVE_CARDS, cards.withColumn("as_of", F.lit(as_of)), "as_of")
 
-    return start(week, "complete", write_cards, store.note_path(LIVE_CARDS, f"stream-{as_of}"), every)
+    return start(week, "complete", write_cards, prepare_mart(store, LIVE_CARDS, f"stream-{as_of}"), every)
 
 
 def stream_otd_daily(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:

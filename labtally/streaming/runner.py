@@ -10,11 +10,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from labtally.jobs.load_marks import loaded_before, loaded_since
 from labtally.session import default_settings
+from labtally.sources.files import parquet_columns
+from labtally.sources.load_marks import loaded_before, loaded_since
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
+from labtally.sources.warehouse import check_files
 
 REPLAY_CUTOFFS = (datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 6, 9, 12, tzinfo=UTC))
 
@@ -24,6 +26,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def read_landing(spark: SparkSession, source: Table, landing: str) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under the table's declared schema."""
+    if parquet_columns(spark, landing):
+        check_files(spark, source, landing)
     return spark.readStream.schema(source.ddl).option("maxFilesPerTrigger", _FILES_PER_BATCH).parquet(landing)
 
 
@@ -50,13 +54,13 @@ def start(
         return writer.start(checkpointLocation=checkpoint)
 
 
-def prepare_mart(store: Store, mart: Table) -> str:
+def prepare_mart(store: Store, mart: Table, stream: str = "stream") -> str:
     """Create a mart that a stream is to fill, if need be, and return the stream's checkpoint folder.
 
     The folder is one of the mart's notes, so the stream's progress lasts as long as the mart's rows.
     """
     store.create(mart)
-    return store.note_path(mart, "stream")
+    return store.note_path(mart, stream)
 
 
 def replay(

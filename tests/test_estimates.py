@@ -55,7 +55,8 @@ def test_a_model_beats_the_constant_guess_and_reports_that_truthfully(spark, sam
     auc = sum((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses) / (len(hits) * len(misses))
     error = sum((outcome - probability) ** 2 for outcome, probability in test) / len(test)
     report = spark.read.parquet(f"{store.root}/{name}_quality").first()
-    assert (report.test_cases, report.auc, report.mean_squared_error) == pytest.approx((len(test), auc, error), abs=1e-3)
+    assert report.test_cases == len(test)
+    assert (report.auc, report.mean_squared_error) == pytest.approx((auc, error), abs=1e-3)
     assert auc > 0.67 and error < 0.95 * report.baseline_mean_squared_error
 
 

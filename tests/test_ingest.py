@@ -72,7 +72,8 @@ def test_rows_that_do_not_parse_are_quarantined_with_their_text(store, tmp_path)
 def test_a_wrong_header_fails_the_run_and_leaves_the_earlier_tables(store, tmp_path):
     ingest(store, exports=write_exports(tmp_path / "sound", ["2026-05-04,P1,1.00"]))
     earlier = data_files(store.root)
-    swapped = write_exports(tmp_path / "swapped", ["2026-05-04,2.00,1"], header="Received Date,Price Net,Product Number")
+    header = "Received Date,Price Net,Product Number"
+    swapped = write_exports(tmp_path / "swapped", ["2026-05-04,2.00,1"], header=header)
 
     with pytest.raises(Exception, match="CSV header does not conform"):
         ingest(store, exports=swapped)

@@ -43,7 +43,9 @@ def test_keys_beyond_the_salted_ones_still_join(skewed, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(joins, "MOST_SALTED_KEYS", 5)
 
-    assert rows_of(joins.lookup_large(facts, dimension, "key", "inner", ["id"])) == rows_of(facts.join(dimension, "key"))
+    joined = joins.lookup_large(facts, dimension, "key", "inner", ["id"])
+
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key"))
 
 
 def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark):

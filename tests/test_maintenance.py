@@ -7,7 +7,7 @@ import pytest
 
 from labtally.jobs.backfill import backfill, backfill_status
 from labtally.jobs.merge import merge_bookings
-from labtally.jobs.publish import publish_l2_marts
+from labtally.jobs.publish import publish_l2_marts, publish_ops_marts
 from labtally.jobs.refresh import refresh
 from labtally.jobs.restate import restate
 from labtally.plans.marts.bookings import BOOKINGS_MART
@@ -55,6 +55,17 @@ def test_a_refresh_recounts_only_the_days_of_new_shipments(store, warehouse):
     assert data_files(store.root) == refreshed
 
 
+@pytest.mark.parametrize("built_by", ["publish", "backfill"])
+def test_a_refresh_takes_over_from_a_full_build(spark, store, warehouse, built_by):
+    first = warehouse(shipments=[shipment()])
+    if built_by == "publish":
+        publish_ops_marts(spark, first.data_dir, output=store.root)
+    else:
+        backfill(store, first)
+
+    assert refresh(store, warehouse(shipments=[shipment(), shipment(day=MAY_5, loaded_at=LATE)])) == [MAY_5]
+
+
 def test_a_refresh_that_lost_a_month_while_swapping_it_restores_all_its_days(store, warehouse):
     first = [shipment(), shipment(day=MAY_5)]
     everything = warehouse(shipments=[*first, shipment(case="C2", loaded_at=LATE)])
@@ -139,6 +150,15 @@ def test_a_restatement_updates_groups_and_empties_days_and_months(store, warehou
     assert data_files(store.root) == restated
 
 
+def test_a_backfill_run_that_finishes_no_month_still_counts(store, warehouse):
+    tables = warehouse(shipments=[shipment()])
+    assert backfill(store, tables, stop_before=APRIL_6) == []
+
+    backfill(store, tables)
+
+    assert rows_of(backfill_status(store), "finished_in_run") == [(2,)] * 3
+
+
 def test_a_backfill_redoes_the_half_written_month_and_no_finished_one(store, warehouse):
     tables = warehouse(shipments=[shipment(day=day) for day in (MARCH_2, APRIL_6, MAY_4)])
     with crash_at(Store, "write_months", lambda store, mart, rows, months: mart is TAT_MART and months[0].month == 4):

@@ -11,7 +11,6 @@ from labtally.jobs.load import LOADED_SHIPMENTS, QUARANTINED_SHIPMENTS, load_shi
 from labtally.jobs.publish import (
     FLAG_REPORT,
     RELEASES,
-    publish,
     publish_analog_digital_marts,
     publish_l2_marts,
     publish_ops_marts,
@@ -102,10 +101,20 @@ def test_one_failed_table_withdraws_its_whole_release(spark, store):
     sound, failing = Table("sound", {"id": "bigint"}), Table("failing", {"id": "bigint"})
 
     with pytest.raises(PySparkException, match="disk full"):
-        publish(store, {sound: spark.range(1), failing: spark.range(1).where(F.raise_error("disk full").isNull())})
+        store.write_all({sound: spark.range(1), failing: spark.range(1).where(F.raise_error("disk full").isNull())})
     assert not store.has(sound) and not store.has(failing)
 
 
+def test_a_folder_of_someone_else_is_left_as_it_is(spark, store):
+    theirs = Path(store.path(OTD_MART)) / "theirs.txt"
+    theirs.parent.mkdir(parents=True)
+    theirs.touch()
+
+    with pytest.raises(FileExistsError):
+        store.write_all({OTD_MART: OTD_MART.empty(spark)})
+    assert list(theirs.parent.iterdir()) == [theirs]
+
+
 def test_cases_with_several_flags_are_reported(spark, sources, store, caplog):
     folder = sources(cases=[master_case(), master_case(flag=None), master_case(case="C2"), master_case(case="C2")])
 

@@ -8,7 +8,8 @@ import pytest
 from labtally.sources.schema import SchemaMismatch, Table
 from labtally.sources.scratch import Scratch, fresh_folder
 from labtally.sources.warehouse import SHIPMENTS, Warehouse
-from tests.tables import write_rows
+from tests.results import rows_of
+from tests.tables import shipment, write_rows
 
 
 @pytest.mark.parametrize(
@@ -27,6 +28,13 @@ def test_a_source_that_changes_its_shape_is_refused(spark, sources, columns, com
         Warehouse(spark, folder).read(SHIPMENTS)
 
 
+def test_a_source_may_be_a_folder_partitioned_by_day(spark, sources, tmp_path):
+    shipments = Warehouse(spark, sources(shipments=[shipment(), shipment(day=None)])).shipments
+    shipments.write.partitionBy("report_date").parquet(str(tmp_path / "fact_case_shipped.parquet"))
+
+    assert rows_of(Warehouse(spark, str(tmp_path)).shipments, *SHIPMENTS.columns) == rows_of(shipments)
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     neighbour = Scratch(spark, "neighbour").hold(spark.range(2))
