@@ -69,7 +69,7 @@ def _run(command: Callable[..., Any], spark: SparkSession, options: argparse.Nam
     def argument(name: str) -> Any:
         if name == "rules":
             calendar = WorkCalendar(frozenset(options.holidays))
-            return Rules(options.date_floor, options.excluded_segment or None, calendar)
+            return Rules(options.date_floor, options.excluded_segment or None, calendar, options.one_flag_per_case)
         return _SUPPLIERS[name](spark, options) if name in _SUPPLIERS else getattr(options, name)
 
     return command(**{name: argument(name) for name in inspect.signature(command).parameters})
@@ -106,6 +106,7 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
             parser.add_argument("--date-floor", type=_day_or_none, default=STANDARD_RULES.date_floor, help=optional)
             parser.add_argument("--excluded-segment", default=STANDARD_RULES.excluded_segment, help=optional)
             parser.add_argument("--holidays", type=date.fromisoformat, nargs="+", default=(), metavar="DAY")
+            parser.add_argument("--one-flag-per-case", action="store_true", help="treat conflicting flags as unknown")
         case name:
             required = parameter.default is parameter.empty
             usage = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}

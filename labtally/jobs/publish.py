@@ -1,7 +1,7 @@
 """Publishing the daily marts in three releases, each verified from what it has written.
 
 A release checks all its sources before it writes anything, and it writes only its own tables. If one
-of them fails, the whole release is rolled back, so the board never mixes old marts with new ones.
+of them fails, the whole release is rolled back rather than left half old and half new.
 """
 
 import logging
@@ -106,11 +106,11 @@ def publish_analog_digital_marts(
 ) -> DataFrame:
     """Publish the three analog/digital marts; return each unit's monthly figures over all flags.
 
-    The number of cases that the marts count under several flags is logged and published with them.
+    The number of cases that have several flags is logged and published with them.
     ``tat_days`` weights the daily means by their cases, which comes close to the mean over rows.
     """
     store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
-    flags = case_flags(warehouse.cases)
+    flags = case_flags(warehouse.cases, rules)
     with Scratch(spark, "publish") as scratch:
         health, invoices, flag_report = scratch.hold_together(
             split_health(warehouse.shipments, flags, rules),
@@ -125,7 +125,7 @@ def publish_analog_digital_marts(
         }
         store.write_all(contents)
     (doubled,) = store.read(FLAG_REPORT).first()
-    log.log(logging.WARNING if doubled else logging.INFO, "%d cases count under more than one flag", doubled)
+    log.log(logging.WARNING if doubled else logging.INFO, "cases with more than one flag: %d", doubled)
     return _analog_digital_check(store)
 
 

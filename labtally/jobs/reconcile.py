@@ -28,7 +28,7 @@ def reconciliation_run(
     of the analog/digital marts share one computation of them.
     """
     store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
-    flags = case_flags(warehouse.cases)
+    flags = case_flags(warehouse.cases, rules)
     marts = [split_health(warehouse.shipments, flags, rules), split_invoices(warehouse.invoice_lines, flags, rules)]
     with Scratch(spark, "reconcile") as scratch:
         health, invoices = scratch.hold_together(*marts)

@@ -30,6 +30,7 @@ def refresh(
     """Work the shipments loaded before ``until``, or all of them, into the three case marts.
 
     Returns the days that were replaced. Marts without a record of their loads are built in full.
+    Name an ``until`` if rows with an earlier ``loaded_at`` than the latest may still be on their way.
     """
     until = until or end_of_loads(warehouse.shipments)
     since = read_mark(store, CASE_MARTS, SHIPMENTS)

@@ -4,16 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, FLAG
-
-
-def case_flags(cases: DataFrame) -> DataFrame:
-    """The distinct pairs of case number and analog/digital flag; a null flag is one too."""
-    return rows_per_flag(cases).drop("case_rows")
-
-
-def rows_per_flag(cases: DataFrame) -> DataFrame:
-    """:func:`case_flags` with the number of master rows behind each pair, as ``case_rows``."""
-    return cases.where(F.isnotnull(CASE)).groupBy(CASE, FLAG).agg(F.count("*").alias("case_rows"))
+from labtally.rules import Rules
 
 
 def with_case_details(per_case: DataFrame, details: DataFrame) -> DataFrame:
@@ -26,10 +17,16 @@ def with_case_details(per_case: DataFrame, details: DataFrame) -> DataFrame:
     return per_case.join(details.hint("merge"), CASE, "left")
 
 
+def case_flags(cases: DataFrame, rules: Rules) -> DataFrame:
+    """Each case with every analog/digital flag that it counts under; a null flag is one too."""
+    flagged = single_flags(cases) if rules.one_flag_per_case else _rows_per_flag(cases)
+    return flagged.select(CASE, FLAG)
+
+
 def several_flags(cases: DataFrame) -> DataFrame:
     """The cases that a join on their flag would multiply, with ``flag_count`` and ``case_rows``."""
-    per_case = rows_per_flag(cases).groupBy(CASE)
-    return per_case.agg(F.count("*").alias("flag_count"), F.sum("case_rows").alias("case_rows")).where("flag_count > 1")
+    per_case = _rows_per_flag(cases).groupBy(CASE)
+    return per_case.agg(F.count("*").alias("flag_count"), F.sum("count").alias("case_rows")).where("flag_count > 1")
 
 
 def single_flags(cases: DataFrame) -> DataFrame:
@@ -40,3 +37,7 @@ def single_flags(cases: DataFrame) -> DataFrame:
         .groupBy(CASE)
         .agg(F.when(agree, F.min(FLAG)).alias(FLAG), (~agree).alias("has_conflict"), F.count("*").alias("source_rows"))
     )
+
+
+def _rows_per_flag(cases: DataFrame) -> DataFrame:
+    return cases.where(F.isnotnull(CASE)).groupBy(CASE, FLAG).count()

@@ -2,8 +2,8 @@
 
 They follow the top-level units' rules and not the scorecard's: a row needs an L1 rather than an L2,
 try-ins and all accounts count, and only the exact tag makes a lab fault. A case that the master
-lists with two flags counts under both; ``recon_case_unique`` finds those cases and
-``case_flag_repair`` gives a master without them.
+lists with two flags counts under both, unless the rules ask for one flag per case;
+``recon_case_unique`` finds those cases.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,7 @@ def case_health(shipments: DataFrame, rules: Rules, *units: str) -> DataFrame:
 
 
 def split_health(shipments: DataFrame, flags: DataFrame, rules: Rules) -> DataFrame:
-    """The health mart's rows, given the distinct ``flags`` of each case."""
+    """The health mart's rows, given the ``flags`` that each case counts under."""
     totals = add_up(with_case_details(case_health(shipments, rules, L1, L2), flags), [*DAY_UNIT, FLAG])
     return SPLIT_HEALTH_MART.shape(totals.withColumn("avg_tat_business_days", ratio("tat_sum", "tat_rows")))
 
@@ -78,19 +78,21 @@ def bu_health_l2ad(spark: SparkSession, data_dir: str, *, rules: Rules = STANDAR
     The mean is over shipment rows and can't be averaged again over a longer period.
     """
     warehouse = Warehouse(spark, data_dir)
-    return split_health(warehouse.shipments, case_flags(warehouse.cases), rules)
+    return split_health(warehouse.shipments, case_flags(warehouse.cases, rules), rules)
 
 
 def bu_revenue_l2ad(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Revenue per invoice day, billing unit and flag; null where no line has an amount."""
     warehouse = Warehouse(spark, data_dir)
-    return split_revenue(flagged_invoices(warehouse.invoice_lines, case_flags(warehouse.cases), DAY), rules)
+    flags = case_flags(warehouse.cases, rules)
+    return split_revenue(flagged_invoices(warehouse.invoice_lines, flags, DAY), rules)
 
 
 def bu_bookings_l2ad(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Invoiced value per day of receipt, billing unit and flag, whenever it was invoiced."""
     warehouse = Warehouse(spark, data_dir)
-    return split_bookings(flagged_invoices(warehouse.invoice_lines, case_flags(warehouse.cases), RECEIVED), rules)
+    flags = case_flags(warehouse.cases, rules)
+    return split_bookings(flagged_invoices(warehouse.invoice_lines, flags, RECEIVED), rules)
 
 
 def _money_mart(mart: Mart, flagged: DataFrame, day: str, rules: Rules) -> DataFrame:

@@ -70,7 +70,7 @@ def recon_ad_to_l2(spark: SparkSession, data_dir: str, *, rules: Rules = STANDAR
     They differ exactly where a case has several flags and has been counted under each.
     """
     warehouse = Warehouse(spark, data_dir)
-    flags = case_flags(warehouse.cases)
+    flags = case_flags(warehouse.cases, rules)
     health = split_health(warehouse.shipments, flags, rules)
     return split_against_units(warehouse, health, flagged_invoices(warehouse.invoice_lines, flags, DAY), rules)
 
@@ -82,7 +82,7 @@ def recon_l2_to_l1(spark: SparkSession, data_dir: str, *, rules: Rules = STANDAR
     day open one in the counts.
     """
     warehouse = Warehouse(spark, data_dir)
-    flags = case_flags(warehouse.cases)
+    flags = case_flags(warehouse.cases, rules)
     health = split_health(warehouse.shipments, flags, rules)
     return split_against_parents(warehouse, health, split_invoices(warehouse.invoice_lines, flags, rules), rules)
 

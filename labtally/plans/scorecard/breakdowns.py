@@ -60,7 +60,7 @@ def analog_digital_scorecard(spark: SparkSession, data_dir: str, *, rules: Rules
     Turnaround comes from the shipments, since the health mart's daily means can't be combined.
     """
     warehouse = Warehouse(spark, data_dir)
-    flags, shipped = case_flags(warehouse.cases), F.col("shipped_case_count")
+    flags, shipped = case_flags(warehouse.cases, rules), F.col("shipped_case_count")
     health = with_case_details(case_health(warehouse.shipments, rules, L1, L2), flags)
     invoices = with_case_details(invoiced_by_both_dates(warehouse.invoice_lines, rules, L2, CASE), flags)
     return side_by_side([health, under_each_date(invoices, rules)], [month_start(), L2, FLAG]).select(

@@ -30,11 +30,14 @@ class Rules:
         excluded_segment: Market segment whose accounts are left out of the delivery and quality
             figures, in any letter case; ``None`` keeps every account.
         calendar: The days on which the labs work.
+        one_flag_per_case: Whether the analog/digital marts count a case with conflicting flags once,
+            as unknown, instead of once under each flag.
     """
 
     date_floor: date | None = DATE_FLOOR
     excluded_segment: str | None = "university"
     calendar: WorkCalendar = WorkCalendar()
+    one_flag_per_case: bool = False
 
     def reported(self, day: str = DAY) -> Column:
         """Row filter: the date column ``day`` is set and not before the floor."""

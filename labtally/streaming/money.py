@@ -50,7 +50,7 @@ def follow_revenue(
     """
 
     def add_batch(lines: DataFrame, batch_id: int) -> None:
-        flags = case_flags(narrowed_to(warehouse.cases, lines, CASE))
+        flags = case_flags(narrowed_to(warehouse.cases, lines, CASE), rules)
         with Scratch(store.spark, "revenue-batch") as scratch:
             daily = scratch.hold(split_revenue(flagged_invoices(lines, flags, DAY), rules))
             add_once(store, LIVE_REVENUE, daily, str(batch_id))

@@ -129,6 +129,17 @@ def test_a_case_counts_once_under_each_of_its_flags(spark, sources):
     assert rows_of(bu_revenue_l2ad(spark, folder), FLAG, "revenue") == [(None, None), ("Analog", 100), ("Digital", 100)]
 
 
+def test_with_one_flag_per_case_no_revenue_is_doubled(spark, sources):
+    folder = sources(
+        invoices=[invoice(), invoice(case="C2", line_revenue=7)],
+        cases=[master_case(), master_case(flag="Analog"), master_case(case="C2"), master_case(case="C2", flag=None)],
+    )
+
+    revenue = bu_revenue_l2ad(spark, folder, rules=Rules(one_flag_per_case=True))
+
+    assert rows_of(revenue, FLAG, "revenue") == [(None, 100), ("Digital", 7)]
+
+
 def test_revenue_is_dated_by_invoice_and_bookings_by_receipt(spark, sources):
     folder = sources(invoices=[invoice(), invoice(day=None, line_revenue=5)])
 

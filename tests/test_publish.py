@@ -121,7 +121,7 @@ def test_cases_with_several_flags_are_reported(spark, sources, store, caplog):
     publish_analog_digital_marts(spark, folder, output=store.root)
 
     assert rows_of(store.read(FLAG_REPORT)) == [(1,)]
-    assert "1 cases count under more than one flag" in caplog.text
+    assert "cases with more than one flag: 1" in caplog.text
 
 
 def test_damage_blanks_only_the_card_and_the_months_that_it_hits(spark, sources, store, caplog):
