@@ -1,12 +1,13 @@
 """Joins from a fact to a dimension that stay balanced when one key holds much of the fact.
 
-Every explicit broadcast in the library goes through this module. Salts are hashes of the row, never
-random, so a retried task deals its rows the same way. ``how`` is "inner", "left", "left_semi" or
-"left_anti".
+Every explicit broadcast in the library goes through this module. A salt is a hash of the row and its
+place in its file, never random, so a retried task deals its rows the same way. ``how`` is "inner",
+"left", "left_semi" or "left_anti".
 """
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,11 +80,19 @@ def lookup_large(facts: DataFrame, dimension: DataFrame, key: str, how: str, spr
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str], salts: Column
 ) -> DataFrame:
-    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
+    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by, _place_in_file(facts)), salts))
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return salted.join(copies.hint("merge"), [key, _SALT], how).drop(_SALT, _SALT_COUNT)
 
 
+def _place_in_file(rows: DataFrame) -> Column:
+    """What tells exact copies of a row apart. Rows that don't come straight from files have none."""
+    try:
+        return rows.metadataColumn("_metadata")["row_index"]
+    except AnalysisException:
+        return F.lit(0)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

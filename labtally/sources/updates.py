@@ -36,16 +36,27 @@ def upsert(store: Store, mart: Mart, rows: DataFrame) -> None:
     """Put ``rows`` in place of the stored rows with the same labels, and insert the others."""
     finish_pending(store, mart)
     newest = [F.max_by(measure, "is_new").alias(measure) for measure in measures_of(rows)]
-    rewrite_months(store, mart, _with_stored_months(store, mart, rows).groupBy(MONTH, *labels_of(rows)).agg(*newest))
+    merged = with_stored_months(rows, store.read(mart)).groupBy(MONTH, *labels_of(rows)).agg(*newest)
+    rewrite_months(store, mart, merged)
 
 
 def add_once(store: Store, mart: Mart, rows: DataFrame, batch_id: str) -> None:
     """Add the measures of ``rows`` to the mart, unless it already holds a batch of this id."""
     if not holds_batch(store, mart, batch_id):
-        totals = add_up(_with_stored_months(store, mart, rows), [MONTH, *labels_of(rows)])
+        totals = add_up(with_stored_months(rows, store.read(mart)), [MONTH, *labels_of(rows)])
         rewrite_months(store, mart, totals, batch_id=batch_id)
 
 
+def with_stored_months(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` marked ``is_new``, and the ``stored`` rows of their months, partitioned by ``month_start``.
+
+    ``rows`` are evaluated just once, which matters if they are the output of a stateful stream.
+    """
+    both = stack(stored.withColumn("is_new", F.lit(False)), rows.withColumn("is_new", F.lit(True)))
+    month_changes = F.bool_or("is_new").over(Window.partitionBy(MONTH))
+    return both.withColumn(MONTH, month_start()).withColumn("month_changes", month_changes).where("month_changes")
+
+
 def holds_batch(store: Store, mart: Mart, batch_id: str) -> bool:
     """Whether the mart holds a batch, once any interrupted update is finished."""
     finish_pending(store, mart)
@@ -78,16 +89,6 @@ def finish_pending(store: Store, mart: Mart) -> None:
     store.set_note(mart, _PENDING, "")
 
 
-def _with_stored_months(store: Store, mart: Mart, rows: DataFrame) -> DataFrame:
-    """``rows`` marked ``is_new``, and the stored rows of their months.
-
-    ``rows`` are evaluated just once, which matters if they are the output of a stateful stream.
-    """
-    both = stack(store.read(mart).withColumn("is_new", F.lit(False)), rows.withColumn("is_new", F.lit(True)))
-    month_changes = F.bool_or("is_new").over(Window.partitionBy(MONTH))
-    return both.withColumn(MONTH, month_start()).withColumn("month_changes", month_changes).where("month_changes")
-
-
 def _receipt(batch_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", batch_id):
         raise ValueError(f"a batch id is letters, digits, '_', '.' and '-'; got {batch_id!r}")

@@ -3,9 +3,9 @@
 This drift is why the longer ranges stop their ratios at the last business day.
 
 A case-day enters a count in the hour of its earliest qualifying load. Batches can come in any order,
-so a later batch may move that hour back, and a streaming aggregate can't retract its earlier entry.
-Instead the batches are kept in a ledger. Each new one looks up its own cases there and turns into
-moves, +1 at a new hour and -1 at the old, which are applied to the stored trace.
+so a later batch may move that hour back. The state therefore keeps each case-day's distinct load
+hours with the batch that brought them. A batch turns into moves, -1 at a case-day's old hour and +1
+at its new one, and those are applied to the stored trace.
 """
 
 from functools import partial
@@ -14,16 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labtally.columns import CASE, CASE_DAY, DAY
-from labtally.functions.calendar import among_days, months_holding, utc_hour
+from labtally.columns import CASE_DAY, DAY, MONTH
+from labtally.functions.calendar import utc_hour
 from labtally.functions.numbers import ratio
 from labtally.operators.case_days import counted_shipments, is_delivery
-from labtally.operators.joins import narrowed_to
-from labtally.operators.totals import add_up, stack
+from labtally.operators.totals import add_up
 from labtally.rules import STANDARD_RULES, Rules
 from labtally.sources.schema import Mart
-from labtally.sources.store import Store, days_of
-from labtally.sources.updates import holds_batch, rewrite_months
+from labtally.sources.store import Store
+from labtally.sources.updates import holds_batch, rewrite_months, with_stored_months
 from labtally.sources.warehouse import SHIPMENTS, Warehouse
 from labtally.streaming.runner import prepare_mart, read_landing, replay, start
 
@@ -38,12 +37,22 @@ OTD_TRACE = Mart(
 def follow_intraday_otd(
     store: Store, warehouse: Warehouse, *, landing: str, every: str | None = None, rules: Rules = STANDARD_RULES
 ) -> StreamingQuery:
-    """Keep the whole lab's hourly on-time trace current from the shipments that arrive in ``landing``."""
+    """Keep the whole lab's hourly on-time trace current from the shipments that arrive in ``landing``.
+
+    A batch's start time serves only as its label; Spark keeps it when it repeats the batch.
+    """
     arriving = read_landing(store.spark, SHIPMENTS, landing).where(is_delivery())
-    loads = counted_shipments(arriving, warehouse.accounts, rules).select(
-        *CASE_DAY, utc_hour("loaded_at").alias(HOUR), "is_on_time_delivery"
+    load = F.struct(utc_hour("loaded_at").alias(HOUR), "is_on_time_delivery", "batch")
+    moves = (
+        counted_shipments(arriving, warehouse.accounts, rules)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(*CASE_DAY)
+        .agg(F.collect_set(load).alias("loads"))
+        .withColumn("batch", F.current_timestamp())
+        .select(DAY, F.inline(_moves(F.col("loads"), F.col("batch"))))
+        .where(F.isnotnull(HOUR))
     )
-    return start(loads, "append", partial(_trace_batch, store), prepare_mart(store, OTD_TRACE), every)
+    return start(moves, "update", partial(_apply_moves, store), prepare_mart(store, OTD_TRACE), every)
 
 
 def stream_intraday_otd(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -53,31 +62,28 @@ def stream_intraday_otd(spark: SparkSession, data_dir: str, *, rules: Rules = ST
     return store.read(OTD_TRACE)
 
 
-def _trace_batch(store: Store, loads: DataFrame, batch_id: int) -> None:
-    if holds_batch(store, OTD_TRACE, str(batch_id)):
-        return
-    folder = store.note_path(OTD_TRACE, "ledger")
-    loads.sortWithinPartitions(DAY).write.parquet(f"{folder}/batch={batch_id}", "overwrite")
-    ledger = store.spark.read.schema(f"{loads.schema.toDDL()}, batch bigint").parquet(folder)
-    new = ledger.where(F.col("batch") == batch_id)
-    days = days_of(new)
-    earlier = narrowed_to(ledger.where((F.col("batch") < batch_id) & among_days(DAY, days)), new, CASE)
-    traced = _hourly(store.read_months(OTD_TRACE, months_holding(days)))
-    trace = _accumulated(stack(traced, _moves(earlier, new), new.select(DAY, HOUR)))
-    rewrite_months(store, OTD_TRACE, trace, batch_id=str(batch_id))
+def _moves(loads: Column, batch: Column) -> Column:
+    """The moves that a batch makes for a case-day. A move of 0 gives every load hour a row in the trace."""
 
+    def move(hour: Column, shipped: int = 0, on_time: int = 0) -> Column:
+        return F.struct(hour.alias(HOUR), F.lit(shipped).alias("shipped"), F.lit(on_time).alias("on_time"))
 
-def _moves(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """For each case-day and count, -1 at the hour in which it had entered and +1 at the hour it does now."""
-    before, on_time = F.col("before"), F.col("is_on_time_delivery")
+    def entries(known: Column, sign: int) -> list[Column]:
+        punctual = F.filter(known, lambda load: load["is_on_time_delivery"])
+        return [move(F.array_min(known[HOUR]), shipped=sign), move(F.array_min(punctual[HOUR]), on_time=sign)]
 
-    def move(loads: Column, shipped: int, on_time: int) -> Column:
-        first_hour = F.min(F.when(loads, F.col(HOUR)))
-        return F.struct(first_hour.alias(HOUR), F.lit(shipped).alias("shipped"), F.lit(on_time).alias("on_time"))
+    earlier = F.filter(loads, lambda load: load["batch"] != batch)
+    every_hour = F.transform(loads, lambda load: move(load[HOUR]))
+    return F.concat(F.array(*entries(earlier, -1), *entries(loads, 1)), every_hour)
 
-    moves = F.array(move(before, -1, 0), move(F.lit(True), 1, 0), move(before & on_time, 0, -1), move(on_time, 0, 1))
-    per_case = stack(earlier.withColumn("before", F.lit(True)), new).groupBy(*CASE_DAY).agg(moves.alias("moves"))
-    return per_case.select(DAY, F.inline("moves")).where(F.isnotnull(HOUR))
+
+def _apply_moves(store: Store, moves: DataFrame, batch_id: int) -> None:
+    """A repeated batch leaves the trace alone, but it still has to run for the state to advance."""
+    if holds_batch(store, OTD_TRACE, str(batch_id)):
+        moves.write.format("noop").save(mode="overwrite")
+        return
+    additions = with_stored_months(add_up(moves, [DAY, HOUR]), _hourly(store.read(OTD_TRACE)))
+    rewrite_months(store, OTD_TRACE, _accumulated(additions), batch_id=str(batch_id))
 
 
 def _hourly(trace: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ def _hourly(trace: DataFrame) -> DataFrame:
 
 
 def _accumulated(additions: DataFrame) -> DataFrame:
-    by_hour = Window.partitionBy(DAY).orderBy(HOUR)
+    by_hour = Window.partitionBy(MONTH, DAY).orderBy(HOUR)
     shipped, on_time = F.sum("shipped").over(by_hour), F.sum("on_time").over(by_hour)
-    trace = add_up(additions, [DAY, HOUR]).select(DAY, HOUR, shipped, on_time, ratio(on_time, shipped))
+    trace = add_up(additions, [MONTH, DAY, HOUR]).select(DAY, HOUR, shipped, on_time, ratio(on_time, shipped))
     return trace.toDF(*OTD_TRACE.columns)

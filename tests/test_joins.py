@@ -38,6 +38,16 @@ def test_no_task_gets_a_whole_hot_key(skewed, join):
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 6
 
 
+def test_exact_copies_of_a_row_are_spread_too(skewed, tmp_path):
+    facts, dimension = skewed
+    facts.selectExpr("1 AS id", "'k0' AS key").write.parquet(str(tmp_path / "copies"))
+    copies = facts.sparkSession.read.parquet(str(tmp_path / "copies")).where("id > 0").select("key", "id")
+
+    sizes = joins.lookup(copies, dimension, "key", "inner", ["id"]).groupBy(F.spark_partition_id()).count()
+
+    assert sizes.agg(F.max("count")).first()[0] < ROWS / 4
+
+
 def test_keys_beyond_the_salted_ones_still_join(skewed, monkeypatch):
     facts, dimension = skewed
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)

@@ -46,6 +46,12 @@ def test_the_scorecard_reads_only_its_range_and_shuffles_shipments_once(spark, m
     assert "Expand" not in plan
 
 
+def test_the_range_also_reaches_the_scan_through_a_salted_join(without_broadcasts, messy_sources):
+    (scan,) = scans(plan_of(bu_scorecard(without_broadcasts, messy_sources)), "fact_case_shipped")
+
+    assert "GreaterThanOrEqual(report_date,2026-05-01)" in scan and "row_index" in scan
+
+
 def test_the_board_reads_the_year_once_for_all_ranges(spark, messy_sources):
     plan = plan_of(board_cards(Warehouse(spark, messy_sources), date(2026, 6, 9), STANDARD_RULES))
 
