@@ -27,6 +27,11 @@ def one_if(condition: Column | str) -> Column:
     return F.when(_column(condition), 1).otherwise(0)
 
 
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """Aggregate: the sum of ``value`` over the rows that meet the condition; 0 if there are none."""
+    return F.sum(F.when(condition, _column(value)).otherwise(0))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The unrounded quotient as a double; null if either side is null or the divisor is 0."""
     return F.try_divide(_column(numerator).cast("double"), denominator)

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import L2, TAB
 from labtally.functions.calendar import reporting_period
-from labtally.jobs.publish import ops_contents
+from labtally.jobs.publish import RELEASES, ops_contents
 from labtally.operators.metrics import CARDS, OTD, QUALITY, REVENUE, TAT, as_cards
 from labtally.operators.tabs import tab_filter, tab_totals
 from labtally.operators.totals import add_up
@@ -73,6 +74,16 @@ def serve_scorecard(
     return as_cards(totals, [TAB], CARDS).drop("card").withColumn("source_ok", F.col("metric").isin(served))
 
 
+def serve_query(store: Store, *, sql: str) -> DataFrame:
+    """Run a Spark SQL query over the published marts. One that has been rolled back has no name here."""
+    for table in chain.from_iterable(RELEASES.values()):
+        if store.has(table):
+            store.read(table).createOrReplaceTempView(table.name)
+        else:
+            store.spark.catalog.dropTempView(table.name)
+    return store.spark.sql(sql)
+
+
 def mart_range_read(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ and their features. Only the outcomes of training cases ever reach the model.
 import logging
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from labtally.columns import CASE
 from labtally.functions.text import folded, non_blank
-from labtally.operators.joins import lookup_large
+from labtally.operators.joins import lookup, lookup_large
 from labtally.operators.totals import stack
 from labtally.sources.schema import Table
+from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -32,20 +34,25 @@ def category(label: Column | str) -> Column:
     return F.when(non_blank(label), F.xxhash64(folded(label)))
 
 
-def with_log_odds(cases: DataFrame, features: Sequence[str]) -> DataFrame:
+def with_log_odds(cases: DataFrame, features: Sequence[str], scratch: Scratch) -> DataFrame:
     """Fit the model to the training cases and add its ``log_odds`` to all cases.
 
-    Cases with equal features and outcome become one weighted row, so the optimizer's passes don't
-    grow with the number of cases. Half a case of either outcome keeps the fit defined on any input.
+    Cases with equal features form one cell. The model is fitted to weighted cells and applied to
+    each cell once, so its work doesn't grow with the number of cases. Half a case of either outcome
+    keeps the fit defined on any input.
     """
-    cells = cases.where("training").groupBy(*features, F.col("outcome").cast("double").alias("label")).count()
+    cases = cases.withColumn("cell", F.xxhash64(*(part for name in features for part in (F.isnull(name), name))))
+    counts = scratch.hold(cases.groupBy("cell", *features, "training", "outcome").count())
+    examples = counts.where("training").withColumn("label", F.col("outcome").cast("double"))
     prior = cases.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS count")
+
     hasher = FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=1 << 14)
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.002, maxIter=50, tol=1e-5)
-    model = regression.fit(hasher.transform(stack(cells, prior)))
-    return model.transform(hasher.transform(cases)).select(
-        *cases.columns, vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
-    )
+    model = Pipeline(stages=[hasher, regression]).fit(stack(examples, prior))
+
+    scored = model.transform(counts.select("cell", *features).distinct())
+    log_odds = scored.select("cell", vector_to_array(F.col("rawPrediction"))[1].alias("log_odds"))
+    return lookup(cases, log_odds, "cell", "left", spread_by=[CASE]).drop("cell")
 
 
 def with_group_effect(cases: DataFrame, group: str) -> DataFrame:

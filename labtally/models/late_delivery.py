@@ -35,7 +35,7 @@ def late_delivery_model(
     """
     with Scratch(spark, "late-delivery") as scratch:
         cases = scratch.hold(_cases(Warehouse(spark, data_dir), train_before, rules))
-        scored = with_group_effect(with_log_odds(cases, FEATURES), "account")
+        scored = with_group_effect(with_log_odds(cases, FEATURES, scratch), "account")
         return publish_scores(Store(spark, output), "late_delivery", scored).toDF(CASE, "is_late", "late_probability")
 
 

@@ -25,7 +25,8 @@ def remake_fault_model(
     their flag: with an analog impression, more goes wrong before the case reaches the lab.
     """
     with Scratch(spark, "remake-fault") as scratch:
-        scored = with_log_odds(scratch.hold(_remakes(Warehouse(spark, data_dir), train_before)), FEATURES)
+        remakes = scratch.hold(_remakes(Warehouse(spark, data_dir), train_before))
+        scored = with_log_odds(remakes, FEATURES, scratch)
         return publish_scores(Store(spark, output), "remake_fault", scored).toDF(CASE, "lab_fault", "lab_probability")
 
 

@@ -1,16 +1,17 @@
 """The state of the keys and labels that the marts match and group on."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, FLAG, L1, L2, MONTH, RECEIVED
 from labtally.functions.calendar import month_start
-from labtally.functions.numbers import money_or_zero
+from labtally.functions.numbers import money_or_zero, sum_if
 from labtally.functions.text import folded, is_blank, non_blank
 from labtally.operators.catalog import PRODUCT
 from labtally.operators.joins import small
 from labtally.operators.totals import add_up, stack
 from labtally.rules import STANDARD_RULES, Rules
+from labtally.sources.schema import Table
 from labtally.sources.warehouse import ACCOUNTS, BOOKING_LINES, CASES, INVOICE_LINES, PRODUCTS, SHIPMENTS, Warehouse
 
 _PROFILED = {
@@ -21,40 +22,29 @@ _PROFILED = {
     ACCOUNTS: ("account_number", "market_segment"),
     PRODUCTS: (L1, L2, PRODUCT),
 }
+_COLUMN_NAMES = [[table.name, column] for table, columns in _PROFILED.items() for column in columns]
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, empty, padded, distinct and most frequent values of every key and label column.
-
-    One shuffle gives both exact distinct counts: a padded value also enters its trimmed form, with a
-    weight of 0. Columns travel as numbers, and each has a weightless row in case its table is empty.
-    """
-    warehouse = Warehouse(spark, data_dir)
-    names = [[table.name, column] for table, columns in _PROFILED.items() for column in columns]
+    """Null, empty, padded, distinct and most frequent values of every key and label column."""
     value, rows = F.col("value"), F.col("rows")
-    entries = [spark.range(0, len(names), numPartitions=1).select(F.col("id").cast("int"), F.lit(0).alias("rows"))]
-    for table, columns in _PROFILED.items():
-        cells = [cell for column in columns for cell in _weighted_forms(names.index([table.name, column]), column)]
-        entries.append(warehouse.read(table).select(F.inline(F.array(*cells))).where((rows > 0) | value.isNotNull()))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0))
-
-    profile = (
-        add_up(stack(*entries), ["id", "value"])
-        .groupBy("id")
+    name = F.get(F.lit(_COLUMN_NAMES), "column_id")
+    return (
+        _value_frequencies(Warehouse(spark, data_dir))
+        .groupBy("column_id")
         .agg(
+            name[0].alias("table_name"),
+            name[1].alias("column_name"),
             F.sum(rows).alias("row_count"),
-            rows_where(value.isNull()).alias("null_rows"),
-            rows_where(F.trim(value) == "").alias("empty_rows"),
-            rows_where(non_blank(value) & (F.trim(value) != value)).alias("padded_rows"),
+            sum_if(value.isNull(), rows).alias("null_rows"),
+            sum_if(F.trim(value) == "", rows).alias("empty_rows"),
+            sum_if(non_blank(value) & (F.trim(value) != value), rows).alias("padded_rows"),
             F.count_if(value.isNotNull() & (rows > 0)).alias("distinct_stored"),
             F.count_if(F.trim(value) == value).alias("distinct_trimmed"),
             F.max(F.when(value.isNotNull(), rows).otherwise(0)).alias("top_value_rows"),
         )
+        .drop("column_id")
     )
-    name = F.get(F.lit(names), "id")
-    return profile.select(name[0].alias("table_name"), name[1].alias("column_name"), "*").drop("id")
 
 
 def orphan_keys(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -106,12 +96,23 @@ def unmapped_bookings(spark: SparkSession, data_dir: str, *, rules: Rules = STAN
     )
 
 
-def _weighted_forms(column_id: int, column: str) -> list[Column]:
-    trimmed_if_padded = F.nullif(F.trim(column), F.col(column))
-    return [
-        F.struct(F.lit(column_id).alias("id"), form.alias("value"), F.lit(weight).alias("rows"))
-        for form, weight in ((F.col(column), 1), (trimmed_if_padded, 0))
-    ]
+def _value_frequencies(warehouse: Warehouse) -> DataFrame:
+    """The ``rows`` of each ``value`` of each column, from one scan per table and one shuffle.
+
+    The trimmed form of a padded value is listed too, if need be with 0 rows, which saves a second
+    shuffle for the trimmed count. So is null, so that a column of an empty table still appears.
+    """
+
+    def entries(table: Table) -> DataFrame:
+        cells = []
+        for column in _PROFILED[table]:
+            column_id = _COLUMN_NAMES.index([table.name, column])
+            cells += [f"{column_id}, {column}, 1", f"{column_id}, nullif(trim({column}), {column}), 0"]
+        stacked = warehouse.read(table).selectExpr(f"stack({len(cells)}, {', '.join(cells)})")
+        return stacked.toDF("column_id", "value", "rows").where("rows > 0 OR value IS NOT NULL")
+
+    nulls = warehouse.spark.range(len(_COLUMN_NAMES), numPartitions=1).selectExpr("int(id) AS column_id", "0 AS rows")
+    return add_up(stack(nulls, *map(entries, _PROFILED)), ["column_id", "value"])
 
 
 def _match_outcomes(keys: DataFrame, master_keys: DataFrame) -> DataFrame:

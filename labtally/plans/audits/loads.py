@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import DAY, DAY_UNIT, L2, LOCATION, MONTH, RECEIVED
 from labtally.functions.calendar import month_start, utc_date
-from labtally.functions.numbers import money, money_or_zero, ratio
+from labtally.functions.numbers import money, money_or_zero, ratio, sum_if
 from labtally.operators.totals import add_up, measures_of, stack
 from labtally.plans.marts.bookings import booked_lines
 from labtally.rules import STANDARD_RULES, Rules
@@ -90,7 +90,7 @@ def snapshot_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         sent.withColumn("table_name", F.explode(F.lit([feed.name for feed in FEEDS])))
         .groupBy("table_name", DAY)
-        .agg(*(F.sum(F.when(own, F.col(count)).otherwise(0)).alias(count) for count in counts))
+        .agg(*(sum_if(own, count).alias(count) for count in counts))
         .withColumn("verdict", verdict)
     )
 

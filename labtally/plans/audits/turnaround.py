@@ -1,11 +1,11 @@
 """The stored turnaround of shipments, checked against the calendar."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, DAY, L2, RECEIVED
 from labtally.functions.calendar import month_start
-from labtally.functions.numbers import ratio
+from labtally.functions.numbers import ratio, sum_if
 from labtally.operators.case_days import is_timed, unit_shipments
 from labtally.operators.case_master import with_case_details
 from labtally.rules import STANDARD_RULES, Rules
@@ -24,20 +24,16 @@ def tat_working_days_audit(spark: SparkSession, data_dir: str, *, rules: Rules =
     receipts = warehouse.cases.groupBy(CASE).agg(F.min(RECEIVED).alias(RECEIVED))
     received, gap, rows = F.col(RECEIVED), F.col("gap"), F.col("count")
     recomputed = rules.calendar.working_days(received, F.date_sub(DAY, 1)).cast("bigint")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0))
-
     return (
         with_case_details(per_case, receipts)
         .withColumn("gap", F.when(received <= F.col(DAY), F.col("tat_business_days") - recomputed))
         .groupBy(month_start(), L2)
         .agg(
             F.sum(rows).alias("row_count"),
-            rows_where(gap.isNotNull()).alias("checked_rows"),
-            rows_where(gap == 0).alias("equal_rows"),
-            rows_where(gap > 0).alias("higher_rows"),
-            rows_where(gap < 0).alias("lower_rows"),
-            ratio(F.sum(gap * rows), rows_where(gap.isNotNull())).alias("mean_gap"),
+            sum_if(gap.isNotNull(), rows).alias("checked_rows"),
+            sum_if(gap == 0, rows).alias("equal_rows"),
+            sum_if(gap > 0, rows).alias("higher_rows"),
+            sum_if(gap < 0, rows).alias("lower_rows"),
+            ratio(F.sum(gap * rows), sum_if(gap.isNotNull(), rows)).alias("mean_gap"),
         )
     )

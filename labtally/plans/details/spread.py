@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import CASE, DAY, L2, MONTH, TAB
 from labtally.functions.calendar import month_start, period_start
-from labtally.functions.numbers import ratio
+from labtally.functions.numbers import ratio, sum_if
 from labtally.functions.text import non_blank
 from labtally.operators.case_days import is_timed
 from labtally.operators.invoices import AMOUNT
@@ -40,7 +40,7 @@ def tat_percentiles(spark: SparkSession, data_dir: str, *, rules: Rules = STANDA
         F.sum(rows).alias("row_count"),
         *map(percentile, PERCENTILES),
         F.max(days).alias("max_tat"),
-        ratio(F.sum(F.when(days <= TAT.standard, rows).otherwise(0)), F.sum(rows)).alias("within_standard"),
+        ratio(sum_if(days <= TAT.standard, rows), F.sum(rows)).alias("within_standard"),
     )
 
 

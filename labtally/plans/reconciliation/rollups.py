@@ -1,11 +1,11 @@
 """Do the parts add up to the whole? Sums should, while distinct counts need not, so gaps are measured."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, CASE_DAY, DAY, L1, L2, MONTH, TAB
 from labtally.functions.calendar import month_start
-from labtally.functions.numbers import money, money_or_zero, one_if
+from labtally.functions.numbers import money, money_or_zero, one_if, sum_if
 from labtally.functions.text import non_blank
 from labtally.operators.case_days import case_days, is_delivery
 from labtally.operators.case_master import case_flags
@@ -99,19 +99,12 @@ def recon_tab_partition(spark: SparkSession, data_dir: str, *, rules: Rules = ST
         _measures(rows, L2, total=column).withColumn("measure_name", F.lit(name))
         for name, (rows, column) in measures.items()
     ]
-
-    def total_of(tabs: Column) -> Column:
-        return money_or_zero(F.sum(F.when(tabs, F.col("total"))))
-
     tab = F.col(TAB)
+    parts = {"all_total": tab == ALL, "named_total": ~tab.isin(ALL, OTHER), "other_total": tab == OTHER}
     return (
         tab_totals(sources, warehouse.tabs, [month_start(), "measure_name"])
         .groupBy(MONTH, "measure_name")
-        .agg(
-            total_of(tab == ALL).alias("all_total"),
-            total_of(~tab.isin(ALL, OTHER)).alias("named_total"),
-            total_of(tab == OTHER).alias("other_total"),
-        )
+        .agg(*(money_or_zero(sum_if(in_part, "total")).alias(part) for part, in_part in parts.items()))
         .withColumn("ok", F.col("named_total") + F.col("other_total") == F.col("all_total"))
     )
 

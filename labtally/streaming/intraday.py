@@ -4,8 +4,9 @@ This drift is why the longer ranges stop their ratios at the last business day.
 
 A case-day enters a count in the hour of its earliest qualifying load. Batches can come in any order,
 so a later batch may move that hour back. The state therefore keeps each case-day's distinct load
-hours with the batch that brought them. A batch turns into moves, -1 at a case-day's old hour and +1
-at its new one, and those are applied to the stored trace.
+hours with the batch that brought them: one entry for most, and no more for any number of rows in the
+same hour and batch. A batch turns into moves, -1 at a case-day's old hour and +1 at its new one, and
+those are applied to the stored trace.
 """
 
 from functools import partial

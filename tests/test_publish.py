@@ -17,7 +17,7 @@ from labtally.jobs.publish import (
     roll_back,
 )
 from labtally.jobs.reconcile import reconciliation_run
-from labtally.jobs.serve import serve_daily_rows, serve_scorecard
+from labtally.jobs.serve import serve_daily_rows, serve_query, serve_scorecard
 from labtally.plans.marts.operations import OTD_MART, TAT_MART
 from labtally.plans.views import register_views
 from labtally.sources.schema import SchemaMismatch, Table
@@ -76,6 +76,8 @@ def test_a_rollback_takes_out_one_release_until_it_is_published_again(spark, sou
     publish_l2_marts(spark, folder, output=store.root)
     others, originals = data_files(store.root), data_files(folder)
     publish_ops_marts(spark, folder, output=store.root)
+    question = "SELECT shipped_case_count FROM otd_daily_l2_ops"
+    assert rows_of(serve_query(store, sql=question)) == [(1,)]
 
     roll_back(store, release="ops")
 
@@ -83,6 +85,8 @@ def test_a_rollback_takes_out_one_release_until_it_is_published_again(spark, sou
     assert others.items() <= data_files(store.root).items() and data_files(folder) == originals
     with pytest.raises(NotPublished):
         store.read(OTD_MART)
+    with pytest.raises(PySparkException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        serve_query(store, sql=question)
     with pytest.raises(NotPublished, match="withdrawn"):
         store.write_months(OTD_MART, OTD_MART.empty(spark))
     assert rows_of(publish_ops_marts(spark, folder, output=store.root), "shipped") == [(1,)]
