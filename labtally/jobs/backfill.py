@@ -21,11 +21,11 @@ from labtally.plans.marts.operations import (
 )
 from labtally.rules import STANDARD_RULES, Rules
 from labtally.session import for_each
-from labtally.sources.load_marks import end_of_loads, write_mark
+from labtally.sources.load_marks import mark_up_to_date
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store, months_of
-from labtally.sources.warehouse import SHIPMENTS, Warehouse
+from labtally.sources.warehouse import ACCOUNTS, SHIPMENTS, Warehouse
 
 PROGRESS = Table("backfill_progress", {MONTH: "date", "finished_in_run": "int"})
 
@@ -42,8 +42,8 @@ def backfill(
 
     A month is recorded as finished once all three marts have it. Any other month is written from
     scratch, whatever a stopped run left of it, and finished months are never touched again. Each
-    step reads only its own dates, once for all three marts. A later ``refresh`` takes over with the
-    shipments that have been loaded since the first run began.
+    step reads only its own dates, once for all three marts. Later, ``refresh`` and ``restate`` take
+    over with what has been loaded since the first run began.
     """
     run = _begin_run(store, warehouse)
     finished = {month for month, _ in store.read(PROGRESS).collect()}
@@ -95,7 +95,7 @@ def _begin_run(store: Store, warehouse: Warehouse) -> int:
     if run == 1:
         for table in (*CASE_MARTS, PROGRESS):
             store.create(table)
-        write_mark(store, CASE_MARTS, SHIPMENTS, end_of_loads(warehouse.shipments))
+        mark_up_to_date(store, CASE_MARTS, warehouse, SHIPMENTS, ACCOUNTS)
     store.set_note(PROGRESS, "runs", str(run))
     return run
 

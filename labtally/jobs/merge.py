@@ -1,7 +1,8 @@
 """Merging batches of new booking lines into the stored bookings mart.
 
 Bookings are plain sums, so a batch is added to the stored rows and earlier lines are never read
-again. That makes it essential to add each batch exactly once, which its id ensures.
+again. That makes it essential to add each batch exactly once, which its id ensures. A full
+publish forgets the ids, so later batches must hold only lines that it didn't see.
 """
 
 from datetime import datetime

@@ -29,11 +29,11 @@ from labtally.plans.marts.bookings import BOOKINGS_MART, booked_lines, daily_boo
 from labtally.plans.marts.feeds import OTD_SNAPSHOT, REVENUE_MART, TAT_SNAPSHOT
 from labtally.plans.marts.operations import CASE_MARTS, OTD_MART, TAT_MART, daily_case_totals, scorecard_shipments
 from labtally.rules import STANDARD_RULES, Rules
-from labtally.sources.load_marks import end_of_loads, write_mark
+from labtally.sources.load_marks import mark_up_to_date
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
-from labtally.sources.warehouse import SHIPMENTS, Warehouse
+from labtally.sources.warehouse import ACCOUNTS, SHIPMENTS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def publish_ops_marts(
     store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
     with Scratch(spark, "publish") as scratch:
         store.write_all(ops_contents(warehouse, rules, scratch))
-    write_mark(store, CASE_MARTS, SHIPMENTS, end_of_loads(warehouse.shipments))
+    mark_up_to_date(store, CASE_MARTS, warehouse, SHIPMENTS, ACCOUNTS)
     published = [store.read(REVENUE_MART), *(mart.to_totals(store.read(mart)) for mart in CASE_MARTS)]
     return _monthly(published).select(
         MONTH,

@@ -8,20 +8,27 @@ from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labtally.columns import DAY, DAY_UNIT
 from labtally.functions.calendar import among_days
-from labtally.operators.case_days import counted_shipments
-from labtally.operators.totals import add_up, stack
+from labtally.operators.case_days import CASE_MEASURES, counted_shipments
+from labtally.operators.totals import stack
 from labtally.plans.marts.operations import CASE_MARTS, CaseMart, daily_case_totals
 from labtally.rules import DEFAULT_LOAD_CUTOFF, STANDARD_RULES, Rules
 from labtally.session import for_each
-from labtally.sources.load_marks import end_of_loads, loaded_before, loaded_since, read_mark, write_mark
-from labtally.sources.schema import Table
+from labtally.sources.load_marks import (
+    end_of_loads,
+    loaded_before,
+    loaded_since,
+    mark_up_to_date,
+    read_mark,
+    write_mark,
+)
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store, days_of
 from labtally.sources.updates import replace_days
-from labtally.sources.warehouse import SHIPMENTS, Warehouse
+from labtally.sources.warehouse import ACCOUNTS, SHIPMENTS, Warehouse
 
 
 def refresh(
@@ -46,6 +53,7 @@ def refresh(
             daily = scratch.hold(totals)
             days = days_of(daily)
             store.write_all({mart: mart.from_totals(daily) for mart in CASE_MARTS})
+            mark_up_to_date(store, CASE_MARTS, warehouse, ACCOUNTS)
     write_mark(store, CASE_MARTS, SHIPMENTS, until)
     return days
 
@@ -68,5 +76,5 @@ def refresh_case_marts(
     days = refresh(store, warehouse, rules=rules)
     refresh(store, warehouse, rules=rules)
     stored = stack(*(mart.to_totals(store.read(mart)) for mart in CASE_MARTS))
-    in_stored_types = Table.like("case_marts", stored).shape
-    return in_stored_types(add_up(stored, DAY_UNIT)).withColumn("refreshed", among_days(DAY, days))
+    lined_up = stored.groupBy(*DAY_UNIT).agg(*(F.max(measure).alias(measure) for measure in CASE_MEASURES))
+    return lined_up.withColumn("refreshed", among_days(DAY, days))

@@ -36,7 +36,8 @@ def restate(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES
     """Take newly excluded accounts out of the stored case marts; return the OTD rows that changed.
 
     The changes are logged under the time of the latest account load before any mart is touched. A
-    rerun leaves the marts as they are and returns the same log.
+    rerun leaves the marts as they are and returns the same log. Run ``refresh`` first, or the log
+    will also show new shipments on the recounted days.
     """
     marts = [mart for mart in CASE_MARTS if mart is OTD_MART or store.has(mart)]
     since, until = read_mark(store, marts, ACCOUNTS), end_of_loads(warehouse.accounts)

@@ -43,7 +43,8 @@ def serve_daily_rows(
     """The stored daily rows behind a card for one tab and range. Other months' files stay closed."""
     if card not in CARD_MARTS:
         raise ValueError(f"unknown card {card!r}; expected one of {sorted(CARD_MARTS)}")
-    return store.read_range(CARD_MARTS[card], first, last).where(tab_filter(warehouse.tabs, tab_key))
+    in_tab = tab_filter(warehouse.tabs, tab_key)
+    return store.read_range(CARD_MARTS[card], first, last).where(in_tab)
 
 
 def serve_scorecard(

@@ -17,16 +17,18 @@ MOST_SALTED_KEYS = 10_000
 
 _SALT, _SALT_COUNT = "_salt", "_salt_count"
 _BYTES_PER_FIELD = 16
+_ESTIMATE_MARGIN = 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's estimate is free, but it ignores filters. Where it is too high the rows are measured,
-    since one more pass over a dimension costs far less than a needless shuffle of the facts.
+    Spark's estimate is free, but it ignores filters and goes by compressed file sizes. It settles
+    only cases that fit with a wide margin. All others are measured, since one more pass over a
+    dimension costs far less than a needless shuffle of the facts or a broadcast that fails.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and (_estimated_bytes(rows) <= limit or _measured_bytes(rows) <= limit)
+    return limit >= 0 and (_estimated_bytes(rows) * _ESTIMATE_MARGIN <= limit or _measured_bytes(rows) <= limit)
 
 
 def small(rows: DataFrame) -> DataFrame:

@@ -108,12 +108,6 @@ def card_status(cut_point: str) -> Column:
     return F.when(good, "good").when(~good, "bad")
 
 
-def card_difference(card: str, other: str) -> Column:
-    """One card column's figure minus another's, taken exactly and then made a double; null if either is."""
-    top = F.expr(f"{card}.numerator * {other}.denominator - {other}.numerator * {card}.denominator")
-    return ratio(top, F.expr(f"double({card}.denominator) * {other}.denominator"))
-
-
 def judge(cards: DataFrame, targets: DataFrame) -> DataFrame:
     """Add ``cut_point`` and ``status`` to cards that have a tab and a ``range_name``.
 

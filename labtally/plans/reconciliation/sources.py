@@ -9,7 +9,7 @@ from labtally.functions.numbers import money, money_or_zero, ratio
 from labtally.functions.text import non_blank
 from labtally.operators.case_days import CASE_MEASURES, REMAKE_MEASURES, case_days_both_ways, is_delivery
 from labtally.operators.invoices import AMOUNT, invoiced
-from labtally.operators.metrics import CARDS, OTD, card_difference, card_pairs, card_value
+from labtally.operators.metrics import CARDS, OTD, card_pairs, card_value
 from labtally.operators.tabs import tab_totals
 from labtally.operators.totals import only, side_by_side
 from labtally.plans.marts.bookings import booked_lines
@@ -37,7 +37,7 @@ def recon_profiles(spark: SparkSession, data_dir: str, *, rules: Rules = STANDAR
         "card.metric",
         card_value("card").alias("ops_value"),
         card_value("other").alias("snapshot_value"),
-        card_difference("other", "card").alias("gap"),
+        (card_value("other") - card_value("card")).alias("gap"),
     )
     return compared.dropna(how="all", subset=["ops_value", "snapshot_value"])
 

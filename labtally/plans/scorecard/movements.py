@@ -7,7 +7,7 @@ from labtally.columns import CASE_DAY, DAY, MONTH, TAB
 from labtally.functions.calendar import month_start, utc_date
 from labtally.functions.numbers import ratio
 from labtally.operators.case_days import case_aggregates
-from labtally.operators.metrics import RATIO_CARDS, as_cards, card_difference, card_pairs, card_value
+from labtally.operators.metrics import RATIO_CARDS, as_cards, card_pairs, card_value
 from labtally.operators.tabs import ALL, tab_totals
 from labtally.operators.totals import add_up
 from labtally.plans.marts.operations import scorecard_shipments
@@ -65,5 +65,5 @@ def ratio_drift_after_close(spark: SparkSession, data_dir: str, *, rules: Rules
         "card.metric",
         card_value("other").alias("value_at_close"),
         card_value("card").alias("value_now"),
-        card_difference("card", "other").alias("drift"),
+        (card_value("card") - card_value("other")).alias("drift"),
     )

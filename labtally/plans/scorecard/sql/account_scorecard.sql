@@ -18,7 +18,7 @@ WITH quarters AS (
 )
 SELECT quarter_start, account_id, shipped, remakes,
        on_time / nullif(shipped, 0) AS otd,
-       1 - lab_faults / nullif(named, 0) AS quality,
+       (named - lab_faults) / nullif(named, 0) AS quality,
        tat_sum / nullif(timed, 0) AS tat,
        if(100 * on_time < 92 * shipped, 1, 0) + if(100 * lab_faults > 5 * named, 1, 0)
            + if(timed > 0 AND tat_sum > 5 * timed, 1, 0) AS standards_missed

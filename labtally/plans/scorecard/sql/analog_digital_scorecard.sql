@@ -5,7 +5,7 @@ SELECT CAST(date_trunc('month', report_date) AS DATE) AS month_start, business_u
        CAST(sum(shipped_case_count) AS BIGINT) AS shipped,
        sum(on_time_case_count) / nullif(sum(shipped_case_count), 0) AS otd,
        sum(remake_case_count) / nullif(sum(shipped_case_count), 0) AS remake_rate,
-       1 - sum(lab_fault_remake_count) / nullif(sum(shipped_case_count), 0) AS quality,
+       sum(shipped_case_count - lab_fault_remake_count) / nullif(sum(shipped_case_count), 0) AS quality,
        avg(tat_business_days) AS tat
 FROM (
     SELECT * FROM bu_health_l2ad

@@ -18,7 +18,7 @@ SELECT report_date,
        CAST(ifnull(sum(delivered), 0) AS BIGINT) AS shipped,
        CAST(ifnull(sum(punctual), 0) AS BIGINT) AS on_time,
        sum(punctual) / nullif(sum(delivered), 0) AS otd,
-       1 - sum(lab_faults) / nullif(sum(named), 0) AS quality,
+       sum(named - lab_faults) / nullif(sum(named), 0) AS quality,
        sum(tat_sum) / nullif(sum(tat_rows), 0) AS tat
 FROM (SELECT * FROM units UNION ALL BY NAME SELECT * FROM daily_revenue_by_bu)
 WHERE report_date IS NOT NULL AND trim(business_unit_l2, ' ') <> ''

@@ -6,7 +6,7 @@ WITH shipments AS (
     SELECT tab_key, CAST(date_trunc('month', report_date) AS DATE) AS month_start, at_close, [
         count(DISTINCT case_day) FILTER (is_delivery AND is_on_time_delivery)
             / nullif(count(DISTINCT case_day) FILTER (is_delivery), 0),
-        1 - count(DISTINCT case_day) FILTER (is_remake AND contains(lower(remake_fault), 'lab'))
+        (count(DISTINCT case_day) - count(DISTINCT case_day) FILTER (is_remake AND lower(remake_fault) LIKE '%lab%'))
             / nullif(count(DISTINCT case_day), 0),
         sum(tat_business_days) / nullif(count(DISTINCT case_day) FILTER (tat_business_days IS NOT NULL), 0)
     ] AS figures

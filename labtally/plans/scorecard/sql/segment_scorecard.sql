@@ -16,7 +16,7 @@ WITH segments AS (
 SELECT CAST(date_trunc('month', report_date) AS DATE) AS month_start, segment,
        count(DISTINCT case_day) FILTER (is_delivery) AS shipped,
        count(DISTINCT case_day) FILTER (is_delivery AND is_on_time_delivery) / nullif(shipped, 0) AS otd,
-       1 - count(DISTINCT case_day) FILTER (is_remake AND contains(lower(remake_fault), 'lab'))
+       (count(DISTINCT case_day) - count(DISTINCT case_day) FILTER (is_remake AND contains(lower(remake_fault), 'lab')))
            / nullif(count(DISTINCT case_day), 0) AS quality,
        sum(tat_business_days) / nullif(count(DISTINCT case_day) FILTER (tat_business_days IS NOT NULL), 0) AS tat
 FROM shipments

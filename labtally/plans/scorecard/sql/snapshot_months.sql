@@ -2,7 +2,7 @@
 -- uses: remake_daily_all_segments, bookings_daily_l2, tab_units
 SELECT tab_key, CAST(date_trunc('month', report_date) AS DATE) AS month_start,
        CAST(sum(revenue) AS DECIMAL(28, 2)) AS revenue,
-       1 - sum(lab_fault_remake_count) / nullif(sum(remake_shipped), 0) AS quality,
+       sum(remake_shipped - lab_fault_remake_count) / nullif(sum(remake_shipped), 0) AS quality,
        sum(on_time_case_count) / nullif(sum(shipped_case_count), 0) AS otd,
        sum(tat_sum) / nullif(sum(case_count), 0) AS tat,
        CAST(sum(bookings) AS DECIMAL(28, 2)) AS bookings

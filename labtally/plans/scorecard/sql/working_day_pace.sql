@@ -11,7 +11,7 @@ SELECT tab_key, month_start,
        CAST(len([d FOR d IN weekdays IF d <= DATE '2026-06-09']) AS INTEGER) AS elapsed_days,
        revenue,
        revenue / nullif(elapsed_days, 0) AS revenue_per_day,
-       revenue_per_day * working_days AS projected_revenue
+       revenue * working_days / nullif(elapsed_days, 0) AS projected_revenue
 FROM (
     SELECT *, [d FOR d IN generate_series(month_start, last_day(month_start), INTERVAL 1 DAY) IF isodow(d) <= 5]
                   AS weekdays

@@ -10,17 +10,7 @@ from labtally.columns import DAY, L2, MONTH, TAB
 from labtally.functions.calendar import RANGES, each_day, each_period, month_start, period_start
 from labtally.functions.numbers import ratio
 from labtally.functions.text import non_blank
-from labtally.operators.metrics import (
-    CARDS,
-    OTD,
-    QUALITY,
-    RATIO_CARDS,
-    REVENUE,
-    as_cards,
-    card_difference,
-    card_value,
-    values,
-)
+from labtally.operators.metrics import CARDS, OTD, QUALITY, RATIO_CARDS, REVENUE, as_cards, card_value, values
 from labtally.operators.ranges import PRIOR_MONTH, each_window
 from labtally.operators.tabs import tab_totals, under_each_tab
 from labtally.operators.totals import add_up, measures_of, only, side_by_side, stacked_totals
@@ -126,7 +116,7 @@ def day_prior_compare(
             "prior_date",
             "metric_value",
             card_value("prior").alias("prior_value"),
-            card_difference("card", "prior").alias("delta"),
+            (card_value("card") - card_value("prior")).alias("delta"),
         )
     )
 

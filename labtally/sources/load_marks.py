@@ -1,6 +1,6 @@
 """How far the loads of a source have been worked into stored marts, by their ``loaded_at`` time."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labtally.sources.schema import Table
 from labtally.sources.store import Store
+from labtally.sources.warehouse import Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -28,17 +29,23 @@ def loaded_since(rows: DataFrame, moment: datetime) -> DataFrame:
     return rows.where(F.col("loaded_at") >= moment)
 
 
-def read_mark(store: Store, marts: Iterable[Table], source: Table) -> datetime | None:
+def read_mark(store: Store, marts: Collection[Table], source: Table) -> datetime | None:
     """The moment before which all of ``marts`` hold the loads of ``source``; none if any can't tell."""
     notes = [store.note(mart, _note_name(source)) if store.has(mart) else "" for mart in marts]
     return min(map(datetime.fromisoformat, notes)) if all(notes) else None
 
 
-def write_mark(store: Store, marts: Iterable[Table], source: Table, moment: datetime) -> None:
+def write_mark(store: Store, marts: Collection[Table], source: Table, moment: datetime) -> None:
     """Record that ``marts`` hold all loads of ``source`` before ``moment``."""
     for mart in marts:
         store.set_note(mart, _note_name(source), moment.isoformat())
 
 
+def mark_up_to_date(store: Store, marts: Collection[Table], warehouse: Warehouse, *sources: Table) -> None:
+    """Record that ``marts`` hold everything of ``sources`` that this warehouse sees."""
+    for source in sources:
+        write_mark(store, marts, source, end_of_loads(warehouse.read(source)))
+
+
 def _note_name(source: Table) -> str:
     return f"{source.name}_loaded_before"

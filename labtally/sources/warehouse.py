@@ -1,7 +1,5 @@
 """The source tables. None of them enforces keys: values may be null and rows may repeat."""
 
-from functools import cached_property
-
 from py4j.protocol import Py4JJavaError
 from pyarrow import ArrowException
 from pyspark.errors import PySparkException
@@ -97,67 +95,70 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._tables: dict[Table, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
         """A source table under its declared schema."""
-        return read_checked(self.spark, table, f"{self.data_dir}/{table.name}.parquet")
+        if table not in self._tables:
+            self._tables[table] = read_checked(self.spark, table, f"{self.data_dir}/{table.name}.parquet")
+        return self._tables[table]
 
-    @cached_property
+    @property
     def shipments(self) -> DataFrame:
         """One row per shipment of a case in a business unit."""
         return self.read(SHIPMENTS)
 
-    @cached_property
+    @property
     def invoice_lines(self) -> DataFrame:
         """One row per invoice line, under the unit that billed it."""
         return self.read(INVOICE_LINES)
 
-    @cached_property
+    @property
     def booking_lines(self) -> DataFrame:
         """One row per line booked on receipt of a case."""
         return self.read(BOOKING_LINES)
 
-    @cached_property
+    @property
     def cases(self) -> DataFrame:
         """The case master; it grows as fast as the facts."""
         return self.read(CASES)
 
-    @cached_property
+    @property
     def accounts(self) -> DataFrame:
         """The account master; a change of segment adds a row."""
         return self.read(ACCOUNTS)
 
-    @cached_property
+    @property
     def products(self) -> DataFrame:
         """The catalog, with each product's own unit."""
         return self.read(PRODUCTS)
 
-    @cached_property
+    @property
     def tabs(self) -> DataFrame:
         """The scorecard's ten tabs."""
         return self.read(TABS)
 
-    @cached_property
+    @property
     def targets(self) -> DataFrame:
         """At most one target per tab, metric and range."""
         return self.read(TARGETS)
 
-    @cached_property
+    @property
     def revenue_feed(self) -> DataFrame:
         """The nightly revenue snapshot that the scorecard shows."""
         return self.read(REVENUE_FEED)
 
-    @cached_property
+    @property
     def snapshot_revenue_feed(self) -> DataFrame:
         """A second nightly revenue snapshot, which attributes some work to other units."""
         return self.read(SNAPSHOT_REVENUE_FEED)
 
-    @cached_property
+    @property
     def otd_feed(self) -> DataFrame:
         """The nightly snapshot of shipped and on-time cases, with all market segments."""
         return self.read(OTD_FEED)
 
-    @cached_property
+    @property
     def tat_feed(self) -> DataFrame:
         """The nightly turnaround snapshot, with all market segments."""
         return self.read(TAT_FEED)

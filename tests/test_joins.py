@@ -58,6 +58,15 @@ def test_keys_beyond_the_salted_ones_still_join(skewed, monkeypatch):
     assert rows_of(joined) == rows_of(facts.join(dimension, "key"))
 
 
+def test_files_that_merely_compress_well_are_not_broadcast(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "compressible")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    session.range(50_000, numPartitions=1).selectExpr("string(id % 1000) AS key").write.parquet(folder)
+
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    assert not joins.fits_broadcast(session.read.parquet(folder))
+
+
 def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")

@@ -11,7 +11,14 @@ from labtally.jobs.publish import publish_l2_marts, publish_ops_marts
 from labtally.jobs.refresh import refresh
 from labtally.jobs.restate import restate
 from labtally.plans.marts.bookings import BOOKINGS_MART
-from labtally.plans.marts.operations import CASE_MARTS, TAT_MART, daily_case_totals, scorecard_shipments
+from labtally.plans.marts.operations import (
+    CASE_MARTS,
+    OTD_MART,
+    TAT_MART,
+    daily_case_totals,
+    otd_daily_l2_ops,
+    scorecard_shipments,
+)
 from labtally.rules import STANDARD_RULES
 from labtally.sources.store import Store
 from labtally.sources.warehouse import BOOKING_LINES, Warehouse
@@ -150,6 +157,15 @@ def test_a_restatement_updates_groups_and_empties_days_and_months(store, warehou
     assert data_files(store.root) == restated
 
 
+def test_a_mart_without_a_record_of_its_accounts_is_restated_for_all_of_them(spark, store, warehouse):
+    store.write(OTD_MART, otd_daily_l2_ops(spark, warehouse(shipments=[shipment()]).data_dir))
+
+    changes = restate(store, warehouse(shipments=[shipment()], accounts=[account(market_segment="University")]))
+
+    assert rows_of(changes, "change_kind") == [("deleted",)]
+    assert store.read(OTD_MART).isEmpty()
+
+
 def test_a_backfill_run_that_finishes_no_month_still_counts(store, warehouse):
     tables = warehouse(shipments=[shipment()])
     assert backfill(store, tables, stop_before=APRIL_6) == []

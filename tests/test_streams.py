@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 
+from labtally.sources.schema import SchemaMismatch
 from labtally.sources.store import Store
 from labtally.sources.warehouse import BOOKING_LINES, INVOICE_LINES, SHIPMENTS, Warehouse
 from labtally.streaming.case_counts import LIVE_CARDS, LIVE_OTD, follow_cards, follow_otd
@@ -56,6 +57,14 @@ def test_a_running_stream_counts_a_case_once_and_can_turn_it_on_time(stream, sto
         query.stop()
 
 
+def test_a_stream_does_not_start_on_files_of_another_shape(stream):
+    deliver, start = stream(follow_otd, BOOKING_LINES)
+    deliver(booking())
+
+    with pytest.raises(SchemaMismatch, match="report_date"):
+        start()
+
+
 def test_live_cards_change_their_status_as_cases_ship(stream, store):
     deliver, start = stream(follow_cards, SHIPMENTS)
 
@@ -100,6 +109,8 @@ def test_an_earlier_load_that_arrives_later_moves_its_case_back_in_the_trace(str
 
     deliver, start = stream(follow_intraday_otd, SHIPMENTS)
     deliver(shipment(loaded_at=at(15)), shipment(case="C2", on_time=False, loaded_at=at(12)))
+    with crash_at(Store, "set_note"):
+        start().awaitTermination()
     start().awaitTermination()
     assert trace() == [(12, 1, 0), (15, 2, 1)]
 
