@@ -26,7 +26,7 @@ from labtally.sources.store import Store
 log = logging.getLogger(__name__)
 
 _SCORE_TYPES = {CASE: "string", "training": "boolean", "outcome": "boolean", "probability": "double"}
-_GROUP_EFFECT_VARIANCE = 0.25
+_PRIOR_CASES = 50
 
 
 def category(label: Column | str) -> Column:
@@ -56,15 +56,15 @@ def with_log_odds(cases: DataFrame, features: Sequence[str], scratch: Scratch) -
 
 
 def with_group_effect(cases: DataFrame, group: str) -> DataFrame:
-    """Shift ``log_odds`` by how much the training cases of the same ``group`` beat their prediction.
+    """Shift ``log_odds`` by how far the training cases of the same ``group`` lie from their prediction.
 
-    This serves a feature with too many values for a coefficient each, such as the account. The shift
-    is one Newton step under a normal prior: small for a group with few cases, none for a new one.
+    This serves a feature with too many values for a coefficient each, such as the account. A group's
+    rate is diluted with some cases that go as predicted, so a small group moves little and a new
+    one not at all.
     """
-    predicted = _probability()
-    surprise = F.sum(F.col("outcome").cast("double") - predicted)
-    evidence = F.sum(predicted * (1 - predicted)) + 1 / _GROUP_EFFECT_VARIANCE
-    effects = cases.where("training").groupBy(group).agg((surprise / evidence).alias("effect"))
+    predicted = F.avg(_probability())
+    observed = (F.count_if("outcome") + _PRIOR_CASES * predicted) / (F.count("*") + _PRIOR_CASES)
+    effects = cases.where("training").groupBy(group).agg((_logit(observed) - _logit(predicted)).alias("effect"))
     matched = lookup_large(cases, effects, group, "left", spread_by=[CASE])
     return matched.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect")).drop("effect")
 
@@ -95,5 +95,9 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     )
 
 
+def _logit(probability: Column) -> Column:
+    return F.log(probability) - F.log1p(-probability)
+
+
 def _probability() -> Column:
     return 1 / (1 + F.exp(-F.col("log_odds")))

@@ -8,6 +8,7 @@ import pytest
 
 from labtally.definitions import definition
 from labtally.jobs.sketches import approx_distinct_cases
+from labtally.models.classifier import with_group_effect
 from labtally.models.late_delivery import late_delivery_model
 from labtally.models.remake_fault import remake_fault_model
 from labtally.models.revenue_forecast import FORECAST_QUALITY, revenue_forecast
@@ -93,6 +94,22 @@ def test_what_becomes_of_a_case_does_not_leak_into_its_score(spark, sources, mod
     assert score(**bad_end) == (True, pytest.approx(probability))
 
 
+def test_a_group_moves_towards_its_own_rate_as_far_as_its_size_warrants(spark):
+    cases = spark.range(5010).selectExpr(
+        "string(id) AS case_number",
+        "if(id < 10, 'small', 'large') AS account",
+        "id % 10 < 3 AS outcome",
+        "true AS training",
+        "ln(0.03 / 0.97) AS log_odds",
+    )
+
+    shifted = with_group_effect(cases, "account").selectExpr("account", "1 / (1 + exp(-log_odds)) AS probability")
+
+    rates = dict(rows_of(shifted.distinct()))
+    assert rates["large"] == pytest.approx(0.3, abs=0.01)
+    assert 0.03 < rates["small"] < 0.1
+
+
 def test_the_forecast_beats_a_flat_one(spark, sample_root, store):
     forecast = revenue_forecast(spark, str(sample_root / "sf0.01"), output=store.root).collect()
 
