@@ -1,5 +1,6 @@
 """A Spark session set up for these jobs, and a way to overlap independent actions on it."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +32,11 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole session is one process on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within a block, apply those SQL settings for which the session has made no choice of its own."""

@@ -26,7 +26,8 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv(spark: SparkSession, path: str, header_types: Mapping[str, str], crlf: bool = False) -> DataFrame:
     """Read files with the given header and types; reading a file with another header fails.
 
-    A row that doesn't parse has its text in :data:`RAW_TEXT`, which is null on all other rows.
+    A row that doesn't parse has its text, less any needless quotes, in :data:`RAW_TEXT`, which is
+    null on all other rows.
 
     Left to itself, Spark would read "1,50" as 150, round "1.005", take empty text for null and
     rewrite line breaks in values. So fields are converted here, the null marker is something that

@@ -1,6 +1,5 @@
 """Working folders under ``spark.checkpoint.dir``, which every executor can reach."""
 
-import re
 import tempfile
 import uuid
 from typing import Self
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.operators.totals import stack
+from labtally.session import runs_locally
 from labtally.sources.files import locate
 
 
@@ -62,7 +62,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="labtally-"))
     return context.getCheckpointDir()

@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from labtally.session import default_settings
+from labtally.session import default_settings, runs_locally
 from labtally.sources.files import parquet_columns
 from labtally.sources.load_marks import loaded_before, loaded_since
 from labtally.sources.schema import Table
@@ -21,6 +21,7 @@ from labtally.sources.warehouse import check_files
 REPLAY_CUTOFFS = (datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 6, 9, 12, tzinfo=UTC))
 
 _FILES_PER_BATCH = 10_000
+_LEAST_STATE_PARTITIONS = 200
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -42,11 +43,13 @@ def start(
 
     Spark repeats the latest batch after a failure, so ``write_batch`` must be idempotent. Unless
     the session says otherwise, state is kept off the heap in RocksDB, in one partition per core.
+    That number can't be changed later, so it has a floor on a cluster, which may still be growing.
     """
     spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(cores if runs_locally(spark) else max(cores, _LEAST_STATE_PARTITIONS)),
     }
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
