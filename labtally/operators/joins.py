@@ -6,6 +6,7 @@ place in its file, never random, so a retried task deals its rows the same way.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 SALTS = 32
 ROWS_PER_SALT = 100_000
 MOST_SALTED_KEYS = 10_000
+SCREEN_WORDS = 1 << 20
 
 _SALT, _SALT_COUNT = "_salt", "_salt_count"
 _BYTES_PER_FIELD = 16
@@ -79,6 +81,38 @@ def lookup_large(facts: DataFrame, dimension: DataFrame, key: str, how: str, spr
     return _salted_join(with_salt_count(facts), with_salt_count(dimension), key, how, spread_by, salts)
 
 
+def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join that shuffles only the rows that :func:`screened` can't rule out."""
+    possible, _ = screened(rows, others, keys)
+    return possible.join(others.select(*keys), list(keys), "left_semi")
+
+
+def not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join for wide rows: it reads them twice, and shuffles only those that may match."""
+    possible, unmatched = screened(rows, others, keys)
+    return unmatched.unionByName(possible.join(others.select(*keys), list(keys), "left_anti"))
+
+
+def screened(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, where they lie, into those whose keys may be in ``others`` and those whose keys aren't.
+
+    The screen is a Bloom filter of at most :data:`SCREEN_WORDS` 64-bit words, however many keys there
+    are. Past some ten million keys it rules out ever fewer rows, but never one that matches. The keys
+    need the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(SCREEN_WORDS))
+    bits = reduce(Column.bitwiseOR, (single_bit(F.shiftright(digest, shift)) for shift in (40, 46, 52)))
+    screen = F.broadcast(others.groupBy(word.alias("_screen_word")).agg(F.bit_or(bits).alias("_screen_bits")))
+    passes = (word == screen["_screen_word"]) & (screen["_screen_bits"].bitwiseAND(bits) == bits)
+    return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")
+
+
+def single_bit(number: Column) -> Column:
+    """The 64-bit word in which only bit ``number`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str], salts: Column
 ) -> DataFrame:
