@@ -5,8 +5,8 @@ learns by local descent and averaging: each task improves the same parameters on
 Spark adds up the changes, weighted by words.
 
 The network predicts a word's cell. The most frequent words have a cell each, and rarer ones share a cell
-in proportion to their counts. Words beyond the vocabulary share the last cell and are spelled out byte
-by byte, so every word has a probability of its own and gibberish is never cheap.
+in proportion to their counts. Words beyond the vocabulary share the last cell and are spelled out by a
+model of byte pairs, so every word has a probability of its own and gibberish is never cheap.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,6 +29,7 @@ _OWN_CELLS = CELLS // 2
 _SPELLED_CELL = CELLS - 1
 _NO_WORD = 0
 _END_OF_WORD = ord(" ")
+_BYTE_PAIRS = 256 * 256
 _SUMS_PER_ROW = 32
 _SCORING_BATCH = 2048
 
@@ -87,7 +88,13 @@ class MaskedModel:
     vocabulary: Vocabulary
     network: WindowNetwork
     parameters: np.ndarray
-    byte_counts: np.ndarray
+    pair_counts: np.ndarray
+
+    @cached_property
+    def spelling_scores(self) -> np.ndarray:
+        """For each pair of bytes, the log-probability that the second follows the first in a spelled word."""
+        counts = self.pair_counts.reshape(256, 256) + 0.1
+        return np.log(counts / counts.sum(axis=1, keepdims=True)).ravel()
 
     def word_scores(self, words: Words) -> np.ndarray:
         """The log-probability of each word, given the words around it in its text."""
@@ -95,8 +102,8 @@ class MaskedModel:
         scores = self.vocabulary.log_shares[ranks]
         for batch, contexts, cells in self.examples(words, ranks, np.arange(len(ranks)), _SCORING_BATCH):
             scores[batch] += self.network.log_probabilities(self.parameters, contexts, cells)
-        letters, bounds = _spellings(words, ranks < 0)
-        scores[ranks < 0] += sums(np.log(self.byte_counts / self.byte_counts.sum()).take(letters), bounds)
+        pairs, bounds = _spellings(words, ranks < 0)
+        scores[ranks < 0] += sums(self.spelling_scores.take(pairs), bounds)
         return scores
 
     def examples(self, words: Words, ranks: np.ndarray, order: np.ndarray, size: int) -> Iterator[tuple]:
@@ -127,7 +134,7 @@ def fit_masked_model(docs: DataFrame, training: Training = Training(), *, text_c
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     vocabulary = _count_words(texts, training.vocabulary_size)
     parameters = training.network.initial(vocabulary.cell_counts, training.seed)
-    model = MaskedModel(vocabulary, training.network, parameters, np.ones(256))
+    model = MaskedModel(vocabulary, training.network, parameters, np.zeros(_BYTE_PAIRS))
     for epoch in range(training.epochs):
         phase_of_text = F.pmod(F.xxhash64("text", F.lit(epoch)), F.lit(training.phases))
         for phase in range(training.phases):
@@ -182,18 +189,20 @@ def _improved(model: MaskedModel, texts: DataFrame, training: Training) -> Maske
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters, energy = model.parameters.copy(), np.ones_like(model.parameters)
-        seen, byte_counts, random = 0, np.zeros(256), np.random.default_rng(training.seed)
+        seen, pair_counts, random = 0, np.zeros(_BYTE_PAIRS), np.random.default_rng(training.seed)
         for words in (lower_case_words(batch["text"][part]) for batch in batches for part in slices(batch["text"])):
             ranks = model.vocabulary.ranks(words)
             seen += len(ranks)
-            byte_counts += np.bincount(_spellings(words, ranks < 0)[0], minlength=256)
+            pair_counts += np.bincount(_spellings(words, ranks < 0)[0], minlength=_BYTE_PAIRS)
             order = random.permutation(len(ranks))
             for _, contexts, cells in model.examples(words, ranks, order, training.batch_words):
                 gradient = model.network.gradient(parameters, contexts, cells)
                 energy += gradient * gradient
-                parameters -= training.learning_rate * gradient / np.sqrt(energy)
+                gradient /= np.sqrt(energy)
+                gradient *= training.learning_rate
+                parameters -= gradient
         if seen:
-            report = np.concatenate([[seen], byte_counts, float(seen) * (parameters - model.parameters)])
+            report = np.concatenate([[seen], pair_counts, float(seen) * (parameters - model.parameters)])
             table = np.pad(report, (0, -len(report) % _SUMS_PER_ROW)).reshape(_SUMS_PER_ROW, -1)
             yield pa.record_batch([np.arange(table.shape[1]), *table], ["place", *names])
 
@@ -201,14 +210,15 @@ def _improved(model: MaskedModel, texts: DataFrame, training: Training) -> Maske
     table = reports.groupBy("place").sum(*names).toArrow().sort_by("place").drop_columns("place")
     if not len(table):
         return model
-    (seen,), byte_counts, changes = np.split(np.concatenate([column.to_numpy() for column in table.columns]), [1, 257])
+    report = np.concatenate([column.to_numpy() for column in table.columns])
+    (seen,), pair_counts, changes = np.split(report, [1, 1 + _BYTE_PAIRS])
     parameters = model.parameters + (changes[: len(model.parameters)] / seen).astype(np.float32)
-    return replace(model, parameters=parameters, byte_counts=model.byte_counts + byte_counts)
+    return replace(model, parameters=parameters, pair_counts=model.pair_counts + pair_counts)
 
 
 def _spellings(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the chosen words, each closed by an end mark, and their bounds."""
+    """The byte pairs of the chosen words, each between two end marks, and their bounds."""
     lengths = words.lengths[chosen] + 1
     letters, bounds = words.data[ranges(words.starts[chosen], lengths)], bounds_of(lengths)
     letters[bounds[1:] - 1] = _END_OF_WORD
-    return letters, bounds
+    return np.roll(letters, 1).astype(np.intp) << 8 | letters, bounds

@@ -16,6 +16,7 @@ BRANCHES = 32
 CELLS = BRANCHES * BRANCHES
 
 _ROOT = BRANCHES
+_LOGIT_ROWS = np.array([np.arange(CELLS) // BRANCHES, BRANCHES + np.arange(CELLS) % BRANCHES])
 
 
 class Layers(NamedTuple):
@@ -79,10 +80,11 @@ class WindowNetwork:
         np.matmul(back, embedded, out=slopes.hidden)
         slopes.hidden_bias[:] = back.sum(axis=1, keepdims=True)
 
-        inputs = contexts.T.ravel()
+        inputs, by_input = contexts.T.ravel(), np.zeros((self.width, self.inputs), gradient.dtype)
         by_dimension = layers.hidden.reshape(self.hidden, -1, self.width).T.reshape(-1, self.hidden) @ back
-        for dimension, slope in enumerate(by_dimension.reshape(self.width, -1)):
-            slopes.embeddings[:, dimension] = np.bincount(inputs, slope, self.inputs)
+        for totals, slope in zip(by_input, by_dimension.reshape(self.width, -1), strict=True):
+            np.add.at(totals, inputs, slope)
+        slopes.embeddings[:] = by_input.T
         return gradient
 
     def _forward(self, layers: Layers, contexts: np.ndarray, spans: list[tuple[int, slice]]) -> tuple[np.ndarray, ...]:
@@ -121,5 +123,4 @@ def _branch_spans(cells: np.ndarray) -> list[tuple[int, slice]]:
 
 def _chosen(cells: np.ndarray) -> np.ndarray:
     """Where each example's branch and leaf lie in the flattened logits."""
-    branches, leaves = np.divmod(cells.astype(np.int64), BRANCHES)
-    return np.stack([branches, BRANCHES + leaves]) * len(cells) + np.arange(len(cells))
+    return (_LOGIT_ROWS * len(cells)).take(cells, axis=1) + np.arange(len(cells))
