@@ -33,7 +33,7 @@ _LINE, _PARAGRAPH = 1, 2
 # Limits on padding alone, which keep the output linear in the input. No text is ever cut.
 _WIDEST_INDENT, _WIDEST_COLUMN, _WIDEST_GAP, _WIDEST_SPAN, _DEEPEST_TABLE = 40, 40, 200, 100, 8
 _COLUMN_GAP = 2
-_WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
+_WHITE_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 _STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 _INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
