@@ -9,6 +9,7 @@ WITH usable AS (
     FROM usable AS query JOIN usable AS other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 100 = 0
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS INTEGER) AS rank, vec_id, score
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS INTEGER) AS rank,
+       vec_id, score
 FROM pairs
 QUALIFY rank <= 10
