@@ -86,7 +86,7 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     outcome = F.col("outcome").cast("double")
     test = scores.where(~F.col("training") & outcome.isNotNull()).select(outcome.alias("label"), "probability")
     training_share = scores.where("training").agg(F.avg(outcome)).first()[0]
-    auc = BinaryClassificationEvaluator().evaluate(test.withColumn("rawPrediction", F.round("probability", 4)))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(test)
     return test.agg(
         F.count("*").alias("test_cases"),
         F.when(F.min("label") < F.max("label"), auc).alias("auc"),

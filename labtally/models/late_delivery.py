@@ -17,8 +17,6 @@ from labtally.sources.warehouse import Warehouse
 
 FEATURES = ("unit", "second_unit", "flag", "received_weekday", "line_band")
 
-_MOST_LINES_TOLD_APART = 8
-
 
 def late_delivery_model(
     spark: SparkSession,
@@ -31,7 +29,8 @@ def late_delivery_model(
     """The probability of shipping late for each case first shipped from ``train_before`` on.
 
     A case is late if none of its deliveries is on time. The model learns from the earlier cases, and
-    only from what is known on receipt: units, account, flag, weekday and the number of booked lines.
+    only from what is known on receipt: units, account, flag, weekday and the number of booked lines,
+    in two bands per doubling.
     """
     with Scratch(spark, "late-delivery") as scratch:
         cases = scratch.hold(_cases(Warehouse(spark, data_dir), train_before, rules))
@@ -59,7 +58,7 @@ def _cases(warehouse: Warehouse, train_before: date, rules: Rules) -> DataFrame:
             F.nullif(F.max("unit"), F.min("unit")).alias("second_unit"),
             F.min("flag").alias("flag"),
             F.weekday(F.min(RECEIVED)).alias("received_weekday"),
-            F.least(F.count("line"), F.lit(_MOST_LINES_TOLD_APART)).alias("line_band"),
+            F.floor(2 * F.log2(F.count("line"))).alias("line_band"),
         )
         .where(F.isnotnull("training"))
     )

@@ -57,7 +57,7 @@ def test_a_model_beats_the_constant_guess_and_reports_that_truthfully(spark, sam
     error = sum((outcome - probability) ** 2 for outcome, probability in test) / len(test)
     report = spark.read.parquet(f"{store.root}/{name}_quality").first()
     assert report.test_cases == len(test)
-    assert (report.auc, report.mean_squared_error) == pytest.approx((auc, error), abs=1e-3)
+    assert (report.auc, report.mean_squared_error) == pytest.approx((auc, error), abs=1e-9)
     assert auc > 0.67 and error < 0.95 * report.baseline_mean_squared_error
 
 
