@@ -121,6 +121,7 @@ def _reading(annotation: Any) -> dict[str, Any]:
         date: {"type": date.fromisoformat},
         datetime: {"type": _moment},
         Sequence[str]: {"nargs": "+"},
+        Sequence[date]: {"nargs": "+", "type": date.fromisoformat},
     }
     return special.get(kind, {"type": kind})
 

@@ -52,6 +52,11 @@ def among_days(column: str, days: Collection[date]) -> Column:
     return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
 
 
+def between_days(column: str, first: date, last: date) -> Column:
+    """Like :func:`among_days`, for a range. ``date.min`` and ``date.max`` leave an end open."""
+    return F.expr(f"{column} >= DATE '{first.isoformat()}' AND {column} <= DATE '{last.isoformat()}'")
+
+
 def months_holding(days: Collection[date]) -> list[date]:
     """The first days of the months that hold ``days``, in order."""
     return sorted({day.replace(day=1) for day in days})
@@ -105,7 +110,7 @@ class WorkCalendar:
         candidate = F.date_sub(day, F.when(weekday == 0, 3).when(weekday == 6, 2).otherwise(1))
         if not self._closed:
             return candidate
-        detours = [F.lit(part) for closed in self._closed for part in (closed, self._open_before(closed))]
+        detours = [F.lit(part) for closed in self._closed for part in (closed, self.last_open_day(closed))]
         return F.coalesce(F.try_element_at(F.create_map(*detours), candidate), candidate)
 
     def working_days(self, first: Column, last: Column) -> Column:
@@ -115,15 +120,16 @@ class WorkCalendar:
             days -= F.size(F.filter(F.lit(self._closed), lambda closed: closed.between(first, last)))
         return F.when(last < first, 0).otherwise(days).cast("int")
 
-    @property
-    def _closed(self) -> list[date]:
-        return sorted(day for day in self.holidays if day.weekday() < _SATURDAY)
-
-    def _open_before(self, day: date) -> date:
+    def last_open_day(self, day: date) -> date:
+        """The latest working day up to and including ``day``."""
         while day in self.holidays or day.weekday() >= _SATURDAY:
             day -= timedelta(days=1)
         return day
 
+    @property
+    def _closed(self) -> list[date]:
+        return sorted(day for day in self.holidays if day.weekday() < _SATURDAY)
+
 
 def _weekdays_before(day: Column) -> Column:
     """Mondays to Fridays between a fixed Monday and ``day``; only differences of it have meaning."""

@@ -7,27 +7,24 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import DAY, MONTH
+from labtally.columns import MONTH
 from labtally.functions.calendar import among_days, month_end, month_start
-from labtally.operators.joins import small
 from labtally.operators.totals import stack
 from labtally.plans.marts.operations import (
     CASE_MARTS,
     OTD_MART,
     REMAKE_MART,
     TAT_MART,
+    CaseMart,
     daily_case_totals,
     scorecard_shipments,
 )
 from labtally.rules import STANDARD_RULES, Rules
 from labtally.session import for_each
-from labtally.sources.load_marks import mark_up_to_date
-from labtally.sources.schema import Table
+from labtally.sources.provenance import record, require_rules
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store, months_of
-from labtally.sources.warehouse import ACCOUNTS, SHIPMENTS, Warehouse
-
-PROGRESS = Table("backfill_progress", {MONTH: "date", "finished_in_run": "int"})
+from labtally.sources.warehouse import Warehouse
 
 
 def backfill(
@@ -40,37 +37,47 @@ def backfill(
 ) -> list[date]:
     """Write the unfinished months of the three case marts, oldest first; return those months.
 
-    A month is recorded as finished once all three marts have it. Any other month is written from
-    scratch, whatever a stopped run left of it, and finished months are never touched again. Each
-    step reads only its own dates, once for all three marts. Later, ``refresh`` and ``restate`` take
-    over with what has been loaded since the first run began.
+    A step reads only its own dates, once for all three marts, and publishes its months together with the
+    record that they are finished. Any other month is written from scratch, whatever was there, and finished
+    months are never touched again. Until the last step, a mart that the backfill started serves only ranges
+    that end before its first unfinished month. Later, ``refresh`` takes over with the files that have
+    arrived since the first run began.
     """
-    run = _begin_run(store, warehouse)
-    finished = {month for month, _ in store.read(PROGRESS).collect()}
-    in_scope = warehouse.shipments.where(rules.reported())
-    if stop_before:
-        in_scope = in_scope.where(F.col(DAY) < stop_before.replace(day=1))
-    unfinished = [month for month in months_of(in_scope) if month not in finished]
-    for months in batched(unfinished, months_per_step):
-        _write_step(store, _month_totals(warehouse, months, rules), months)
-        records = store.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(months))), F.lit(run))
-        store.append(PROGRESS, records.toDF(*PROGRESS.columns))
-    return unfinished
+    require_rules(store, CASE_MARTS, rules)
+    progress = store.notes(OTD_MART)
+    run, finished = progress.get("backfill_runs", 0) + 1, progress.get("backfilled", {})
+    to_do = [month for month in months_of(warehouse.shipments.where(rules.reported())) if str(month) not in finished]
+    now = [month for month in to_do if not stop_before or month < stop_before.replace(day=1)]
+
+    with store.change() as draft:
+        started = [mart for mart in CASE_MARTS if not draft.has(mart)]
+        filling = [mart for mart in CASE_MARTS if mart in started or draft.notes(mart).get("unfinished_from")]
+        record(draft, started, warehouse, rules)
+        draft.note(OTD_MART, backfill_runs=run)
+        _note_unfinished(draft, filling, to_do)
+    for months in batched(now, months_per_step):
+        finished, to_do = finished | dict.fromkeys(map(str, months), run), to_do[len(months) :]
+        with store.change() as draft:
+            _write_step(draft, _month_totals(warehouse, months, rules), months)
+            draft.note(OTD_MART, backfilled=finished)
+            _note_unfinished(draft, filling, to_do)
+    return now
 
 
 def backfill_status(store: Store) -> DataFrame:
     """The stored rows and cases of each case mart per month, with the run that finished the month."""
     marts = {"otd": OTD_MART, "tat": TAT_MART, "remake": REMAKE_MART}
     rows = [
-        mart.to_totals(store.read(mart)).select(
+        mart.to_totals(store.read(mart, even_if_unfinished=True)).select(
             F.lit(name).alias("mart"), month_start(), F.col(mart.measures[0]).alias("cases")
         )
         for name, mart in marts.items()
     ]
+    finished = store.notes(OTD_MART).get("backfilled", {})
+    runs = F.create_map(*(F.lit(part) for pair in finished.items() for part in pair)).cast("map<string,int>")
     return (
         stack(*rows)
-        .join(small(store.read(PROGRESS)), MONTH, "left")
-        .groupBy("mart", MONTH, "finished_in_run")
+        .groupBy("mart", MONTH, runs[F.col(MONTH).cast("string")].alias("finished_in_run"))
         .agg(F.count("*").alias("row_count"), F.sum("cases").alias("case_total"))
     )
 
@@ -84,28 +91,22 @@ def backfill_marts_resume(
     """
     store, warehouse = Store(spark), Warehouse(spark, data_dir)
     backfill(store, warehouse, stop_before=stop_in, rules=rules)
-    store.write_months(OTD_MART, OTD_MART.from_totals(_month_totals(warehouse, [stop_in.replace(day=1)], rules)))
-    backfill(store, warehouse, rules=rules)
+    store.write_partitions(OTD_MART, OTD_MART.from_totals(_month_totals(warehouse, [stop_in.replace(day=1)], rules)))
+    backfill(Store(spark, store.root), warehouse, rules=rules)
     return backfill_status(store)
 
 
-def _begin_run(store: Store, warehouse: Warehouse) -> int:
-    """Count this run and return its number. The first one sets the tables up."""
-    run = int(store.note(PROGRESS, "runs") or 0) + 1
-    if run == 1:
-        for table in (*CASE_MARTS, PROGRESS):
-            store.create(table)
-        mark_up_to_date(store, CASE_MARTS, warehouse, SHIPMENTS, ACCOUNTS)
-    store.set_note(PROGRESS, "runs", str(run))
-    return run
+def _note_unfinished(store: Store, marts: Sequence[CaseMart], to_do: Sequence[date]) -> None:
+    for mart in marts:
+        store.note(mart, unfinished_from=str(to_do[0]) if to_do else None)
 
 
 def _month_totals(warehouse: Warehouse, months: Sequence[date], rules: Rules) -> DataFrame:
-    span = scorecard_shipments(warehouse, rules).where(F.col(DAY).between(months[0], month_end(months[-1])))
+    span = scorecard_shipments(warehouse.during(months[0], month_end(months[-1])), rules)
     return daily_case_totals(span.withColumn(MONTH, month_start()).where(among_days(MONTH, months)))
 
 
 def _write_step(store: Store, totals: DataFrame, months: Sequence[date]) -> None:
     with Scratch(store.spark, "backfill") as scratch:
         daily = scratch.hold(totals)
-        for_each(store.spark, lambda mart: store.write_months(mart, mart.from_totals(daily), months), CASE_MARTS)
+        for_each(store.spark, lambda mart: store.write_partitions(mart, mart.from_totals(daily), months), CASE_MARTS)

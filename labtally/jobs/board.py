@@ -1,17 +1,21 @@
 """Storing the board for an as-of date, and exporting the scorecard as a report."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.plans.scorecard.cards import board_cards, displayed_cards, in_period
+from labtally.functions.calendar import reporting_period
+from labtally.plans.scorecard.cards import board_cards, displayed_cards
 from labtally.rules import DEFAULT_AS_OF, STANDARD_RULES, Rules
-from labtally.sources.csv_files import RAW_TEXT, read_csv, write_csv
+from labtally.sources.csv_files import CsvFiles, write_csv
 from labtally.sources.schema import Table
 from labtally.sources.store import Store
 from labtally.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 BOARD = Table(
     "scorecard_board",
     {
@@ -25,6 +29,7 @@ BOARD = Table(
         "status": "string",
         "as_of": "date",
     },
+    partition="as_of",
 )
 
 
@@ -42,7 +47,7 @@ def scorecard_board(
     """
     store = Store(spark, output)
     cards = board_cards(Warehouse(spark, data_dir), as_of, rules)
-    store.write_partitions(BOARD, cards.withColumn("as_of", F.lit(as_of)), "as_of")
+    store.write_partitions(BOARD, cards.withColumn("as_of", F.lit(as_of)))
     return store.read(BOARD).where(F.col("as_of") == as_of).drop("as_of")
 
 
@@ -60,8 +65,10 @@ def scorecard_display(
 
     Money is in whole dollars, ratios have one decimal, and a dash stands for a missing figure.
     """
-    rows = displayed_cards(Warehouse(spark, data_dir), in_period(first, last, as_of), rules)
-    report = Table.like("scorecard_display", rows)
-    folder = Store(spark, output).claim(report)
-    write_csv(rows, folder, "overwrite")
-    return read_csv(spark, folder, report.columns).drop(RAW_TEXT)
+    rows = displayed_cards(Warehouse(spark, data_dir).during(*reporting_period(first, last, as_of)), rules)
+    store, report = Store(spark, output), Table.like("scorecard_display", rows)
+    store.write_with(report, lambda folder: write_csv(rows, folder))
+    (folder,) = store.folders(report)
+    log.info("the scorecard is in %s", folder)
+    written = CsvFiles(spark, folder, report.columns)
+    return written.parsed(written.fields())

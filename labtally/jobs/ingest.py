@@ -1,5 +1,6 @@
 """Landing the lab system's CSV exports as typed tables with snake-case column names."""
 
+from collections import ChainMap
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labtally.operators.totals import stack
 from labtally.session import for_each
-from labtally.sources.csv_files import RAW_TEXT, read_csv, write_csv
+from labtally.sources.csv_files import RAW_TEXT, CsvFiles, write_csv
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
@@ -36,11 +37,12 @@ class Export:
         """Export rows of the source table in the form that :meth:`read` expects."""
         write_csv(rows.select(*self.table.columns).toDF(*self.header), f"{exports}/{self.source.name}")
 
-    def read(self, spark: SparkSession, exports: str, crlf: bool) -> DataFrame:
-        """The exported rows under the table's names and types, with the raw text of unparsable ones."""
+    def read(self, spark: SparkSession, exports: str, crlf: bool, scratch: Scratch) -> dict[Table, DataFrame]:
+        """The rows of the table and of its quarantine."""
         header_types = dict(zip(self.header, self.table.columns.values(), strict=True))
-        rows = read_csv(spark, f"{exports}/{self.source.name}", header_types, crlf)
-        return rows.toDF(*self.table.columns, RAW_TEXT)
+        files = CsvFiles(spark, f"{exports}/{self.source.name}", header_types, crlf)
+        fields = scratch.hold(files.fields())
+        return {self.table: files.parsed(fields).toDF(*self.table.columns), self.quarantine: files.rejected(fields)}
 
 
 # The headers that the lab system gives its three exports.
@@ -59,12 +61,8 @@ def ingest(store: Store, *, exports: str, crlf: bool = False) -> DataFrame:
     """
     spark = store.spark
     with Scratch(spark, "ingest") as scratch:
-        parsed = for_each(spark, lambda export: scratch.hold(export.read(spark, exports, crlf)), EXPORTS)
-        contents = {}
-        for export, rows in zip(EXPORTS, parsed, strict=True):
-            contents[export.table] = rows.where(F.isnull(RAW_TEXT))
-            contents[export.quarantine] = rows.where(F.isnotnull(RAW_TEXT))
-        store.write_all(contents)
+        parsed = for_each(spark, lambda export: export.read(spark, exports, crlf, scratch), EXPORTS)
+        store.write_all(ChainMap(*parsed))
     return stack(*(_load_profile(store, export) for export in EXPORTS))
 
 

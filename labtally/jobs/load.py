@@ -1,5 +1,7 @@
 """Preparing sources for the marts: a fact laid out by date, and a case master without doubles."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,35 +11,55 @@ from labtally.functions.text import is_blank
 from labtally.operators.case_master import single_flags
 from labtally.operators.totals import stack
 from labtally.rules import STANDARD_RULES, Rules
-from labtally.sources.schema import Fact, Table
+from labtally.session import for_each
+from labtally.sources.files import absolute
+from labtally.sources.provenance import intake, publish, record, require_rules
+from labtally.sources.schema import Table
 from labtally.sources.store import Store
-from labtally.sources.warehouse import SHIPMENTS, Warehouse
+from labtally.sources.warehouse import LOADED_SHIPMENTS, QUARANTINED_SHIPMENTS, SHIPMENTS, Warehouse
+
+Shares = Mapping[Table, Callable[[DataFrame], DataFrame]]
 
-LOADED_SHIPMENTS = Fact(SHIPMENTS.name, SHIPMENTS.columns)
-QUARANTINED_SHIPMENTS = Table(f"{SHIPMENTS.name}_quarantine", {**SHIPMENTS.columns, "outcome": "string"})
 CASE_DIMENSION = Table(
     "dim_case", {CASE: "string", FLAG: "string", "has_conflict": "boolean", "source_rows": "bigint"}
 )
 
 
+def take_in(store: Store, warehouse: Warehouse, source: Table, shares: Shares, rules: Rules) -> None:
+    """Append the rows of a source's new files to the tables that each hold a share of it, row for row.
+
+    If the tables are missing or an earlier file has changed, they are written in full.
+    """
+    with store.change() as draft:
+        require_rules(draft, shares, rules)
+        arrived = intake(draft, shares, warehouse, source)
+        if not arrived:
+            draft.write_all({table: share(warehouse.read(source)) for table, share in shares.items()})
+        elif arrived.new_files:
+            for_each(store.spark, lambda table: draft.append(table, shares[table](arrived.new)), shares)
+        record(draft, shares, warehouse, rules)
+
+
+def take_in_shipments(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES) -> None:
+    """Add the shipments of new files to the stored fact and its quarantine."""
+    with store.change() as draft:
+        take_in(draft, warehouse, SHIPMENTS, _shipment_shares(rules), rules)
+        draft.note(LOADED_SHIPMENTS, origin=absolute(store.spark, warehouse.data_dir))
+
+
 def load_shipped_fact(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Store the shipments by month and quarantine those that no mart can use; return counts of both.
 
-    Rows are never altered, so every mart is the same whether it reads the source or the stored fact.
+    Rows are never altered. Any report or job can then take ``output`` as its data folder: it gives the same
+    rows, and opens only the months that it needs.
     """
-    store, shipments = Store(spark, output), Warehouse(spark, data_dir).shipments
-    defect = (
-        F.when(F.isnull(DAY), "no_date")
-        .when(~rules.reported(), "before_floor")
-        .when(is_blank(L1) & is_blank(L2), "no_unit")
-    )
-    contents = {
-        LOADED_SHIPMENTS: shipments.where(rules.reported() & defect.isNull()),
-        QUARANTINED_SHIPMENTS: shipments.withColumn("outcome", defect).where(F.isnotnull("outcome")),
-    }
-    store.write_all(contents)
+    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
+    contents = {table: share(warehouse.shipments) for table, share in _shipment_shares(rules).items()}
+    with store.change() as draft:
+        publish(draft, contents, warehouse, rules)
+        draft.note(LOADED_SHIPMENTS, origin=absolute(spark, warehouse.data_dir))
     loaded = store.read(LOADED_SHIPMENTS).withColumn("outcome", F.lit("loaded"))
     return (
         stack(loaded, store.read(QUARANTINED_SHIPMENTS))
@@ -55,3 +77,15 @@ def case_flag_repair(spark: SparkSession, data_dir: str, *, output: str | None =
     store = Store(spark, output)
     store.write(CASE_DIMENSION, single_flags(Warehouse(spark, data_dir).cases))
     return store.read(CASE_DIMENSION)
+
+
+def _shipment_shares(rules: Rules) -> Shares:
+    defect = (
+        F.when(F.isnull(DAY), "no_date")
+        .when(~rules.reported(), "before_floor")
+        .when(is_blank(L1) & is_blank(L2), "no_unit")
+    )
+    return {
+        LOADED_SHIPMENTS: lambda rows: rows.where(rules.reported() & defect.isNull()),
+        QUARANTINED_SHIPMENTS: lambda rows: rows.withColumn("outcome", defect).where(F.isnotnull("outcome")),
+    }

@@ -1,10 +1,11 @@
-"""Merging batches of new booking lines into the stored bookings mart.
+"""Adding new booking lines to the stored bookings mart.
 
-Bookings are plain sums, so a batch is added to the stored rows and earlier lines are never read
-again. That makes it essential to add each batch exactly once, which its id ensures. A full
-publish forgets the ids, so later batches must hold only lines that it didn't see.
+Bookings are plain sums, so new lines are added to the stored rows and earlier lines aren't counted again.
+That makes it essential to add each line exactly once. Lines can reach the mart as files of the source, or
+ahead of that as a batch with an id, and the mart records both.
 """
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,58 +17,107 @@ from labtally.operators.catalog import attributed_lines
 from labtally.operators.totals import add_up, stack
 from labtally.plans.marts.bookings import BOOKINGS_MART, booked_lines, daily_bookings
 from labtally.rules import DEFAULT_LOAD_CUTOFF, STANDARD_RULES, Rules
-from labtally.sources.load_marks import loaded_before, loaded_since
+from labtally.sources.deliveries import Deliveries, loaded_before
+from labtally.sources.provenance import intake, record, require_rules
 from labtally.sources.schema import Table
-from labtally.sources.store import Store
-from labtally.sources.updates import add_once, holds_batch
-from labtally.sources.warehouse import BOOKING_LINES, Warehouse, read_checked
+from labtally.sources.scratch import Scratch
+from labtally.sources.store import Store, months_of
+from labtally.sources.updates import add, replace_days
+from labtally.sources.warehouse import BOOKING_LINES, PRODUCTS, Warehouse
 
-MERGE_LOG = Table("bookings_merges", {**DAY_UNIT_TYPES, "before": MONEY, "added": MONEY, "batch_id": "string"})
+MERGE_LOG = Table(
+    "bookings_merges", {**DAY_UNIT_TYPES, "before": MONEY, "added": MONEY, "batch_id": "string"}, partition="batch_id"
+)
 
 
-def merge_lines(store: Store, lines: DataFrame, batch_id: str) -> None:
-    """Add attributed booking lines to the mart, and log each group's amount before and the addition.
+def refresh_bookings(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES) -> None:
+    """Bring the bookings mart level with its source by adding the lines of new files.
 
-    Nothing happens if the mart already holds this batch. An interrupted merge can be run again.
+    If the catalog or an earlier file has changed, or batches have been merged that those files may repeat,
+    all lines are counted and the days that differ are replaced.
     """
-    if holds_batch(store, BOOKINGS_MART, batch_id):
-        return
-    before = store.read(BOOKINGS_MART).withColumnRenamed("bookings", "before")
-    added = daily_bookings(lines).withColumnRenamed("bookings", "added")
-    touched = add_up(stack(before, added), DAY_UNIT).where(F.isnotnull("added"))
-    store.write_partitions(MERGE_LOG, MERGE_LOG.shape(touched.withColumn("batch_id", F.lit(batch_id))), "batch_id")
-    additions = _logged(store, batch_id).select(*DAY_UNIT, F.col("added").alias("bookings"))
-    add_once(store, BOOKINGS_MART, additions, batch_id)
+    with store.change() as draft, Scratch(store.spark, "bookings") as scratch:
+        require_rules(draft, [BOOKINGS_MART], rules)
+        lines, catalog = (intake(draft, [BOOKINGS_MART], warehouse, source) for source in (BOOKING_LINES, PRODUCTS))
+        if not lines or not catalog or catalog.new_files or (lines.new_files and _batches(draft)):
+            replace_days(draft, BOOKINGS_MART, scratch.hold(daily_bookings(booked_lines(warehouse, rules))), None)
+            draft.note(BOOKINGS_MART, batches=[])
+            note_latest_load(draft, warehouse.booking_lines)
+        elif lines.new_files:
+            new_bookings = daily_bookings(attributed_lines(lines.new, warehouse.products, rules))
+            add(draft, BOOKINGS_MART, scratch.hold(new_bookings))
+            note_latest_load(draft, lines.new)
+        record(draft, [BOOKINGS_MART], warehouse, rules)
 
 
 def merge_bookings(
     store: Store, warehouse: Warehouse, *, batch: str, batch_id: str, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Merge the Parquet booking lines at ``batch`` into the mart; return it with what the batch did."""
-    lines = read_checked(store.spark, BOOKING_LINES, batch)
-    merge_lines(store, attributed_lines(lines, warehouse.products, rules), batch_id)
+    """Merge the Parquet booking lines at ``batch`` into the mart; return it with what the batch did.
+
+    Nothing happens if the mart already holds a batch of this id. Lines that it has already taken from the
+    source, equal in every column, aren't added again. An interrupted merge can be run again.
+    """
+    merge_lines(store, warehouse, warehouse.reading({BOOKING_LINES: batch}).booking_lines, batch_id, rules)
     return _mart_with_changes(store, batch_id)
 
 
+def merge_lines(store: Store, warehouse: Warehouse, lines: DataFrame, batch_id: str, rules: Rules) -> None:
+    """:func:`merge_bookings` for lines at hand. Each group's amount before and its addition are logged."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", batch_id):
+        raise ValueError(f"a batch id is letters, digits, '_', '.' and '-'; got {batch_id!r}")
+    with store.change() as draft, Scratch(store.spark, "merge") as scratch:
+        require_rules(draft, [BOOKINGS_MART], rules)
+        if batch_id in _batches(draft):
+            return
+        unseen = _unseen(draft, warehouse, lines)
+        added = scratch.hold(daily_bookings(attributed_lines(unseen, warehouse.products, rules)))
+        before = draft.read_months(BOOKINGS_MART, months_of(added))
+        both = stack(before.withColumnRenamed("bookings", "before"), added.withColumnRenamed("bookings", "added"))
+        log = add_up(both, DAY_UNIT).where(F.isnotnull("added")).withColumn("batch_id", F.lit(batch_id))
+        draft.write_partitions(MERGE_LOG, MERGE_LOG.shape(log), [batch_id])
+        add(draft, BOOKINGS_MART, added)
+        draft.note(BOOKINGS_MART, batches=[*_batches(draft), batch_id])
+
+
+def note_latest_load(store: Store, lines: DataFrame) -> None:
+    """Record that the mart holds these source lines, so that any later batch needs no comparison with them."""
+    known = F.lit(store.notes(BOOKINGS_MART).get("latest_load"))
+    store.note(BOOKINGS_MART, latest_load=lines.agg(F.greatest(F.unix_micros(F.max("loaded_at")), known)).first()[0])
+
+
 def upsert_bookings_mart(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = DEFAULT_LOAD_CUTOFF, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Drill: build the bookings mart as of ``cutoff`` in a scratch store, then deliver the rest twice."""
-    store, lines = Store(spark), booked_lines(Warehouse(spark, data_dir), rules)
-    store.write(BOOKINGS_MART, daily_bookings(loaded_before(lines, cutoff)))
-    batch, batch_id = loaded_since(lines, cutoff), f"since-{cutoff:%Y%m%dT%H%M%S}"
-    merge_lines(store, batch, batch_id)
-    merge_lines(store, batch, batch_id)
+    store, whole, batch_id = Store(spark), Warehouse(spark, data_dir), f"since-{cutoff:%Y%m%dT%H%M%S}"
+    with Scratch(spark, "deliveries") as scratch:
+        earlier = Deliveries(whole, scratch, BOOKING_LINES).deliver(loaded_before(cutoff))
+        refresh_bookings(store, earlier, rules=rules)
+        for _ in range(2):
+            merge_lines(store, earlier, whole.booking_lines.where(~loaded_before(cutoff)), batch_id, rules)
     return _mart_with_changes(store, batch_id)
 
 
-def _logged(store: Store, batch_id: str) -> DataFrame:
-    return store.read(MERGE_LOG).where(F.col("batch_id") == batch_id)
+def _batches(store: Store) -> list[str]:
+    return store.notes(BOOKINGS_MART).get("batches", [])
+
+
+def _unseen(store: Store, warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """``lines`` less one copy for each equal line that the mart has taken from the source."""
+    latest = store.notes(BOOKINGS_MART).get("latest_load")
+    first, last = lines.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
+    if None in (first, latest) or first > latest:
+        return lines
+    if not (source := intake(store, [BOOKINGS_MART], warehouse, BOOKING_LINES)):
+        raise ValueError("the batch may repeat lines of source files that have since changed; run refresh_bookings")
+    same_loads = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(moment)) for moment in (first, last)))
+    return lines.exceptAll(source.covered.where(same_loads))
 
 
 def _mart_with_changes(store: Store, batch_id: str) -> DataFrame:
-    kept = F.isnull("added")
-    return add_up(stack(store.read(BOOKINGS_MART), _logged(store, batch_id)), DAY_UNIT).select(
+    kept, logged = F.isnull("added"), store.read(MERGE_LOG).where(F.col("batch_id") == batch_id)
+    return add_up(stack(store.read(BOOKINGS_MART), logged), DAY_UNIT).select(
         *DAY_UNIT,
         money("bookings").alias("bookings"),
         money(F.when(kept, F.col("bookings")).otherwise(F.col("before"))).alias("previous_bookings"),

@@ -1,39 +1,61 @@
-"""Publishing the daily marts in three releases, each verified from what it has written.
+"""Publishing the daily marts in five releases, each verified from what it has written.
 
-A release checks all its sources before it writes anything, and it writes only its own tables. If one
-of them fails, the whole release is rolled back rather than left half old and half new.
+A release checks every file of its sources before it writes anything, and it writes only its own tables.
+They change over together once all are complete, so a failed run leaves the earlier release in service.
 """
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import DAY, L2, MONTH
+from labtally.columns import DAY, L1, L2, MONTH, TAB
 from labtally.functions.calendar import month_start
-from labtally.functions.numbers import rounded_ratio, weighted_mean
+from labtally.functions.numbers import money_or_zero, rounded_ratio, weighted_mean
 from labtally.functions.text import non_blank
+from labtally.jobs.merge import note_latest_load
+from labtally.operators.case_days import unit_shipments
 from labtally.operators.case_master import case_flags, several_flags
 from labtally.operators.metrics import BOOKINGS, OTD, QUALITY, REVENUE, TAT, values
+from labtally.operators.tabs import every_tab, tab_totals
 from labtally.operators.totals import only, side_by_side
 from labtally.plans.marts.analog_digital import (
     SPLIT_BOOKINGS_MART,
     SPLIT_HEALTH_MART,
+    SPLIT_MARTS,
     SPLIT_REVENUE_MART,
-    split_bookings,
+    split_contents,
     split_health,
     split_invoices,
-    split_revenue,
 )
 from labtally.plans.marts.bookings import BOOKINGS_MART, booked_lines, daily_bookings
-from labtally.plans.marts.feeds import OTD_SNAPSHOT, REVENUE_MART, TAT_SNAPSHOT
-from labtally.plans.marts.operations import CASE_MARTS, OTD_MART, TAT_MART, daily_case_totals, scorecard_shipments
+from labtally.plans.marts.feeds import OTD_SNAPSHOT, REVENUE_MART, REVENUE_SNAPSHOT, TAT_SNAPSHOT
+from labtally.plans.marts.operations import (
+    ALL_SEGMENT_REMAKE_MART,
+    CASE_MARTS,
+    OTD_MART,
+    REMAKE_MART,
+    TAT_MART,
+    daily_case_totals,
+    daily_remakes,
+    scorecard_shipments,
+)
+from labtally.plans.marts.parents import (
+    PARENT_DELIVERY_MART,
+    PARENT_MONEY_MART,
+    daily_parent_deliveries,
+    daily_parent_money,
+    parent_cards,
+)
+from labtally.plans.scorecard.profiles import PROFILES
 from labtally.rules import STANDARD_RULES, Rules
-from labtally.sources.load_marks import mark_up_to_date
+from labtally.sources.provenance import publish, require_rules
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
-from labtally.sources.warehouse import ACCOUNTS, SHIPMENTS, Warehouse
+from labtally.sources.warehouse import FLAG_CHANGES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,33 +64,72 @@ FLAG_REPORT = Table("analog_digital_flag_report", {"cases_with_several_flags": "
 RELEASES = {
     "ops": (*CASE_MARTS, REVENUE_MART),
     "l2": (OTD_SNAPSHOT, TAT_SNAPSHOT, BOOKINGS_MART),
-    "analog_digital": (SPLIT_HEALTH_MART, SPLIT_REVENUE_MART, SPLIT_BOOKINGS_MART, FLAG_REPORT),
+    "analog_digital": (*SPLIT_MARTS, FLAG_REPORT),
+    "snapshot": (REVENUE_SNAPSHOT, ALL_SEGMENT_REMAKE_MART),
+    "l1": (PARENT_MONEY_MART, PARENT_DELIVERY_MART),
 }
 
+_MAIN_MEASURES = ("shipped_case_count", "tat_sum", "revenue", "bookings")
+
 
 def roll_back(store: Store, *, release: str) -> None:
-    """Withdraw the tables of the release "ops", "l2" or "analog_digital", and nothing else."""
-    if release not in RELEASES:
-        raise ValueError(f"unknown release {release!r}; expected one of {sorted(RELEASES)}")
-    for table in RELEASES[release]:
-        store.withdraw(table)
+    """Withdraw the tables of the release "ops", "l2", "analog_digital", "snapshot" or "l1", and nothing else."""
+    store.withdraw(*_tables_of(release))
 
 
-def ops_contents(warehouse: Warehouse, rules: Rules, scratch: Scratch) -> dict[Table, DataFrame]:
-    """The four marts behind the scorecard. One pass over the shipments serves three of them."""
-    revenue = REVENUE_MART.shape(warehouse.revenue_feed)
+def release_inventory(store: Store, *, releases: Sequence[str] = tuple(RELEASES)) -> DataFrame:
+    """What a reader finds in each mart of some releases: its rows and the total of its main measure.
+
+    Both are null for a mart that isn't ``readable``, because it is withdrawn, unfinished or not yet published.
+    """
+    store = store.snapshot()
+
+    def found(mart: Table) -> DataFrame:
+        readable = store.has(mart) and store.unfinished_from(mart) == date.max
+        measure = next(name for name in _MAIN_MEASURES if name in mart.columns)
+        return (store.read(mart) if readable else mart.empty(store.spark)).agg(
+            F.lit(mart.name).alias("mart"),
+            F.lit(readable).alias("readable"),
+            F.when(F.lit(readable), F.count("*")).alias("row_count"),
+            F.when(F.lit(readable), money_or_zero(F.sum(measure))).alias("measure_total"),
+        )
+
+    return stack(*(found(table) for release in releases for table in _tables_of(release) if table is not FLAG_REPORT))
+
+
+def published_folders(store: Store, *, table: str) -> list[str]:
+    """The folders that make up a published table, for readers outside Spark; none if it isn't in service."""
+    return store.folders(Table(table, {}))
+
+
+def superseded_folders(store: Store) -> list[str]:
+    """The folders that no table uses. Those older than your longest job or query can safely be deleted."""
+    return store.superseded()
+
+
+def case_contents(warehouse: Warehouse, rules: Rules, scratch: Scratch) -> dict[Table, DataFrame]:
+    """The three case marts, from one pass over the shipments."""
     daily = scratch.hold(daily_case_totals(scorecard_shipments(warehouse, rules)))
-    return {**{mart: mart.from_totals(daily) for mart in CASE_MARTS}, REVENUE_MART: revenue}
+    return {mart: mart.from_totals(daily) for mart in CASE_MARTS}
+
+
+def ops_contents(warehouse: Warehouse, rules: Rules, scratch: Scratch) -> dict[Table, DataFrame]:
+    """The four marts behind the scorecard."""
+    return {REVENUE_MART: REVENUE_MART.shape(warehouse.revenue_feed)} | case_contents(warehouse, rules, scratch)
+
+
+def publish_ops_release(store: Store, warehouse: Warehouse, rules: Rules) -> None:
+    """:func:`publish_ops_marts` without its check."""
+    with Scratch(store.spark, "publish") as scratch:
+        publish(store, ops_contents(warehouse, rules, scratch), warehouse, rules)
 
 
 def publish_ops_marts(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish the revenue, OTD, turnaround and remake marts; return the whole lab's monthly totals."""
-    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
-    with Scratch(spark, "publish") as scratch:
-        store.write_all(ops_contents(warehouse, rules, scratch))
-    mark_up_to_date(store, CASE_MARTS, warehouse, SHIPMENTS, ACCOUNTS)
+    store = Store(spark, output)
+    publish_ops_release(store, Warehouse(spark, data_dir), rules)
     published = [store.read(REVENUE_MART), *(mart.to_totals(store.read(mart)) for mart in CASE_MARTS)]
     return _monthly(published).select(
         MONTH,
@@ -84,19 +145,9 @@ def publish_l2_marts(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish the OTD and turnaround snapshots and the bookings mart; return each unit's monthly figures."""
-    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
-    contents = {
-        OTD_SNAPSHOT: warehouse.otd_feed,
-        TAT_SNAPSHOT: warehouse.tat_feed,
-        BOOKINGS_MART: daily_bookings(booked_lines(warehouse, rules)),
-    }
-    store.write_all(contents)
-    published = [
-        OTD_MART.to_totals(store.read(OTD_SNAPSHOT)),
-        TAT_MART.to_totals(store.read(TAT_SNAPSHOT)),
-        store.read(BOOKINGS_MART),
-    ]
-    return _monthly(published, L2).select(
+    store = Store(spark, output)
+    _publish_l2_release(store, Warehouse(spark, data_dir), rules, beside={})
+    return _monthly(_l2_measures(store), L2).select(
         MONTH, L2, OTD.percent(1).alias("otd_pct"), TAT.rounded(2).alias("tat_days"), BOOKINGS.value()
     )
 
@@ -106,10 +157,11 @@ def publish_analog_digital_marts(
 ) -> DataFrame:
     """Publish the three analog/digital marts; return each unit's monthly figures over all flags.
 
-    The number of cases that have several flags is logged and published with them.
+    The flags are those of the case master; ``refresh_analog_digital`` applies corrections. The number of
+    cases that have several flags is logged and published with the marts.
     ``tat_days`` weights the daily means by their cases, which comes close to the mean over rows.
     """
-    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
+    store, warehouse = Store(spark, output), Warehouse(spark, data_dir).reading({FLAG_CHANGES: None})
     flags = case_flags(warehouse.cases, rules)
     with Scratch(spark, "publish") as scratch:
         health, invoices, flag_report = scratch.hold_together(
@@ -117,18 +169,93 @@ def publish_analog_digital_marts(
             split_invoices(warehouse.invoice_lines, flags, rules),
             several_flags(warehouse.cases).groupBy().count().toDF(*FLAG_REPORT.columns),
         )
-        contents = {
-            SPLIT_HEALTH_MART: health,
-            SPLIT_REVENUE_MART: split_revenue(invoices, rules),
-            SPLIT_BOOKINGS_MART: split_bookings(invoices, rules),
-            FLAG_REPORT: flag_report,
-        }
-        store.write_all(contents)
+        contents = split_contents(health, invoices, rules) | {FLAG_REPORT: flag_report}
+        publish(store, contents, warehouse, rules)
     (doubled,) = store.read(FLAG_REPORT).first()
     log.log(logging.WARNING if doubled else logging.INFO, "cases with more than one flag: %d", doubled)
     return _analog_digital_check(store)
 
 
+def publish_snapshot_marts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Publish the five marts of the snapshot profile; return every month's month-end table from them.
+
+    Three are those of the release "l2". The release "snapshot" is the other two: the second revenue feed
+    and the remake mart over all accounts.
+    """
+    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
+    further = {
+        REVENUE_SNAPSHOT: warehouse.snapshot_revenue_feed,
+        ALL_SEGMENT_REMAKE_MART: daily_remakes(unit_shipments(warehouse.shipments, rules)),
+    }
+    _publish_l2_release(store, warehouse, rules, beside=further)
+    return month_end_tables(store, warehouse)
+
+
+def month_end_tables(store: Store, warehouse: Warehouse) -> DataFrame:
+    """The snapshot profile's cards for all ten tabs in each month that has data, from the published marts."""
+    store = store.snapshot()
+    remakes = REMAKE_MART.to_totals(store.read(ALL_SEGMENT_REMAKE_MART))
+    sources = only([*_l2_measures(store), store.read(REVENUE_SNAPSHOT), remakes], F.isnotnull(DAY))
+    totals = every_tab(tab_totals(sources, warehouse.tabs, [month_start()]), warehouse.tabs, MONTH)
+    return totals.select(MONTH, TAB, "tab_pos", *values(PROFILES["snapshot"].metrics))
+
+
+def publish_l1_marts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Publish the two top-level marts and the remake mart; return each top-level unit's monthly cards.
+
+    The remake mart belongs to the release "ops", so the rules must be those of that release if it is there.
+    """
+    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
+    require_rules(store, [mart for mart in (OTD_MART, TAT_MART) if store.has(mart)], rules)
+    contents = {
+        PARENT_MONEY_MART: daily_parent_money(warehouse.invoice_lines, rules),
+        PARENT_DELIVERY_MART: daily_parent_deliveries(warehouse.shipments, rules),
+        REMAKE_MART: daily_remakes(scorecard_shipments(warehouse, rules)),
+    }
+    publish(store, contents, warehouse, rules)
+    return l1_cards_from_marts(store)
+
+
+def l1_cards_from_marts(store: Store, *, first: date = date.min, last: date = date.max) -> DataFrame:
+    """Each top-level unit's monthly cards over a date range, quality included, from the published marts.
+
+    Quality adds up the unit's rows of the remake mart. Unlike the other cards, it therefore leaves out the
+    excluded segment, and counts a case once for each unit in which it ships.
+    """
+    store = store.snapshot()
+    money, deliveries, remakes = (store.read_range(mart, first, last) for mart in (*RELEASES["l1"], REMAKE_MART))
+    sources = only([money, deliveries, REMAKE_MART.to_totals(remakes)], non_blank(L1))
+    return side_by_side(sources, [month_start(), L1]).select(
+        MONTH, L1, *parent_cards(), QUALITY.denominator.alias("quality_shipped"), "lab_faults", QUALITY.value()
+    )
+
+
+def _tables_of(release: str) -> Sequence[Table]:
+    if release not in RELEASES:
+        raise ValueError(f"unknown release {release!r}; expected one of {sorted(RELEASES)}")
+    return RELEASES[release]
+
+
+def _publish_l2_release(store: Store, warehouse: Warehouse, rules: Rules, beside: dict[Table, DataFrame]) -> None:
+    contents = {
+        OTD_SNAPSHOT: warehouse.otd_feed,
+        TAT_SNAPSHOT: warehouse.tat_feed,
+        BOOKINGS_MART: daily_bookings(booked_lines(warehouse, rules)),
+    }
+    with store.change() as draft:
+        publish(draft, contents | beside, warehouse, rules)
+        note_latest_load(draft, warehouse.booking_lines)
+
+
+def _l2_measures(store: Store) -> list[DataFrame]:
+    otd, tat, bookings = map(store.read, RELEASES["l2"])
+    return [OTD_MART.to_totals(otd), TAT_MART.to_totals(tat), bookings]
+
+
 def _analog_digital_check(store: Store) -> DataFrame:
     shipped = F.col("shipped_case_count")
     health = (

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtally.columns import CASE, DAY, FLAG, L1, L2, RECEIVED
+from labtally.operators.case_days import unit_shipments
 from labtally.operators.case_master import case_flags
+from labtally.operators.invoices import AMOUNT
+from labtally.operators.joins import bucket_count
+from labtally.operators.segments import with_counted_flag
 from labtally.operators.totals import stack
 from labtally.plans.marts.analog_digital import split_health, split_invoices
-from labtally.plans.reconciliation.assumptions import recon_case_unique, recon_tat_unique, recon_taxonomy
-from labtally.plans.reconciliation.rollups import recon_tab_partition, split_against_parents, split_against_units
+from labtally.plans.reconciliation.assumptions import doubled_cases, label_verdicts, repeated_turnarounds
+from labtally.plans.reconciliation.rollups import split_against_parents, split_against_units, tabs_against_all
 from labtally.plans.reconciliation.sources import recon_revenue_sources
 from labtally.rules import STANDARD_RULES, Rules
 from labtally.session import for_each
@@ -18,35 +23,51 @@ from labtally.sources.warehouse import Warehouse
 
 SUMMARY = Table("reconciliation_summary", {"check_name": "string", "findings": "bigint", "passed": "boolean"})
 
+_NOT_OK = "verdict != 'ok'"
+
 
 def reconciliation_run(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Run seven checks, store the findings of each as ``NAME_findings``, and return one verdict each.
 
-    Findings are results and not errors, so every check runs whatever the others find. The two checks
-    of the analog/digital marts share one computation of them.
+    Findings are results and not errors, so every check runs whatever the others find. Shipments, invoice
+    lines and cases are each read once, rolled up and bucketed by case; no check shuffles them again. Findings
+    and verdicts replace those of the last run together.
     """
-    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
-    flags = case_flags(warehouse.cases, rules)
-    marts = [split_health(warehouse.shipments, flags, rules), split_invoices(warehouse.invoice_lines, flags, rules)]
-    with Scratch(spark, "reconcile") as scratch:
-        health, invoices = scratch.hold_together(*marts)
+    store, warehouse, copies = Store(spark, output), Warehouse(spark, data_dir), F.col("count")
+    with store.change() as draft, Scratch(spark, "reconcile") as scratch:
+        shipments, lines, cases = _rollups(warehouse, rules, scratch)
+        flags, counted = case_flags(cases, rules), unit_shipments(shipments, rules).where("counted")
+        marts = scratch.hold_together(split_health(shipments, flags, rules), split_invoices(lines, flags, rules))
         checks = {
-            "recon_ad_to_l2": lambda: split_against_units(warehouse, health, invoices, rules).where("NOT ok"),
-            "recon_l2_to_l1": lambda: split_against_parents(warehouse, health, invoices, rules).where("NOT ok"),
-            "recon_tab_partition": lambda: recon_tab_partition(spark, data_dir, rules=rules).where("NOT ok"),
+            "recon_ad_to_l2": lambda: split_against_units(shipments, lines, *marts, rules).where("NOT ok"),
+            "recon_l2_to_l1": lambda: split_against_parents(shipments, lines, *marts, rules).where("NOT ok"),
+            "recon_tab_partition": lambda: tabs_against_all(warehouse, counted, rules).where("NOT ok"),
             "recon_revenue_sources": lambda: recon_revenue_sources(spark, data_dir).where("NOT ok"),
-            "recon_case_unique": lambda: recon_case_unique(spark, data_dir, rules=rules),
-            "recon_tat_unique": lambda: recon_tat_unique(spark, data_dir, rules=rules),
-            "recon_taxonomy": lambda: recon_taxonomy(spark, data_dir).where("verdict != 'ok'"),
+            "recon_case_unique": lambda: doubled_cases(cases, lines, copies, rules),
+            "recon_tat_unique": lambda: repeated_turnarounds(counted, copies),
+            "recon_taxonomy": lambda: label_verdicts(shipments, lines, warehouse.products, copies).where(_NOT_OK),
         }
-        store.withdraw(SUMMARY)
-        verdicts = for_each(spark, lambda name: _keep_findings(store, name, checks[name]()), checks)
-    store.write(SUMMARY, stack(*verdicts))
+        verdicts = for_each(spark, lambda name: _keep_findings(draft, name, checks[name]()), checks)
+        draft.write(SUMMARY, stack(*verdicts))
     return store.read(SUMMARY)
 
 
+def _rollups(warehouse: Warehouse, rules: Rules, scratch: Scratch) -> list[DataFrame]:
+    """Shipments, invoice lines and cases with only what the checks tell apart, and a ``count`` of their rows."""
+    flagged = with_counted_flag(warehouse.shipments, warehouse.accounts, rules.excluded_segment)
+    shipments = flagged.drop("account_id", "loaded_at").withColumn("remake_fault", F.lit(None).cast("string"))
+    lines = warehouse.invoice_lines.groupBy(DAY, RECEIVED, L1, L2, CASE)
+    rollups = [
+        shipments.groupBy(*shipments.columns).count(),
+        lines.agg(F.sum(AMOUNT).alias(AMOUNT), F.count("*").alias("count")),
+        warehouse.cases.groupBy(CASE, FLAG).count(),
+    ]
+    buckets = bucket_count(warehouse.shipments, warehouse.invoice_lines)
+    return for_each(warehouse.spark, lambda rows: scratch.hold_bucketed(rows, CASE, buckets), rollups)
+
+
 def _keep_findings(store: Store, check_name: str, findings: DataFrame) -> DataFrame:
     """Store a check's findings and return its row of the summary."""
     table, count = Table.like(f"{check_name}_findings", findings), F.count("*")

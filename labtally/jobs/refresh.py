@@ -1,66 +1,67 @@
-"""Keeping the stored case marts up to date as shipments arrive, some of them for days long past.
+"""Keeping the stored case marts up to date as shipments and accounts arrive.
 
-Distinct counts can't be topped up: a case may come in several loads. So each day that a new
-shipment names is counted again from all of that day's shipments, and no other day is.
+Distinct counts can't be topped up: a case may come in several loads. So each day that a new shipment names
+is counted again from all of that day's shipments. The exclusion of a segment has no start date, so one new
+master row takes an account's whole past off the board; the days on which it shipped are counted again too.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import DAY, DAY_UNIT
-from labtally.functions.calendar import among_days
-from labtally.operators.case_days import CASE_MEASURES, counted_shipments
-from labtally.operators.totals import stack
-from labtally.plans.marts.operations import CASE_MARTS, CaseMart, daily_case_totals
+from labtally.columns import DAY, DAY_UNIT, DAY_UNIT_TYPES
+from labtally.functions.calendar import among_days, months_holding
+from labtally.operators.case_days import CASE_MEASURES, unit_shipments
+from labtally.operators.segments import match_accounts, segment_accounts
+from labtally.operators.totals import add_up, stack
+from labtally.plans.marts.operations import CASE_MARTS, OTD_MART, CaseMart, daily_case_totals, scorecard_shipments
 from labtally.rules import DEFAULT_LOAD_CUTOFF, STANDARD_RULES, Rules
 from labtally.session import for_each
-from labtally.sources.load_marks import (
-    end_of_loads,
-    loaded_before,
-    loaded_since,
-    mark_up_to_date,
-    read_mark,
-    write_mark,
-)
+from labtally.sources.deliveries import Deliveries, loaded_before
+from labtally.sources.provenance import input_list, intake, record, require_rules
+from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store, days_of
 from labtally.sources.updates import replace_days
 from labtally.sources.warehouse import ACCOUNTS, SHIPMENTS, Warehouse
 
+_COUNTS = ("old_shipped", "old_on_time", "new_shipped", "new_on_time")
+
+RESTATEMENTS = Table(
+    "otd_restatements",
+    {**DAY_UNIT_TYPES, **dict.fromkeys(_COUNTS, "int"), "change_kind": "string", "restatement": "string"},
+    partition="restatement",
+)
+
 
-def refresh(
-    store: Store, warehouse: Warehouse, *, until: datetime | None = None, rules: Rules = STANDARD_RULES
-) -> list[date]:
-    """Work the shipments loaded before ``until``, or all of them, into the three case marts.
+def refresh(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES) -> list[date]:
+    """Work all new files of shipments and accounts into the three case marts; return the days replaced.
 
-    Returns the days that were replaced. Marts without a record of their loads are built in full.
-    Name an ``until`` if rows with an earlier ``loaded_at`` than the latest may still be on their way.
+    Afterwards the marts equal a full build. Without new files, no row is read. If the marts are missing, or
+    a file that they were built from has changed, everything is counted and the days that differ are replaced.
     """
-    until = until or end_of_loads(warehouse.shipments)
-    since = read_mark(store, CASE_MARTS, SHIPMENTS)
-    if since and until <= since:
-        return []
-    arrived = loaded_before(warehouse.shipments, until)
-    totals = daily_case_totals(counted_shipments(arrived, warehouse.accounts, rules))
-    with Scratch(store.spark, "refresh") as scratch:
-        if since:
-            days = days_of(loaded_since(arrived, since))
-            replace_case_days(store, CASE_MARTS, scratch.hold(totals.where(among_days(DAY, days))), days)
-        else:
-            daily = scratch.hold(totals)
-            days = days_of(daily)
-            store.write_all({mart: mart.from_totals(daily) for mart in CASE_MARTS})
-            mark_up_to_date(store, CASE_MARTS, warehouse, ACCOUNTS)
-    write_mark(store, CASE_MARTS, SHIPMENTS, until)
+    with store.change() as draft, Scratch(store.spark, "refresh") as scratch:
+        require_rules(draft, CASE_MARTS, rules)
+        days = _stale_days(draft, warehouse, rules, scratch)
+        if days != []:
+            days = _recount(draft, warehouse, days, rules, scratch)
+        record(draft, CASE_MARTS, warehouse, rules)
+        if store.has(OTD_MART) and input_list(store, OTD_MART, ACCOUNTS) != input_list(draft, OTD_MART, ACCOUNTS):
+            _log_restatement(store, draft, months_holding(days))
     return days
 
 
-def replace_case_days(store: Store, marts: Sequence[CaseMart], daily: DataFrame, days: Collection[date]) -> None:
-    """Replace ``days`` in each of the marts with its share of newly counted daily totals."""
-    for_each(store.spark, lambda mart: replace_days(store, mart, mart.from_totals(daily), days), marts)
+def restate(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Refresh the case marts, and return the OTD rows that changed when the latest accounts were taken in.
+
+    A rerun leaves the marts as they are and returns the same rows. Shipments that arrived together with
+    those accounts show among the changes too.
+    """
+    refresh(store, warehouse, rules=rules)
+    log = store.read(RESTATEMENTS) if store.has(RESTATEMENTS) else RESTATEMENTS.empty(store.spark)
+    return log.where(F.col("restatement") == input_list(store, OTD_MART, ACCOUNTS)).drop("restatement")
 
 
 def refresh_case_marts(
@@ -71,10 +72,61 @@ def refresh_case_marts(
     Returns the stored marts side by side; ``refreshed`` marks the days that the second load touched.
     The refresh runs twice, as it would after a scheduler's retry.
     """
-    store, warehouse = Store(spark), Warehouse(spark, data_dir)
-    refresh(store, warehouse, until=cutoff, rules=rules)
-    days = refresh(store, warehouse, rules=rules)
-    refresh(store, warehouse, rules=rules)
+    store = Store(spark)
+    with Scratch(spark, "deliveries") as scratch:
+        loads = Deliveries(Warehouse(spark, data_dir), scratch, SHIPMENTS)
+        refresh(store, loads.deliver(loaded_before(cutoff)), rules=rules)
+        complete = loads.deliver(~loaded_before(cutoff))
+        days = refresh(store, complete, rules=rules)
+        refresh(store, complete, rules=rules)
     stored = stack(*(mart.to_totals(store.read(mart)) for mart in CASE_MARTS))
     lined_up = stored.groupBy(*DAY_UNIT).agg(*(F.max(measure).alias(measure) for measure in CASE_MEASURES))
     return lined_up.withColumn("refreshed", among_days(DAY, days))
+
+
+def restate_segment_changes(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = DEFAULT_LOAD_CUTOFF, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Drill: what the accounts loaded from ``cutoff`` on change in the OTD history.
+
+    The marts are built in a scratch store under the earlier accounts and then restated twice, as they
+    would be after a scheduler's retry.
+    """
+    store = Store(spark)
+    with Scratch(spark, "deliveries") as scratch:
+        loads = Deliveries(Warehouse(spark, data_dir), scratch, ACCOUNTS)
+        refresh(store, loads.deliver(loaded_before(cutoff)), rules=rules)
+        complete = loads.deliver(~loaded_before(cutoff))
+        restate(store, complete, rules=rules)
+        return restate(store, complete, rules=rules)
+
+
+def _stale_days(store: Store, warehouse: Warehouse, rules: Rules, scratch: Scratch) -> list[date] | None:
+    """The days that new files bear on; ``None`` if any day may have changed."""
+    shipments, accounts = (intake(store, CASE_MARTS, warehouse, source) for source in (SHIPMENTS, ACCOUNTS))
+    if not shipments or not accounts:
+        return None
+    days = days_of(shipments.new) if shipments.new_files else []
+    if accounts.new_files:
+        tagged, known = (segment_accounts(rows, rules.excluded_segment) for rows in (accounts.new, accounts.covered))
+        if not (newcomers := scratch.hold(tagged.subtract(known))).isEmpty():
+            days += days_of(match_accounts(unit_shipments(warehouse.shipments, rules), newcomers, "left_semi"))
+    return sorted(set(days))
+
+
+def _recount(store: Store, warehouse: Warehouse, days: list[date] | None, rules: Rules, scratch: Scratch) -> list[date]:
+    daily = scratch.hold(daily_case_totals(scorecard_shipments(warehouse.on_days(days), rules)))
+
+    def replace(mart: CaseMart) -> Collection[date]:
+        return replace_days(store, mart, mart.from_totals(daily), days)
+
+    return sorted(set().union(*for_each(store.spark, replace, CASE_MARTS)))
+
+
+def _log_restatement(before: Store, after: Store, months: Collection[date]) -> None:
+    old, new = (store.read_months(OTD_MART, months) for store in (before, after))
+    both = add_up(stack(old.toDF(*DAY_UNIT, *_COUNTS[:2]), new.toDF(*DAY_UNIT, *_COUNTS[2:])), DAY_UNIT)
+    kind = F.when(F.isnull("new_shipped"), "deleted").when(F.isnull("old_shipped"), "inserted").otherwise("updated")
+    changed = both.where("NOT (old_shipped <=> new_shipped AND old_on_time <=> new_on_time)")
+    log = changed.withColumns({"change_kind": kind, "restatement": F.lit(input_list(after, OTD_MART, ACCOUNTS))})
+    after.write_partitions(RESTATEMENTS, RESTATEMENTS.shape(log))

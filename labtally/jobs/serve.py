@@ -1,20 +1,40 @@
-"""Answering the board's requests from the published marts, without touching the facts."""
+"""Answering the board's requests from the published marts, without touching the facts.
+
+For cards, each mart is read on its own. If one is missing, damaged or unfinished for the dates, that is
+logged and its cards are null; no other source stands in for it, and the other cards are served.
+"""
 
 import logging
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import L2, TAB
-from labtally.functions.calendar import reporting_period
-from labtally.jobs.publish import RELEASES, ops_contents
-from labtally.operators.metrics import CARDS, OTD, QUALITY, REVENUE, TAT, as_cards
+from labtally.columns import DAY, TAB
+from labtally.functions.calendar import RANGES, check_range, each_day, reporting_period
+from labtally.jobs.publish import RELEASES, case_contents, ops_contents
+from labtally.operators.metrics import (
+    ALL_CARDS,
+    BOOKINGS,
+    CARDS,
+    JUDGED_RATIOS,
+    OTD,
+    QUALITY,
+    REMAKE,
+    REVENUE,
+    TAT,
+    Metric,
+    as_cards,
+    judge,
+)
+from labtally.operators.ranges import first_day_of_board, totals_per_window
 from labtally.operators.tabs import tab_filter, tab_totals
-from labtally.operators.totals import add_up
+from labtally.operators.totals import add_up, stack
+from labtally.plans.marts.bookings import BOOKINGS_MART, booked_lines, daily_bookings
 from labtally.plans.marts.feeds import REVENUE_MART
 from labtally.plans.marts.operations import (
     OTD_MART,
@@ -24,9 +44,11 @@ from labtally.plans.marts.operations import (
     daily_deliveries,
     scorecard_shipments,
 )
+from labtally.plans.scorecard.cards import judged_windows
 from labtally.plans.scorecard.profiles import revenue_measure
 from labtally.rules import DEFAULT_AS_OF, STANDARD_RULES, Rules
 from labtally.session import for_each
+from labtally.sources.provenance import publish
 from labtally.sources.schema import Fact, Mart
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import NotPublished, Store
@@ -34,7 +56,14 @@ from labtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CARD_MARTS = {REVENUE.name: REVENUE_MART, OTD.name: OTD_MART, QUALITY.name: REMAKE_MART, TAT.name: TAT_MART}
+CARD_MARTS = {
+    REVENUE.name: REVENUE_MART,
+    OTD.name: OTD_MART,
+    QUALITY.name: REMAKE_MART,
+    TAT.name: TAT_MART,
+    BOOKINGS.name: BOOKINGS_MART,
+    REMAKE.name: REMAKE_MART,
+}
 
 
 def serve_daily_rows(
@@ -54,33 +83,56 @@ def serve_scorecard(
     first: date | None = None,
     last: date | None = None,
     as_of: date = DEFAULT_AS_OF,
+    all_cards: bool = False,
 ) -> DataFrame:
     """One row per tab and card from the published marts, for a range or the month before ``as_of``.
 
-    Each mart is read on its own. If one is missing or damaged, that is logged and its card is null
-    with ``source_ok`` false; no other source stands in for it, and the other cards are served.
+    ``source_ok`` says whether the card's mart could be read. ``all_cards`` adds bookings and remake rate.
     """
-    period, scratch = reporting_period(first, last, as_of), Scratch(store.spark, "serve")
+    metrics, period = ALL_CARDS if all_cards else CARDS, reporting_period(first, last, as_of)
+    daily, served_through = _daily_tab_totals(store, warehouse.tabs, metrics, *period)
+    cards = as_cards(add_up(stack(daily, warehouse.tabs.select(TAB)), [TAB]), [TAB], metrics).drop("card")
+    return _blanked(cards, served_through >= period[1], "metric_value")
 
-    def unit_totals(mart: Mart | Fact) -> tuple[DataFrame, bool]:
-        try:
-            return scratch.hold(_unit_totals(mart, store.read_range(mart, *period))), True
-        except (NotPublished, PySparkException, Py4JJavaError) as error:
-            log.warning("%s can't be read, so its card stays empty: %s", mart.name, error)
-            return _unit_totals(mart, mart.empty(store.spark)), False
 
-    sources, readable = zip(*for_each(store.spark, unit_totals, CARD_MARTS.values()), strict=True)
-    served = [card for card, ok in zip(CARD_MARTS, readable, strict=True) if ok]
-    totals = tab_totals(sources, warehouse.tabs, grid=warehouse.tabs.select(TAB))
-    return as_cards(totals, [TAB], CARDS).drop("card").withColumn("source_ok", F.col("metric").isin(served))
+def board_from_marts(
+    store: Store, warehouse: Warehouse, *, as_of: date, rules: Rules = STANDARD_RULES, strict: bool = False
+) -> DataFrame:
+    """Every tab, range and card of an as-of date from the published marts, judged good or bad.
+
+    A card whose mart can't be read through the card's end date keeps its dates and cut point, and has
+    ``source_ok`` false. With ``strict``, that fails the request instead.
+    """
+    first = first_day_of_board(as_of)
+    daily, served_through = _daily_tab_totals(store, warehouse.tabs, ALL_CARDS, first, as_of, strict)
+    totals = totals_per_window(daily, warehouse.tabs, as_of, RANGES, rules.calendar)
+    cards = judged_windows(totals, warehouse.targets, ALL_CARDS)
+    return _blanked(cards, served_through >= F.col("end_date"), "metric_value", "status")
+
+
+def heat_map_from_marts(
+    store: Store, warehouse: Warehouse, *, active_range: str = "month", first: date, last: date
+) -> DataFrame:
+    """A cell for every tab, calendar day and ratio from the published marts, judged by the active range.
+
+    A day without cases keeps its cell and its cut point, with a ``case_count`` of 0. Where the mart can't
+    be read, that count is null too.
+    """
+    check_range(active_range)
+    period = reporting_period(first, last, as_of=last)
+    daily, served_through = _daily_tab_totals(store, warehouse.tabs, JUDGED_RATIOS, *period)
+    totals = add_up(stack(daily, warehouse.tabs.select(TAB, each_day(first, last).alias(DAY))), [TAB, DAY])
+    cells = as_cards(totals, [TAB, DAY], JUDGED_RATIOS).withColumn("range_name", F.lit(active_range))
+    case_count = F.when(served_through >= F.col(DAY), F.zeroifnull("card.denominator")).alias("case_count")
+    return judge(cells, warehouse.targets).select(TAB, DAY, "metric", "metric_value", case_count, "cut_point", "status")
 
 
 def serve_query(store: Store, *, sql: str) -> DataFrame:
     """Run a Spark SQL query over the published marts. One that has been rolled back has no name here."""
     for table in chain.from_iterable(RELEASES.values()):
-        if store.has(table):
+        try:
             store.read(table).createOrReplaceTempView(table.name)
-        else:
+        except NotPublished:
             store.spark.catalog.dropTempView(table.name)
     return store.spark.sql(sql)
 
@@ -97,10 +149,45 @@ def mart_range_read(
 ) -> DataFrame:
     """Publish the OTD mart and answer one tab's request for a range of its daily rows."""
     store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
-    store.write(OTD_MART, daily_deliveries(scorecard_shipments(warehouse, rules)))
+    publish(store, {OTD_MART: daily_deliveries(scorecard_shipments(warehouse, rules))}, warehouse, rules)
     return serve_daily_rows(store, warehouse, tab_key=tab_key, first=first, last=last)
 
 
+def serve_heat_map(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    active_range: str = "year",
+    first: date = date(2026, 1, 1),
+    last: date = date(2026, 6, 8),
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """Publish the three case marts and answer one request for the heat map from them."""
+    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
+    with Scratch(spark, "publish") as scratch:
+        publish(store, case_contents(warehouse, rules, scratch), warehouse, rules)
+    return heat_map_from_marts(store, warehouse, active_range=active_range, first=first, last=last)
+
+
+def serve_board(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Drill: serve the board from a scratch store, whole and then without its bookings or its remake mart."""
+    store, warehouse = Store(spark), Warehouse(spark, data_dir)
+    with Scratch(spark, "publish") as scratch:
+        bookings = {BOOKINGS_MART: daily_bookings(booked_lines(warehouse, rules))}
+        store.write_all(ops_contents(warehouse, rules, scratch) | bookings)
+
+    def served(lost_mart: str) -> DataFrame:
+        view = store.snapshot()
+        view.withdraw(*(mart for card, mart in CARD_MARTS.items() if card == lost_mart))
+        board = board_from_marts(view, warehouse, as_of=as_of, rules=rules)
+        return board.select(F.lit(lost_mart).alias("lost_mart"), "*")
+
+    return stack(*for_each(spark, served, ["none", BOOKINGS.name, REMAKE.name]))
+
+
 def scorecard_source_outage(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
@@ -112,5 +199,40 @@ def scorecard_source_outage(
     return serve_scorecard(store, warehouse, as_of=as_of)
 
 
-def _unit_totals(mart: Mart | Fact, rows: DataFrame) -> DataFrame:
-    return add_up(mart.to_totals(rows) if isinstance(mart, CaseMart) else revenue_measure(rows), [L2])
+def _daily_tab_totals(
+    store: Store, tabs: DataFrame, metrics: Sequence[Metric], first: date, last: date, strict: bool = False
+) -> tuple[DataFrame, Column]:
+    """The measures per tab and day and, for a row's ``metric``, the last day that its mart can serve, if any.
+
+    The totals are fetched now, so that a failed read shows here. They are at most ten rows a day per mart.
+    """
+    store = store.snapshot()
+
+    def fetch(mart: Mart | Fact) -> tuple[DataFrame, date | None]:
+        try:
+            end = last if strict else min(last, store.unfinished_from(mart) - timedelta(days=1))
+            if end < last:
+                log.warning("%s isn't finished beyond %s, so cards that reach further stay empty", mart.name, end)
+            totals = tab_totals([_measures(mart, store.read_range(mart, first, end))], tabs, [DAY])
+            return store.spark.createDataFrame(totals.toArrow()), end
+        except (NotPublished, PySparkException, Py4JJavaError) as error:
+            if strict:
+                raise
+            log.warning("%s can't be read, so its cards stay empty: %s", mart.name, error)
+            return tab_totals([_measures(mart, mart.empty(store.spark))], tabs, [DAY]), None
+
+    marts = list(dict.fromkeys(CARD_MARTS[metric.name] for metric in metrics))
+    totals, limits = zip(*for_each(store.spark, fetch, marts), strict=True)
+    by_metric = [F.lit(part) for each in metrics for part in (each.name, limits[marts.index(CARD_MARTS[each.name])])]
+    return stack(*totals), F.create_map(*by_metric)[F.col("metric")].cast("date")
+
+
+def _measures(mart: Mart | Fact, rows: DataFrame) -> DataFrame:
+    if isinstance(mart, CaseMart):
+        return mart.to_totals(rows)
+    return revenue_measure(rows) if mart is REVENUE_MART else rows
+
+
+def _blanked(cards: DataFrame, source_ok: Column, *figures: str) -> DataFrame:
+    source_ok = F.coalesce(source_ok, F.lit(False))
+    return cards.withColumns({**{name: F.when(source_ok, F.col(name)) for name in figures}, "source_ok": source_ok})

@@ -58,7 +58,7 @@ def revenue_forecast(
     forecast = store.read(FORECAST)
     errors = [F.sum(F.abs(F.col(estimate) - F.col("actual"))) for estimate in ("forecast", "baseline")]
     store.write(FORECAST_QUALITY, forecast.groupBy(TAB).agg(*errors).toDF(*FORECAST_QUALITY.columns))
-    log.info("forecast errors per tab are in %s", store.path(FORECAST_QUALITY))
+    log.info("forecast errors per tab are in %s", *store.folders(FORECAST_QUALITY))
     return forecast.drop("baseline")
 
 

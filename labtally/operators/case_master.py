@@ -1,9 +1,10 @@
 """Look-ups in the case master, which is as large as the facts and has to be shuffled with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, FLAG
+from labtally.operators.joins import lookup
 from labtally.rules import Rules
 
 
@@ -23,21 +24,37 @@ def case_flags(cases: DataFrame, rules: Rules) -> DataFrame:
     return flagged.select(CASE, FLAG)
 
 
-def several_flags(cases: DataFrame) -> DataFrame:
-    """The cases that a join on their flag would multiply, with ``flag_count`` and ``case_rows``."""
-    per_case = _rows_per_flag(cases).groupBy(CASE)
-    return per_case.agg(F.count("*").alias("flag_count"), F.sum("count").alias("case_rows")).where("flag_count > 1")
+def corrected_flags(cases: DataFrame, changes: DataFrame, rules: Rules) -> DataFrame:
+    """:func:`case_flags`, except that a corrected case has only the flag of its correction with the greatest id."""
+    latest = changes.where(F.isnotnull(CASE)).groupBy(CASE).agg(F.max(F.struct("change_id", FLAG)).alias("latest"))
+    flag = F.when(F.isnull("latest"), F.col(FLAG)).otherwise(F.col("latest")[FLAG])
+    return case_flags(cases, rules).join(latest, CASE, "full").select(CASE, flag.alias(FLAG)).distinct()
+
+
+def several_flags(cases: DataFrame, copies: Column | None = None) -> DataFrame:
+    """The cases that a join on their flag would multiply, with ``flag_count`` and ``case_rows``.
+
+    Where ``cases`` are already rolled up, ``copies`` says how many master rows each of them stands for.
+    """
+    per_case = _rows_per_flag(cases, copies).groupBy(CASE)
+    return per_case.agg(F.count("*").alias("flag_count"), F.sum("rows").alias("case_rows")).where("flag_count > 1")
 
 
 def single_flags(cases: DataFrame) -> DataFrame:
-    """Exactly one row per case; conflicting flags count as unknown, so no join can double a fact."""
-    agree = F.equal_null(F.min(FLAG), F.max(FLAG))
-    return (
-        cases.where(F.isnotnull(CASE))
-        .groupBy(CASE)
-        .agg(F.when(agree, F.min(FLAG)).alias(FLAG), (~agree).alias("has_conflict"), F.count("*").alias("source_rows"))
+    """Exactly one row per case; conflicting flags count as unknown, so no join can double a fact.
+
+    The least of some texts would make Spark sort the whole master. So cases are aggregated on a hash of the
+    flag, and the few distinct flags are looked up afterwards.
+    """
+    coded = cases.where(F.isnotnull(CASE)).withColumn("code", F.when(F.isnotnull(FLAG), F.xxhash64(FLAG)))
+    agree = F.equal_null(F.min("code"), F.max("code"))
+    per_case = coded.groupBy(CASE).agg(
+        F.when(agree, F.min("code")).alias("code"), (~agree).alias("has_conflict"), F.count("*").alias("source_rows")
     )
+    named = lookup(per_case, coded.select("code", FLAG).distinct(), "code", "left", spread_by=[CASE])
+    return named.select(CASE, FLAG, "has_conflict", "source_rows")
 
 
-def _rows_per_flag(cases: DataFrame) -> DataFrame:
-    return cases.where(F.isnotnull(CASE)).groupBy(CASE, FLAG).count()
+def _rows_per_flag(cases: DataFrame, copies: Column | None = None) -> DataFrame:
+    rows = F.count("*") if copies is None else F.sum(copies)
+    return cases.where(F.isnotnull(CASE)).groupBy(CASE, FLAG).agg(rows.alias("rows"))

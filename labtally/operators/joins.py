@@ -20,6 +20,8 @@ SCREEN_WORDS = 1 << 20
 _SALT, _SALT_COUNT = "_salt", "_salt_count"
 _BYTES_PER_FIELD = 16
 _ESTIMATE_MARGIN = 20
+_BYTES_PER_BUCKET = 1 << 26
+_MOST_BUCKETS = 100_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -41,11 +43,17 @@ def small(rows: DataFrame) -> DataFrame:
 def narrowed_to(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """``large`` with at least the rows whose ``key`` is in ``batch``, ahead of a join of the two.
 
-    If the batch's keys pass the size check, all other rows are dropped at the scan. A small batch
-    then costs no shuffle of the large side.
+    If the batch's distinct keys pass the size check, all other rows are dropped at the scan. Beyond that,
+    most of them are, by :func:`screened`.
     """
-    keys = batch.select(key)
-    return large.join(F.broadcast(keys.distinct()), key, "left_semi") if fits_broadcast(keys) else large
+    keys = batch.select(key).distinct()
+    return large.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else screened(large, keys, [key])[0]
+
+
+def bucket_count(*tables: DataFrame) -> int:
+    """How many buckets tables of these sizes need in order to be joined: at least one per core."""
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, *(_estimated_bytes(rows) // _BYTES_PER_BUCKET for rows in tables)), _MOST_BUCKETS)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
@@ -70,15 +78,22 @@ def lookup_large(facts: DataFrame, dimension: DataFrame, key: str, how: str, spr
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    frequent = facts.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
-    hot = frequent.orderBy(F.desc("count"), key).limit(MOST_SALTED_KEYS)
-    salt_counts = hot.select(F.col(key).alias("_hot_key"), F.ceil(F.col("count") / ROWS_PER_SALT).alias(_SALT_COUNT))
+    return _join_with_hot_keys_salted(facts, dimension, key, how, spread_by)
 
-    def with_salt_count(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(salt_counts), F.equal_null(key, "_hot_key"), "left").drop("_hot_key")
 
-    salts = F.coalesce(_SALT_COUNT, F.lit(1))
-    return _salted_join(with_salt_count(facts), with_salt_count(dimension), key, how, spread_by, salts)
+def lookup_rare(facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Like :func:`lookup_large`, for a dimension that few of the facts match.
+
+    Facts that surely don't match bypass the join and its shuffle. A stream can be neither counted nor
+    read twice, so it takes the way of :func:`lookup`.
+    """
+    if facts.isStreaming:
+        return lookup(facts, dimension, key, how, spread_by)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    possible, unmatched = screened(facts, dimension, [key])
+    joined = _join_with_hot_keys_salted(possible, dimension, key, how, spread_by)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,6 +128,20 @@ def single_bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
 
 
+def _join_with_hot_keys_salted(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    frequent = facts.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
+    hot = frequent.orderBy(F.desc("count"), key).limit(MOST_SALTED_KEYS)
+    salt_counts = hot.select(F.col(key).alias("_hot_key"), F.ceil(F.col("count") / ROWS_PER_SALT).alias(_SALT_COUNT))
+
+    def with_salt_count(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(salt_counts), F.equal_null(key, "_hot_key"), "left").drop("_hot_key")
+
+    salts = F.coalesce(_SALT_COUNT, F.lit(1))
+    return _salted_join(with_salt_count(facts), with_salt_count(dimension), key, how, spread_by, salts)
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str], salts: Column
 ) -> DataFrame:

@@ -69,6 +69,7 @@ QUALITY_OF_REMAKES = Metric("quality_remakes", "remakes - lab_faults", "remakes"
 RATIO_CARDS = (OTD, QUALITY, TAT)
 CARDS = (REVENUE, *RATIO_CARDS)
 JUDGED_RATIOS = (*RATIO_CARDS, REMAKE)
+ALL_CARDS = (*CARDS, BOOKINGS, REMAKE)
 
 
 def values(metrics: Sequence[Metric]) -> list[Column]:

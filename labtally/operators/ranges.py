@@ -1,7 +1,7 @@
 """The date window of each scorecard range for an as-of date."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def in_any_window(as_of: date, range_names: Sequence[str]) -> Column:
     return F.col(DAY).between(F.array_min(starts), as_of)
 
 
+def first_day_of_board(as_of: date) -> date:
+    """The earliest day that any range covers. In early January, the week starts before the year."""
+    return min(as_of.replace(month=1, day=1), as_of - timedelta(days=as_of.weekday()))
+
+
 def window_totals(
     sources: Iterable[DataFrame], tabs: DataFrame, as_of: date, range_names: Sequence[str], calendar: WorkCalendar
 ) -> DataFrame:
@@ -49,9 +54,15 @@ def window_totals(
 
     The sources are read once for all ranges; only their daily totals are repeated per range.
     """
-    windows = each_window(F.lit(as_of), range_names, calendar)
     daily = stacked_totals(only(sources, in_any_window(as_of, range_names)), [DAY, L2])
-    per_window = stack(under_each_tab(daily, tabs), tabs.select(TAB)).select("*", windows)
+    return totals_per_window(under_each_tab(daily, tabs), tabs, as_of, range_names, calendar)
+
+
+def totals_per_window(
+    daily: DataFrame, tabs: DataFrame, as_of: date, range_names: Sequence[str], calendar: WorkCalendar
+) -> DataFrame:
+    """:func:`window_totals` from totals that carry their tab and day."""
+    per_window = stack(daily, tabs.select(TAB)).select("*", each_window(F.lit(as_of), range_names, calendar))
 
     def within_window(measure: str) -> Column:
         end = "ratio_end" if measure in CASE_MEASURES else "revenue_end"

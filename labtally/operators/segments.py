@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labtally.columns import CASE, DAY
 from labtally.functions.text import folded, non_blank
-from labtally.operators.joins import lookup, lookup_large
+from labtally.operators.joins import lookup_large, lookup_rare
 
 ACCOUNT = "account_key"
 _SPREAD = (CASE, DAY)
@@ -26,7 +26,7 @@ def segment_accounts(accounts: DataFrame, segment: str | None) -> DataFrame:
 
 def match_accounts(shipments: DataFrame, some_accounts: DataFrame, how: str) -> DataFrame:
     """Join shipments to a selection of accounts, such as that of :func:`segment_accounts`."""
-    return lookup(_keyed(shipments), some_accounts, ACCOUNT, how, _SPREAD).drop(ACCOUNT)
+    return lookup_rare(_keyed(shipments), some_accounts, ACCOUNT, how, _SPREAD).drop(ACCOUNT)
 
 
 def without_segment(shipments: DataFrame, accounts: DataFrame, segment: str | None) -> DataFrame:

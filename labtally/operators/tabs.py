@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from labtally.columns import L2, TAB
 from labtally.functions.text import non_blank
 from labtally.operators.joins import lookup, small
-from labtally.operators.totals import Keys, add_up, stack, stacked_totals
+from labtally.operators.totals import Keys, add_up, measures_of, stack, stacked_totals
 
 ALL = "all"
 OTHER = "other"
@@ -48,6 +48,14 @@ def totals_in_tab_order(sources: Iterable[DataFrame], tabs: DataFrame) -> DataFr
     return totals.join(small(tabs.drop(L2)), TAB).coalesce(1).orderBy("tab_pos")
 
 
+def every_tab(totals: DataFrame, tabs: DataFrame, key: str) -> DataFrame:
+    """Totals per tab and ``key``, filled up so that each key has all ten tabs, with their positions."""
+    keys = [tab_key for (tab_key,) in tabs.select(TAB).collect()]
+    own = {measure: F.when(F.col("owner") == F.col(TAB), F.col(measure)) for measure in measures_of(totals)}
+    spread = totals.withColumnRenamed(TAB, "owner").withColumn(TAB, F.explode(F.lit(keys))).withColumns(own)
+    return add_up(spread, [key, TAB]).join(small(tabs.select(TAB, "tab_pos")), TAB)
+
+
 def tab_filter(tabs: DataFrame, tab_key: str) -> Column:
     """A row filter for one of the ten tabs, made of literals so that it reaches the Parquet scan."""
     units = dict(tabs.select(TAB, L2).collect())

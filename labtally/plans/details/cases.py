@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, CASE_DAY, DAY, RECEIVED, TAB
-from labtally.functions.numbers import money, money_or_zero
+from labtally.functions.numbers import money, money_or_zero, sum_if
 from labtally.functions.text import non_blank
 from labtally.operators.case_days import case_marks, is_delivery
 from labtally.operators.chains import trace_to_roots
@@ -19,14 +19,27 @@ from labtally.sources.warehouse import Warehouse
 def tile_case_drilldown(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every case-day that counts against the on-time card ("late") or the quality card ("lab_fault").
 
-    Rows, account and turnaround describe only the shipments that the card in question counts.
+    Rows, account and turnaround describe only the shipments that the card in question counts. The least of
+    some texts makes Spark sort, so shipments are first added up with the account in the key, and only the
+    case-days that have a late or faulty row go on.
     """
     warehouse, marks = Warehouse(spark, data_dir), case_marks()
+    shipments = scorecard_shipments(warehouse, rules)
+    per_account = shipments.groupBy(*CASE_DAY, F.trim("account_id").alias("account"), is_delivery().alias("delivery"))
+    parts = per_account.agg(
+        F.count("*").alias("row_count"),
+        F.max("tat_business_days").alias("max_tat"),
+        *(F.max(marks[mark]).alias(mark) for mark in ("otd_on_time", "lab_faults")),
+    )
+    case_day = F.xxhash64(*CASE_DAY).alias("case_day")
+    suspects = shipments.where((marks["otd_on_time"] == 0) | (marks["lab_faults"] == 1)).select(case_day).distinct()
+    suspected = parts.select("*", case_day).join(suspects.hint("shuffle_hash"), "case_day", "left_semi")
+
     issues = F.array(
-        _issue("late", F.max(marks["otd_on_time"]) == 0, among=is_delivery()),
-        _issue("lab_fault", F.max(marks["lab_faults"]) == 1, among=F.lit(True)),
+        _issue("late", F.max("otd_on_time") == 0, among=F.col("delivery")),
+        _issue("lab_fault", F.max("lab_faults") == 1, among=F.lit(True)),
     )
-    per_case = scorecard_shipments(warehouse, rules).groupBy(*CASE_DAY).agg(issues.alias("issues"))
+    per_case = suspected.groupBy("case_day", *CASE_DAY).agg(issues.alias("issues"))
     found = per_case.select(*CASE_DAY, F.inline("issues")).where("found")
     return with_own_tab(found, warehouse.tabs, spread_by=[CASE]).select(
         *CASE_DAY, "issue", TAB, "row_count", "account_id", "max_tat"
@@ -98,7 +111,9 @@ def remake_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     remakes = Warehouse(spark, data_dir).cases.where(non_blank(CASE) & non_blank("remake_of"))
     links = remakes.groupBy(F.trim(CASE).alias("node")).agg(F.min(F.trim("remake_of")).alias("parent"))
-    return trace_to_roots(links, Scratch(spark, "remake-chains")).select(
+    with Scratch(spark, "remake-passes") as passes:
+        chains = Scratch(spark, "remake-chains").hold(trace_to_roots(links, passes))
+    return chains.select(
         F.col("node").alias(CASE),
         F.col("parent").alias("parent_case"),
         F.col("root").alias("original_case"),
@@ -111,7 +126,7 @@ def _issue(name: str, found: Column, among: Column) -> Column:
     return F.struct(
         F.lit(name).alias("issue"),
         found.alias("found"),
-        F.count_if(among).alias("row_count"),
-        F.min(F.when(among, F.trim("account_id"))).alias("account_id"),
-        F.max(F.when(among, F.col("tat_business_days"))).alias("max_tat"),
+        sum_if(among, "row_count").alias("row_count"),
+        F.min(F.when(among, F.col("account"))).alias("account_id"),
+        F.max(F.when(among, F.col("max_tat"))).alias("max_tat"),
     )

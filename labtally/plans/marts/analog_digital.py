@@ -15,18 +15,24 @@ from labtally.functions.text import is_lab_fault_tag, non_blank
 from labtally.operators.case_master import case_flags, with_case_details
 from labtally.operators.invoices import AMOUNT, invoiced, invoiced_by_both_dates
 from labtally.operators.totals import add_up
-from labtally.rules import STANDARD_RULES, Rules
+from labtally.rules import FLAG_RULES, STANDARD_RULES, Rules
 from labtally.sources.schema import Mart
-from labtally.sources.warehouse import Warehouse
+from labtally.sources.warehouse import CASES, FLAG_CHANGES, INVOICE_LINES, SHIPMENTS, Warehouse
 
-_KEY_TYPES = {**DAY_UNIT_TYPES, FLAG: "string"}
 _COUNTS = ("shipped_case_count", "on_time_case_count", "remake_case_count", "lab_fault_remake_count")
 
-SPLIT_HEALTH_MART = Mart(
-    "bu_health_l2ad", {**_KEY_TYPES, **dict.fromkeys(_COUNTS, "decimal(18,0)"), "avg_tat_business_days": "double"}
+
+def _split_mart(name: str, **measures: str) -> Mart:
+    sources = (SHIPMENTS, INVOICE_LINES, CASES, FLAG_CHANGES)
+    return Mart(name, {**DAY_UNIT_TYPES, FLAG: "string", **measures}, rules=FLAG_RULES, sources=sources)
+
+
+SPLIT_HEALTH_MART = _split_mart(
+    "bu_health_l2ad", **dict.fromkeys(_COUNTS, "decimal(18,0)"), avg_tat_business_days="double"
 )
-SPLIT_REVENUE_MART = Mart("bu_revenue_l2ad", {**_KEY_TYPES, "revenue": MONEY})
-SPLIT_BOOKINGS_MART = Mart("bu_bookings_l2ad", {**_KEY_TYPES, "bookings": MONEY})
+SPLIT_REVENUE_MART = _split_mart("bu_revenue_l2ad", revenue=MONEY)
+SPLIT_BOOKINGS_MART = _split_mart("bu_bookings_l2ad", bookings=MONEY)
+SPLIT_MARTS = (SPLIT_HEALTH_MART, SPLIT_REVENUE_MART, SPLIT_BOOKINGS_MART)
 
 
 def case_health(shipments: DataFrame, rules: Rules, *units: str) -> DataFrame:
@@ -72,6 +78,15 @@ def split_bookings(flagged: DataFrame, rules: Rules) -> DataFrame:
     return _money_mart(SPLIT_BOOKINGS_MART, flagged, RECEIVED, rules)
 
 
+def split_contents(health: DataFrame, invoices: DataFrame, rules: Rules) -> dict[Mart, DataFrame]:
+    """The rows of all three marts, from :func:`split_health` and :func:`split_invoices`."""
+    return {
+        SPLIT_HEALTH_MART: health,
+        SPLIT_REVENUE_MART: split_revenue(invoices, rules),
+        SPLIT_BOOKINGS_MART: split_bookings(invoices, rules),
+    }
+
+
 def bu_health_l2ad(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Shipped, on-time, remade and lab-fault cases and mean turnaround per day, unit and flag.
 

@@ -6,11 +6,13 @@ from labtally.columns import DAY_UNIT, DAY_UNIT_TYPES
 from labtally.functions.numbers import MONEY
 from labtally.operators.catalog import attributed_lines
 from labtally.operators.totals import add_up
-from labtally.rules import STANDARD_RULES, Rules
+from labtally.rules import FLOOR_RULES, STANDARD_RULES, Rules
 from labtally.sources.schema import Mart
-from labtally.sources.warehouse import Warehouse
+from labtally.sources.warehouse import BOOKING_LINES, PRODUCTS, Warehouse
 
-BOOKINGS_MART = Mart("bookings_daily_l2", {**DAY_UNIT_TYPES, "bookings": MONEY})
+BOOKINGS_MART = Mart(
+    "bookings_daily_l2", {**DAY_UNIT_TYPES, "bookings": MONEY}, rules=FLOOR_RULES, sources=(BOOKING_LINES, PRODUCTS)
+)
 
 
 def booked_lines(warehouse: Warehouse, rules: Rules) -> DataFrame:

@@ -1,7 +1,7 @@
 """The three case marts behind the scorecard: on-time delivery, turnaround and remakes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from labtally.operators.case_days import (
     unit_shipments,
 )
 from labtally.operators.totals import add_up
-from labtally.rules import STANDARD_RULES, Rules
+from labtally.rules import FLOOR_RULES, SCORECARD_RULES, STANDARD_RULES, Rules
 from labtally.sources.schema import Mart
-from labtally.sources.warehouse import Warehouse
+from labtally.sources.warehouse import ACCOUNTS, SHIPMENTS, Warehouse
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,18 +39,21 @@ class CaseMart(Mart):
         return rows.withColumnsRenamed(dict(zip(self.columns, (*DAY_UNIT, *self.measures), strict=True)))
 
 
-OTD_MART = CaseMart(
-    "otd_daily_l2_ops", {**DAY_UNIT_TYPES, "shipped_case_count": "int", "on_time_case_count": "int"}, OTD_MEASURES
-)
-TAT_MART = CaseMart(
-    "tat_daily_l2_ops", {**DAY_UNIT_TYPES, "case_count": "int", "tat_sum": "decimal(18,0)"}, TAT_MEASURES
-)
-REMAKE_MART = CaseMart(
+def _case_mart(name: str, measures: Sequence[str], **columns: str) -> CaseMart:
+    return CaseMart(name, {**DAY_UNIT_TYPES, **columns}, measures, rules=SCORECARD_RULES, sources=(SHIPMENTS, ACCOUNTS))
+
+
+OTD_MART = _case_mart("otd_daily_l2_ops", OTD_MEASURES, shipped_case_count="int", on_time_case_count="int")
+TAT_MART = _case_mart("tat_daily_l2_ops", TAT_MEASURES, case_count="int", tat_sum="decimal(18,0)")
+REMAKE_MART = _case_mart(
     "remake_daily_l2_ops",
-    {**DAY_UNIT_TYPES, "shipped_case_count": "int", "remake_case_count": "int", "lab_fault_remake_count": "int"},
     REMAKE_MEASURES,
+    shipped_case_count="int",
+    remake_case_count="int",
+    lab_fault_remake_count="int",
 )
 CASE_MARTS = (OTD_MART, TAT_MART, REMAKE_MART)
+ALL_SEGMENT_REMAKE_MART = replace(REMAKE_MART, name="remake_daily_all_segments", rules=FLOOR_RULES, sources=())
 
 
 def scorecard_shipments(warehouse: Warehouse, rules: Rules) -> DataFrame:
@@ -68,6 +71,11 @@ def daily_deliveries(shipments: DataFrame) -> DataFrame:
     return OTD_MART.from_totals(daily_case_totals(shipments.where(is_delivery())))
 
 
+def daily_remakes(shipments: DataFrame) -> DataFrame:
+    """The rows of a remake mart, from shipments that are already filtered."""
+    return REMAKE_MART.from_totals(daily_case_totals(shipments))
+
+
 def otd_daily_l2_ops(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Cases shipped, and shipped on time, per day and unit, without the excluded segment.
 
@@ -92,9 +100,9 @@ def remake_daily_l2_ops(spark: SparkSession, data_dir: str, *, rules: Rules = ST
 
     Its shipped count includes try-ins, so it is larger than the OTD mart's. Quality divides by it.
     """
-    return REMAKE_MART.from_totals(daily_case_totals(scorecard_shipments(Warehouse(spark, data_dir), rules)))
+    return daily_remakes(scorecard_shipments(Warehouse(spark, data_dir), rules))
 
 
 def remake_daily_all_segments(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The remake mart over all accounts, to go with the upstream snapshots, which exclude none."""
-    return REMAKE_MART.from_totals(daily_case_totals(unit_shipments(Warehouse(spark, data_dir).shipments, rules)))
+    return daily_remakes(unit_shipments(Warehouse(spark, data_dir).shipments, rules))

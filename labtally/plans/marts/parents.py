@@ -1,20 +1,33 @@
 """Daily marts per top-level business unit, over all accounts and whatever the L2 label."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labtally.columns import DAY, L1
-from labtally.functions.numbers import money, ratio
+from labtally.functions.numbers import MONEY, ratio
 from labtally.operators.invoices import invoiced_by_both_dates, under_each_date
+from labtally.operators.metrics import BOOKINGS, REVENUE, values
 from labtally.operators.totals import add_up
 from labtally.plans.marts.analog_digital import case_health
-from labtally.rules import STANDARD_RULES, Rules
+from labtally.rules import FLOOR_RULES, STANDARD_RULES, Rules
+from labtally.sources.schema import Mart
 from labtally.sources.warehouse import Warehouse
 
+_KEY_TYPES = {DAY: "date", L1: "string"}
+_COUNTS = ("shipped_case_count", "on_time_case_count", "tat_rows", "tat_sum")
+
+PARENT_DELIVERY_MART = Mart(
+    "l1_daily_delivery",
+    {**_KEY_TYPES, **dict.fromkeys(_COUNTS, "bigint"), "avg_tat_business_days": "double"},
+    rules=FLOOR_RULES,
+)
+PARENT_MONEY_MART = Mart("l1_daily_money", {**_KEY_TYPES, "revenue": MONEY, "bookings": MONEY}, rules=FLOOR_RULES)
+
 
 def parent_deliveries(shipments: DataFrame, rules: Rules) -> DataFrame:
     """Dated delivery and turnaround measures per top-level unit, ready to be added up."""
     per_case = case_health(shipments, rules, L1)
-    return per_case.select(DAY, L1, "shipped_case_count", "on_time_case_count", "tat_rows", "tat_sum")
+    return per_case.select(DAY, L1, *_COUNTS)
 
 
 def parent_money(invoice_lines: DataFrame, rules: Rules) -> DataFrame:
@@ -22,17 +35,36 @@ def parent_money(invoice_lines: DataFrame, rules: Rules) -> DataFrame:
     return under_each_date(invoiced_by_both_dates(invoice_lines, rules, L1), rules)
 
 
+def daily_parent_deliveries(shipments: DataFrame, rules: Rules) -> DataFrame:
+    """The delivery mart's rows."""
+    daily = add_up(parent_deliveries(shipments, rules), [DAY, L1])
+    return daily.withColumn("avg_tat_business_days", ratio("tat_sum", "tat_rows"))
+
+
+def daily_parent_money(invoice_lines: DataFrame, rules: Rules) -> DataFrame:
+    """The money mart's rows."""
+    return PARENT_MONEY_MART.shape(add_up(parent_money(invoice_lines, rules), [DAY, L1]))
+
+
+def parent_cards() -> list[Column]:
+    """A top-level unit's figures, from the summed measures of both marts."""
+    return [
+        *values([REVENUE, BOOKINGS]),
+        F.col("shipped_case_count").alias("shipped"),
+        ratio("on_time_case_count", "shipped_case_count").alias("otd"),
+        ratio("tat_sum", "tat_rows").alias("tat"),
+    ]
+
+
 def l1_daily_delivery(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Shipped and on-time cases and turnaround per day and top-level unit.
 
     A case that ships in two units of one parent counts once here, so these counts can be lower than
     the sum of the units' own.
     """
-    daily = add_up(parent_deliveries(Warehouse(spark, data_dir).shipments, rules), [DAY, L1])
-    return daily.withColumn("avg_tat_business_days", ratio("tat_sum", "tat_rows"))
+    return daily_parent_deliveries(Warehouse(spark, data_dir).shipments, rules)
 
 
 def l1_daily_money(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """What each top-level unit invoiced on a day, beside the invoiced value of what it received."""
-    daily = add_up(parent_money(Warehouse(spark, data_dir).invoice_lines, rules), [DAY, L1])
-    return daily.withColumns({"revenue": money("revenue"), "bookings": money("bookings")})
+    return daily_parent_money(Warehouse(spark, data_dir).invoice_lines, rules)

@@ -1,6 +1,6 @@
 """Rows that break what the marts assume about their sources, which enforce nothing themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, CASE_DAY, L1, L2
@@ -15,31 +15,26 @@ from labtally.rules import STANDARD_RULES, TAXONOMY, Rules
 from labtally.sources.warehouse import INVOICE_LINES, PRODUCTS, SHIPMENTS, Warehouse
 
 
-def recon_case_unique(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The cases with several flags, and the revenue that the analog/digital mart counts too often."""
-    warehouse = Warehouse(spark, data_dir)
-    per_case = invoiced(warehouse.invoice_lines.where(rules.reported()), CASE)
+def doubled_cases(cases: DataFrame, lines: DataFrame, copies: Column, rules: Rules) -> DataFrame:
+    """:func:`recon_case_unique`, given invoice lines and the case master, of which each row stands for ``copies``."""
+    per_case = invoiced(lines.where(rules.reported()), CASE)
     revenue = money_or_zero(AMOUNT)
     return (
-        several_flags(warehouse.cases)
+        several_flags(cases, copies)
         .join(per_case.hint("merge"), CASE, "left")
         .withColumns({"revenue": revenue, "excess_revenue": money(revenue * (F.col("flag_count") - 1))})
         .drop(AMOUNT)
     )
 
 
-def recon_tat_unique(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The case-days that inflate the turnaround card.
-
-    Their days are summed several times while the case counts once, or, without a case number,
-    they are summed while no case counts at all.
-    """
-    timed = scorecard_shipments(Warehouse(spark, data_dir), rules).where(is_timed())
+def repeated_turnarounds(counted: DataFrame, copies: Column) -> DataFrame:
+    """:func:`recon_tat_unique`, given the scorecard's shipments, of which each row stands for ``copies``."""
     return (
-        timed.groupBy(*CASE_DAY)
+        counted.where(is_timed())
+        .groupBy(*CASE_DAY)
         .agg(
-            F.count("*").alias("row_count"),
-            F.sum("tat_business_days").alias("tat_sum"),
+            F.sum(copies).alias("row_count"),
+            F.sum(copies * F.col("tat_business_days")).alias("tat_sum"),
             F.min("tat_business_days").alias("tat_min"),
             F.max("tat_business_days").alias("tat_max"),
         )
@@ -47,12 +42,12 @@ def recon_tat_unique(spark: SparkSession, data_dir: str, *, rules: Rules = STAND
     )
 
 
-def recon_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of unit labels in the facts and the catalog, with its worst fault against the taxonomy."""
-    warehouse = Warehouse(spark, data_dir)
+def label_verdicts(shipments: DataFrame, lines: DataFrame, products: DataFrame, copies: Column) -> DataFrame:
+    """:func:`recon_taxonomy`, given the catalog and facts of which each row stands for ``copies``."""
+    tables = {SHIPMENTS: (shipments, copies), INVOICE_LINES: (lines, copies), PRODUCTS: (products, F.lit(1))}
     labels = [
-        warehouse.read(table).groupBy(F.lit(table.name).alias("table_name"), L1, L2).count()
-        for table in (SHIPMENTS, INVOICE_LINES, PRODUCTS)
+        rows.groupBy(F.lit(table.name).alias("table_name"), L1, L2).agg(F.sum(weight).alias("row_count"))
+        for table, (rows, weight) in tables.items()
     ]
     parents = [F.lit(label) for parent, units in TAXONOMY.items() for unit in units for label in (unit, parent)]
     proper_parent = F.try_element_at(F.create_map(*parents), F.trim(L2))
@@ -64,4 +59,25 @@ def recon_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
         .when((F.trim(L1) != F.col(L1)) | (F.trim(L2) != F.col(L2)), "padded")
         .otherwise("ok")
     )
-    return stack(*labels).withColumnRenamed("count", "row_count").withColumn("verdict", verdict)
+    return stack(*labels).withColumn("verdict", verdict)
+
+
+def recon_case_unique(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The cases with several flags, and the revenue that the analog/digital mart counts too often."""
+    warehouse = Warehouse(spark, data_dir)
+    return doubled_cases(warehouse.cases, warehouse.invoice_lines, F.lit(1), rules)
+
+
+def recon_tat_unique(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The case-days that inflate the turnaround card.
+
+    Their days are summed several times while the case counts once, or, without a case number,
+    they are summed while no case counts at all.
+    """
+    return repeated_turnarounds(scorecard_shipments(Warehouse(spark, data_dir), rules), copies=F.lit(1))
+
+
+def recon_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of unit labels in the facts and the catalog, with its worst fault against the taxonomy."""
+    warehouse = Warehouse(spark, data_dir)
+    return label_verdicts(warehouse.shipments, warehouse.invoice_lines, warehouse.products, copies=F.lit(1))

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labtally.columns import CASE, CASE_DAY, DAY, L1, L2, MONTH, TAB
+from labtally.columns import CASE, CASE_DAY, DAY, L1, L2, MONTH
 from labtally.functions.calendar import month_start
 from labtally.functions.numbers import money, money_or_zero, one_if, sum_if
 from labtally.functions.text import non_blank
 from labtally.operators.case_days import case_days, is_delivery
 from labtally.operators.case_master import case_flags
 from labtally.operators.invoices import AMOUNT, invoiced, under_each_date
+from labtally.operators.joins import small
 from labtally.operators.metrics import OTD
-from labtally.operators.tabs import ALL, OTHER, tab_totals
-from labtally.operators.totals import add_up, side_by_side
+from labtally.operators.totals import add_up, only, side_by_side, stacked_totals
 from labtally.plans.marts.analog_digital import case_health, flagged_invoices, split_health, split_invoices
 from labtally.plans.marts.bookings import booked_lines
 from labtally.plans.marts.operations import OTD_MART, scorecard_shipments
@@ -21,10 +21,12 @@ from labtally.rules import STANDARD_RULES, Rules
 from labtally.sources.warehouse import Warehouse
 
 
-def split_against_units(warehouse: Warehouse, health: DataFrame, invoices: DataFrame, rules: Rules) -> DataFrame:
+def split_against_units(
+    shipments: DataFrame, lines: DataFrame, health: DataFrame, invoices: DataFrame, rules: Rules
+) -> DataFrame:
     """:func:`recon_ad_to_l2`, given the health mart and invoice totals that carry their flag."""
-    plain_invoices = invoiced(warehouse.invoice_lines, DAY, L2)
-    plain_health = case_health(warehouse.shipments, rules, L1, L2)
+    plain_invoices = invoiced(lines, DAY, L2)
+    plain_health = case_health(shipments, rules, L1, L2)
     sources = [
         _measures(invoices.where(rules.reported()), L2, split_revenue=AMOUNT),
         _measures(plain_invoices.where(rules.reported()), L2, plain_revenue=AMOUNT),
@@ -42,12 +44,14 @@ def split_against_units(warehouse: Warehouse, health: DataFrame, invoices: DataF
     return months.withColumn("ok", equal)
 
 
-def split_against_parents(warehouse: Warehouse, health: DataFrame, invoices: DataFrame, rules: Rules) -> DataFrame:
+def split_against_parents(
+    shipments: DataFrame, lines: DataFrame, health: DataFrame, invoices: DataFrame, rules: Rules
+) -> DataFrame:
     """:func:`recon_l2_to_l1`, given the health mart and invoice totals with their flag and both dates."""
-    deliveries = parent_deliveries(warehouse.shipments, rules)
+    deliveries = parent_deliveries(shipments, rules)
     sources = [
         _measures(under_each_date(invoices, rules), L1, detail_revenue="revenue", detail_bookings="bookings"),
-        _measures(parent_money(warehouse.invoice_lines, rules), L1, l1_revenue="revenue", l1_bookings="bookings"),
+        _measures(parent_money(lines, rules), L1, l1_revenue="revenue", l1_bookings="bookings"),
         _measures(health, L1, detail_shipped="shipped_case_count", detail_on_time="on_time_case_count"),
         _measures(deliveries, L1, l1_shipped="shipped_case_count", l1_on_time="on_time_case_count"),
     ]
@@ -70,9 +74,9 @@ def recon_ad_to_l2(spark: SparkSession, data_dir: str, *, rules: Rules = STANDAR
     They differ exactly where a case has several flags and has been counted under each.
     """
     warehouse = Warehouse(spark, data_dir)
-    flags = case_flags(warehouse.cases, rules)
-    health = split_health(warehouse.shipments, flags, rules)
-    return split_against_units(warehouse, health, flagged_invoices(warehouse.invoice_lines, flags, DAY), rules)
+    shipments, lines, flags = warehouse.shipments, warehouse.invoice_lines, case_flags(warehouse.cases, rules)
+    health = split_health(shipments, flags, rules)
+    return split_against_units(shipments, lines, health, flagged_invoices(lines, flags, DAY), rules)
 
 
 def recon_l2_to_l1(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -82,33 +86,47 @@ def recon_l2_to_l1(spark: SparkSession, data_dir: str, *, rules: Rules = STANDAR
     day open one in the counts.
     """
     warehouse = Warehouse(spark, data_dir)
-    flags = case_flags(warehouse.cases, rules)
-    health = split_health(warehouse.shipments, flags, rules)
-    return split_against_parents(warehouse, health, split_invoices(warehouse.invoice_lines, flags, rules), rules)
+    shipments, lines, flags = warehouse.shipments, warehouse.invoice_lines, case_flags(warehouse.cases, rules)
+    health = split_health(shipments, flags, rules)
+    return split_against_parents(shipments, lines, health, split_invoices(lines, flags, rules), rules)
 
 
-def recon_tab_partition(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Whether the named tabs and Other add up to All, for each month's revenue, bookings and cases."""
-    warehouse = Warehouse(spark, data_dir)
+def tabs_against_all(warehouse: Warehouse, counted: DataFrame, rules: Rules) -> DataFrame:
+    """:func:`recon_tab_partition`, given the shipments that count towards the scorecard."""
     measures = {
         "revenue": (warehouse.revenue_feed.where(rules.reported()), "revenue"),
         "bookings": (booked_lines(warehouse, rules), "bookings"),
-        "shipped": (case_days(scorecard_shipments(warehouse, rules).where(is_delivery())), "otd_shipped"),
+        "shipped": (case_days(counted.where(is_delivery())), "otd_shipped"),
     }
     sources = [
         _measures(rows, L2, total=column).withColumn("measure_name", F.lit(name))
         for name, (rows, column) in measures.items()
     ]
-    tab = F.col(TAB)
-    parts = {"all_total": tab == ALL, "named_total": ~tab.isin(ALL, OTHER), "other_total": tab == OTHER}
+    units = stacked_totals(only(sources, non_blank(L2)), [month_start(), "measure_name", L2])
+    claims = small(warehouse.tabs.groupBy(L2).agg(F.count("*").cast("int").alias("claims")))
+    total = money("total")
+    parts = {
+        "all_total": F.sum(total),
+        "named_total": F.sum(total * F.col("claims")),
+        "other_total": sum_if(F.isnull("claims"), total),
+    }
     return (
-        tab_totals(sources, warehouse.tabs, [month_start(), "measure_name"])
+        units.join(claims, L2, "left")
         .groupBy(MONTH, "measure_name")
-        .agg(*(money_or_zero(sum_if(in_part, "total")).alias(part) for part, in_part in parts.items()))
+        .agg(*(money_or_zero(amount).alias(part) for part, amount in parts.items()))
         .withColumn("ok", F.col("named_total") + F.col("other_total") == F.col("all_total"))
     )
 
 
+def recon_tab_partition(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Whether the named tabs and Other add up to All, for each month's revenue, bookings and cases.
+
+    All counts each unit once and the tabs count it once each, so a unit that two tabs claim fails the check.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return tabs_against_all(warehouse, scorecard_shipments(warehouse, rules), rules)
+
+
 def recon_parent_rollup(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each unit's own on-time rate beside its parent's pooled rate, by the upstream snapshot.
 

@@ -18,7 +18,7 @@ from labtally.operators.tabs import OTHER, with_own_tab
 from labtally.operators.totals import add_up, measures_of, only, side_by_side, stacked_totals, sums
 from labtally.plans.marts.analog_digital import case_health
 from labtally.plans.marts.operations import OTD_MART, TAT_MART, scorecard_shipments
-from labtally.plans.marts.parents import parent_deliveries, parent_money
+from labtally.plans.marts.parents import parent_cards, parent_deliveries, parent_money
 from labtally.plans.scorecard.profiles import ops_sources, revenue_measure
 from labtally.rules import STANDARD_RULES, Rules
 from labtally.sources.warehouse import Warehouse
@@ -44,14 +44,7 @@ def l1_scorecard(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_
     """Monthly money, delivery and turnaround per top-level unit, by the rules of the top-level marts."""
     warehouse = Warehouse(spark, data_dir)
     sources = [parent_money(warehouse.invoice_lines, rules), parent_deliveries(warehouse.shipments, rules)]
-    return side_by_side(sources, [month_start(), L1]).select(
-        MONTH,
-        L1,
-        *values([REVENUE, BOOKINGS]),
-        F.col("shipped_case_count").alias("shipped"),
-        ratio("on_time_case_count", "shipped_case_count").alias("otd"),
-        ratio("tat_sum", "tat_rows").alias("tat"),
-    )
+    return side_by_side(sources, [month_start(), L1]).select(MONTH, L1, *parent_cards())
 
 
 def analog_digital_scorecard(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:

@@ -3,15 +3,27 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import DAY, L2, MONTH, TAB
+from labtally.columns import L2, MONTH, TAB
 from labtally.functions.calendar import RANGES, month_start, reporting_period
 from labtally.functions.display import decimal_text, dollars_text
 from labtally.functions.text import non_blank
-from labtally.operators.metrics import BOOKINGS, CARDS, OTD, QUALITY, REMAKE, REVENUE, TAT, as_cards, judge, values
-from labtally.operators.ranges import WINDOW, window_totals
+from labtally.operators.metrics import (
+    BOOKINGS,
+    CARDS,
+    OTD,
+    QUALITY,
+    REMAKE,
+    REVENUE,
+    TAT,
+    Metric,
+    as_cards,
+    judge,
+    values,
+)
+from labtally.operators.ranges import WINDOW, first_day_of_board, window_totals
 from labtally.operators.tabs import tab_totals, totals_in_tab_order
 from labtally.operators.totals import only, side_by_side
 from labtally.plans.marts.bookings import booked_lines
@@ -22,11 +34,6 @@ from labtally.sources.warehouse import Warehouse
 TAB_COLUMNS = (TAB, "tab_pos", "tab_label")
 
 
-def in_period(first: date | None, last: date | None, as_of: date) -> Column:
-    """A row filter for ``first`` through ``last``, or else for the month before that of ``as_of``."""
-    return F.col(DAY).between(*reporting_period(first, last, as_of))
-
-
 def bu_scorecard(
     spark: SparkSession,
     data_dir: str,
@@ -44,7 +51,7 @@ def bu_scorecard(
     zero, and never borrows a figure from its parent unit.
     """
     chosen, warehouse = profile_named(profile), Warehouse(spark, data_dir)
-    sources = only(chosen.sources(warehouse, rules), in_period(first, last, as_of))
+    sources = chosen.sources_during(warehouse, *reporting_period(first, last, as_of), rules)
     return totals_in_tab_order(sources, warehouse.tabs).select(*TAB_COLUMNS, *values(chosen.metrics))
 
 
@@ -71,7 +78,8 @@ def unit_scorecard(
     It is the way to see a unit, such as Nightguard, that has no tab of its own.
     """
     chosen, wanted = profile_named(profile), F.col(L2).isin(*units) if units else non_blank(L2)
-    sources = only(chosen.sources(Warehouse(spark, data_dir), rules), wanted & in_period(first, last, as_of))
+    period = reporting_period(first, last, as_of)
+    sources = only(chosen.sources_during(Warehouse(spark, data_dir), *period, rules), wanted)
     return side_by_side(sources, [L2]).select(L2, OTD.denominator.alias("shipped"), *values(chosen.metrics))
 
 
@@ -91,16 +99,22 @@ def tab_bookings_and_remakes(spark: SparkSession, data_dir: str, *, rules: Rules
 
 def board_cards(warehouse: Warehouse, as_of: date, rules: Rules) -> DataFrame:
     """Every tab, range and card of an as-of date, with its dates, its cut point and its status."""
-    totals = window_totals(ops_sources(warehouse, rules), warehouse.tabs, as_of, RANGES, rules.calendar)
-    end_date = F.when(F.col("metric") == REVENUE.name, F.col("revenue_end")).otherwise(F.col("ratio_end"))
-    return judge(as_cards(totals, [TAB, *WINDOW], CARDS), warehouse.targets).select(
+    sources = ops_sources(warehouse.during(first_day_of_board(as_of), as_of), rules)
+    return judged_windows(window_totals(sources, warehouse.tabs, as_of, RANGES, rules.calendar), warehouse.targets)
+
+
+def judged_windows(totals: DataFrame, targets: DataFrame, metrics: Sequence[Metric] = CARDS) -> DataFrame:
+    """The board's rows, from totals per tab and window."""
+    is_ratio = F.col("metric").isin([metric.name for metric in metrics if metric.divisor])
+    end_date = F.when(is_ratio, F.col("ratio_end")).otherwise(F.col("revenue_end"))
+    return judge(as_cards(totals, [TAB, *WINDOW], metrics), targets).select(
         TAB, "range_name", "metric", "start_date", end_date.alias("end_date"), "metric_value", "cut_point", "status"
     )
 
 
-def displayed_cards(warehouse: Warehouse, period: Column, rules: Rules) -> DataFrame:
-    """The scorecard as text, in tab order. Each figure is rounded once, from its exact value."""
-    return totals_in_tab_order(only(ops_sources(warehouse, rules), period), warehouse.tabs).select(
+def displayed_cards(warehouse: Warehouse, rules: Rules) -> DataFrame:
+    """The scorecard of all dates in ``warehouse`` as text, in tab order. Each figure is rounded only once."""
+    return totals_in_tab_order(ops_sources(warehouse, rules), warehouse.tabs).select(
         *TAB_COLUMNS,
         dollars_text(REVENUE.numerator).alias("revenue_text"),
         decimal_text(OTD.percent(1), "%").alias("otd_text"),

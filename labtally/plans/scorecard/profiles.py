@@ -6,12 +6,15 @@ trusts the nightly upstream feeds, which include every segment.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from labtally.columns import DAY_UNIT
+from labtally.columns import DAY, DAY_UNIT
+from labtally.functions.calendar import between_days
 from labtally.operators.case_days import REMAKE_MEASURES, case_days, unit_shipments
 from labtally.operators.metrics import BOOKINGS, CARDS, OTD, QUALITY, REVENUE, TAT, Metric
+from labtally.operators.totals import only
 from labtally.plans.marts.bookings import booked_lines
 from labtally.plans.marts.operations import OTD_MART, TAT_MART, scorecard_shipments
 from labtally.rules import Rules
@@ -55,6 +58,10 @@ class Profile:
     sources: Callable[[Warehouse, Rules], list[DataFrame]]
     metrics: Sequence[Metric]
 
+    def sources_during(self, warehouse: Warehouse, first: date, last: date, rules: Rules) -> list[DataFrame]:
+        """The sources' rows from ``first`` through ``last``. Bookings get their day only on the way."""
+        return only(self.sources(warehouse.during(first, last), rules), between_days(DAY, first, last))
+
 
 PROFILES = {
     "ops": Profile(ops_sources, CARDS),

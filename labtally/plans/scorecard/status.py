@@ -1,5 +1,7 @@
 """Ratios judged good or bad: the daily heat map, its runs of bad days, and the effect of targets."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +15,21 @@ from labtally.sources.warehouse import Warehouse
 
 
 def heat_map(
-    spark: SparkSession, data_dir: str, *, active_range: str = "month", rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    active_range: str = "month",
+    first: date | None = None,
+    last: date | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """One cell per tab, day and ratio that has cases, judged by the targets of the active range.
 
-    ``cut_point`` is what the legend shows: the tab's target, or the standard where it has none.
+    It covers all days unless ``first`` or ``last`` is given. ``cut_point`` is what the legend shows: the
+    tab's target, or the standard where it has none.
     """
-    cells = _judged_ratios(Warehouse(spark, data_dir), F.col(DAY), active_range, rules)
+    warehouse = Warehouse(spark, data_dir).during(first or date.min, last or date.max)
+    cells = _judged_ratios(warehouse, F.col(DAY), active_range, rules)
     case_count = F.col("card.denominator").alias("case_count")
     return cells.select(TAB, DAY, "metric", "metric_value", case_count, "cut_point", "status")
 

@@ -1,17 +1,17 @@
 """The cards over time. Every window here runs over one tab's daily totals, so the calendar bounds it."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtally.columns import DAY, L2, MONTH, TAB
-from labtally.functions.calendar import RANGES, each_day, each_period, month_start, period_start
+from labtally.functions.calendar import RANGES, WorkCalendar, each_day, each_period, month_start, period_start
 from labtally.functions.numbers import ratio
 from labtally.functions.text import non_blank
-from labtally.operators.metrics import CARDS, OTD, QUALITY, RATIO_CARDS, REVENUE, as_cards, card_value, values
-from labtally.operators.ranges import PRIOR_MONTH, each_window
+from labtally.operators.metrics import CARDS, OTD, QUALITY, RATIO_CARDS, REVENUE, as_cards, card_value, judge, values
+from labtally.operators.ranges import LIVE_RANGES, PRIOR_MONTH, each_window, first_day_of_board
 from labtally.operators.tabs import tab_totals, under_each_tab
 from labtally.operators.totals import add_up, measures_of, only, side_by_side, stacked_totals
 from labtally.plans.scorecard.profiles import ops_sources, revenue_measure
@@ -121,6 +121,50 @@ def day_prior_compare(
     )
 
 
+def scorecard_board_with_holidays(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: date = DATE_FLOOR + timedelta(days=1),
+    last: date = DEFAULT_AS_OF,
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """The board of every working day from ``first`` through ``last``, under the table of holidays.
+
+    Month, Quarter and Year stop their ratios at ``prior_date``, the working day before, however far back
+    that is; the Day range is compared with it. Work done on days off counts in every range that holds it.
+    Running sums per range give all boards in one pass.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    calendar = WorkCalendar(warehouse.calendar().holidays | rules.calendar.holidays)
+    earliest = min(first_day_of_board(first), calendar.last_open_day(first - timedelta(days=1)))
+    daily = _every_tab_and_day(warehouse, earliest, last, rules).select("*", each_period(DAY, RANGES))
+    so_far = Window.partitionBy(TAB, "range_name", "period_start").orderBy(DAY)
+    running = daily.withColumns({measure: F.sum(measure).over(so_far) for measure in measures_of(daily)})
+
+    as_of, start, prior_date = F.col(DAY), F.col("period_start"), F.col("prior_date")
+    cards = as_cards(running.where(calendar.is_working_day(as_of)), [DAY, TAB, "range_name", "period_start"], CARDS)
+    by_day = Window.partitionBy(TAB, "range_name", "metric").orderBy(DAY)
+    stops_early = (F.col("metric") != REVENUE.name) & ~F.col("range_name").isin(*LIVE_RANGES)
+    at_close = F.col("prior").withField("numerator", F.when(prior_date >= start, F.col("prior.numerator")))
+    boards = (
+        cards.withColumns({"prior_date": F.lag(DAY).over(by_day), "prior": F.lag("card").over(by_day)})
+        .where(as_of >= first)
+        .withColumn("card", F.when(stops_early, at_close).otherwise(F.col("card")))
+    )
+    prior_value = F.when(F.col("range_name") == "day", card_value("prior"))
+    return judge(boards, warehouse.targets).select(
+        as_of.alias("as_of"),
+        *(TAB, "range_name", "metric"),
+        start.alias("start_date"),
+        F.when(stops_early, prior_date).otherwise(as_of).alias("end_date"),
+        card_value("card").alias("metric_value"),
+        *("cut_point", "status", prior_date),
+        prior_value.alias("prior_value"),
+        (card_value("card") - prior_value).alias("delta"),
+    )
+
+
 def working_day_pace(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
@@ -144,6 +188,6 @@ def working_day_pace(
 
 
 def _every_tab_and_day(warehouse: Warehouse, first: date, last: date, rules: Rules) -> DataFrame:
-    sources = only(ops_sources(warehouse, rules), F.col(DAY).between(first, last))
+    sources = ops_sources(warehouse.during(first, last), rules)
     grid = warehouse.tabs.select(TAB, each_day(first, last).alias(DAY))
     return tab_totals(sources, warehouse.tabs, [DAY], grid)

@@ -1,5 +1,6 @@
 """Business rules that every mart and report shares, and the default reporting dates."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -45,9 +46,19 @@ class Rules:
             return F.isnotnull(day)
         return F.col(day) >= self.date_floor
 
+    def settings(self, names: Iterable[str]) -> dict[str, str | None]:
+        """The named settings as text, equal for rules that count alike."""
+        chosen = {name: getattr(self, name) for name in names}
+        return {name: None if value is None else str(value).strip(" ").lower() for name, value in chosen.items()}
+
 
 STANDARD_RULES = Rules()
 
+# The settings that shape each family of stored tables.
+FLOOR_RULES = ("date_floor",)
+SCORECARD_RULES = (*FLOOR_RULES, "excluded_segment")
+FLAG_RULES = (*FLOOR_RULES, "one_flag_per_case")
+
 # No report reads the clock, so every run can be repeated. These apply when a caller names no date.
 DEFAULT_AS_OF = date(2026, 6, 9)
 DEFAULT_LOAD_CUTOFF = datetime(2026, 6, 1, tzinfo=UTC)

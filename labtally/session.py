@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # In Spark 4.1, a union of reused shuffles can lose the partitioning that its plan relies on.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
@@ -58,3 +60,8 @@ def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at once, like :func:`for_each`."""
+    for_each(spark, lambda step: step(), steps)

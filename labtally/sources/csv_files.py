@@ -7,6 +7,7 @@ a large export should come as many files.
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,36 +19,59 @@ RAW_TEXT = "raw_text"
 _DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write one file with a header per partition of ``rows``."""
-    rows.write.options(**_DIALECT, header=True, lineSep="\n").csv(path, mode)
+    rows.write.options(**_DIALECT, header=True, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, header_types: Mapping[str, str], crlf: bool = False) -> DataFrame:
-    """Read files with the given header and types; reading a file with another header fails.
-
-    A row that doesn't parse has its text, less any needless quotes, in :data:`RAW_TEXT`, which is
-    null on all other rows.
+@dataclass(frozen=True)
+class CsvFiles:
+    """Files with the given header and types; reading a file with another header fails.
 
     Left to itself, Spark would read "1,50" as 150, round "1.005", take empty text for null and
     rewrite line breaks in values. So fields are converted here, the null marker is something that
     no field holds, and the caller has to say whether lines end in ``crlf``.
     """
-    as_text = Table(path, dict.fromkeys([*header_types, RAW_TEXT], "string"))
-    reader = spark.read.schema(as_text.ddl).options(
-        **_DIALECT,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        lineSep="\r\n" if crlf else "\n",
-        nullValue=uuid.uuid4().hex,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=RAW_TEXT,
-    )
-    unfit = F.greatest(F.lit(False), *(_is_unfit(F.col(name), kind) for name, kind in header_types.items()))
-    raw_text = F.coalesce(RAW_TEXT, F.when(unfit, F.to_csv(F.struct(*header_types), _DIALECT)))
-    typed = [F.col(name).try_cast(kind).alias(name) for name, kind in header_types.items()]
-    return reader.csv(path).select(*typed, raw_text.alias(RAW_TEXT))
+
+    spark: SparkSession
+    path: str
+    header_types: Mapping[str, str]
+    crlf: bool = False
+
+    def fields(self, *surplus: str) -> DataFrame:
+        """All fields as text. A row with too many or too few has its own text in :data:`RAW_TEXT`."""
+        as_text = Table(self.path, dict.fromkeys([*self.header_types, *surplus, RAW_TEXT], "string"))
+        reader = self.spark.read.schema(as_text.ddl).options(
+            **_DIALECT,
+            header=True,
+            enforceSchema=bool(surplus),
+            multiLine=True,
+            lineSep="\r\n" if self.crlf else "\n",
+            nullValue=uuid.uuid4().hex,
+            mode="PERMISSIVE",
+            columnNameOfCorruptRecord=RAW_TEXT,
+        )
+        return reader.csv(self.path)
+
+    def parsed(self, fields: DataFrame) -> DataFrame:
+        """Those rows of :meth:`fields` that parse, in their types."""
+        sound = fields.where(F.isnull(RAW_TEXT) & ~self._has_unfit_value())
+        return sound.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in self.header_types.items()))
+
+    def rejected(self, fields: DataFrame) -> DataFrame:
+        """The text of the other rows, exactly as it stands in the files. ``fields`` must be held.
+
+        Spark gives a row's text only if its number of fields is wrong. If there are rows with an unfit
+        value, the files are therefore read again, with one field too many.
+        """
+        misshapen = fields.select(RAW_TEXT).dropna()
+        if fields.where(self._has_unfit_value()).isEmpty():
+            return misshapen
+        unfit = self.fields("surplus").where(self._has_unfit_value()).select(RAW_TEXT).dropna()
+        return misshapen.union(unfit.join(misshapen, RAW_TEXT, "left_anti"))
+
+    def _has_unfit_value(self) -> Column:
+        return F.greatest(F.lit(False), *(_is_unfit(F.col(name), kind) for name, kind in self.header_types.items()))
 
 
 def _is_unfit(text: Column, kind: str) -> Column:

@@ -1,15 +1,11 @@
 """Small reads and writes on whichever file system Spark uses, without the cost of a Spark job."""
 
+import re
+import uuid
 from contextlib import closing
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
-
-# A Parquet file ends with its footer, the footer's length in four bytes, and a four-byte signature.
-_PARQUET_TRAILER = 8
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -18,50 +14,49 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that it means the same from any working folder."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Make ``text`` the content of a file, creating its folders as needed."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
     file_system, location = locate(spark, path)
-    with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+    return file_system.isDirectory(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of a folder, in order; none if there is no such folder."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a file; empty if there is none."""
+    """The content of a file."""
     file_system, location = locate(spark, path)
-    return _read_from(file_system, location, 0).decode() if file_system.exists(location) else ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def parquet_columns(spark: SparkSession, path: str) -> dict[str, str]:
-    """The columns and Spark types of the first file at or below ``path``; none unless it is Parquet."""
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a file appear with its whole content at once. If there is one already, leave it and return false."""
     file_system, location = locate(spark, path)
-    status = file_system.exists(location) and _first_file(file_system, location)
-    if not status:
-        return {}
-    file, trailer_start = status.getPath(), status.getLen() - _PARQUET_TRAILER
-    trailer = _read_from(file_system, file, trailer_start)
-    if not trailer.endswith(b"PAR1"):
-        return {}
-    footer = _read_from(file_system, file, trailer_start - int.from_bytes(trailer[:4], "little"))
-    schema = from_arrow_schema(pq.ParquetFile(pa.BufferReader(footer)).schema_arrow)
-    return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _first_file(file_system: JavaObject, location: JavaObject) -> JavaObject | None:
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        entry = entries.next()
-        if not entry.getPath().getName().startswith(("_", ".")):
-            return entry if entry.isFile() else _first_file(file_system, entry.getPath())
-    return None
-
-
-def _read_from(file_system: JavaObject, file: JavaObject, offset: int) -> bytes:
-    with closing(file_system.open(file)) as stream:
-        stream.seek(offset)
-        return bytes(stream.readAllBytes())
+    if file_system.exists(location):
+        return False
+    unfinished = location.suffix(f".{uuid.uuid4().hex}.unfinished")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(text.encode())
+    return not file_system.exists(location) and file_system.rename(unfinished, location)
+
+
+def literal(path: str) -> str:
+    """``path`` in a form that Spark's readers don't take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -1,10 +1,12 @@
 """Declared table shapes, and the check of real data against them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labtally.columns import PARTITION
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it in another type."""
@@ -12,10 +14,18 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named table whose ``columns`` map names to Spark SQL types, in order."""
+    """A named table whose ``columns`` map names to Spark SQL types, in order.
+
+    A stored table may have a ``partition`` column. It names the settings of ``Rules`` that shape its rows,
+    and the ``sources`` whose files are put on record for later updates.
+    """
 
     name: str
     columns: Mapping[str, str]
+    _: KW_ONLY
+    partition: str | None = None
+    rules: tuple[str, ...] = ()
+    sources: tuple["Table", ...] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> "Table":
@@ -47,9 +57,15 @@ class Table:
             raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
 
 
+@dataclass(frozen=True, eq=False, kw_only=True)
 class Mart(Table):
     """A daily aggregate, stored by month. Its size follows the calendar, not the volume of cases."""
 
+    partition: str = PARTITION
 
+
+@dataclass(frozen=True, eq=False, kw_only=True)
 class Fact(Table):
     """Dated detail rows, stored by month. A single month can be of any size."""
+
+    partition: str = PARTITION

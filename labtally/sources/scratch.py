@@ -49,6 +49,18 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def hold_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """:meth:`hold` in buckets of ``key``, so that joins and groupings on it need no further shuffle.
+
+        Spark knows buckets only through a catalog table. This one is external, and is dropped at once.
+        """
+        name = f"labtally_{uuid.uuid4().hex}"
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).option("path", self.new_path())
+        writer.saveAsTable(name, "parquet")
+        held = self._spark.table(name)
+        self._spark.sql(f"DROP TABLE {name}")
+        return held
+
     def hold_together(self, *results: DataFrame) -> list[DataFrame]:
         """:meth:`hold` for several small results in one query, so that they share common shuffles."""
         names = [f"result_{index}" for index in range(len(results))]

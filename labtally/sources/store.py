@@ -1,163 +1,181 @@
-"""Published outputs: one plain Parquet folder per table under a common root."""
+"""Published outputs: versions of plain Parquet under a common root, and a pointer to those in service."""
 
-from collections.abc import Collection, Mapping
+import copy
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from labtally.columns import DAY
-from labtally.functions.calendar import among_days, month_start
+from labtally.columns import DAY, PARTITION
+from labtally.functions.calendar import among_days, between_days, month_end, month_start
 from labtally.session import for_each
 from labtally.sources import files
+from labtally.sources.pointer import Draft, Pointer
 from labtally.sources.schema import Fact, Mart, Table
 from labtally.sources.scratch import fresh_folder
 
-PARTITION = "report_month"
-
-_COMPLETE = "_SUCCESS"
-_OWN_TABLES = "_tables"
-_WITHDRAWN = "withdrawn"
+_VERSIONS = "versions"
 _MART_WRITERS = 16
 
 
 class NotPublished(LookupError):
-    """A table was never completely written, or it has been withdrawn."""
+    """A table was never published, has been withdrawn, or isn't finished for the dates asked for."""
 
 
 class Store:
     """The tables published under ``root``, or in fresh scratch space if no root is given.
 
-    Marts and facts are partitioned by month and sorted by day, so a date range reads only its own
-    months. A mart has only a few rows a day; a folder per day would be all overhead.
-
-    Jobs keep their progress in *notes* inside a table's folder, where readers don't see them. So
-    the two can't drift apart: publishing a table in full also clears its notes.
+    Nothing is ever overwritten. Every write fills a new folder and then moves the pointer, so a run that
+    fails at any point leaves the earlier rows in service. Jobs keep their progress in a table's *notes*,
+    which move with its rows; publishing a table in full clears them.
 
-    A table takes one writer at a time. A folder that the store didn't create is never written to.
+    Marts and facts are partitioned by month and sorted by day, so a date range reads only its own
+    months, and an update writes only its own. A mart has only a few rows a day; a folder per day would be
+    all overhead.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "store")
+        self._pointer: Pointer | Draft = Pointer(spark, self.root)
+
+    def snapshot(self) -> Self:
+        """A private view of the store as it is now. It neither sees nor makes any later change of the pointer."""
+        view = copy.copy(self)
+        view._pointer = Draft(self._pointer.entries())
+        return view
+
+    @contextmanager
+    def change(self) -> Iterator[Self]:
+        """A :meth:`snapshot` whose changes are published in one step, if the block ends well."""
+        draft = self.snapshot()
+        before = draft._pointer.entries()
+        yield draft
+        after = draft._pointer.entries()
+        self._pointer.switch({name: entry for name, entry in after.items() if entry != before.get(name)}, before)
+
+    def has(self, table: Table) -> bool:
+        """Whether the table is in service."""
+        return "folders" in self._entry(table)
 
-    def path(self, table: Table) -> str:
-        """The folder of a table."""
-        return f"{self.root}/{table.name}"
+    def folders(self, table: Table) -> list[str]:
+        """The folders whose files make up the table, for any Parquet reader; none unless it is in service."""
+        return [f"{self.root}/{folder}" for folder in self._entry(table).get("folders", [])]
 
-    def claim(self, table: Table) -> str:
-        """The folder of a table, for writing; fails if something else already lies there."""
-        if not self._owns(table):
-            if files.exists(self.spark, self.path(table)):
-                raise FileExistsError(f"{self.path(table)} is not a table of this store")
-            files.write_text(self.spark, f"{self.root}/{_OWN_TABLES}/{table.name}")
-        return self.path(table)
+    def partitions(self, table: Table) -> list[str]:
+        """The partition value of each of the table's folders, as text."""
+        return [_value_of(folder) for folder in self.folders(table)]
 
-    def has(self, table: Table) -> bool:
-        """Whether the table is completely written and in service."""
-        return files.exists(self.spark, f"{self.path(table)}/{_COMPLETE}") and not self.note(table, _WITHDRAWN)
+    def unfinished_from(self, table: Table) -> date:
+        """The first day that a table which is still being filled can't serve; otherwise the end of time."""
+        return date.fromisoformat(self.notes(table).get("unfinished_from") or str(date.max))
+
+    def notes(self, table: Table) -> Mapping[str, Any]:
+        """What jobs have recorded with the table."""
+        return self._entry(table).get("notes", {})
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, even_if_unfinished: bool = False) -> DataFrame:
         """All rows of a table."""
-        return self._scan(table).select(*table.columns)
+        return self.scan(table, through=date.min if even_if_unfinished else date.max).select(*table.columns)
 
     def read_range(self, table: Mart | Fact, first: date, last: date) -> DataFrame:
-        """The rows from ``first`` through ``last``; files of other months are not opened."""
-        in_range = F.col(PARTITION).between(first.replace(day=1), last) & F.col(DAY).between(first, last)
-        return self._scan(table).where(in_range).select(*table.columns)
+        """The rows from ``first`` through ``last``; other months are neither listed nor opened."""
+        months = self.scan(table, lambda month: str(first.replace(day=1)) <= month <= str(last), last)
+        in_range = between_days(PARTITION, first.replace(day=1), last) & between_days(DAY, first, last)
+        return months.where(in_range).select(*table.columns)
 
     def read_months(self, table: Mart | Fact, months: Collection[date]) -> DataFrame:
         """The rows of the months that start on the given days."""
-        return self._scan(table).where(among_days(PARTITION, months)).select(*table.columns)
+        rows = self.scan(table, lambda month: month in map(str, months), month_end(max(months, default=date.min)))
+        return rows.where(among_days(PARTITION, months)).select(*table.columns)
+
+    def scan(self, table: Table, wanted: Callable[[str], bool] = bool, through: date = date.max) -> DataFrame:
+        """The ``wanted`` partitions, with their partition column. The table must be finished ``through`` a day."""
+        entry = self._entry(table)
+        if "folders" not in entry:
+            raise NotPublished(f"{table.name} is not published under {self.root}")
+        unfinished = self.unfinished_from(table)
+        if unfinished <= through and unfinished != date.max:
+            raise NotPublished(f"{table.name} is still being filled from {unfinished} on")
+        stored = Table(table.name, {**table.columns, **({PARTITION: "date"} if table.partition == PARTITION else {})})
+        folders = [files.literal(f"{self.root}/{folder}") for folder in entry["folders"] if wanted(_value_of(folder))]
+        reader = self.spark.read.schema(f"{stored.ddl}, version string").option("basePath", self._home(table))
+        return reader.parquet(*folders).drop("version") if folders else stored.empty(self.spark)
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole content of the table, in place of any earlier content."""
-        self._writer(table, rows).option("partitionOverwriteMode", "static").parquet(self.claim(table), "overwrite")
+        self.write_with(table, lambda folder: _save(table, rows, folder))
+
+    def write_with(self, table: Table, save: Callable[[str], None]) -> None:
+        """Publish what ``save`` writes into the new folder that it is given."""
+        before = self._pointer.entries()
+        self._pointer.switch({table.name: {"folders": self._new_version(table, save), "notes": {}}}, before)
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Publish several tables at once, and withdraw all of them if any fails."""
-        try:
-            for_each(self.spark, lambda table: self.write(table, contents[table]), contents)
-        except Exception:
-            for table in contents:
-                self.withdraw(table)
-            raise
-
-    def create(self, table: Table) -> None:
-        """Put a table into service for updates; it starts without rows unless it has some already."""
-        self._refuse_if_withdrawn(table)
-        if not self.has(table):
-            files.write_text(self.spark, f"{self.claim(table)}/{_COMPLETE}")
+        """Publish several tables, which change over together or not at all."""
+        with self.change() as draft:
+            for_each(self.spark, lambda table: draft.write(table, contents[table]), contents)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, which is created if it doesn't exist."""
-        self._writer(table, rows).parquet(self.claim(table), "append")
-
-    def write_partitions(self, table: Table, rows: DataFrame, column: str) -> None:
-        """Replace only the rows that share a value of ``column`` with ``rows``."""
-        self._overwrite_partitions(table, self._writer(table, rows).partitionBy(column))
-
-    def write_months(self, mart: Mart, rows: DataFrame, even_if_empty: Collection[date] = ()) -> None:
-        """Replace the months that ``rows`` fall in, and those of ``even_if_empty`` in any case.
-
-        The files of all other months stay as they are. The mart is created if it doesn't exist.
-        """
-        folders = {month: f"{self.path(mart)}/{PARTITION}={month}" for month in even_if_empty}
-        outdated = {month for month, folder in folders.items() if files.exists(self.spark, folder)}
-        self._overwrite_partitions(mart, self._writer(mart, rows))
-        emptied = outdated.difference(months_of(rows)) if outdated else ()
-        for month in emptied:
-            mart.empty(self.spark).write.parquet(folders[month], "overwrite")
-
-    def withdraw(self, table: Table) -> None:
-        """Take a table out of the store until it is published again.
-
-        Like dropping a view, this removes the name and destroys no data: the files stay for
-        inspection, and the next publish replaces them.
-        """
-        if self._owns(table):
-            self.set_note(table, _WITHDRAWN, "yes")
-
-    def note_path(self, table: Table, name: str) -> str:
-        """Where a note of the table is kept."""
-        return f"{self.path(table)}/_notes/{name}"
-
-    def note(self, table: Table, name: str) -> str:
-        """The text of a note; empty if it was never set."""
-        return files.read_text(self.spark, self.note_path(table, name))
-
-    def set_note(self, table: Table, name: str, text: str) -> None:
-        """Keep a short text with the table."""
-        files.write_text(self.spark, self.note_path(table, name), text)
-
-    def _owns(self, table: Table) -> bool:
-        return files.exists(self.spark, f"{self.root}/{_OWN_TABLES}/{table.name}")
-
-    def _scan(self, table: Table) -> DataFrame:
-        if not self.has(table):
-            raise NotPublished(f"{table.name} is not published under {self.root}")
-        schema = f"{table.ddl}, {PARTITION} date" if isinstance(table, Mart | Fact) else table.ddl
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    def _refuse_if_withdrawn(self, table: Table) -> None:
-        if self.note(table, _WITHDRAWN):
+        with self._updating(table) as entry:
+            entry["folders"] += self._new_version(table, lambda folder: _save(table, rows, folder))
+
+    def write_partitions(self, table: Table, rows: DataFrame, even_if_empty: Collection[Any] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and those of the values ``even_if_empty`` in any case."""
+        with self._updating(table) as entry:
+            written = self._new_version(table, lambda folder: _save(table, rows, folder))
+            replaced = {*map(_value_of, written), *map(str, even_if_empty)}
+            entry["folders"] = [folder for folder in entry["folders"] if _value_of(folder) not in replaced] + written
+
+    def note(self, table: Table, **notes: Any) -> None:
+        """Keep some JSON values with the table, which starts without rows if it doesn't exist."""
+        with self._updating(table) as entry:
+            entry["notes"] |= notes
+
+    def withdraw(self, *tables: Table) -> None:
+        """Take the tables' address away, for every reader, until they are published in full again."""
+        before = self._pointer.entries()
+        self._pointer.switch({table.name: {"withdrawn": True} for table in tables if table.name in before}, before)
+
+    def refuse_if_withdrawn(self, table: Table) -> None:
+        """Raise :class:`NotPublished` for a withdrawn table, so that no scheduled update brings it back."""
+        if "withdrawn" in self._entry(table):
             raise NotPublished(f"{table.name} is withdrawn; publish it in full before updating it")
 
-    def _overwrite_partitions(self, table: Table, writer: DataFrameWriter) -> None:
-        self._refuse_if_withdrawn(table)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.claim(table), "overwrite")
-        self.create(table)
-
-    @staticmethod
-    def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        """One file per month of a mart; for a fact, Spark splits each month into files of even size."""
-        table.check(rows)
-        if not isinstance(table, Mart | Fact):
-            return rows.select(*table.columns).write
-        dated = rows.select(*table.columns, month_start().alias(PARTITION))
-        is_large = isinstance(table, Fact)
-        by_month = dated.hint("rebalance", PARTITION) if is_large else dated.repartition(_MART_WRITERS, PARTITION)
-        return by_month.sortWithinPartitions(PARTITION, DAY).write.partitionBy(PARTITION)
+    def superseded(self) -> list[str]:
+        """The version folders that no table uses, be they replaced, withdrawn, failed or still being written."""
+        entries = self._pointer.entries().values()
+        used = {"/".join(folder.split("/")[:3]) for entry in entries for folder in entry.get("folders", [])}
+        homes = [f"{_VERSIONS}/{name}" for name in files.names_in(self.spark, f"{self.root}/{_VERSIONS}")]
+        versions = [f"{home}/{name}" for home in homes for name in files.names_in(self.spark, f"{self.root}/{home}")]
+        return [f"{self.root}/{version}" for version in versions if version not in used]
+
+    def _entry(self, table: Table) -> Mapping[str, Any]:
+        return self._pointer.entries().get(table.name, {})
+
+    def _home(self, table: Table) -> str:
+        return f"{self.root}/{_VERSIONS}/{table.name}"
+
+    def _new_version(self, table: Table, save: Callable[[str], None]) -> list[str]:
+        folder = f"{self._home(table)}/version={uuid.uuid4().hex}"
+        save(folder)
+        version = folder.removeprefix(f"{self.root}/")
+        if not table.partition:
+            return [version]
+        return [f"{version}/{name}" for name in files.names_in(self.spark, folder) if name.startswith(table.partition)]
+
+    @contextmanager
+    def _updating(self, table: Table) -> Iterator[dict]:
+        self.refuse_if_withdrawn(table)
+        before = self._pointer.entries()
+        entry = copy.deepcopy(before.get(table.name, {"folders": [], "notes": {}}))
+        yield entry
+        if entry != before.get(table.name):
+            self._pointer.switch({table.name: entry}, before)
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -168,3 +186,18 @@ def days_of(rows: DataFrame) -> list[date]:
 def months_of(rows: DataFrame) -> list[date]:
     """The first days of the months that dated rows fall in, in order."""
     return days_of(rows.select(month_start().alias(DAY)))
+
+
+def _value_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _save(table: Table, rows: DataFrame, folder: str) -> None:
+    """One file per month of a mart; for a fact, Spark splits each month into files of even size."""
+    table.check(rows)
+    rows = rows.select(*table.columns)
+    if table.partition == PARTITION:
+        dated, is_large = rows.withColumn(PARTITION, month_start()), isinstance(table, Fact)
+        by_month = dated.hint("rebalance", PARTITION) if is_large else dated.repartition(_MART_WRITERS, PARTITION)
+        rows = by_month.sortWithinPartitions(PARTITION, DAY)
+    rows.write.parquet(folder, partitionBy=table.partition)

@@ -1,95 +1,49 @@
-"""Changing some rows of a stored mart, in a way that can be interrupted at any point.
+"""Changing some rows of a stored mart. Only the months concerned are read and written anew.
 
-Only the months concerned are rewritten. Their complete new content is saved first, and then copied
-over the old. If a run dies while copying, the next update finishes the copy before it reads the
-mart, so it never builds on a half-changed one.
+``rows`` are used more than once, so they should be held in scratch space. Inside :meth:`Store.change`, an
+update and the record of what it covers are published together, and a stopped one leaves no trace.
 """
 
-import json
-import re
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.columns import DAY, MONTH
-from labtally.functions.calendar import among_days, month_start, months_holding
+from labtally.columns import DAY
+from labtally.functions.calendar import among_days, months_holding
 from labtally.operators.totals import add_up, labels_of, measures_of, stack
 from labtally.sources.schema import Mart
-from labtally.sources.store import Store
+from labtally.sources.store import Store, days_of, months_of
 
-_PENDING = "pending_update"
-_NEW_MONTHS = "pending_rows"
 
+def replace_days(store: Store, mart: Mart, rows: DataFrame, days: Collection[date] | None) -> Collection[date]:
+    """Make ``rows`` the mart's only rows on ``days``, and return the days. One that gets no rows ends up empty.
 
-def replace_days(store: Store, mart: Mart, rows: DataFrame, days: Collection[date]) -> None:
-    """Make ``rows`` the mart's only rows on ``days``. A day that gets none ends up empty."""
-    finish_pending(store, mart)
-    months = months_holding(days)
-    if months:
+    With ``None`` for the days, ``rows`` are a full build, and the days on which it differs are replaced.
+    """
+    if not store.has(mart):
+        store.write(mart, rows)
+        return days_of(rows)
+    if days is None:
+        both = stack(store.read(mart), rows)
+        days = days_of(both.groupBy(*mart.columns).count().where("count = 1"))
+    if months := months_holding(days):
         other_days = store.read_months(mart, months).where(~among_days(DAY, days))
-        rewrite_months(store, mart, stack(other_days, rows), even_if_empty=months)
+        store.write_partitions(mart, stack(other_days, rows.where(among_days(DAY, days))), months)
+    return days
 
 
 def upsert(store: Store, mart: Mart, rows: DataFrame) -> None:
     """Put ``rows`` in place of the stored rows with the same labels, and insert the others."""
-    finish_pending(store, mart)
-    newest = [F.max_by(measure, "is_new").alias(measure) for measure in measures_of(rows)]
-    merged = with_stored_months(rows, store.read(mart)).groupBy(MONTH, *labels_of(rows)).agg(*newest)
-    rewrite_months(store, mart, merged)
-
-
-def add_once(store: Store, mart: Mart, rows: DataFrame, batch_id: str) -> None:
-    """Add the measures of ``rows`` to the mart, unless it already holds a batch of this id."""
-    if not holds_batch(store, mart, batch_id):
-        totals = add_up(with_stored_months(rows, store.read(mart)), [MONTH, *labels_of(rows)])
-        rewrite_months(store, mart, totals, batch_id=batch_id)
-
-
-def with_stored_months(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """``rows`` marked ``is_new``, and the ``stored`` rows of their months, partitioned by ``month_start``.
-
-    ``rows`` are evaluated just once, which matters if they are the output of a stateful stream.
-    """
-    both = stack(stored.withColumn("is_new", F.lit(False)), rows.withColumn("is_new", F.lit(True)))
-    month_changes = F.bool_or("is_new").over(Window.partitionBy(MONTH))
-    return both.withColumn(MONTH, month_start()).withColumn("month_changes", month_changes).where("month_changes")
-
-
-def holds_batch(store: Store, mart: Mart, batch_id: str) -> bool:
-    """Whether the mart holds a batch, once any interrupted update is finished."""
-    finish_pending(store, mart)
-    return bool(store.note(mart, _receipt(batch_id)))
-
-
-def rewrite_months(
-    store: Store, mart: Mart, rows: DataFrame, even_if_empty: Collection[date] = (), batch_id: str | None = None
-) -> None:
-    """:meth:`Store.write_months` for rows that build on the mart's own, with a receipt for their batch.
-
-    The mart must have been read after :func:`finish_pending` or :func:`holds_batch`.
-    """
-    mart.shape(rows).write.parquet(store.note_path(mart, _NEW_MONTHS), "overwrite")
-    pending = {"even_if_empty": [month.isoformat() for month in even_if_empty], "batch_id": batch_id}
-    store.set_note(mart, _PENDING, json.dumps(pending))
-    finish_pending(store, mart)
-
-
-def finish_pending(store: Store, mart: Mart) -> None:
-    """Copy the saved months of the latest update into the mart, unless that has been done."""
-    note = store.note(mart, _PENDING)
-    if not note:
-        return
-    pending = json.loads(note)
-    rows = store.spark.read.schema(mart.ddl).parquet(store.note_path(mart, _NEW_MONTHS))
-    store.write_months(mart, rows, [date.fromisoformat(month) for month in pending["even_if_empty"]])
-    if pending["batch_id"]:
-        store.set_note(mart, _receipt(pending["batch_id"]), "added")
-    store.set_note(mart, _PENDING, "")
+    if months := months_of(rows):
+        stored = store.read_months(mart, months).withColumn("is_new", F.lit(False))
+        newest = [F.max_by(measure, "is_new").alias(measure) for measure in measures_of(rows)]
+        merged = stack(stored, rows.withColumn("is_new", F.lit(True))).groupBy(*labels_of(rows)).agg(*newest)
+        store.write_partitions(mart, mart.shape(merged))
 
 
-def _receipt(batch_id: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", batch_id):
-        raise ValueError(f"a batch id is letters, digits, '_', '.' and '-'; got {batch_id!r}")
-    return f"batches/{batch_id}"
+def add(store: Store, mart: Mart, rows: DataFrame) -> None:
+    """Add the measures of ``rows`` to those of the stored rows with the same labels, and insert the others."""
+    if months := months_of(rows):
+        store.write_partitions(mart, mart.shape(add_up(stack(store.read_months(mart, months), rows), labels_of(rows))))

@@ -1,13 +1,21 @@
 """The source tables. None of them enforces keys: values may be null and rows may repeat."""
 
-from py4j.protocol import Py4JJavaError
-from pyarrow import ArrowException
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
-
-from labtally.columns import CASE, DAY, FLAG, L1, L2, LOCATION, RECEIVED, TAB
-from labtally.sources.files import parquet_columns
-from labtally.sources.schema import Table
+import copy
+from collections.abc import Collection, Mapping
+from datetime import date
+from typing import Self
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from labtally.columns import CASE, DAY, FLAG, L1, L2, LOCATION, PARTITION, RECEIVED, TAB
+from labtally.functions.calendar import WorkCalendar, among_days, between_days, months_holding
+from labtally.rules import FLOOR_RULES
+from labtally.sources.files import is_folder, literal
+from labtally.sources.footers import check_files
+from labtally.sources.schema import Fact, Table
+from labtally.sources.store import Store
 
 _AMOUNT = "decimal(18,2)"
 _UNIT = {L1: "string", L2: "string"}
@@ -76,6 +84,10 @@ TABS = Table("bu_tabs", {TAB: "string", "tab_pos": "int", "tab_label": "string",
 TARGETS = Table(
     "bu_targets", {TAB: "string", "metric": "string", "range_name": "string", "target_value": "decimal(18,4)"}
 )
+HOLIDAYS = Table("holidays", {"holiday_date": "date", "holiday_name": "string"})
+FLAG_CHANGES = Table(
+    "case_flag_changes", {"change_id": "bigint", CASE: "string", FLAG: "string", "loaded_at": "timestamp"}
+)
 
 REVENUE_FEED = _feed(
     "daily_revenue_by_bu", revenue=_AMOUNT, invoice_count="bigint", line_count="bigint", qualifying_units="bigint"
@@ -85,23 +97,72 @@ OTD_FEED = _feed("otd_daily_l2", shipped_case_count="int", on_time_case_count="i
 TAT_FEED = _feed("tat_daily_l2", case_count="int", tat_sum="decimal(18,0)")
 FEEDS = (REVENUE_FEED, SNAPSHOT_REVENUE_FEED, OTD_FEED, TAT_FEED)
 
+LOADED_SHIPMENTS = Fact(SHIPMENTS.name, SHIPMENTS.columns, rules=FLOOR_RULES, sources=(SHIPMENTS,))
+QUARANTINED_SHIPMENTS = Fact(
+    f"{SHIPMENTS.name}_quarantine", {**SHIPMENTS.columns, "outcome": "string"}, rules=FLOOR_RULES, sources=(SHIPMENTS,)
+)
+
 
 class Warehouse:
     """The source tables under one folder, each a Parquet file or folder called ``NAME.parquet``.
 
-    An instance serves one run: it lists a table's files once, and the next instance sees new ones.
+    The folder may also be a store into which the shipments have been loaded. They are then read from there,
+    by month, and the other tables from where the shipments came.
+
+    An instance serves one run: it lists and checks a table's files once, and the next instance sees new ones.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        store = Store(spark, data_dir)
+        origin = store.notes(LOADED_SHIPMENTS).get("origin")
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
-        self._tables: dict[Table, DataFrame] = {}
+        self.data_dir = origin or store.root
+        self._places: dict[Table, str | Store | None] = {SHIPMENTS: store} if origin else {}
+        self._scans: dict[Table, DataFrame] = {}
+        self._stamps: dict[Table, dict[str, str]] = {}
+        self._dates: dict[str, Column] = {}
+
+    def reading(self, places: Mapping[Table, str | Store | None]) -> Self:
+        """A new view with some tables at other paths, the shipments in a store, or ``None`` for no rows."""
+        view = copy.copy(self)
+        view._places, view._scans, view._stamps = {**self._places, **places}, {}, {}
+        return view
+
+    def during(self, first: date, last: date) -> Self:
+        """A view in which tables with a ``report_date`` hold only that range, and open only its months."""
+        return self._dated(between_days(DAY, first, last), between_days(PARTITION, first.replace(day=1), last))
+
+    def on_days(self, days: Collection[date] | None) -> Self:
+        """Like :meth:`during`, for single days; ``None`` stands for all."""
+        return self if days is None else self._dated(among_days(DAY, days), among_days(PARTITION, months_holding(days)))
 
     def read(self, table: Table) -> DataFrame:
-        """A source table under its declared schema."""
-        if table not in self._tables:
-            self._tables[table] = read_checked(self.spark, table, f"{self.data_dir}/{table.name}.parquet")
-        return self._tables[table]
+        """A source table under its declared schema. A file that lacks a column or mistypes it fails the read."""
+        rows = self._scan(table)
+        for column, condition in self._dates.items():
+            rows = rows.where(condition) if column in rows.columns else rows
+        return rows.select(*table.columns)
+
+    def files(self, table: Table) -> dict[str, str]:
+        """The files that :meth:`read` sees, each with its size and time of writing. None of them is opened."""
+        if table not in self._stamps:
+            paths = [literal(unquote(uri)) for uri in self._scan(table).inputFiles()]
+            stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
+            listing = self.spark.read.format("binaryFile").load(paths).select("path", stamp).collect() if paths else []
+            self._stamps[table] = dict(listing)
+        return self._stamps[table]
+
+    def read_files(self, table: Table, paths: Collection[str]) -> DataFrame:
+        """The rows in some of a table's :meth:`files`."""
+        reader, place = self.spark.read.schema(table.ddl), self._place(table)
+        if isinstance(place, str) and is_folder(self.spark, place):
+            reader = reader.option("basePath", place)
+        return reader.parquet(*map(literal, paths)).select(*table.columns) if paths else table.empty(self.spark)
+
+    def calendar(self) -> WorkCalendar:
+        """The working days by the table of holidays, of which there is at most one per calendar day."""
+        days = self.read(HOLIDAYS).select("holiday_date").dropna().distinct().collect()
+        return WorkCalendar(frozenset(day for (day,) in days))
 
     @property
     def shipments(self) -> DataFrame:
@@ -123,6 +184,11 @@ class Warehouse:
         """The case master; it grows as fast as the facts."""
         return self.read(CASES)
 
+    @property
+    def flag_changes(self) -> DataFrame:
+        """Corrections of the analog/digital flag, which the case master doesn't reflect."""
+        return self.read(FLAG_CHANGES)
+
     @property
     def accounts(self) -> DataFrame:
         """The account master; a change of segment adds a row."""
@@ -163,25 +229,23 @@ class Warehouse:
         """The nightly turnaround snapshot, with all market segments."""
         return self.read(TAT_FEED)
 
-
-def read_checked(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """Read Parquet under a declared schema, once :func:`check_files` has passed it."""
-    check_files(spark, table, path)
-    return spark.read.schema(table.ddl).parquet(path)
-
-
-def check_files(spark: SparkSession, table: Table, path: str) -> None:
-    """Fail on a missing or mistyped column.
-
-    Spark alone would fill a missing column with nulls, and the marts would quietly count nothing.
-    """
-    if not _first_file_fits(spark, table, path):
-        table.check(spark.read.parquet(path))
-
-
-def _first_file_fits(spark: SparkSession, table: Table, path: str) -> bool:
-    """A glance that spares most reads a second listing and a job. In any doubt, Spark's view decides."""
-    try:
-        return table.columns.items() <= parquet_columns(spark, path).items()
-    except (Py4JJavaError, PySparkException, ArrowException):
-        return False
+    def _place(self, table: Table) -> str | Store | None:
+        return self._places.get(table, f"{self.data_dir}/{table.name}.parquet")
+
+    def _scan(self, table: Table) -> DataFrame:
+        if table not in self._scans:
+            match self._place(table):
+                case Store() as store:
+                    rows = store.scan(LOADED_SHIPMENTS).unionByName(store.scan(QUARANTINED_SHIPMENTS).drop("outcome"))
+                case None:
+                    rows = table.empty(self.spark)
+                case path:
+                    rows = self.spark.read.schema(table.ddl).parquet(path)
+                    check_files(self.spark, table, rows.inputFiles())
+            self._scans.setdefault(table, rows)
+        return self._scans[table]
+
+    def _dated(self, days: Column, months: Column) -> Self:
+        view = copy.copy(self)
+        view._dates = {DAY: days, PARTITION: months}
+        return view

@@ -19,14 +19,15 @@ from labtally.operators.metrics import RATIO_CARDS, as_cards, judge
 from labtally.operators.ranges import LIVE_RANGES, in_any_window, window_totals
 from labtally.operators.totals import add_up, stack
 from labtally.plans.marts.operations import OTD_MART
-from labtally.rules import DEFAULT_AS_OF, STANDARD_RULES, Rules
+from labtally.rules import DEFAULT_AS_OF, SCORECARD_RULES, STANDARD_RULES, Rules
 from labtally.sources.schema import Mart, Table
+from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
 from labtally.sources.updates import upsert
 from labtally.sources.warehouse import SHIPMENTS, Warehouse
-from labtally.streaming.runner import prepare_mart, read_landing, replay, start
+from labtally.streaming.runner import Feed, Landing, replay
 
-LIVE_OTD = Mart("live_otd_daily", OTD_MART.columns)
+LIVE_OTD = Mart("live_otd_daily", OTD_MART.columns, rules=SCORECARD_RULES)
 LIVE_CARDS = Table(
     "live_cards",
     {
@@ -38,6 +39,8 @@ LIVE_CARDS = Table(
         "status": "string",
         "as_of": "date",
     },
+    partition="as_of",
+    rules=SCORECARD_RULES,
 )
 
 _CARD_COUNTS = ("otd_shipped", "otd_on_time", "tat_cases", "remake_shipped", "lab_faults")
@@ -56,13 +59,14 @@ def follow_otd(
     store: Store, warehouse: Warehouse, *, landing: str, every: str | None = None, rules: Rules = STANDARD_RULES
 ) -> StreamingQuery:
     """Keep a daily OTD mart current from the shipments that arrive in ``landing``."""
-    arriving = read_landing(store.spark, SHIPMENTS, landing).where(is_delivery())
-    sightings = first_sightings(counted_shipments(arriving, warehouse.accounts, rules), OTD_MART.measures)
+    arriving = Landing(store.spark, SHIPMENTS, landing)
+    deliveries = counted_shipments(arriving.rows().where(is_delivery()), warehouse.accounts, rules)
+    daily = OTD_MART.from_totals(add_up(first_sightings(deliveries, OTD_MART.measures), DAY_UNIT))
 
-    def write_changed(daily: DataFrame, _batch_id: int) -> None:
-        upsert(store, LIVE_OTD, OTD_MART.from_totals(daily))
+    def write_changed(draft: Store, changed: DataFrame, scratch: Scratch) -> None:
+        upsert(draft, LIVE_OTD, scratch.hold(changed))
 
-    return start(add_up(sightings, DAY_UNIT), "update", write_changed, prepare_mart(store, LIVE_OTD), every)
+    return Feed(store, LIVE_OTD, arriving, rules).start(daily, "update", write_changed, every)
 
 
 def follow_cards(
@@ -78,23 +82,23 @@ def follow_cards(
 
     Only that week's shipments enter the state. Each as-of date has its own cards and progress.
     """
-    arriving = read_landing(store.spark, SHIPMENTS, landing).where(in_any_window(as_of, LIVE_RANGES))
-    shipments = counted_shipments(arriving, warehouse.accounts, rules)
+    arriving = Landing(store.spark, SHIPMENTS, landing)
+    shipments = counted_shipments(arriving.rows().where(in_any_window(as_of, LIVE_RANGES)), warehouse.accounts, rules)
     turnaround = shipments.where(is_timed()).select(*DAY_UNIT, F.col("tat_business_days").alias("tat_sum"))
     week = add_up(stack(first_sightings(shipments, _CARD_COUNTS), turnaround), [DAY, L2])
 
-    def write_cards(daily: DataFrame, _batch_id: int) -> None:
+    def write_cards(draft: Store, daily: DataFrame, _scratch: Scratch) -> None:
         totals = window_totals([daily], warehouse.tabs, as_of, LIVE_RANGES, rules.calendar)
         cards = judge(as_cards(totals, [TAB, "range_name"], RATIO_CARDS), warehouse.targets)
-        store.write_partitions(LIVE_CARDS, cards.withColumn("as_of", F.lit(as_of)), "as_of")
+        draft.write_partitions(LIVE_CARDS, cards.withColumn("as_of", F.lit(as_of)))
 
-    return start(week, "complete", write_cards, prepare_mart(store, LIVE_CARDS, f"stream-{as_of}"), every)
+    return Feed(store, LIVE_CARDS, arriving, rules, f"stream-{as_of}").start(week, "complete", write_cards, every)
 
 
 def stream_otd_daily(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Replay all shipments through :func:`follow_otd`, with restarts; return the mart that it leaves."""
     store, warehouse = Store(spark), Warehouse(spark, data_dir)
-    replay(warehouse.shipments, partial(follow_otd, store, warehouse, rules=rules))
+    replay(warehouse, SHIPMENTS, partial(follow_otd, store, warehouse, rules=rules))
     return store.read(LIVE_OTD)
 
 
@@ -103,5 +107,5 @@ def stream_live_scorecard(
 ) -> DataFrame:
     """Replay all shipments through :func:`follow_cards`, with restarts; return the cards that it leaves."""
     store, warehouse = Store(spark), Warehouse(spark, data_dir)
-    replay(warehouse.shipments, partial(follow_cards, store, warehouse, as_of=as_of, rules=rules))
+    replay(warehouse, SHIPMENTS, partial(follow_cards, store, warehouse, as_of=as_of, rules=rules))
     return store.read(LIVE_CARDS).drop("as_of")

@@ -2,103 +2,113 @@
 
 This drift is why the longer ranges stop their ratios at the last business day.
 
-A case-day enters a count in the hour of its earliest qualifying load. Batches can come in any order,
-so a later batch may move that hour back. The state therefore keeps each case-day's distinct load
-hours with the batch that brought them: one entry for most, and no more for any number of rows in the
-same hour and batch. A batch turns into moves, -1 at a case-day's old hour and +1 at its new one, and
-those are applied to the stored trace.
+A case-day enters a count in the hour of its earliest qualifying load. Batches can come in any order, so a
+later batch may move that hour back. The stream therefore stores two hours for each case-day: its earliest
+load and its earliest on-time load. A batch turns into moves, -1 at a case-day's old hour and +1 at its new
+one, and those are applied to the months of the trace that it touches.
 """
 
+from collections import Counter
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labtally.columns import CASE_DAY, DAY, MONTH
-from labtally.functions.calendar import utc_hour
+from labtally.columns import CASE, CASE_DAY, DAY, DAY_UNIT_TYPES
+from labtally.functions.calendar import among_days, months_holding, utc_hour
 from labtally.functions.numbers import ratio
 from labtally.operators.case_days import counted_shipments, is_delivery
-from labtally.operators.totals import add_up
-from labtally.rules import STANDARD_RULES, Rules
-from labtally.sources.schema import Mart
-from labtally.sources.store import Store
-from labtally.sources.updates import holds_batch, rewrite_months, with_stored_months
+from labtally.operators.joins import screened
+from labtally.operators.totals import add_up, stack
+from labtally.rules import SCORECARD_RULES, STANDARD_RULES, Rules
+from labtally.session import together
+from labtally.sources.schema import Fact, Mart
+from labtally.sources.scratch import Scratch
+from labtally.sources.store import Store, days_of
 from labtally.sources.warehouse import SHIPMENTS, Warehouse
-from labtally.streaming.runner import prepare_mart, read_landing, replay, start
+from labtally.streaming.runner import Feed, Landing, replay
 
 HOUR = "load_hour"
 
 OTD_TRACE = Mart(
     "live_otd_trace",
     {DAY: "date", HOUR: "timestamp", "shipped_so_far": "bigint", "on_time_so_far": "bigint", "otd_so_far": "double"},
+    rules=SCORECARD_RULES,
 )
+FIRST_LOADS = Fact(
+    "live_otd_first_loads", {**DAY_UNIT_TYPES, CASE: "string", "shipped": "timestamp", "on_time": "timestamp"}
+)
+# A batch appends the hours that it changes. After so many appends, a month is folded to one row per case-day.
+APPENDS_PER_FOLD = 16
+
+_COUNTS = ("shipped", "on_time")
 
 
 def follow_intraday_otd(
     store: Store, warehouse: Warehouse, *, landing: str, every: str | None = None, rules: Rules = STANDARD_RULES
 ) -> StreamingQuery:
-    """Keep the whole lab's hourly on-time trace current from the shipments that arrive in ``landing``.
-
-    A batch's start time serves only as its label; Spark keeps it when it repeats the batch.
-    """
-    arriving = read_landing(store.spark, SHIPMENTS, landing).where(is_delivery())
-    load = F.struct(utc_hour("loaded_at").alias(HOUR), "is_on_time_delivery", "batch")
-    moves = (
-        counted_shipments(arriving, warehouse.accounts, rules)
-        .withColumn("batch", F.current_timestamp())
-        .groupBy(*CASE_DAY)
-        .agg(F.collect_set(load).alias("loads"))
-        .withColumn("batch", F.current_timestamp())
-        .select(DAY, F.inline(_moves(F.col("loads"), F.col("batch"))))
-        .where(F.isnotnull(HOUR))
-    )
-    return start(moves, "update", partial(_apply_moves, store), prepare_mart(store, OTD_TRACE), every)
+    """Keep the whole lab's hourly on-time trace current from the shipments that arrive in ``landing``."""
+    arriving = Landing(store.spark, SHIPMENTS, landing)
+    feed = Feed(store, OTD_TRACE, arriving, rules)
+    store.note(FIRST_LOADS)
+    deliveries = counted_shipments(arriving.rows().where(is_delivery()), warehouse.accounts, rules)
+    return feed.start(deliveries.select(*CASE_DAY, "is_on_time_delivery", "loaded_at"), "append", _add_batch, every)
 
 
 def stream_intraday_otd(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Replay all shipments through :func:`follow_intraday_otd`, with restarts; return the trace it leaves."""
     store, warehouse = Store(spark), Warehouse(spark, data_dir)
-    replay(warehouse.shipments, partial(follow_intraday_otd, store, warehouse, rules=rules))
+    replay(warehouse, SHIPMENTS, partial(follow_intraday_otd, store, warehouse, rules=rules))
     return store.read(OTD_TRACE)
 
 
-def _moves(loads: Column, batch: Column) -> Column:
-    """The moves that a batch makes for a case-day. A move of 0 gives every load hour a row in the trace."""
+def _add_batch(store: Store, deliveries: DataFrame, scratch: Scratch) -> None:
+    hour = utc_hour("loaded_at")
+    loads = deliveries.select(*CASE_DAY, hour, F.when(F.col("is_on_time_delivery"), hour)).toDF(*FIRST_LOADS.columns)
+    hours = scratch.hold(loads.select(DAY, F.col("shipped").alias(HOUR)).distinct())
+    if not (days := days_of(hours)):
+        return
+    months = months_holding(days)
+    known, _ = screened(store.read_months(FIRST_LOADS, months).where(among_days(DAY, days)), loads, CASE_DAY)
+    both = _earliest(stack(known.withColumns({f"old_{count}": F.col(count) for count in _COUNTS}), loads))
+    moved = scratch.hold(both.where("NOT (shipped <=> old_shipped AND on_time <=> old_on_time)"))
 
-    def move(hour: Column, shipped: int = 0, on_time: int = 0) -> Column:
-        return F.struct(hour.alias(HOUR), F.lit(shipped).alias("shipped"), F.lit(on_time).alias("on_time"))
+    trace = _accumulated(stack(_hourly(store.read_months(OTD_TRACE, months)), _moves(moved), hours))
+    together(store.spark, lambda: store.write_partitions(OTD_TRACE, trace), lambda: _remember(store, moved, months))
 
-    def entries(known: Column, sign: int) -> list[Column]:
-        punctual = F.filter(known, lambda load: load["is_on_time_delivery"])
-        return [move(F.array_min(known[HOUR]), shipped=sign), move(F.array_min(punctual[HOUR]), on_time=sign)]
 
-    earlier = F.filter(loads, lambda load: load["batch"] != batch)
-    every_hour = F.transform(loads, lambda load: move(load[HOUR]))
-    return F.concat(F.array(*entries(earlier, -1), *entries(loads, 1)), every_hour)
+def _remember(store: Store, moved: DataFrame, months: Collection[date]) -> None:
+    store.append(FIRST_LOADS, moved)
+    appends = Counter(store.partitions(FIRST_LOADS))
+    if crowded := [month for month in months if appends[str(month)] > APPENDS_PER_FOLD]:
+        store.write_partitions(FIRST_LOADS, _earliest(store.read_months(FIRST_LOADS, crowded)))
 
 
-def _apply_moves(store: Store, moves: DataFrame, batch_id: int) -> None:
-    """A repeated batch leaves the trace alone, but it still has to run for the state to advance."""
-    if holds_batch(store, OTD_TRACE, str(batch_id)):
-        moves.write.format("noop").save(mode="overwrite")
-        return
-    additions = with_stored_months(add_up(moves, [DAY, HOUR]), _hourly(store.read(OTD_TRACE)))
-    rewrite_months(store, OTD_TRACE, _accumulated(additions), batch_id=str(batch_id))
+def _earliest(loads: DataFrame) -> DataFrame:
+    return loads.groupBy(*CASE_DAY).agg(*(F.min(hour).alias(hour) for hour in loads.drop(*CASE_DAY).columns))
+
+
+def _moves(moved: DataFrame) -> DataFrame:
+    def move(hour: str, shipped: int = 0, on_time: int = 0) -> Column:
+        return F.struct(F.col(hour).alias(HOUR), F.lit(shipped).alias("shipped"), F.lit(on_time).alias("on_time"))
+
+    leaving = move("old_shipped", shipped=-1), move("old_on_time", on_time=-1)
+    entering = move("shipped", shipped=1), move("on_time", on_time=1)
+    return moved.select(DAY, F.inline(F.array(*leaving, *entering))).where(F.isnotnull(HOUR))
 
 
 def _hourly(trace: DataFrame) -> DataFrame:
     """What each hour of a trace added to the counts."""
     by_hour = Window.partitionBy(DAY).orderBy(HOUR)
-    added = [
-        (F.col(f"{count}_so_far") - F.lag(f"{count}_so_far", default=0).over(by_hour)).alias(count)
-        for count in ("shipped", "on_time")
-    ]
-    return trace.select(DAY, HOUR, *added)
+    added = [F.col(f"{count}_so_far") - F.lag(f"{count}_so_far", default=0).over(by_hour) for count in _COUNTS]
+    return trace.select(DAY, HOUR, *added).toDF(DAY, HOUR, *_COUNTS)
 
 
 def _accumulated(additions: DataFrame) -> DataFrame:
-    by_hour = Window.partitionBy(MONTH, DAY).orderBy(HOUR)
-    shipped, on_time = F.sum("shipped").over(by_hour), F.sum("on_time").over(by_hour)
-    trace = add_up(additions, [MONTH, DAY, HOUR]).select(DAY, HOUR, shipped, on_time, ratio(on_time, shipped))
+    by_hour = Window.partitionBy(DAY).orderBy(HOUR)
+    shipped, on_time = (F.sum(F.zeroifnull(count)).over(by_hour) for count in _COUNTS)
+    trace = add_up(additions, [DAY, HOUR]).select(DAY, HOUR, shipped, on_time, ratio(on_time, shipped))
     return trace.toDF(*OTD_TRACE.columns)

@@ -5,23 +5,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from labtally.columns import CASE, DAY, DAY_UNIT
-from labtally.operators.case_master import case_flags
+from labtally.columns import CASE, DAY_UNIT
+from labtally.operators.case_master import case_flags, with_case_details
 from labtally.operators.catalog import attributed_lines
-from labtally.operators.joins import narrowed_to
+from labtally.operators.invoices import AMOUNT, invoiced
+from labtally.operators.joins import bucket_count, narrowed_to
 from labtally.operators.totals import add_up
-from labtally.plans.marts.analog_digital import SPLIT_REVENUE_MART, flagged_invoices, split_revenue
+from labtally.plans.marts.analog_digital import SPLIT_REVENUE_MART, split_revenue
 from labtally.plans.marts.bookings import BOOKINGS_MART
-from labtally.rules import STANDARD_RULES, Rules
+from labtally.rules import FLAG_RULES, FLOOR_RULES, STANDARD_RULES, Rules
 from labtally.sources.schema import Mart
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
-from labtally.sources.updates import add_once, upsert
+from labtally.sources.updates import add, upsert
 from labtally.sources.warehouse import BOOKING_LINES, INVOICE_LINES, Warehouse
-from labtally.streaming.runner import prepare_mart, read_landing, replay, start
+from labtally.streaming.runner import Feed, Landing, replay
 
-LIVE_BOOKINGS = Mart("live_bookings_daily", {**BOOKINGS_MART.columns, "line_count": "bigint"})
-LIVE_REVENUE = Mart("live_revenue_l2ad", SPLIT_REVENUE_MART.columns)
+LIVE_BOOKINGS = Mart("live_bookings_daily", {**BOOKINGS_MART.columns, "line_count": "bigint"}, rules=FLOOR_RULES)
+LIVE_REVENUE = Mart("live_revenue_l2ad", SPLIT_REVENUE_MART.columns, rules=FLAG_RULES)
 
 
 def follow_bookings(
@@ -31,12 +32,13 @@ def follow_bookings(
 
     The state holds one running total per day and unit, and each batch stores the changed ones.
     """
-    lines = attributed_lines(read_landing(store.spark, BOOKING_LINES, landing), warehouse.products, rules)
+    arriving = Landing(store.spark, BOOKING_LINES, landing)
+    daily = add_up(attributed_lines(arriving.rows(), warehouse.products, rules), DAY_UNIT)
 
-    def write_changed(daily: DataFrame, _batch_id: int) -> None:
-        upsert(store, LIVE_BOOKINGS, daily)
+    def write_changed(draft: Store, changed: DataFrame, scratch: Scratch) -> None:
+        upsert(draft, LIVE_BOOKINGS, scratch.hold(changed))
 
-    return start(add_up(lines, DAY_UNIT), "update", write_changed, prepare_mart(store, LIVE_BOOKINGS), every)
+    return Feed(store, LIVE_BOOKINGS, arriving, rules).start(daily, "update", write_changed, every)
 
 
 def follow_revenue(
@@ -44,30 +46,33 @@ def follow_revenue(
 ) -> StreamingQuery:
     """Keep daily revenue by unit and flag current from the invoice lines that arrive in ``landing``.
 
-    The case master is too large to broadcast, and a streaming join would send all lines of a
-    standing case to one task. So each batch is added up per case first, joined like the batch mart,
-    and added to the stored totals exactly once under its batch number.
+    The case master is too large to broadcast, and a streaming join would send all lines of a standing case
+    to one task. So the master is cut down once, at the start, to its flags in buckets by case. Each batch
+    is added up per case, shuffled to those buckets, and added to the stored totals.
     """
+    arriving = Landing(store.spark, INVOICE_LINES, landing)
+    feed = Feed(store, LIVE_REVENUE, arriving, rules)
+    flags = case_flags(warehouse.cases, rules)
+    flags = Scratch(store.spark, "case-flags").hold_bucketed(flags, CASE, bucket_count(warehouse.cases.select(CASE)))
 
-    def add_batch(lines: DataFrame, batch_id: int) -> None:
-        flags = case_flags(narrowed_to(warehouse.cases, lines, CASE), rules)
-        with Scratch(store.spark, "revenue-batch") as scratch:
-            daily = scratch.hold(split_revenue(flagged_invoices(lines, flags, DAY), rules))
-            add_once(store, LIVE_REVENUE, daily, str(batch_id))
+    def add_batch(draft: Store, lines: DataFrame, scratch: Scratch) -> None:
+        per_case = scratch.hold(invoiced(lines, *DAY_UNIT, CASE))
+        flagged = with_case_details(per_case, narrowed_to(flags, per_case, CASE))
+        add(draft, LIVE_REVENUE, scratch.hold(split_revenue(flagged, rules)))
 
-    lines = read_landing(store.spark, INVOICE_LINES, landing)
-    return start(lines, "append", add_batch, prepare_mart(store, LIVE_REVENUE), every)
+    lines = arriving.rows().where(rules.reported()).select(*DAY_UNIT, CASE, AMOUNT)
+    return feed.start(lines, "append", add_batch, every)
 
 
 def stream_bookings_daily(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Replay all booking lines through :func:`follow_bookings`, with restarts; return the mart that it leaves."""
     store, warehouse = Store(spark), Warehouse(spark, data_dir)
-    replay(warehouse.booking_lines, partial(follow_bookings, store, warehouse, rules=rules))
+    replay(warehouse, BOOKING_LINES, partial(follow_bookings, store, warehouse, rules=rules))
     return store.read(LIVE_BOOKINGS)
 
 
 def stream_revenue_l2ad(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Replay all invoice lines through :func:`follow_revenue`, with restarts; return the mart that it leaves."""
     store, warehouse = Store(spark), Warehouse(spark, data_dir)
-    replay(warehouse.invoice_lines, partial(follow_revenue, store, warehouse, rules=rules))
+    replay(warehouse, INVOICE_LINES, partial(follow_revenue, store, warehouse, rules=rules))
     return store.read(LIVE_REVENUE)

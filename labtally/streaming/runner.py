@@ -1,22 +1,27 @@
-"""Starting a stream on a landing folder, and replaying a table's history through one.
+"""Running a stream from a landing folder into a store, and replaying a table's history through one.
 
 No stream has a watermark: rows can arrive more than a year late, and all of them count.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from labtally.rules import Rules
 from labtally.session import default_settings, runs_locally
-from labtally.sources.files import parquet_columns
-from labtally.sources.load_marks import loaded_before, loaded_since
+from labtally.sources.deliveries import Deliveries, loaded_before
+from labtally.sources.footers import check_files
+from labtally.sources.provenance import require_rules
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
-from labtally.sources.warehouse import check_files
+from labtally.sources.warehouse import Warehouse
 
 REPLAY_CUTOFFS = (datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 6, 9, 12, tzinfo=UTC))
 
@@ -24,59 +29,87 @@ _FILES_PER_BATCH = 10_000
 _LEAST_STATE_PARTITIONS = 200
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+BatchWriter = Callable[[Store, DataFrame, Scratch], None]
 
-def read_landing(spark: SparkSession, source: Table, landing: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream under the table's declared schema."""
-    if parquet_columns(spark, landing):
-        check_files(spark, source, landing)
-    return spark.readStream.schema(source.ddl).option("maxFilesPerTrigger", _FILES_PER_BATCH).parquet(landing)
 
+class Landing:
+    """A folder in which Parquet files of a ``source`` table arrive."""
 
-def start(
-    rows: DataFrame,
-    output_mode: str,
-    write_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Start or resume a stream that runs at intervals such as "1 minute", or else until caught up.
+    def __init__(self, spark: SparkSession, source: Table, folder: str):
+        self._spark, self._source, self._folder = spark, source, folder
+        self._checked: set[str] = set()
+        self.check_new_files()
 
-    Spark repeats the latest batch after a failure, so ``write_batch`` must be idempotent. Unless
-    the session says otherwise, state is kept off the heap in RocksDB, in one partition per core.
-    That number can't be changed later, so it has a floor on a cluster, which may still be growing.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(cores if runs_locally(spark) else max(cores, _LEAST_STATE_PARTITIONS)),
-    }
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with default_settings(spark, defaults):
-        return writer.start(checkpointLocation=checkpoint)
-
-
-def prepare_mart(store: Store, mart: Table, stream: str = "stream") -> str:
-    """Create a mart that a stream is to fill, if need be, and return the stream's checkpoint folder.
-
-    The folder is one of the mart's notes, so the stream's progress lasts as long as the mart's rows.
+    def rows(self) -> DataFrame:
+        """The arriving rows, as a stream under the table's declared schema."""
+        reader = self._spark.readStream.schema(self._source.ddl).option("maxFilesPerTrigger", _FILES_PER_BATCH)
+        return reader.parquet(self._folder)
+
+    def check_new_files(self) -> None:
+        """Check the schema of every file that has arrived since the last call, and so of all in the current batch."""
+        present = set(self._spark.read.schema(self._source.ddl).parquet(self._folder).inputFiles())
+        check_files(self._spark, self._source, sorted(present - self._checked))
+        self._checked = present
+
+
+class Feed:
+    """The way of a stream into one ``table`` of a store. A table can have several, told apart by ``name``.
+
+    The table's notes hold its rules, the place of the stream's checkpoint and the last batch stored. A
+    restart under other rules is refused, and a batch that Spark repeats after a failure counts once.
     """
-    store.create(mart)
-    return store.note_path(mart, stream)
+
+    def __init__(self, store: Store, table: Table, landing: Landing, rules: Rules, name: str = "stream"):
+        self._store, self._table, self._landing, self._name = store, table, landing, name
+        with store.change() as draft:
+            require_rules(draft, [table], rules)
+            progress = draft.notes(table).get(name, {"checkpoint": f"streams/{uuid.uuid4().hex}", "last_batch": -1})
+            draft.note(table, rules=rules.settings(table.rules), **{name: progress})
+        self._checkpoint = f"{store.root}/{progress['checkpoint']}"
+
+    def start(self, rows: DataFrame, output_mode: str, write: BatchWriter, every: str | None) -> StreamingQuery:
+        """Start or resume the stream. It runs at intervals such as "1 minute", or else until caught up.
+
+        Unless the session says otherwise, state is kept off the heap in RocksDB, in one partition per core.
+        That number can't be changed later, so it has a floor on a cluster, which may still be growing.
+        """
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        defaults = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.shuffle.partitions": str(cores if runs_locally(spark) else max(cores, _LEAST_STATE_PARTITIONS)),
+        }
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = rows.writeStream.outputMode(output_mode).trigger(**trigger)
+        with default_settings(spark, defaults):
+            return writer.foreachBatch(partial(self._store_batch, write)).start(checkpointLocation=self._checkpoint)
+
+    def _store_batch(self, write: BatchWriter, batch: DataFrame, batch_id: int) -> None:
+        """A repeated batch leaves the store alone, but it still has to run for the stream's state to advance."""
+        self._landing.check_new_files()
+        with self._store.change() as draft, Scratch(self._store.spark, "batch") as scratch:
+            draft.refuse_if_withdrawn(self._table)
+            progress = draft.notes(self._table)[self._name]
+            if batch_id > progress["last_batch"]:
+                write(draft, batch, scratch)
+                draft.note(self._table, **{self._name: progress | {"last_batch": batch_id}})
+            else:
+                batch.write.format("noop").save(mode="overwrite")
 
 
 def replay(
-    history: DataFrame, follow: Callable[..., StreamingQuery], cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+    warehouse: Warehouse,
+    source: Table,
+    follow: Callable[..., StreamingQuery],
+    cutoffs: Sequence[datetime] = REPLAY_CUTOFFS,
 ) -> None:
     """Deliver every row of a table to a stream, in the periods between ``cutoffs`` in which it was loaded.
 
     ``follow(landing=...)`` starts the stream. It catches up and stops after each delivery, and for
     the next one it resumes from its saved progress.
     """
-    with Scratch(history.sparkSession, "replay") as scratch:
-        landing = scratch.new_path()
-        for since, until in pairwise([None, *sorted(cutoffs), None]):
-            delivery = loaded_since(history, since) if since else history
-            (loaded_before(delivery, until) if until else delivery).write.parquet(landing, "append")
-            follow(landing=landing).awaitTermination()
+    with Scratch(warehouse.spark, "replay") as scratch:
+        loads = Deliveries(warehouse, scratch, source)
+        for delivered, due in pairwise([F.lit(False), *map(loaded_before, sorted(cutoffs)), F.lit(True)]):
+            loads.deliver(due & ~delivered)
+            follow(landing=loads.folders[source]).awaitTermination()

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from labtally.session import build_session
 from labtally.sources.store import Store
@@ -17,7 +17,10 @@ pytest.register_assert_rewrite("tests.results")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """Tuned for many plans over few rows, where compiling code takes longer than running it."""
+    """Tuned for many plans over few rows, where compiling code takes longer than running it.
+
+    Unions keep Spark's default, which a caller's own session will have.
+    """
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "4g",
@@ -25,6 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.unionOutputPartitioning": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -44,6 +48,12 @@ def sources(tmp_path_factory) -> Callable[..., str]:
     return lambda **rows: write_tables(tmp_path_factory.mktemp("sources"), **rows)
 
 
+@pytest.fixture(scope="session")
+def run(spark, sources) -> Callable[..., DataFrame]:
+    """Run a report on source tables that hold only the given rows."""
+    return lambda report, **rows: report(spark, sources(**rows))
+
+
 @pytest.fixture(scope="session")
 def messy_sources(sources) -> str:
     return sources(**messy_tables(seed=7))

@@ -11,11 +11,19 @@ def crash_at(owner: object, method: str, when: Callable[..., bool] = lambda *arg
     """Expect the block to fail, at the first call of ``method`` whose arguments satisfy ``when``."""
     original = getattr(owner, method)
 
-    def crashing(*arguments):
+    def crashing(*arguments, **options):
         if when(*arguments):
             raise RuntimeError("staged crash")
-        return original(*arguments)
+        return original(*arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
         patch.setattr(owner, method, crashing)
         yield
+
+
+@contextmanager
+def crash_after(owner: object, method: str) -> Iterator[None]:
+    """Expect the block to fail right after the first call of ``method`` has done its work."""
+    original = getattr(owner, method)
+    with crash_at(owner, method, lambda *arguments: original(*arguments) or True):
+        yield

@@ -151,4 +151,14 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "snapshot_revenue_feed": feed(revenue=_MONEY),
         "otd_feed": feed(shipped_case_count=[*counts, -1], on_time_case_count=counts),
         "tat_feed": feed(case_count=counts, tat_sum=[*counts, -7]),
+        "holidays": rows(8, lambda: dict(holiday_date=pick(_DAYS), holiday_name=pick([None, "Founders' Day"]))),
+        "flag_changes": rows(
+            25,
+            lambda: dict(
+                change_id=random.getrandbits(40),
+                case=key("C", 45),
+                flag=sloppy(["Digital", "Analog"]),
+                loaded_at=loaded_at(),
+            ),
+        ),
     }

@@ -1,11 +1,17 @@
 """Looking at results: as plain values, against each other, and against their SQL definitions."""
 
 import math
+import re
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
@@ -50,6 +56,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """The rows are the ``expected`` ones in any order, with numbers equal to nine places."""
+
+    def plain(row: tuple) -> tuple:
+        return tuple(round(float(value), 9) if isinstance(value, float | Decimal) else value for value in row)
+
+    assert Counter(map(plain, frame.collect())) == Counter(map(plain, expected))
+
+
 def data_files(folder: str | Path) -> dict[str, int]:
     """The Parquet files below a folder, with the time at which each was written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
@@ -61,6 +76,25 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """Gather the plan of every DataFrame that is written within the block."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, frame: DataFrame) -> None:
+        plans.append(plan_of(frame))
+        make_writer(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording)
+        yield plans
+
+
+def scans(plan: str, table: str) -> list[str]:
+    """The nodes of a plan that read a source table or a stored one."""
+    return [node for node in plan.split("\n\n") if re.search(rf"Location.*/{table}(\.parquet|/version=)", node)]
+
+
 def _ordered(rows) -> list[tuple]:
     def sort_key(row: tuple) -> list:
         exact_first = sorted(row, key=lambda value: isinstance(value, float))

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,8 +12,11 @@ import pyarrow.parquet as pq
 from labtally.sources import warehouse
 from labtally.sources.schema import Table
 
+BEFORE_FLOOR = date(2024, 3, 31)
+MAY = date(2026, 5, 1)
 MAY_4 = date(2026, 5, 4)
 MAY_5 = date(2026, 5, 5)
+JUNE = date(2026, 6, 1)
 EARLY = datetime(2026, 5, 4, 12, tzinfo=UTC)
 LATE = datetime(2026, 6, 5, 12, tzinfo=UTC)
 
@@ -32,10 +36,12 @@ _TABLES = {
     "invoices": warehouse.INVOICE_LINES,
     "bookings": warehouse.BOOKING_LINES,
     "cases": warehouse.CASES,
+    "flag_changes": warehouse.FLAG_CHANGES,
     "accounts": warehouse.ACCOUNTS,
     "products": warehouse.PRODUCTS,
     "tabs": warehouse.TABS,
     "targets": warehouse.TARGETS,
+    "holidays": warehouse.HOLIDAYS,
     "revenue_feed": warehouse.REVENUE_FEED,
     "snapshot_revenue_feed": warehouse.SNAPSHOT_REVENUE_FEED,
     "otd_feed": warehouse.OTD_FEED,
@@ -81,12 +87,15 @@ shipment = partial(
     tat=3,
     loaded_at=EARLY,
 )
+lab_remake = partial(shipment, is_remake=True, fault="Lab Fault")
 invoice = partial(
     dict, invoice_line_id=1, day=MAY_5, received=MAY_4, case="C1", **_IMPLANT, line_revenue=100, loaded_at=EARLY
 )
 booking = partial(dict, line_id=1, case="C1", received=MAY_4, product_number="P1", price_net=100, loaded_at=EARLY)
 master_case = partial(dict, case="C1", flag="Digital", received=MAY_4)
+flag_change = partial(dict, change_id=1, case="C1", flag="Analog", loaded_at=LATE)
 account = partial(dict, account_number="A1", market_segment="Private Practice", loaded_at=EARLY)
+university = partial(account, account_number="U1", market_segment="University")
 product = partial(dict, product_id="P1", **_IMPLANT)
 target = partial(dict, tab_key="implant", range_name="month")
 feed_row = partial(dict, day=MAY_4, **_IMPLANT, location_id=1)
@@ -113,3 +122,13 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     for short_name, table in _TABLES.items():
         write_rows(Path(folder) / f"{table.name}.parquet", table, {"tabs": _TABS, **rows}.get(short_name, []))
     return str(folder)
+
+
+def deliver(folder: Path, **rows: list[dict]) -> str:
+    """Add a file to each named table, in a ``folder`` where every table is a folder of files."""
+    assert rows.keys() <= _TABLES.keys()
+    for short_name, table in _TABLES.items():
+        place = Path(folder) / f"{table.name}.parquet"
+        if short_name in rows or not place.exists():
+            write_rows(place / f"{uuid4().hex}.parquet", table, {"tabs": _TABS, **rows}.get(short_name, []))
+    return str(folder)

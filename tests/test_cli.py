@@ -25,15 +25,23 @@ def test_options_reach_the_report_and_its_rules(spark, sources, tmp_path):
 
 
 def test_a_job_publishes_and_another_serves(spark, sources, store, capsys):
-    places = ["--data", sources(shipments=[shipment(), shipment(day=MAY_5, loaded_at=LATE)]), "--output", store.root]
+    places = ["--data", sources(shipments=[shipment()]), "--output", store.root]
 
-    main(["refresh", *places, "--until", "2026-06-01"])
+    main(["refresh", *places])
     assert capsys.readouterr().out == "2026-05-04\n"
 
     main(["serve_daily_rows", *places, "--tab-key", "implant", "--first", "2026-05-01", "--last", "2026-05-31"])
     assert "|2026-05-04 |Restorative" in capsys.readouterr().out
 
 
+def test_a_drill_takes_its_cutoff_in_utc(spark, sources, tmp_path):
+    folder, saved = sources(shipments=[shipment(), shipment(day=MAY_5, loaded_at=LATE)]), str(tmp_path / "saved")
+
+    main(["refresh_case_marts", "--data", folder, "--cutoff", "2026-06-05T12:00", "--save", saved])
+
+    assert rows_of(spark.read.parquet(saved).where("refreshed"), "report_date") == [(MAY_5,)]
+
+
 def test_a_job_that_changes_a_store_needs_to_be_told_which(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["roll_back", "--release", "ops"])

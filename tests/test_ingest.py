@@ -60,6 +60,10 @@ def test_rows_that_do_not_parse_are_quarantined_with_their_text(store, tmp_path)
         "2026-05-04,P4,1.00,surplus",
         "2026-05-04,P5,1.005",
         '2026-05-04,P6,"1,50"',
+        '"2026-05-04","P7","bad"',
+        '"2026-05-04","say ""ah""",bad,',
+        "2026-05-04,P8,bad,2026-05-04",
+        "bad",
     ]
 
     profile = ingest(store, exports=write_exports(tmp_path / "exports", ["2026-05-04, P0 ,1.5", *damaged]))

@@ -22,14 +22,14 @@ def skewed(without_broadcasts, monkeypatch):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("join", [joins.lookup, joins.lookup_large])
+@pytest.mark.parametrize("join", [joins.lookup, joins.lookup_large, joins.lookup_rare])
 def test_salting_changes_no_row(skewed, join, how):
     facts, dimension = skewed
 
     assert rows_of(join(facts, dimension, "key", how, ["id"])) == rows_of(facts.join(dimension, "key", how))
 
 
-@pytest.mark.parametrize("join", [joins.lookup, joins.lookup_large])
+@pytest.mark.parametrize("join", [joins.lookup, joins.lookup_large, joins.lookup_rare])
 def test_no_task_gets_a_whole_hot_key(skewed, join):
     facts, dimension = skewed
 
@@ -76,4 +76,21 @@ def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark):
     assert "Broadcast" in plan_of(joins.lookup(many, few, "key", "left_anti", ["key"]))
     assert "Broadcast" not in plan_of(joins.lookup(many, many, "key", "left_anti", ["key"]))
     assert joins.narrowed_to(many, few, "key").count() == 99
-    assert joins.narrowed_to(few, many, "key") is few
+    assert 10_000 <= joins.narrowed_to(many, many.where("key LIKE '%0'"), "key").count() < 10_100
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20], ids=["saturated screen", "roomy screen"])
+def test_screening_changes_no_row(skewed, monkeypatch, words):
+    facts, dimension = skewed
+    monkeypatch.setattr(joins, "SCREEN_WORDS", words)
+
+    for join, how in [(joins.among, "left_semi"), (joins.not_among, "left_anti")]:
+        assert rows_of(join(facts, dimension, ["key"]), "id") == rows_of(facts.join(dimension, "key", how), "id")
+
+
+def test_rows_that_cannot_match_are_ruled_out_where_they_lie(skewed):
+    facts, dimension = skewed
+
+    possible, _ = joins.screened(facts, dimension.where("key = 'k1'"), ["key"])
+
+    assert rows_of(possible) == rows_of(facts.where("key = 'k1'"))

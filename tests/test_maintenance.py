@@ -1,16 +1,17 @@
 """Refreshing, merging, restating and backfilling stored marts, also when a run dies partway."""
 
-import shutil
 from datetime import date
 
 import pytest
 
 from labtally.jobs.backfill import backfill, backfill_status
-from labtally.jobs.merge import merge_bookings
-from labtally.jobs.publish import publish_l2_marts, publish_ops_marts
-from labtally.jobs.refresh import refresh
-from labtally.jobs.restate import restate
-from labtally.plans.marts.bookings import BOOKINGS_MART
+from labtally.jobs.corrections import refresh_analog_digital
+from labtally.jobs.merge import merge_bookings, refresh_bookings
+from labtally.jobs.nightly import run_night
+from labtally.jobs.publish import publish_analog_digital_marts, publish_l2_marts, publish_ops_marts
+from labtally.jobs.refresh import refresh, restate
+from labtally.jobs.serve import board_from_marts, serve_scorecard
+from labtally.plans.marts.analog_digital import SPLIT_BOOKINGS_MART, SPLIT_HEALTH_MART
 from labtally.plans.marts.operations import (
     CASE_MARTS,
     OTD_MART,
@@ -19,12 +20,28 @@ from labtally.plans.marts.operations import (
     otd_daily_l2_ops,
     scorecard_shipments,
 )
-from labtally.rules import STANDARD_RULES
-from labtally.sources.store import Store
-from labtally.sources.warehouse import BOOKING_LINES, Warehouse
-from tests.crashes import crash_at
-from tests.results import data_files, rows_of
-from tests.tables import LATE, MAY_4, MAY_5, account, booking, product, shipment, write_rows
+from labtally.rules import STANDARD_RULES, Rules
+from labtally.sources.pointer import Pointer
+from labtally.sources.provenance import RulesMismatch
+from labtally.sources.store import NotPublished, Store
+from labtally.sources.warehouse import BOOKING_LINES, LOADED_SHIPMENTS, QUARANTINED_SHIPMENTS, Warehouse
+from tests.crashes import crash_after, crash_at
+from tests.results import data_files, keyed, rows_of
+from tests.tables import (
+    LATE,
+    MAY_4,
+    MAY_5,
+    account,
+    booking,
+    deliver,
+    feed_row,
+    flag_change,
+    invoice,
+    master_case,
+    product,
+    shipment,
+    write_rows,
+)
 
 MARCH_2, APRIL_6 = date(2026, 3, 2), date(2026, 4, 6)
 
@@ -34,6 +51,12 @@ def warehouse(spark, sources):
     return lambda **rows: Warehouse(spark, sources(**rows))
 
 
+@pytest.fixture
+def delivered(spark, tmp_path):
+    """Add files to the same source folders each time, and see them as a new run would."""
+    return lambda **rows: Warehouse(spark, deliver(tmp_path / "sources", **rows))
+
+
 def assert_equals_full_build(store: Store, warehouse: Warehouse) -> None:
     daily = daily_case_totals(scorecard_shipments(warehouse, STANDARD_RULES))
     for mart in CASE_MARTS:
@@ -46,11 +69,12 @@ def files_of_month(store: Store, month: str) -> dict[str, int]:
     return files
 
 
-def test_a_refresh_recounts_only_the_days_of_new_shipments(store, warehouse):
+@pytest.mark.parametrize("arrival", ["new file", "rewritten file"])
+def test_a_refresh_replaces_only_the_days_of_new_shipments(store, warehouse, delivered, arrival):
     first = [shipment(on_time=False), shipment(day=MAY_5), shipment(day=APRIL_6)]
     late = [shipment(loaded_at=LATE), shipment(day=MARCH_2, loaded_at=LATE), shipment(day=None, loaded_at=LATE)]
-    everything = warehouse(shipments=first + late)
-    refresh(store, warehouse(shipments=first))
+    refresh(store, delivered(shipments=first))
+    everything = delivered(shipments=late) if arrival == "new file" else warehouse(shipments=first + late)
     april = files_of_month(store, "2026-04")
 
     assert refresh(store, everything) == [MARCH_2, MAY_4]
@@ -73,35 +97,135 @@ def test_a_refresh_takes_over_from_a_full_build(spark, store, warehouse, built_b
     assert refresh(store, warehouse(shipments=[shipment(), shipment(day=MAY_5, loaded_at=LATE)])) == [MAY_5]
 
 
-def test_a_refresh_that_lost_a_month_while_swapping_it_restores_all_its_days(store, warehouse):
-    first = [shipment(), shipment(day=MAY_5)]
-    everything = warehouse(shipments=[*first, shipment(case="C2", loaded_at=LATE)])
-    refresh(store, warehouse(shipments=first))
-    with crash_at(Store, "write_months", lambda store, mart, *rest: mart is TAT_MART):
-        refresh(store, everything)
-    shutil.rmtree(f"{store.path(TAT_MART)}/report_month=2026-05-01")
+@pytest.mark.parametrize("update", [refresh, restate])
+def test_files_that_land_late_with_older_load_times_are_counted(store, delivered, update):
+    refresh(store, delivered(shipments=[shipment(loaded_at=LATE)], accounts=[account(loaded_at=LATE)]))
+    tagged = account(market_segment="University")
+    slow = delivered(shipments=[shipment(day=APRIL_6, account_id="A2")], accounts=[tagged])
+
+    update(store, slow)
 
-    refresh(store, everything)
+    assert rows_of(store.read(OTD_MART), "report_date") == [(APRIL_6,)]
+    assert_equals_full_build(store, slow)
 
+
+def test_a_refresh_that_stops_leaves_all_three_marts_as_they_were(store, delivered):
+    first = delivered(shipments=[shipment(), shipment(day=MAY_5)])
+    refresh(store, first)
+    everything = delivered(shipments=[shipment(case="C2")])
+
+    with crash_at(Store, "write_partitions", lambda store, mart, *rest: mart is TAT_MART):
+        refresh(store, everything)
+
+    assert_equals_full_build(store, first)
+    assert refresh(store, everything) == [MAY_4]
     assert_equals_full_build(store, everything)
 
 
+def test_every_update_refuses_other_rules_than_those_of_the_marts(spark, store, warehouse):
+    tables, built_with = warehouse(shipments=[shipment()]), Rules(date_floor=None)
+    for release in (publish_ops_marts, publish_l2_marts, publish_analog_digital_marts):
+        release(spark, tables.data_dir, output=store.root, rules=built_with)
+    options = {
+        run_night: {"as_of": MAY_4},
+        merge_bookings: {"batch": f"{tables.data_dir}/line_items.parquet", "batch_id": "1"},
+    }
+
+    for update in (refresh, restate, backfill, refresh_bookings, refresh_analog_digital, *options):
+        with pytest.raises(RulesMismatch, match="date_floor"):
+            update(store, tables, **options.get(update, {}))
+    with pytest.raises(RulesMismatch, match="excluded_segment"):
+        refresh(store, tables, rules=Rules(date_floor=None, excluded_segment=None))
+    assert refresh(store, tables, rules=Rules(None, " UNIVERSITY", one_flag_per_case=True)) == []
+
+
+def test_a_corrected_flag_moves_its_case_on_all_days_and_an_older_correction_moves_nothing(spark, store, delivered):
+    first = delivered(
+        shipments=[shipment(), shipment(day=APRIL_6), shipment(case="C2", day=MARCH_2)],
+        invoices=[invoice(received=date(2026, 2, 2))],
+        cases=[master_case(), master_case(flag=None), master_case(case="C2")],
+    )
+    publish_analog_digital_marts(spark, first.data_dir, output=store.root)
+    confirmation = flag_change(change_id=9, case="C2", flag="Digital")
+
+    days = refresh_analog_digital(store, delivered(flag_changes=[flag_change(change_id=5), confirmation]))
+
+    assert days == [date(2026, 2, 2), APRIL_6, MAY_4, MAY_5]
+    flags = rows_of(store.read(SPLIT_HEALTH_MART), "report_date", "analog_digital")
+    assert flags == [(MARCH_2, "Digital"), (APRIL_6, "Analog"), (MAY_4, "Analog")]
+    assert rows_of(store.read(SPLIT_BOOKINGS_MART), "analog_digital", "bookings") == [("Analog", 100)]
+    stored, stale = data_files(store.root), [flag_change(change_id=5), flag_change(change_id=4, flag=None)]
+    assert refresh_analog_digital(store, delivered(flag_changes=stale)) == []
+    assert data_files(store.root) == stored
+
+
+def test_nights_take_each_file_in_once_and_leave_earlier_boards(store, delivered):
+    def week(board) -> dict:
+        return dict(rows_of(board.where("tab_key = 'all' AND range_name = 'week'"), "metric", "metric_value"))
+
+    monday = delivered(
+        shipments=[shipment(on_time=False), shipment(day=None)], bookings=[booking()], products=[product()]
+    )
+    first_board = week(run_night(store, monday, as_of=MAY_4))
+    tuesday = delivered(
+        shipments=[shipment(case="C2", account_id="A2", tat=5)],
+        bookings=[booking()],
+        accounts=[account(market_segment="University")],
+        revenue_feed=[feed_row(revenue=7)],
+    )
+    with crash_at(Pointer, "switch"):
+        run_night(store, tuesday, as_of=MAY_5)
+
+    second_board = week(run_night(store, tuesday, as_of=MAY_5))
+
+    assert first_board == {"revenue": None, "bookings": 100, "otd": 0, "tat": 3, "quality": 1, "remake": 0}
+    assert second_board == {"revenue": 7, "bookings": 200, "otd": 1, "tat": 5, "quality": 1, "remake": 0}
+    assert week(run_night(store, tuesday, as_of=MAY_4)) == first_board
+    assert (store.read(LOADED_SHIPMENTS).count(), store.read(QUARANTINED_SHIPMENTS).count()) == (2, 1)
+    assert_equals_full_build(store, tuesday)
+
+
+@pytest.mark.parametrize("level_by", ["publish", "refresh"])
+def test_a_merged_batch_that_then_reaches_the_source_still_counts_once(spark, store, delivered, tmp_path, level_by):
+    publish_l2_marts(spark, delivered(bookings=[booking()], products=[product()]).data_dir, output=store.root)
+    batch, lines = tmp_path / "batch.parquet", [booking(price_net=5, loaded_at=LATE)] * 2
+    write_rows(batch, BOOKING_LINES, lines)
+    merge_bookings(store, delivered(), batch=str(batch), batch_id="1")
+    tables = delivered(bookings=lines)
+    if level_by == "publish":
+        publish_l2_marts(spark, tables.data_dir, output=store.root)
+    else:
+        refresh_bookings(store, tables)
+
+    merged = merge_bookings(store, tables, batch=str(batch), batch_id="1")
+
+    assert rows_of(merged, "bookings", "change_kind") == [(110, "kept")]
+
+
+def test_a_batch_that_may_repeat_lines_of_a_changed_source_is_refused(spark, store, warehouse):
+    publish_l2_marts(spark, warehouse(bookings=[booking()], products=[product()]).data_dir, output=store.root)
+    rewritten = warehouse(bookings=[booking()] * 2, products=[product()])
+
+    with pytest.raises(ValueError, match="may repeat lines"):
+        merge_bookings(store, rewritten, batch=f"{rewritten.data_dir}/line_items.parquet", batch_id="1")
+
+
 @pytest.mark.parametrize(
-    "method, when",
+    "crash",
     [
-        ("set_note", lambda store, mart, name, text: name == "pending_update"),
-        ("write_months", lambda *arguments: True),
-        ("set_note", lambda store, mart, name, text: name.startswith("batches")),
-        ("set_note", lambda store, mart, name, text: text == ""),
+        lambda: crash_at(Store, "write_partitions"),
+        lambda: crash_at(Store, "note"),
+        lambda: crash_at(Pointer, "switch"),
+        lambda: crash_after(Pointer, "switch"),
     ],
-    ids=["before saving", "before copying", "before the receipt", "after the receipt"],
+    ids=["before writing", "before the receipt", "before publishing", "after publishing"],
 )
-def test_a_batch_is_merged_exactly_once_wherever_a_run_stops(spark, warehouse, store, tmp_path, method, when):
+def test_a_batch_is_merged_exactly_once_wherever_a_run_stops(spark, warehouse, store, tmp_path, crash):
     tables = warehouse(bookings=[booking(), booking(received=APRIL_6)], products=[product(l1=None)])
     publish_l2_marts(spark, tables.data_dir, output=store.root)
     batch = tmp_path / "batch.parquet"
     write_rows(batch, BOOKING_LINES, [booking(price_net=5), booking(price_net=5), booking(received=MAY_5)])
-    with crash_at(Store, method, when):
+    with crash():
         merge_bookings(store, tables, batch=str(batch), batch_id="007")
 
     merged = merge_bookings(store, tables, batch=str(batch), batch_id="007")
@@ -111,9 +235,9 @@ def test_a_batch_is_merged_exactly_once_wherever_a_run_stops(spark, warehouse, s
         (MAY_4, 110, 100, "updated"),
         (MAY_5, 100, None, "inserted"),
     ]
-    stored = data_files(store.path(BOOKINGS_MART))
+    stored = data_files(store.root)
     merge_bookings(store, tables, batch=str(batch), batch_id="007")
-    assert data_files(store.path(BOOKINGS_MART)) == stored
+    assert data_files(store.root) == stored
 
 
 def test_a_batch_id_cannot_name_a_path(warehouse, store):
@@ -139,7 +263,7 @@ def test_a_restatement_updates_groups_and_empties_days_and_months(store, warehou
     refresh(store, earlier)
     assert rows_of(restate(store, earlier)) == []
     march = files_of_month(store, "2026-03")
-    with crash_at(Store, "write_months", lambda store, mart, *rest: mart is TAT_MART):
+    with crash_at(Store, "write_partitions", lambda store, mart, *rest: mart is TAT_MART):
         restate(store, later)
 
     changes = rows_of(restate(store, later).drop("business_unit_l1", "business_unit_l2"))
@@ -177,10 +301,10 @@ def test_a_backfill_run_that_finishes_no_month_still_counts(store, warehouse):
 
 def test_a_backfill_redoes_the_half_written_month_and_no_finished_one(store, warehouse):
     tables = warehouse(shipments=[shipment(day=day) for day in (MARCH_2, APRIL_6, MAY_4)])
-    with crash_at(Store, "write_months", lambda store, mart, rows, months: mart is TAT_MART and months[0].month == 4):
+    with crash_at(Store, "write_partitions", lambda _, mart, rows, months: mart is TAT_MART and months[0].month == 4):
         backfill(store, tables, months_per_step=1)
     march = files_of_month(store, "2026-03")
-    assert rows_of(backfill_status(store).where("finished_in_run IS NULL"), "mart") == [("otd",), ("remake",)]
+    assert rows_of(backfill_status(store), "month_start") == [(date(2026, 3, 1),)] * 3
 
     assert backfill(Store(store.spark, store.root), tables) == [date(2026, 4, 1), date(2026, 5, 1)]
 
@@ -188,3 +312,21 @@ def test_a_backfill_redoes_the_half_written_month_and_no_finished_one(store, war
     assert files_of_month(store, "2026-03") == march
     assert rows_of(backfill_status(store).where("mart = 'tat'"), "finished_in_run") == [(1,), (2,), (2,)]
     assert backfill(store, tables) == []
+
+
+def test_an_unfinished_backfill_serves_only_the_ranges_that_it_has_finished(store, warehouse):
+    def on_time_card(last: date) -> tuple:
+        return keyed(serve_scorecard(store, tables, first=MARCH_2, last=last), "tab_key", "metric")["all", "otd"][2:]
+
+    tables = warehouse(shipments=[shipment(day=MARCH_2), shipment(day=APRIL_6, on_time=False)])
+    backfill(store, tables, stop_before=APRIL_6)
+
+    assert on_time_card(date(2026, 3, 31)) == (1, True)
+    assert on_time_card(MAY_4) == (None, False)
+    board = board_from_marts(store, tables, as_of=date(2026, 4, 1)).where("tab_key = 'all' AND metric = 'otd'")
+    assert rows_of(board.where("NOT source_ok"), "range_name") == [("day",), ("week",)]
+    with pytest.raises(NotPublished, match="2026-04-01"):
+        store.read(OTD_MART)
+
+    backfill(store, tables)
+    assert on_time_card(MAY_4) == (0.5, True)

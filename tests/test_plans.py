@@ -6,6 +6,12 @@ from datetime import date
 import pytest
 
 from labtally.cli import commands
+from labtally.jobs.backfill import backfill
+from labtally.jobs.load import take_in_shipments
+from labtally.jobs.reconcile import reconciliation_run
+from labtally.jobs.refresh import refresh, restate
+from labtally.operators.case_master import single_flags
+from labtally.plans.details.cases import tile_case_drilldown
 from labtally.plans.marts.analog_digital import bu_revenue_l2ad
 from labtally.plans.marts.operations import otd_daily_l2_ops
 from labtally.plans.reconciliation.rollups import recon_case_counts
@@ -14,7 +20,8 @@ from labtally.plans.scorecard.cards import board_cards, bu_scorecard
 from labtally.plans.views import query_views
 from labtally.rules import STANDARD_RULES
 from labtally.sources.warehouse import Warehouse
-from tests.results import plan_of
+from tests.results import plan_of, plans_written, scans
+from tests.tables import account, deliver, shipment
 
 REPORTS = [
     command
@@ -23,10 +30,6 @@ REPORTS = [
 ]
 
 
-def scans(plan: str, table: str) -> list[str]:
-    return [node for node in plan.split("\n\n") if "Location" in node and f"/{table}.parquet" in node]
-
-
 def shuffles_by(plan: str, column: str) -> int:
     return len(re.findall(rf"hashpartitioning\(.*\b{column}#", plan))
 
@@ -46,10 +49,51 @@ def test_the_scorecard_reads_only_its_range_and_shuffles_shipments_once(spark, m
     assert "Expand" not in plan
 
 
-def test_the_range_also_reaches_the_scan_through_a_salted_join(without_broadcasts, messy_sources):
-    (scan,) = scans(plan_of(bu_scorecard(without_broadcasts, messy_sources)), "fact_case_shipped")
+def test_the_range_also_reaches_the_scans_of_a_screened_and_salted_join(without_broadcasts, messy_sources):
+    salted, *hot_keys, bypass = scans(plan_of(bu_scorecard(without_broadcasts, messy_sources)), "fact_case_shipped")
+
+    assert all("GreaterThanOrEqual(report_date,2026-05-01)" in scan for scan in (salted, *hot_keys, bypass))
+    assert "row_index" in salted and "case_number" not in hot_keys[0]
+
+
+def test_reports_and_updates_open_only_their_months_of_the_stored_fact(spark, store, tmp_path):
+    def stored_after(**rows: list[dict]) -> Warehouse:
+        take_in_shipments(store, Warehouse(spark, deliver(tmp_path / "sources", **rows)))
+        return Warehouse(spark, store.root)
+
+    def months_read(plan: str) -> set[str]:
+        (filters,) = re.findall("PartitionFilters.*", "\n".join(scans(plan, "fact_case_shipped")))
+        return set(re.findall(r"2026-\d\d", filters))
+
+    def months_recounted(job, warehouse: Warehouse, **options) -> set[str]:
+        with plans_written() as plans:
+            job(store, warehouse, **options)
+        return months_read("\n\n".join(plans))
+
+    history = [shipment(day=date(2026, month, 4), account_id=f"A{month}") for month in (3, 4, 5)]
+    warehouse, tagged = stored_after(shipments=history), account(account_number="A3", market_segment="University")
+
+    assert months_read(plan_of(bu_scorecard(spark, store.root))) == {"2026-05"}
+    assert months_recounted(backfill, warehouse, stop_before=date(2026, 4, 1)) == {"2026-03"}
+    assert months_recounted(backfill, warehouse) == {"2026-04", "2026-05"}
+    assert months_recounted(refresh, stored_after(shipments=[shipment(case="C2")])) == {"2026-05"}
+    assert months_recounted(restate, stored_after(accounts=[tagged])) == {"2026-03"}
+
+
+def test_a_reconciliation_reads_each_large_table_once_and_its_checks_shuffle_no_cases(spark, messy_sources):
+    with plans_written() as plans:
+        reconciliation_run(spark, messy_sources)
+
+    for table in ("fact_case_shipped", "fact_invoice_line", "cases", "line_items"):
+        assert len(scans("\n\n".join(plans), table)) == 1
+    assert not any(shuffles_by(plan, "case_number") for plan in plans[3:])
+
+
+def test_no_whole_table_is_sorted_for_the_least_of_its_texts(spark, messy_sources):
+    drilldown = plan_of(tile_case_drilldown(spark, messy_sources)).split("\n\n")[0]
 
-    assert "GreaterThanOrEqual(report_date,2026-05-01)" in scan and "row_index" in scan
+    assert "Sort" not in drilldown.partition("LeftSemi")[2] != ""
+    assert "Sort" not in plan_of(single_flags(Warehouse(spark, messy_sources).cases))
 
 
 def test_the_board_reads_the_year_once_for_all_ranges(spark, messy_sources):

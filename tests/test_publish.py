@@ -1,30 +1,65 @@
 """Publishing, rolling back and serving the marts."""
 
+import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from labtally.jobs.load import LOADED_SHIPMENTS, QUARANTINED_SHIPMENTS, load_shipped_fact
+from labtally.jobs.load import load_shipped_fact
 from labtally.jobs.publish import (
     FLAG_REPORT,
     RELEASES,
+    l1_cards_from_marts,
+    month_end_tables,
     publish_analog_digital_marts,
+    publish_l1_marts,
     publish_l2_marts,
     publish_ops_marts,
+    publish_snapshot_marts,
+    published_folders,
     roll_back,
+    superseded_folders,
 )
 from labtally.jobs.reconcile import reconciliation_run
-from labtally.jobs.serve import serve_daily_rows, serve_query, serve_scorecard
-from labtally.plans.marts.operations import OTD_MART, TAT_MART
+from labtally.jobs.refresh import refresh
+from labtally.jobs.serve import board_from_marts, heat_map_from_marts, serve_daily_rows, serve_query, serve_scorecard
+from labtally.plans.marts.operations import OTD_MART, REMAKE_MART, TAT_MART, otd_daily_l2_ops
+from labtally.plans.scorecard.cards import board_cards, bu_scorecard, bu_scorecard_snapshot
+from labtally.plans.scorecard.status import heat_map
+from labtally.plans.scorecard.trends import operations_panel
 from labtally.plans.views import register_views
+from labtally.rules import DEFAULT_AS_OF, STANDARD_RULES
+from labtally.sources.pointer import ConcurrentChange
 from labtally.sources.schema import SchemaMismatch, Table
 from labtally.sources.store import NotPublished, Store
-from labtally.sources.warehouse import Warehouse
+from labtally.sources.warehouse import (
+    BOOKING_LINES,
+    LOADED_SHIPMENTS,
+    QUARANTINED_SHIPMENTS,
+    REVENUE_FEED,
+    SHIPMENTS,
+    Warehouse,
+)
 from tests.results import data_files, keyed, rows_of
-from tests.tables import MAY_4, TAB_UNITS, booking, feed_row, master_case, product, shipment, write_rows, write_tables
+from tests.tables import (
+    MAY_4,
+    MAY_5,
+    TAB_UNITS,
+    account,
+    booking,
+    deliver,
+    feed_row,
+    invoice,
+    master_case,
+    product,
+    shipment,
+    write_rows,
+    write_tables,
+)
 
 YEAR = {"first": date(2025, 4, 1), "last": date(2026, 5, 30)}
 
@@ -32,17 +67,31 @@ YEAR = {"first": date(2025, 4, 1), "last": date(2026, 5, 30)}
 @pytest.fixture(scope="module")
 def published(spark, messy_sources) -> Store:
     store = Store(spark)
-    for release in (publish_ops_marts, publish_l2_marts, publish_analog_digital_marts):
+    for release in (publish_ops_marts, publish_snapshot_marts, publish_l1_marts, publish_analog_digital_marts):
         release(spark, messy_sources, output=store.root)
     return store
 
 
 def damage(store: Store, table: Table, month: str) -> None:
     """Overwrite a month's file with bytes that are made up for the test."""
-    (file,) = Path(store.path(table)).glob(f"report_month={month}/*.parquet")
+    (file,) = (file for folder in store.folders(table) if month in folder for file in Path(folder).glob("*.parquet"))
     file.write_bytes(b"not Parquet any more")
 
 
+def rows_for_outside_reader(root: str, table: Table) -> int:
+    pointer = json.loads(max(Path(root, "published").glob("*.json")).read_text())
+    return sum(pq.read_table(Path(root, folder)).num_rows for folder in pointer[table.name].get("folders", []))
+
+
+@pytest.fixture(scope="module")
+def tabs_and_targets(spark, messy_sources, tmp_path_factory) -> Warehouse:
+    """A warehouse in which any read of a fact or a feed would fail."""
+    folder = tmp_path_factory.mktemp("settings")
+    for name in ("bu_tabs.parquet", "bu_targets.parquet"):
+        (folder / name).write_bytes(Path(messy_sources, name).read_bytes())
+    return Warehouse(spark, str(folder))
+
+
 def test_published_marts_equal_the_live_views(spark, messy_sources, published):
     register_views(spark, messy_sources)
 
@@ -61,6 +110,54 @@ def test_the_answers_for_nine_tabs_make_up_the_answer_for_all(spark, messy_sourc
         serve_daily_rows(published, warehouse, tab_key="ortho", **YEAR)
 
 
+@pytest.mark.parametrize("as_of", [DEFAULT_AS_OF, date(2026, 1, 2)])
+def test_the_board_from_the_marts_equals_that_from_the_facts(spark, messy_sources, published, tabs_and_targets, as_of):
+    board = board_from_marts(published, tabs_and_targets, as_of=as_of)
+
+    displayed = board.where("source_ok AND metric NOT IN ('bookings', 'remake')").drop("source_ok")
+    assert rows_of(displayed) == rows_of(board_cards(Warehouse(spark, messy_sources), as_of, STANDARD_RULES))
+
+
+def test_the_heat_map_from_the_marts_adds_only_empty_cells(spark, messy_sources, published, tabs_and_targets):
+    request = {"active_range": "week", **YEAR}
+
+    cells = heat_map_from_marts(published, tabs_and_targets, **request)
+
+    assert rows_of(cells.where("case_count > 0")) == rows_of(heat_map(spark, messy_sources, **request))
+    assert cells.where("cut_point IS NOT NULL").count() == 10 * 425 * 4
+
+
+def test_the_month_end_table_from_the_marts_equals_the_live_one(spark, messy_sources, published, tabs_and_targets):
+    may = month_end_tables(published, tabs_and_targets).where("month_start = '2026-05-01'").drop("month_start")
+
+    assert rows_of(may) == rows_of(bu_scorecard_snapshot(spark, messy_sources))
+
+
+def test_a_parent_gets_the_quality_of_its_units_together_for_any_range(spark, sources, store):
+    shipments = [
+        shipment(is_remake=True, fault="Lab Fault"),
+        *(shipment(case=case, l2="Crown & Bridge") for case in ("C1", "C2", "C3")),
+        shipment(case="C4", account_id="U1", on_time=False, tat=8),
+        shipment(day=MAY_5),
+    ]
+    accounts = [account(account_number="U1", market_segment="University")]
+    publish_l1_marts(spark, sources(shipments=shipments, invoices=[invoice()], accounts=accounts), output=store.root)
+
+    cards = l1_cards_from_marts(store, first=MAY_4, last=MAY_4)
+
+    assert rows_of(cards) == [(date(2026, 5, 1), "Restorative", None, 100, 4, 0.75, 4, 4, 1, 0.75)]
+
+
+@pytest.mark.parametrize("release", RELEASES)
+def test_a_rollback_leaves_every_other_release(published, release):
+    view = published.snapshot()
+
+    roll_back(view, release=release)
+
+    assert {name for name, tables in RELEASES.items() if not all(map(view.has, tables))} == {release}
+    assert not any(map(view.has, RELEASES[release]))
+
+
 def test_a_rerun_reads_afresh_and_leaves_nothing_of_the_earlier_run(spark, sources, store):
     folder = sources(bookings=[booking(), booking(received=date(2025, 1, 6))], products=[product()])
     publish_l2_marts(spark, folder, output=store.root)
@@ -78,9 +175,11 @@ def test_a_rollback_takes_out_one_release_until_it_is_published_again(spark, sou
     publish_ops_marts(spark, folder, output=store.root)
     question = "SELECT shipped_case_count FROM otd_daily_l2_ops"
     assert rows_of(serve_query(store, sql=question)) == [(1,)]
+    assert rows_for_outside_reader(store.root, OTD_MART) == 1
 
     roll_back(store, release="ops")
 
+    assert rows_for_outside_reader(store.root, OTD_MART) == 0
     assert not any(map(store.has, RELEASES["ops"])) and all(map(store.has, RELEASES["l2"]))
     assert others.items() <= data_files(store.root).items() and data_files(folder) == originals
     with pytest.raises(NotPublished):
@@ -88,34 +187,69 @@ def test_a_rollback_takes_out_one_release_until_it_is_published_again(spark, sou
     with pytest.raises(PySparkException, match="TABLE_OR_VIEW_NOT_FOUND"):
         serve_query(store, sql=question)
     with pytest.raises(NotPublished, match="withdrawn"):
-        store.write_months(OTD_MART, OTD_MART.empty(spark))
+        store.write_partitions(OTD_MART, OTD_MART.empty(spark))
+    with pytest.raises(NotPublished, match="withdrawn"):
+        refresh(store, Warehouse(spark, folder))
     assert rows_of(publish_ops_marts(spark, folder, output=store.root), "shipped") == [(1,)]
 
 
-def test_a_bad_source_fails_a_release_before_it_writes(spark, sources, store):
-    folder = sources(shipments=[shipment()])
-    write_rows(Path(folder) / "daily_revenue_by_bu.parquet", Table("reshaped", {"revenue": "string"}), [])
+@pytest.mark.parametrize(
+    "job, source",
+    [
+        (publish_ops_marts, SHIPMENTS),
+        (publish_ops_marts, REVENUE_FEED),
+        (publish_l2_marts, BOOKING_LINES),
+        (publish_analog_digital_marts, SHIPMENTS),
+        (publish_snapshot_marts, BOOKING_LINES),
+        (publish_l1_marts, SHIPMENTS),
+        (load_shipped_fact, SHIPMENTS),
+    ],
+)
+def test_one_bad_file_fails_a_release_before_it_writes(spark, tmp_path, store, job, source):
+    folder = deliver(tmp_path / "sources", shipments=[shipment()])
+    write_rows(Path(folder, f"{source.name}.parquet", "z.parquet"), Table("reshaped", {"revenue": "string"}), [])
 
-    with pytest.raises(SchemaMismatch):
-        publish_ops_marts(spark, folder, output=store.root)
+    with pytest.raises(SchemaMismatch, match="z.parquet"):
+        job(spark, folder, output=store.root)
     assert not Path(store.root).exists()
 
 
-def test_one_failed_table_withdraws_its_whole_release(spark, store):
+def test_one_failed_table_leaves_the_whole_earlier_release_in_service(spark, store):
     sound, failing = Table("sound", {"id": "bigint"}), Table("failing", {"id": "bigint"})
+    store.write_all({sound: spark.range(1), failing: spark.range(1)})
+    in_service = data_files(store.root)
 
     with pytest.raises(PySparkException, match="disk full"):
-        store.write_all({sound: spark.range(1), failing: spark.range(1).where(F.raise_error("disk full").isNull())})
-    assert not store.has(sound) and not store.has(failing)
+        store.write_all({sound: spark.range(5), failing: spark.range(1).where(F.raise_error("disk full").isNull())})
+
+    reader = Store(spark, store.root)
+    assert rows_of(reader.read(sound)) == rows_of(reader.read(failing)) == [(0,)]
+    assert in_service.items() <= data_files(store.root).items()
+    assert len(superseded_folders(store)) == 2 and not set(superseded_folders(store)) & set(store.folders(sound))
+
+
+def test_of_two_runs_that_change_one_table_the_later_one_is_refused(spark, store):
+    shared, own = Table("shared", {"id": "bigint"}), Table("own", {"id": "bigint"})
+    other_run = Store(spark, store.root)
+    with store.change() as draft:
+        draft.note(own, by="first")
+        other_run.note(shared, by="second")
+
+    with pytest.raises(ConcurrentChange, match="shared"), store.change() as draft:
+        draft.note(shared, by="first")
+        other_run.note(shared, by="second again")
+
+    assert (other_run.notes(own), store.notes(shared)) == ({"by": "first"}, {"by": "second again"})
 
 
 def test_a_folder_of_someone_else_is_left_as_it_is(spark, store):
-    theirs = Path(store.path(OTD_MART)) / "theirs.txt"
+    theirs = Path(store.root, OTD_MART.name, "theirs.txt")
     theirs.parent.mkdir(parents=True)
     theirs.touch()
 
-    with pytest.raises(FileExistsError):
-        store.write_all({OTD_MART: OTD_MART.empty(spark)})
+    store.write_all({OTD_MART: OTD_MART.empty(spark)})
+    roll_back(store, release="ops")
+
     assert list(theirs.parent.iterdir()) == [theirs]
 
 
@@ -147,6 +281,17 @@ def test_damage_blanks_only_the_card_and_the_months_that_it_hits(spark, sources,
     assert len(rows_of(serve_daily_rows(store, warehouse, tab_key="all", first=MAY_4, last=MAY_4))) == 1
 
 
+def test_a_lost_mart_blanks_only_its_own_heat_map_cells(published, tabs_and_targets, caplog):
+    view, day = published.snapshot(), {"first": date(2026, 5, 1), "last": date(2026, 5, 1)}
+    view.withdraw(REMAKE_MART)
+
+    cells = keyed(heat_map_from_marts(view, tabs_and_targets, **day).where("tab_key = 'all'"), "metric")
+
+    assert {metric for metric, cell in cells.items() if cell.status} == {"otd", "tat"}
+    assert cells["quality"].case_count is None and cells["quality"].cut_point is not None
+    assert "remake_daily_l2_ops can't be read" in caplog.text
+
+
 def test_loading_keeps_every_shipment_unchanged_and_a_rerun_adds_none(spark, messy_sources, store):
     load_shipped_fact(spark, messy_sources, output=store.root)
     load_shipped_fact(spark, messy_sources, output=store.root)
@@ -154,10 +299,14 @@ def test_loading_keeps_every_shipment_unchanged_and_a_rerun_adds_none(spark, mes
     stored = store.read(LOADED_SHIPMENTS).union(store.read(QUARANTINED_SHIPMENTS).drop("outcome"))
 
     assert rows_of(stored) == rows_of(Warehouse(spark, messy_sources).shipments)
+    for report in (otd_daily_l2_ops, bu_scorecard, operations_panel):
+        assert rows_of(report(spark, store.root)) == rows_of(report(spark, messy_sources))
 
 
 def test_a_reconciliation_keeps_its_findings_until_the_next_one(spark, sources, store):
-    findings = f"{store.root}/recon_tat_unique_findings"
+    def findings() -> list[tuple]:
+        folders = published_folders(store, table="recon_tat_unique_findings")
+        return rows_of(spark.read.parquet(*folders), "case_number", "row_count")
 
     def failed_checks(shipments: list[dict]) -> set[str]:
         verdicts = keyed(reconciliation_run(spark, sources(shipments=shipments), output=store.root), "check_name")
@@ -165,6 +314,6 @@ def test_a_reconciliation_keeps_its_findings_until_the_next_one(spark, sources,
         return {name for name, verdict in verdicts.items() if not verdict.passed}
 
     assert failed_checks([shipment(), shipment()]) == {"recon_tat_unique"}
-    assert rows_of(spark.read.parquet(findings), "case_number", "row_count") == [("C1", 2)]
+    assert findings() == [("C1", 2)]
     assert failed_checks([shipment()]) == set()
-    assert spark.read.parquet(findings).isEmpty()
+    assert findings() == []

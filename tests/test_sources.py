@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from labtally.sources import footers
 from labtally.sources.schema import SchemaMismatch, Table
 from labtally.sources.scratch import Scratch, fresh_folder
 from labtally.sources.warehouse import SHIPMENTS, Warehouse
 from tests.results import rows_of
-from tests.tables import shipment, write_rows
+from tests.tables import deliver, shipment, write_rows
 
 
 @pytest.mark.parametrize(
@@ -28,11 +29,35 @@ def test_a_source_that_changes_its_shape_is_refused(spark, sources, columns, com
         Warehouse(spark, folder).read(SHIPMENTS)
 
 
+@pytest.mark.parametrize("name", ["0 first [1]", "z last"])
+@pytest.mark.parametrize("files_without_a_job", [0, 32], ids=["on the executors", "directly"])
+def test_one_drifted_file_among_sound_ones_is_named(spark, tmp_path, monkeypatch, name, files_without_a_job):
+    monkeypatch.setattr(footers, "FILES_WITHOUT_A_JOB", files_without_a_job)
+    for _ in range(3):
+        folder = deliver(tmp_path, shipments=[shipment()])
+    assert Warehouse(spark, folder).shipments.count() == 3
+    drifted = Table("drifted", {column: kind for column, kind in SHIPMENTS.columns.items() if column != "is_remake"})
+    write_rows(tmp_path / "fact_case_shipped.parquet" / f"{name}.parquet", drifted, [])
+
+    with pytest.raises(SchemaMismatch) as refusal:
+        Warehouse(spark, folder).read(SHIPMENTS)
+    assert str(refusal.value).endswith(f"{name}.parquet: is_remake should be boolean but is missing")
+
+
+def test_spark_judges_the_files_that_arrow_cannot_open(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(footers, "_footer_test", lambda table: lambda uri: False)
+
+    assert Warehouse(spark, deliver(tmp_path / "a b%20", shipments=[shipment()])).shipments.count() == 1
+
+
 def test_a_source_may_be_a_folder_partitioned_by_day(spark, sources, tmp_path):
     shipments = Warehouse(spark, sources(shipments=[shipment(), shipment(day=None)])).shipments
     shipments.write.partitionBy("report_date").parquet(str(tmp_path / "fact_case_shipped.parquet"))
 
-    assert rows_of(Warehouse(spark, str(tmp_path)).shipments, *SHIPMENTS.columns) == rows_of(shipments)
+    partitioned = Warehouse(spark, str(tmp_path))
+
+    assert rows_of(partitioned.shipments) == rows_of(shipments)
+    assert rows_of(partitioned.read_files(SHIPMENTS, partitioned.files(SHIPMENTS))) == rows_of(shipments)
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):

@@ -5,15 +5,20 @@ from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from labtally.rules import Rules
+from labtally.sources.provenance import RulesMismatch
 from labtally.sources.schema import SchemaMismatch
 from labtally.sources.store import Store
 from labtally.sources.warehouse import BOOKING_LINES, INVOICE_LINES, SHIPMENTS, Warehouse
+from labtally.streaming import intraday
 from labtally.streaming.case_counts import LIVE_CARDS, LIVE_OTD, follow_cards, follow_otd
-from labtally.streaming.intraday import OTD_TRACE, follow_intraday_otd
+from labtally.streaming.intraday import FIRST_LOADS, OTD_TRACE, follow_intraday_otd
 from labtally.streaming.money import LIVE_BOOKINGS, LIVE_REVENUE, follow_bookings, follow_revenue
-from tests.crashes import crash_at
-from tests.results import rows_of
+from labtally.streaming.runner import Feed
+from tests.crashes import crash_after, crash_at
+from tests.results import plans_written, rows_of, scans
 from tests.tables import MAY_4, MAY_5, booking, invoice, master_case, product, shipment, write_rows
 
 LONG_AGO = date(2024, 4, 2)
@@ -38,7 +43,7 @@ def stream(spark, sources, store, tmp_path):
 
 def crash_after_storing_a_batch():
     """The mart has the batch but the stream hasn't noted that, so it will deliver the batch again."""
-    return crash_at(Store, "set_note", lambda store, mart, name, text: text == "")
+    return crash_after(Feed, "_store_batch")
 
 
 def test_a_running_stream_counts_a_case_once_and_can_turn_it_on_time(stream, store):
@@ -65,6 +70,52 @@ def test_a_stream_does_not_start_on_files_of_another_shape(stream):
         start()
 
 
+def test_a_running_stream_stops_at_a_later_file_of_another_shape_and_resumes_once_it_is_mended(stream, store, tmp_path):
+    deliver, start = stream(follow_otd, SHIPMENTS)
+    deliver(shipment())
+    query = start(every="100 milliseconds")
+    query.processAllAvailable()
+    write_rows(tmp_path / "drifted.parquet", BOOKING_LINES, [booking()])
+    drifted = (tmp_path / "drifted.parquet").rename(tmp_path / "landing" / "drifted.parquet")
+
+    with pytest.raises(StreamingQueryException, match="drifted.parquet: report_date should be date"):
+        query.awaitTermination(120)
+    assert rows_of(store.read(LIVE_OTD), "shipped_case_count") == [(1,)]
+
+    write_rows(drifted, SHIPMENTS, [shipment(case="C2")])
+    start().awaitTermination()
+    assert rows_of(store.read(LIVE_OTD), "shipped_case_count") == [(2,)]
+    with pytest.raises(RulesMismatch):
+        start(rules=Rules(excluded_segment=None))
+
+
+@pytest.mark.parametrize(
+    "follow, source, row, mart",
+    [
+        (follow_otd, SHIPMENTS, shipment, LIVE_OTD),
+        (follow_intraday_otd, SHIPMENTS, shipment, OTD_TRACE),
+        (follow_revenue, INVOICE_LINES, invoice, LIVE_REVENUE),
+    ],
+    ids=["daily", "intraday", "revenue"],
+)
+def test_a_batch_opens_only_its_own_months_and_never_the_case_master(stream, follow, source, row, mart):
+    deliver, start = stream(follow, source, cases=[master_case()])
+    deliver(row(), row(day=LONG_AGO))
+    query = start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        with plans_written() as plans:
+            deliver(row(case="C2"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+    plan = "\n\n".join(plans)
+    assert scans(plan, mart.name) and not scans(plan, "cases")
+    assert all("report_month=2026-05-01]" in scan for scan in scans(plan, mart.name) + scans(plan, FIRST_LOADS.name))
+    assert ("Bucketed: true" in plan) == (follow is follow_revenue)
+
+
 def test_live_cards_change_their_status_as_cases_ship(stream, store):
     deliver, start = stream(follow_cards, SHIPMENTS)
 
@@ -99,7 +150,7 @@ def test_a_repeated_line_counts_again_but_a_repeated_batch_does_not(stream, stor
     assert rows_of(store.read(mart), amount) == [(300,)]
 
 
-def test_an_earlier_load_that_arrives_later_moves_its_case_back_in_the_trace(stream, store):
+def test_an_earlier_load_that_arrives_later_moves_its_case_back_in_the_trace(stream, store, monkeypatch):
     def at(hour: int) -> datetime:
         return datetime(2026, 5, 4, hour, 30, tzinfo=UTC)
 
@@ -107,9 +158,10 @@ def test_an_earlier_load_that_arrives_later_moves_its_case_back_in_the_trace(str
         rows = rows_of(store.read(OTD_TRACE), "load_hour", "shipped_so_far", "on_time_so_far")
         return [(moment.hour, shipped, on_time) for moment, shipped, on_time in rows]
 
+    monkeypatch.setattr(intraday, "APPENDS_PER_FOLD", 2)
     deliver, start = stream(follow_intraday_otd, SHIPMENTS)
     deliver(shipment(loaded_at=at(15)), shipment(case="C2", on_time=False, loaded_at=at(12)))
-    with crash_at(Store, "set_note"):
+    with crash_at(Store, "append"):
         start().awaitTermination()
     start().awaitTermination()
     assert trace() == [(12, 1, 0), (15, 2, 1)]
@@ -119,3 +171,8 @@ def test_an_earlier_load_that_arrives_later_moves_its_case_back_in_the_trace(str
         start().awaitTermination()
     start().awaitTermination()
     assert trace() == [(9, 1, 0), (12, 2, 0), (15, 2, 1), (18, 2, 1)]
+
+    deliver(shipment(loaded_at=at(10)), shipment(case="C2", on_time=False, loaded_at=at(18)))
+    start().awaitTermination()
+    assert sorted(trace()) == [(9, 1, 0), (10, 1, 1), (12, 2, 1), (15, 2, 1), (18, 2, 1)]
+    assert rows_of(store.read(FIRST_LOADS), "case_number") == [("C1",), ("C2",)]
