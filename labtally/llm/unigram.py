@@ -3,8 +3,12 @@
 A text gets a leading space and is cut into the pieces with the greatest sum of log-probabilities. A
 character that no piece covers is spelled in byte pieces. Texts aren't normalised, and a literal marker
 character is spelled in bytes too, so decoding always gives back the very text.
+
+Texts are first split into *words* wherever two bytes meet that no piece holds side by side, such as a letter
+and a space. No cut can differ there, so each distinct word of a batch is searched only once.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -19,11 +23,12 @@ from labtally.llm.pieces import MARKER, Pieces
 from labtally.llm.ragged import bounds_of, ranges, sums
 from labtally.llm.texts import id_and_text, map_texts, packed, slices, unpacked
 
-_SPACE = ord(" ")
+LATTICE_BYTES = 1 << 16
+
 _FALLBACK_PENALTY = 10.0
+_SCORE_GRID = 1 << 20
 # The more text is encoded at once, the more of its words are repeats.
 _SLICE_BYTES = 1 << 22
-_LATTICE_BYTES = 1 << 16
 _DECODED_ROWS = 256
 
 
@@ -34,13 +39,16 @@ class UnigramTokenizer:
         if len(pieces.byte_ids) != 256:
             raise ValueError("the vocabulary has no byte pieces to fall back on")
         surfaces = {piece.replace(MARKER, " ").encode(): number for piece, number in pieces.ids.items()}
-        self._trie = DoubleArrayTrie(surfaces)
-        self._words_are_independent = not any(b" " in surface.lstrip(b" ") for surface in surfaces)
+        self._trie, self._longest = DoubleArrayTrie(surfaces), max(map(len, surfaces), default=1)
+        self._never_joined = np.ones(1 << 16, bool)
+        self._never_joined[[first << 8 | second for surface in surfaces for first, second in pairwise(surface)]] = False
         self._byte_ids = np.array(pieces.byte_ids)
         self._scores = np.zeros(pieces.size)
         self._scores[list(pieces.ids.values())] = [pieces.scores[piece] for piece in pieces.ids]
         # A spelled character pays once, on its first byte, and more than any piece.
         self._scores[self._byte_ids[np.arange(256) >> 6 != 0b10]] = self._scores.min() - _FALLBACK_PENALTY
+        # On this grid sums are exact, so equally good cuts tie wherever they stand in a text.
+        self._scores = np.round(self._scores * _SCORE_GRID) / _SCORE_GRID
         self._is_piece = np.array([bytes([byte]) in surfaces for byte in range(256)])
 
         spelled = {number: surface for surface, number in surfaces.items()}
@@ -48,16 +56,14 @@ class UnigramTokenizer:
         self._surfaces, self._surface_bounds = packed(pa.array(map(spelled.get, range(pieces.size)), pa.binary()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The piece ids of each text. Each distinct word is searched once."""
+        """The piece ids of each text."""
         data, bounds = packed(texts, prefix=b" ")
-        is_start = np.zeros(len(data), bool)
-        if self._words_are_independent:
-            is_start[1:] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
+        is_start = self._never_joined[np.roll(data, 1).astype(np.uint16) << 8 | data]
         is_start[bounds[:-1]] = True
         starts = np.flatnonzero(is_start)
         words = unpacked(data, np.append(starts, len(data))).dictionary_encode()
 
-        searched = [self._best_pieces(words.dictionary[part]) for part in slices(words.dictionary, _LATTICE_BYTES)]
+        searched = [self._best_pieces(words.dictionary[part]) for part in slices(words.dictionary, LATTICE_BYTES)]
         ids, counts = (np.concatenate(column) for column in zip((starts[:0],) * 2, *searched, strict=True))
         numbers, first_words = words.indices.to_numpy(), np.searchsorted(starts, bounds)
         lengths = counts[numbers]
@@ -78,12 +84,37 @@ class UnigramTokenizer:
     def _best_pieces(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best pieces of each word in turn, and how many each word has."""
         data, bounds = packed(words, suffix=STOP)
+        if len(data) <= 4 * LATTICE_BYTES:
+            starts, ends, ids = self._lattice(data)
+            edges = _best_path(starts, ends, self._scores[ids], len(data))
+            ending = np.where(edges < 0, -1, ids[edges])
+        else:
+            ending = self._best_pieces_in_windows(data)
+        ending[bounds[1:] - 1] = -1
+        return ending[ending >= 0], sums(ending >= 0, bounds, np.int64)
+
+    def _best_pieces_in_windows(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, the best path's piece that ends with it, or -1. This way holds no huge word's lattice."""
+        best = array("d", [0]) + array("d", [-np.inf]) * len(data)
+        arrival = array("i", [0]) * len(best)
+        for first in range(0, len(data), LATTICE_BYTES):
+            starts, ends, ids = self._lattice(np.append(data[first : first + LATTICE_BYTES + self._longest], data[-1]))
+            order = np.argsort(starts, kind="stable")[: np.count_nonzero(starts < min(LATTICE_BYTES, len(data) - first))]
+            edges = (column[order].tolist() for column in (first + starts, first + ends, ids, self._scores[ids]))
+            for start, end, piece, score in zip(*edges, strict=True):
+                if best[start] + score > best[end]:
+                    best[end], arrival[end] = best[start] + score, piece
+        ending, position, lengths = np.full(len(data), -1, np.int32), len(data), np.diff(self._surface_bounds).tolist()
+        while position:
+            ending[position - 1] = arrival[position]
+            position -= lengths[arrival[position]]
+        return ending
+
+    def _lattice(self, data: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start, end and id of every piece that fits somewhere in ``data``, byte pieces included."""
         uncovered = np.flatnonzero(~self._is_piece[data])
         fallbacks = (uncovered, uncovered + 1, self._byte_ids[data[uncovered]])
-        starts, ends, ids = map(np.concatenate, zip(self._trie.matches(data), fallbacks, strict=True))
-        edge_ending = _best_path(starts, ends, self._scores[ids], len(data))
-        edge_ending[bounds[1:] - 1] = -1
-        return ids[edge_ending[edge_ending >= 0]], sums(edge_ending >= 0, bounds, np.int64)
+        return tuple(map(np.concatenate, zip(self._trie.matches(data), fallbacks, strict=True)))
 
 
 def encode_documents(

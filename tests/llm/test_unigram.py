@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from labtally.llm import unigram
 from labtally.llm.double_array import STOP, DoubleArrayTrie
 from labtally.llm.pieces import MARKER, Pieces
 from labtally.llm.queries import document_pieces
@@ -105,6 +106,15 @@ def test_any_text_survives_the_round_trip(tokenizer, texts):
     assert decoded.cast(pa.large_string()).to_pylist() == texts
 
 
+def test_a_word_too_long_for_one_lattice_is_cut_the_same_way(tokenizer, monkeypatch):
+    texts = pa.array(["a" * 1001, f"x{' ' * 777}\N{TOOTH}", prose(0, 300).replace(" ", "") + "the" * 200])
+    in_one_lattice = tokenizer.encode(texts)
+
+    monkeypatch.setattr(unigram, "LATTICE_BYTES", 7)
+
+    assert tokenizer.encode(texts) == in_one_lattice
+
+
 def test_a_vocabulary_without_bytes_is_refused():
     with pytest.raises(ValueError, match="byte pieces"):
         UnigramTokenizer(Pieces(1, {"a": 0}, {"a": -1.0}, ()))
