@@ -29,7 +29,7 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet of generated keys, and the bits per character from which a window of it looks random."""
+    """An ASCII alphabet of generated keys, and the bits per character from which a window of it looks random."""
 
     kind: str
     alphabet: str
@@ -62,6 +62,7 @@ ALLOWED_PATTERNS = (
 
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
 _FIXED_POINT = 1 << 32
+_WINDOWS_PER_STRETCH = 200
 
 
 @dataclass(frozen=True)
@@ -179,7 +180,17 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 
 def _reaches_threshold(run: Column, characters: CharacterClass) -> Column:
-    return peak_entropy(run, characters.alphabet, characters.window) >= characters.threshold
+    """A long run is read in overlapping stretches, so that the first random-looking one ends the work."""
+    _, alphabet, window, threshold = characters
+
+    def anywhere(letters: Column) -> Column:
+        def from_here(start: Column) -> Column:
+            stretch = F.substring(letters, start, _WINDOWS_PER_STRETCH + window - 1).cast("string")
+            return peak_entropy(stretch, alphabet, window) >= threshold
+
+        return F.exists(F.sequence(F.lit(1), F.length(letters) - window + 1, F.lit(_WINDOWS_PER_STRETCH)), from_here)
+
+    return let(run.cast("binary"), anywhere)
 
 
 def _runs(alphabet: str, least_length: int) -> str:

@@ -84,7 +84,7 @@ def test_each_class_finds_its_own_keys_even_inside_a_dull_token(table):
     texts = [
         f"é key_{key('0123456789ABCDEF', 24)}.",
         key(string.ascii_uppercase + "234567", 26),
-        f"{'z' * 200}{key(BASE64, 24)}{'z' * 200}",
+        f"{'z' * 190}{key(BASE64, 24)}{'z' * 210}",
     ]
 
     assert findings(table, texts) == [
