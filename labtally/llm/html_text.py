@@ -34,7 +34,7 @@ _LINE, _PARAGRAPH = 1, 2
 _WIDEST_INDENT, _WIDEST_COLUMN, _WIDEST_GAP, _WIDEST_SPAN, _DEEPEST_TABLE = 40, 40, 200, 100, 8
 _COLUMN_GAP = 2
 _WHITE_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
-_STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
+_STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)\s*+(!?)")
 _INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
 
@@ -166,7 +166,7 @@ class _Table:
 def _laid_out(element: Element, context: _Context) -> Iterator[tuple[Element, _Context]]:
     """Lay out one element. Its child elements are yielded to the caller, so that depth needs no recursion."""
     tag, attributes, flow = element.tag, element.attributes, context.flow
-    style = dict(_STYLE.findall(attributes["style"].lower())) if "style" in attributes else {}
+    style = _declared(attributes["style"]) if "style" in attributes else {}
     closed = tag in ("details", "dialog") and "open" not in attributes
     if tag in _NOT_DISPLAYED or "hidden" in attributes or style.get("display") == "none" or closed and tag == "dialog":
         return
@@ -221,6 +221,11 @@ def _inner_context(element: Element, style: dict[str, str], context: _Context) -
     return context._replace(flow=table.add_cell(element), in_list=None) if table and tag in CELLS else context
 
 
+def _declared(style: str) -> dict[str, str]:
+    """The last value of each property that matters here, unless an earlier one is marked important."""
+    return {name: value for name, value, _ in sorted(_STYLE.findall(style.lower()), key=lambda found: found[-1])}
+
+
 def _integer(element: Element, name: str, default: int) -> int:
     match = _INTEGER.match(element.attributes.get(name, ""))
     return int(match[1]) if match else default

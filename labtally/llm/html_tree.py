@@ -74,7 +74,7 @@ def parse(html: str) -> Element:
             builder.end(tag)
         elif tag:
             builder.start(tag, match["attributes"])
-            if builder.current.tag in _RAW_TEXT_ENDS:
+            if tag in _RAW_TEXT_ENDS and not builder.in_foreign_content:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).start()
                 builder.text(html[match.end() : position])
     builder.text(html[position:])
@@ -92,6 +92,10 @@ class _TreeBuilder:
     def current(self) -> Element:
         return self._open[-1]
 
+    @property
+    def in_foreign_content(self) -> bool:
+        return any(map(self._depth, _FOREIGN))
+
     def text(self, source: str) -> None:
         if "&" in source and self.current.tag != "xmp":
             source = unescape(_LONG_NUMBER.sub(r"&#\1", source))
@@ -104,7 +108,7 @@ class _TreeBuilder:
             self.body.attributes = attributes | self.body.attributes
         elif tag not in ("colgroup", "head") and self._make_room(tag):
             self._push(Element(tag, attributes))
-            if tag in _VOID or (source.endswith("/") and any(map(self._depth, _FOREIGN))):
+            if tag in _VOID or (source.endswith("/") and self.in_foreign_content):
                 self._close(len(self._open) - 1)
 
     def end(self, tag: str) -> None:

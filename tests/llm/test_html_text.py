@@ -26,6 +26,8 @@ LAYOUTS = {
     "visibility": ("<div style=visibility:hidden>a<b style=visibility:visible>b</b><i>c</i></div>", "b"),
     "closed": ("<details>a<summary>b</summary><p>c</details><dialog>d</dialog><details open>e", "b\ne"),
     "display": ("<div style='display:inline'>a</div>b<span style='display:block'>c</span>", "ab\nc"),
+    "important": ("<p style='display:none !important;display:block'>a<p style='display:none;display:block'>b", "b"),
+    "foreign title": ("<svg><title>a</svg>b", "b"),
     "hidden item ends": ("<ul><li hidden>a<li>b</ul>", "* b"),
     "foreign self-closing": ("<svg><title/><desc>no</desc><text>a</text></svg><div hidden/>b", "a"),
     "stray end tags": ("a</div></b></table>b</p>c</body></html>d", "ab\n\ncd"),
