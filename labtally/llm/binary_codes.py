@@ -12,8 +12,8 @@ import numpy as np
 from labtally.llm.ragged import bounds_of, ranges
 
 BITS = 64
+SUBSTRINGS = 4
 
-_SUBSTRINGS = 4
 _SUBSTRING_VALUES = 1 << 16
 
 
@@ -61,7 +61,7 @@ class MultiIndex:
         """The rows whose codes differ from ``code`` in at most ``radius`` bits, in ascending order."""
         found = []
         for number, (value, (rows, bounds)) in enumerate(zip(_substrings(code)[0], self._tables, strict=True)):
-            reach = np.searchsorted(self._flip_counts, (radius - number) // _SUBSTRINGS, side="right")
+            reach = np.searchsorted(self._flip_counts, (radius - number) // SUBSTRINGS, side="right")
             probes = self._flips[:reach] ^ value
             hits = rows[ranges(bounds[probes], bounds[probes + 1] - bounds[probes])]
             found.append(hits[np.bitwise_count(self._codes[hits] ^ code) <= radius])
@@ -70,7 +70,7 @@ class MultiIndex:
 
 
 def _substrings(codes: np.ndarray) -> np.ndarray:
-    return np.atleast_1d(codes).view(np.uint16).reshape(-1, _SUBSTRINGS)
+    return np.atleast_1d(codes).view(np.uint16).reshape(-1, SUBSTRINGS)
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:

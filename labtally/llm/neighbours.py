@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.llm.binary_codes import BITS, MultiIndex, Quantizer
+from labtally.llm.binary_codes import BITS, SUBSTRINGS, MultiIndex, Quantizer
 from labtally.sources.scratch import Scratch
 
 _LEAST_SHARDS = 8
@@ -91,8 +91,7 @@ def nearest_neighbours(
     hits = tiles.applyInArrow(
         lambda block, shard: _search(block, shard, length, radius, k), "query_id long, id long, score double"
     )
-    distinct = hits.repartition("query_id").groupBy("query_id", "id").agg(F.min("score").alias("score"))
-    ranked = distinct.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id")))
+    ranked = hits.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
@@ -150,16 +149,17 @@ def _search(block: pa.Table, shard: pa.Table, length: int, radius: int, k: int)
     ids, vectors = shard["id"].to_numpy(), _matrix(shard, length)
     tables = MultiIndex(shard["code"].to_numpy().view(np.uint64))
     queries = zip(block["id"].to_numpy(), block["code"].to_numpy().view(np.uint64), _matrix(block, length), strict=True)
-    hits = [(ids[:0], ids[:0], np.zeros(0))]
+    hits = {}
     for query_id, code, vector in queries:
-        for reach in range(radius, BITS + 1):
+        for reach in range(radius, BITS + SUBSTRINGS, SUBSTRINGS):
             rows = tables.within(code, reach)
             rows = rows[ids[rows] != query_id]
-            nearest_ids, scores = _nearest(ids[rows], _distances(vectors[rows], vector), k)
-            if len(scores) == min(k, len(ids)):
+            found = _nearest(ids[rows], _distances(vectors[rows], vector), k)
+            if len(found[0]) == min(k, len(ids)):
                 break
-        hits.append((np.full(len(scores), query_id), nearest_ids, scores))
-    return pa.table([np.concatenate(column) for column in zip(*hits, strict=True)], ["query_id", "id", "score"])
+        hits[query_id] = _nearest(*map(np.concatenate, zip(found, hits.get(query_id, found), strict=True)), k)
+    columns = [(ids[:0], ids[:0], np.zeros(0)), *((np.full(len(each[0]), key), *each) for key, each in hits.items())]
+    return pa.table([np.concatenate(column) for column in zip(*columns, strict=True)], ["query_id", "id", "score"])
 
 
 def _nearest(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
