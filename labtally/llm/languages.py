@@ -82,19 +82,25 @@ class TextModel:
 
 
 def fit_text_model(
-    docs: DataFrame, *, text_column: str = "text", label_column: str = "lang", examples_per_language: int = 5000
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "lang",
+    examples_per_language: int = 5000,
 ) -> TextModel:
     """Count trigrams in about ``examples_per_language`` whole texts per label, chosen by hash.
 
-    Rows without a label or a letter teach nothing. With no others, the model knows no language.
+    Copies of a text are drawn one by one, so they can't swamp the sample. Rows without a label or a letter
+    teach nothing. With no others, the model knows no language.
     """
-    label = F.col("id")
-    labelled = id_and_text(docs, label_column, text_column).withColumn("id", label.cast("string"))
+    label = F.col("label")
+    labelled = id_and_text(docs, id_column, text_column, F.col(label_column).cast("string").alias("label"))
     sizes = labelled.where(~label.isin("", UNDETERMINED)).groupBy(label).count().take(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"{label_column} holds more than {MOST_LANGUAGES} values, so it isn't a language label")
     rates = F.create_map(*(F.lit(value) for name, size in sizes for value in (name, examples_per_language / size)))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64("id", "text"), 11) / float(1 << 53)
     sample = labelled.where(draw < rates.cast("map<string,double>")[label])
 
     partial_counts = sample.mapInArrow(_count_trigrams, "language string, trigram long, uses long")
@@ -234,8 +240,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(_TRIGRAMS, np.int64))
     for batch in batches:
-        for label in batch["id"].unique():
-            texts = batch["text"].filter(pc.equal(batch["id"], label))
+        for label in batch["label"].unique():
+            texts = batch["text"].filter(pc.equal(batch["label"], label))
             for part in slices(texts):
                 counts[label.as_py()] += np.bincount(_trigrams(texts[part])[0], minlength=_TRIGRAMS)
     for language, uses in counts.items():

@@ -4,7 +4,8 @@ Every document has a fixed draw, a hash. A source is taken whole as often as fit
 once more below a threshold on the draw. To find the threshold, tokens are summed by source and by the
 leading bits of the draw. Only the bucket in which the target falls is then split by the next bits, until
 it holds a single document. Several budgets share these passes, and their mixes are nested: a larger
-budget takes every copy that a smaller one takes.
+budget takes every copy that a smaller one takes. Windows hold only totals: one row per source, or per bucket
+of one source.
 """
 
 from collections.abc import Sequence

@@ -49,13 +49,19 @@ def verdicts(spark, model):
     return keyed(identify_languages(pages, model, address_column="url", declared_column="tag"), "doc_id")
 
 
+@pytest.mark.parametrize("decided_by, language", [("markup", "de"), ("default markup", "fr"), ("text", "fr")])
+def test_markup_decides_unless_the_host_or_the_text_speaks_against_it(verdicts, decided_by, language):
+    assert verdicts[decided_by].language == language
+    assert verdicts[decided_by].confidence > 0.8
+
+
 @pytest.mark.parametrize(
-    "decided_by, language",
-    [("host", "fr"), ("domain", "de"), ("suffix", "fr"), ("markup", "de"), ("default markup", "fr"), ("text", "fr")],
+    "decided_by, language, prior",
+    [("host", "fr", (40.33 + 10 * 0.05) / 51), ("domain", "de", (40 + 10 * 0.2) / 50), ("suffix", "fr", 20 / 22)],
 )
-def test_each_kind_of_evidence_can_decide(verdicts, decided_by, language):
+def test_a_neutral_text_gets_the_smoothed_prior_of_its_nearest_level(verdicts, decided_by, language, prior):
     assert verdicts[decided_by].language == language
-    assert verdicts[decided_by].confidence > 0.8
+    assert verdicts[decided_by].confidence == pytest.approx(prior, abs=0.02)
 
 
 def test_a_text_without_evidence_or_in_an_unknown_language_is_rejected(verdicts):
