@@ -71,7 +71,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` in a folder. Each result is written to shared storage and reread."""
-    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark, "corpus")
-    for _, stage in STAGES:
-        docs = scratch.hold(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last_stage) = STAGES
+    docs = read_table(spark, sf_dir, "documents")
+    with Scratch(spark, "stages") as scratch:
+        for _, stage in earlier:
+            docs = scratch.hold(stage(spark, docs, sf_dir))
+        return Scratch(spark, "corpus").hold(last_stage(spark, docs, sf_dir))
