@@ -43,7 +43,7 @@ def take_in(store: Store, warehouse: Warehouse, source: Table, shares: Shares, r
 def take_in_shipments(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES) -> None:
     """Add the shipments of new files to the stored fact and its quarantine."""
     with store.change() as draft:
-        take_in(draft, warehouse, SHIPMENTS, _shipment_shares(rules), rules)
+        take_in(draft, warehouse.as_delivered(), SHIPMENTS, _shipment_shares(rules), rules)
         draft.note(LOADED_SHIPMENTS, origin=absolute(store.spark, warehouse.data_dir))
 
 
@@ -55,7 +55,7 @@ def load_shipped_fact(
     Rows are never altered. Any report or job can then take ``output`` as its data folder: it gives the same
     rows, and opens only the months that it needs.
     """
-    store, warehouse = Store(spark, output), Warehouse(spark, data_dir)
+    store, warehouse = Store(spark, output), Warehouse(spark, data_dir).as_delivered()
     contents = {table: share(warehouse.shipments) for table, share in _shipment_shares(rules).items()}
     with store.change() as draft:
         publish(draft, contents, warehouse, rules)

@@ -128,6 +128,11 @@ class Warehouse:
         view._places, view._scans, view._stamps = {**self._places, **places}, {}, {}
         return view
 
+    def as_delivered(self) -> Self:
+        """A view that reads the shipments from their source, even if this one reads them from a store."""
+        in_store = isinstance(self._place(SHIPMENTS), Store)
+        return self.reading({SHIPMENTS: self._default_place(SHIPMENTS)}) if in_store else self
+
     def during(self, first: date, last: date) -> Self:
         """A view in which tables with a ``report_date`` hold only that range, and open only its months."""
         return self._dated(between_days(DAY, first, last), between_days(PARTITION, first.replace(day=1), last))
@@ -230,7 +235,10 @@ class Warehouse:
         return self.read(TAT_FEED)
 
     def _place(self, table: Table) -> str | Store | None:
-        return self._places.get(table, f"{self.data_dir}/{table.name}.parquet")
+        return self._places.get(table, self._default_place(table))
+
+    def _default_place(self, table: Table) -> str:
+        return f"{self.data_dir}/{table.name}.parquet"
 
     def _scan(self, table: Table) -> DataFrame:
         if table not in self._scans:
