@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +67,11 @@ def nightly_run(
     on the day ``held_back`` come only with the last night, as from a slow writer.
     """
     store, load_day = Store(spark), utc_date("loaded_at")
-    shipment_day = F.when(load_day == held_back, max(nights)).otherwise(load_day)
+    due = F.coalesce(*(F.when(load_day <= night, night) for night in sorted(nights)))
+    shipments_due = F.when(load_day == held_back, max(nights)).otherwise(due)
     with Scratch(spark, "deliveries") as scratch:
         loads = Deliveries(Warehouse(spark, data_dir), scratch, SHIPMENTS, BOOKING_LINES, ACCOUNTS)
-        for previous, night in pairwise([date.min, *sorted(nights)]):
-            loads.deliver((shipment_day > previous) & (shipment_day <= night), SHIPMENTS)
-            delivered = loads.deliver((load_day > previous) & (load_day <= night), BOOKING_LINES, ACCOUNTS)
-            run_night(store, delivered, as_of=night, rules=rules)
+        for night in sorted(nights):
+            loads.deliver(shipments_due == night, SHIPMENTS)
+            run_night(store, loads.deliver(due == night, BOOKING_LINES, ACCOUNTS), as_of=night, rules=rules)
     return store.read(NIGHTLY_BOARDS)

@@ -20,7 +20,7 @@ from labtally.operators.case_days import unit_shipments
 from labtally.operators.case_master import case_flags, several_flags
 from labtally.operators.metrics import BOOKINGS, OTD, QUALITY, REVENUE, TAT, values
 from labtally.operators.tabs import every_tab, tab_totals
-from labtally.operators.totals import only, side_by_side
+from labtally.operators.totals import only, side_by_side, stack
 from labtally.plans.marts.analog_digital import (
     SPLIT_BOOKINGS_MART,
     SPLIT_HEALTH_MART,

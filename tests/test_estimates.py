@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from labtally.definitions import definition
+from labtally.jobs.publish import published_folders
 from labtally.jobs.sketches import approx_distinct_cases
 from labtally.models.classifier import with_group_effect
 from labtally.models.late_delivery import late_delivery_model
@@ -55,7 +56,7 @@ def test_a_model_beats_the_constant_guess_and_reports_that_truthfully(spark, sam
     hits, misses = ([probability for outcome, probability in test if outcome is kind] for kind in (True, False))
     auc = sum((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses) / (len(hits) * len(misses))
     error = sum((outcome - probability) ** 2 for outcome, probability in test) / len(test)
-    report = spark.read.parquet(f"{store.root}/{name}_quality").first()
+    report = spark.read.parquet(*published_folders(store, table=f"{name}_quality")).first()
     assert report.test_cases == len(test)
     assert (report.auc, report.mean_squared_error) == pytest.approx((auc, error), abs=1e-9)
     assert auc > 0.67 and error < 0.95 * report.baseline_mean_squared_error

@@ -162,7 +162,7 @@ def test_the_report_file_shows_zero_as_a_number_and_nothing_as_a_dash(spark, sou
 
     scorecard_display(spark, folder, output=str(tmp_path))
 
-    (report,) = tmp_path.glob("scorecard_display/*.csv")
+    (report,) = tmp_path.glob("versions/scorecard_display/*/*.csv")
     header, *lines = report.read_text(encoding="utf-8").splitlines()
     assert header == "tab_key,tab_pos,tab_label,revenue_text,otd_text,quality_text,tat_text"
     assert [line.split(",")[0] for line in lines] == list(TAB_UNITS)
