@@ -27,8 +27,9 @@ def salts_in_use() -> Column:
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The :func:`salted` rows of the groups in ``totals``, with those totals. Keys must not be null."""
-    each_salt = F.explode(F.transform(F.sequence(F.lit(0), F.lit(_SALTS - 1)), single_bit))
-    copies = totals.withColumnRenamed("salt", "salts").withColumn("salt", each_salt)
+    every_bit = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    copies = totals.withColumnRenamed("salt", "salts").withColumn("salt", every_bit)
+    copies = copies.withColumn("salt", single_bit(F.col("salt")))
     in_use = copies.where(F.col("salts").bitwiseAND(F.col("salt")) != 0)
     return rows.join(in_use.hint("merge"), [*keys, "salt"]).drop("salt", "salts")
 

@@ -99,7 +99,8 @@ class UnigramTokenizer:
         arrival = array("i", [0]) * len(best)
         for first in range(0, len(data), LATTICE_BYTES):
             starts, ends, ids = self._lattice(np.append(data[first : first + LATTICE_BYTES + self._longest], data[-1]))
-            order = np.argsort(starts, kind="stable")[: np.count_nonzero(starts < min(LATTICE_BYTES, len(data) - first))]
+            in_window = np.count_nonzero(starts < min(LATTICE_BYTES, len(data) - first))
+            order = np.argsort(starts, kind="stable")[:in_window]
             edges = (column[order].tolist() for column in (first + starts, first + ends, ids, self._scores[ids]))
             for start, end, piece, score in zip(*edges, strict=True):
                 if best[start] + score > best[end]:
