@@ -54,7 +54,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     unfinished = location.suffix(f".{uuid.uuid4().hex}.unfinished")
     with closing(file_system.create(unfinished)) as stream:
         stream.write(text.encode())
-    return not file_system.exists(location) and file_system.rename(unfinished, location)
+    created = not file_system.exists(location) and file_system.rename(unfinished, location)
+    if not created and not file_system.exists(location):
+        raise OSError(f"{path} can't be created")
+    return created
 
 
 def literal(path: str) -> str:

@@ -22,7 +22,7 @@ _MART_WRITERS = 16
 
 
 class NotPublished(LookupError):
-    """A table was never published, has been withdrawn, or isn't finished for the dates asked for."""
+    """A table was never published, has been withdrawn or lost, or isn't finished for the dates asked for."""
 
 
 class Store:
@@ -102,8 +102,12 @@ class Store:
             raise NotPublished(f"{table.name} is still being filled from {unfinished} on")
         stored = Table(table.name, {**table.columns, **({PARTITION: "date"} if table.partition == PARTITION else {})})
         folders = [files.literal(f"{self.root}/{folder}") for folder in entry["folders"] if wanted(_value_of(folder))]
-        reader = self.spark.read.schema(f"{stored.ddl}, version string").option("basePath", self._home(table))
-        return reader.parquet(*folders).drop("version") if folders else stored.empty(self.spark)
+        if not folders:
+            return stored.empty(self.spark)
+        rows = self.spark.read.load(folders, "parquet", f"{stored.ddl}, version string", basePath=self._home(table))
+        if len({uri.rpartition("/")[0] for uri in rows.inputFiles()}) < len(folders):
+            raise NotPublished(f"{table.name} has lost files under {self._home(table)}")
+        return rows.drop("version")
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole content of the table, in place of any earlier content."""

@@ -72,10 +72,12 @@ def published(spark, messy_sources) -> Store:
     return store
 
 
-def damage(store: Store, table: Table, month: str) -> None:
-    """Overwrite a month's file with bytes that are made up for the test."""
+def damage(store: Store, table: Table, month: str, content: bytes) -> None:
+    """Overwrite a month's file with bytes that are made up for the test, or lose it if there are none."""
     (file,) = (file for folder in store.folders(table) if month in folder for file in Path(folder).glob("*.parquet"))
-    file.write_bytes(b"not Parquet any more")
+    file.unlink()
+    if content:
+        file.write_bytes(content)
 
 
 def rows_for_outside_reader(root: str, table: Table) -> int:
@@ -262,12 +264,13 @@ def test_cases_with_several_flags_are_reported(spark, sources, store, caplog):
     assert "cases with more than one flag: 1" in caplog.text
 
 
-def test_damage_blanks_only_the_card_and_the_months_that_it_hits(spark, sources, store, caplog):
+@pytest.mark.parametrize("content", [b"not Parquet any more", b""], ids=["corrupt", "lost"])
+def test_damage_blanks_only_the_card_and_the_months_that_it_hits(spark, sources, store, caplog, content):
     folder = sources(shipments=[shipment(), shipment(day=date(2025, 1, 6))])
     warehouse = Warehouse(spark, folder)
     publish_ops_marts(spark, folder, output=store.root)
-    damage(store, TAT_MART, "2026-05-01")
-    damage(store, OTD_MART, "2025-01-01")
+    damage(store, TAT_MART, "2026-05-01", content)
+    damage(store, OTD_MART, "2025-01-01", content)
 
     cards = serve_scorecard(store, warehouse).where("tab_key = 'implant'")
 
