@@ -26,7 +26,7 @@ from labtally.llm.addresses import domain_of, host_of, suffix_of
 from labtally.llm.expressions import let
 from labtally.llm.groups import with_group_totals
 from labtally.llm.ragged import sums
-from labtally.llm.texts import id_and_text, map_texts, numbers_at, packed, slices
+from labtally.llm.texts import id_and_text, map_batches, map_texts, numbers_at, packed, slices
 from labtally.operators.joins import lookup_large
 from labtally.sources.scratch import Scratch
 
@@ -103,7 +103,7 @@ def fit_text_model(
     draw = F.shiftrightunsigned(F.xxhash64("id", "text"), 11) / float(1 << 53)
     sample = labelled.where(draw < rates.cast("map<string,double>")[label])
 
-    partial_counts = sample.mapInArrow(_count_trigrams, "language string, trigram long, uses long")
+    partial_counts = map_batches(sample, _count_trigrams, "language string, trigram long, uses long")
     table = partial_counts.groupBy("language", "trigram").agg(F.sum("uses").alias("uses")).toArrow()
     languages, rows = np.unique(table["language"].to_numpy(), return_inverse=True)
     counts = np.zeros((len(languages), _TRIGRAMS))

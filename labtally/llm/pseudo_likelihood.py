@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.llm.ragged import bounds_of, ranges, sums
-from labtally.llm.texts import Words, id_and_text, lower_case_words, map_texts, slices
+from labtally.llm.texts import Words, id_and_text, lower_case_words, map_batches, map_texts, slices
 from labtally.llm.window_network import CELLS, WindowNetwork
 from labtally.sources.scratch import Scratch
 
@@ -172,7 +172,7 @@ def _count_words(texts: DataFrame, size: int) -> Vocabulary:
             yield pa.record_batch(pc.value_counts(pa.chunked_array(hashes, pa.int64())).flatten(), ["word", "uses"])
 
     with Scratch(texts.sparkSession, "word-counts") as scratch:
-        partial_counts = texts.mapInArrow(count, "word long, uses long")
+        partial_counts = map_batches(texts, count, "word long, uses long")
         counts = scratch.hold(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
         levels = counts.where(F.col("uses") > 1).groupBy("uses").count().orderBy(F.desc("uses")).limit(size).toArrow()
         admitted = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= size]
@@ -206,7 +206,7 @@ def _improved(model: MaskedModel, texts: DataFrame, training: Training) -> Maske
             table = np.pad(report, (0, -len(report) % _SUMS_PER_ROW)).reshape(_SUMS_PER_ROW, -1)
             yield pa.record_batch([np.arange(table.shape[1]), *table], ["place", *names])
 
-    reports = texts.mapInArrow(descend, ", ".join(["place long", *(f"{name} double" for name in names)]))
+    reports = map_batches(texts, descend, ", ".join(["place long", *(f"{name} double" for name in names)]))
     table = reports.groupBy("place").sum(*names).toArrow().sort_by("place").drop_columns("place")
     if not len(table):
         return model

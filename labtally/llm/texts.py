@@ -17,6 +17,7 @@ from labtally.llm.ragged import bounds_of, ranges, scrambled, sums
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -50,6 +51,17 @@ def map_texts(
                 kept = [batch[name][part] for name in carried_names]
                 yield pa.record_batch([*kept, *compute(batch["text"][part])], names)
 
+    return map_batches(rows, run, schema)
+
+
+def map_batches(rows: DataFrame, run: Callable[[Iterable], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows.
+
+    A batch is held several times over, outside the JVM's heap. Unless the session has chosen a size in bytes
+    for Arrow batches, it is given a small one.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "8m"))
     return rows.mapInArrow(run, schema)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from labtally.llm.double_array import STOP, DoubleArrayTrie
 from labtally.llm.pieces import MARKER, Pieces
 from labtally.llm.ragged import bounds_of, ranges, sums
-from labtally.llm.texts import id_and_text, map_texts, packed, slices, unpacked
+from labtally.llm.texts import id_and_text, map_batches, map_texts, packed, slices, unpacked
 
 LATTICE_BYTES = 1 << 16
 
@@ -29,7 +29,7 @@ _FALLBACK_PENALTY = 10.0
 _SCORE_GRID = 1 << 20
 # The more text is encoded at once, the more of its words are repeats.
 _SLICE_BYTES = 1 << 22
-_DECODED_ROWS = 256
+_DECODED_BYTES, _DECODED_ROWS = 1 << 17, 64
 
 
 class UnigramTokenizer:
@@ -57,19 +57,19 @@ class UnigramTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text."""
-        data, bounds = packed(texts, prefix=b" ")
-        is_start = self._never_joined[np.roll(data, 1).astype(np.uint16) << 8 | data]
-        is_start[bounds[:-1]] = True
-        starts = np.flatnonzero(is_start)
-        words = unpacked(data, np.append(starts, len(data))).dictionary_encode()
-
+        parts = [texts[part] for part in slices(texts)] or [texts]
+        split = [self._split(part) for part in parts]
+        words = pa.concat_arrays([each for each, _ in split]).dictionary_encode()
         searched = [self._best_pieces(words.dictionary[part]) for part in slices(words.dictionary, LATTICE_BYTES)]
-        ids, counts = (np.concatenate(column) for column in zip((starts[:0],) * 2, *searched, strict=True))
-        numbers, first_words = words.indices.to_numpy(), np.searchsorted(starts, bounds)
-        lengths = counts[numbers]
-        lengths[first_words[:-1][np.diff(bounds) == 1]] = 0
-        encoded = ids.astype(np.int32)[ranges(bounds_of(counts)[numbers], lengths)]
-        return pa.ListArray.from_arrays(bounds_of(lengths)[first_words], encoded, mask=texts.is_null())
+        ids, counts = (np.concatenate(column) for column in zip((np.zeros(0, int),) * 2, *searched, strict=True))
+        ids, starts = ids.astype(np.int32), bounds_of(counts)
+
+        encoded, remaining = [], words.indices.to_numpy()
+        for part, (own_words, bounds) in zip(parts, split, strict=True):
+            numbers, remaining = np.split(remaining, [len(own_words)])
+            pieces = ids[ranges(starts[numbers], counts[numbers])]
+            encoded.append(pa.ListArray.from_arrays(bounds_of(counts[numbers])[bounds], pieces, mask=part.is_null()))
+        return pa.concat_arrays(encoded)
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells, without the leading space. Other ids spell nothing."""
@@ -81,6 +81,15 @@ class UnigramTokenizer:
         texts = pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
         return pc.if_else(encoded.is_valid(), texts, None)
 
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and each text's share of them. An empty text gets no leading space."""
+        filled = pc.binary_length(texts).fill_null(0).to_numpy() > 0
+        data, bounds = packed(texts.filter(filled), prefix=b" ")
+        is_start = self._never_joined[np.roll(data, 1).astype(np.uint16) << 8 | data]
+        is_start[bounds[:-1]] = True
+        starts = np.flatnonzero(is_start)
+        return unpacked(data, np.append(starts, len(data))), np.searchsorted(starts, bounds)[bounds_of(filled)]
+
     def _best_pieces(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best pieces of each word in turn, and how many each word has."""
         data, bounds = packed(words, suffix=STOP)
@@ -138,7 +147,7 @@ def encode_documents(
         encoded = tokenizer.encode(texts)
         columns = [encoded, encoded.value_lengths().fill_null(0).cast(pa.int64())]
         if verify:
-            decoded = pa.concat_arrays([tokenizer.decode(encoded[part]) for part in slices(texts)])
+            decoded = pa.concat_arrays([tokenizer.decode(encoded[part]) for part in slices(texts, _DECODED_BYTES)])
             columns.append(pc.coalesce(pc.equal(decoded, texts.cast(decoded.type)), texts.is_null()))
         return columns
 
@@ -163,7 +172,7 @@ def decode_documents(
                 yield pa.record_batch([part["id"], tokenizer.decode(part["pieces"]).cast(pa.binary())], ["id", "bytes"])
 
     rows = encoded.select(F.col(id_column).alias("id"), F.col(pieces_column).cast("array<long>").alias("pieces"))
-    decoded = rows.mapInArrow(decode, rows.select("id", F.lit(None).cast("binary").alias("bytes")).schema)
+    decoded = map_batches(rows, decode, rows.select("id", F.lit(None).cast("binary").alias("bytes")).schema)
     return decoded.select(F.col("id").alias(id_column), F.make_valid_utf8(F.col("bytes").cast("string")).alias("text"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from labtally.llm.addresses import domain_of, host_of, suffix_of
 from labtally.llm.expressions import running_sums
 from labtally.llm.groups import with_group_totals
-from labtally.llm.texts import lower_case_words, slices
+from labtally.llm.texts import lower_case_words, map_batches, slices
 from tests.llm.corpus import words_of
 from tests.results import rows_of
 
@@ -35,6 +35,14 @@ def test_slices_cover_all_texts_and_never_cut_one():
     assert slices(texts[:0]) == []
 
 
+def test_long_texts_reach_a_task_in_small_batches(spark):
+    texts = spark.newSession().range(30, numPartitions=1).selectExpr("repeat(string(id % 10), 1000000) AS text")
+
+    sizes = map_batches(texts, lambda batches: (pa.record_batch({"n": [len(each)]}) for each in batches), "n long")
+
+    assert rows_of(sizes.selectExpr("sum(n)", "max(n) < 10")) == [(30, True)]
+
+
 def test_group_totals_equal_a_window_but_no_task_gets_a_whole_group(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
