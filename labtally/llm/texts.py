@@ -58,11 +58,17 @@ def map_batches(rows: DataFrame, run: Callable[[Iterable], Iterator], schema: St
     """``mapInArrow`` for wide rows.
 
     A batch is held several times over, outside the JVM's heap. Unless the session has chosen a size in bytes
-    for Arrow batches, it is given a small one.
+    for Arrow batches, it is given a small one. Arrow also shares NumPy's allocator, so that a worker doesn't
+    hold on to the peaks of both.
     """
+
+    def run_frugally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
+        return run(batches)
+
     settings = rows.sparkSession.conf
     settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "8m"))
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run_frugally, schema)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
