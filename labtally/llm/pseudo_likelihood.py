@@ -5,8 +5,9 @@ learns by local descent and averaging: each task improves the same parameters on
 Spark adds up the changes, weighted by words.
 
 The network predicts a word's cell. The most frequent words have a cell each, and rarer ones share a cell
-in proportion to their counts. Words beyond the vocabulary share the last cell and are spelled out by a
-model of byte pairs, so every word has a probability of its own and gibberish is never cheap.
+in proportion to their counts. Tasks hold the counts of a bounded vocabulary. All other words share the last
+cell: the *rare* ones by their exact counts, which stay in a table that grows with the corpus, and those seen
+once or never by a model of byte pairs. So every word has a probability of its own and gibberish is never cheap.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from labtally.llm.ragged import bounds_of, ranges, sums
 from labtally.llm.texts import Words, id_and_text, lower_case_words, map_batches, map_texts, slices
 from labtally.llm.window_network import CELLS, WindowNetwork
+from labtally.operators.joins import lookup_large
 from labtally.sources.scratch import Scratch
 
 _OWN_CELLS = CELLS // 2
@@ -32,15 +34,16 @@ _END_OF_WORD = ord(" ")
 _BYTE_PAIRS = 256 * 256
 _SUMS_PER_ROW = 32
 _SCORING_BATCH = 2048
+_SCORES = "n_tokens long, log_likelihood double, spelled array<struct<word:long,log_credit:double>>"
 
 
 @dataclass(frozen=True)
 class Training:
     """How the model is fitted.
 
-    ``vocabulary_size`` bounds the words that are known by count rather than by spelling, and with it the
-    size of the model. An epoch deals the documents into ``phases`` and averages the tasks' parameters
-    after each, so it learns from every document once.
+    ``vocabulary_size`` bounds the counts that every task holds; the others are found by a join. An epoch
+    deals the documents into ``phases`` and averages the tasks' parameters after each, so it learns from
+    every document once.
     """
 
     network: WindowNetwork = WindowNetwork()
@@ -54,10 +57,15 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """The hashes and counts of the known words, most frequent first. A last count covers all other words."""
+    """The hashes and counts of the most frequent words, in that order.
+
+    A last count is what spelling shares out: one for each word seen once, and one more. ``rare_uses`` is the
+    total of all the counts in between.
+    """
 
     hashes: pd.Index
     counts: np.ndarray
+    rare_uses: int
 
     @cached_property
     def cells(self) -> np.ndarray:
@@ -69,7 +77,7 @@ class Vocabulary:
     @cached_property
     def cell_counts(self) -> np.ndarray:
         """How many words of the corpus fall into each cell."""
-        return np.bincount(self.cells, self.counts, CELLS)
+        return np.bincount(np.append(self.cells, _SPELLED_CELL), np.append(self.counts, self.rare_uses), CELLS)
 
     @cached_property
     def log_shares(self) -> np.ndarray:
@@ -82,8 +90,8 @@ class Vocabulary:
 
 
 @dataclass(frozen=True, eq=False)
-class MaskedModel:
-    """All that scoring needs. Its size follows from :class:`Training`, not from the corpus."""
+class Predictor:
+    """The part of a model that tasks hold. Its size follows from :class:`Training`, not from the corpus."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
@@ -97,15 +105,21 @@ class MaskedModel:
         return np.log(counts / counts.sum(axis=1, keepdims=True)).ravel()
 
     def word_scores(self, words: Words) -> np.ndarray:
-        """The log-probability of each word, given the words around it in its text."""
+        """The log-probability of each word, given the words around it in its text. Rare words are only spelled."""
         ranks = self.vocabulary.ranks(words)
         scores = self.vocabulary.log_shares[ranks]
         for batch, contexts, cells in self.examples(words, ranks, np.arange(len(ranks)), _SCORING_BATCH):
             scores[batch] += self.network.log_probabilities(self.parameters, contexts, cells)
-        pairs, bounds = _spellings(words, ranks < 0)
-        scores[ranks < 0] += sums(self.spelling_scores.take(pairs), bounds)
+        scores[ranks < 0] += self._spelled(words, ranks < 0)
         return scores
 
+    def spelled_words(self, words: Words) -> pa.ListArray:
+        """Each text's words beyond the vocabulary, with the logarithm of the uses that spelling credits them with."""
+        beyond = self.vocabulary.ranks(words) < 0
+        log_credits = np.log(self.vocabulary.counts[-1]) + self._spelled(words, beyond)
+        entries = pa.StructArray.from_arrays([words.hashes[beyond].view(np.int64), log_credits], ["word", "log_credit"])
+        return pa.ListArray.from_arrays(bounds_of(beyond)[words.bounds], entries)
+
     def examples(self, words: Words, ranks: np.ndarray, order: np.ndarray, size: int) -> Iterator[tuple]:
         """Batches of word numbers, taken in ``order``, with their contexts and cells.
 
@@ -123,6 +137,18 @@ class MaskedModel:
             batch = batch[np.argsort(cells[batch], kind="stable")]
             yield batch, inputs[places[batch] + around].T, cells[batch]
 
+    def _spelled(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        pairs, bounds = _spellings(words, chosen)
+        return sums(self.spelling_scores.take(pairs), bounds)
+
+
+@dataclass(frozen=True, eq=False)
+class MaskedModel:
+    """All that scoring needs. ``rare_words``, in shared storage, has each rare ``word``'s hash and its ``uses``."""
+
+    predictor: Predictor
+    rare_words: DataFrame
+
 
 def fit_masked_model(docs: DataFrame, training: Training = Training(), *, text_column: str = "text") -> MaskedModel:
     """Learn from all words of all texts, with A to Z in lower case.
@@ -132,39 +158,52 @@ def fit_masked_model(docs: DataFrame, training: Training = Training(), *, text_c
     split of the files into tasks gives a slightly different model.
     """
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
-    vocabulary = _count_words(texts, training.vocabulary_size)
+    vocabulary, rare_words = _count_words(texts, training.vocabulary_size)
     parameters = training.network.initial(vocabulary.cell_counts, training.seed)
-    model = MaskedModel(vocabulary, training.network, parameters, np.zeros(_BYTE_PAIRS))
+    predictor = Predictor(vocabulary, training.network, parameters, np.zeros(_BYTE_PAIRS))
     for epoch in range(training.epochs):
         phase_of_text = F.pmod(F.xxhash64("text", F.lit(epoch)), F.lit(training.phases))
         for phase in range(training.phases):
-            model = _improved(model, texts.where(phase_of_text == phase), training)
-    return model
+            predictor = _improved(predictor, texts.where(phase_of_text == phase), training)
+    return MaskedModel(predictor, rare_words)
 
 
 def pseudo_likelihood(
     docs: DataFrame, model: MaskedModel, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """For every row: its id, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, without a shuffle.
+    """For every row: its id, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     ``log_likelihood`` is the sum, over all words of the whole text, of the natural logarithm of the
     word's probability when it is masked. The perplexity is ``exp(-log_likelihood / n_tokens)``; lower is
     more like the corpus. A null or wordless text has 0 tokens, a sum of 0 and a null perplexity. Rows
     are scored one by one, so null and repeated ids pass through and an empty table gives no rows. Other
-    columns are ignored.
+    columns are ignored. Texts are never shuffled, and nothing is if the model has no rare words.
     """
+    predictor = model.predictor
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
+    def score(texts: pa.Array) -> list:
         words = lower_case_words(texts)
-        return [np.diff(words.bounds), sums(model.word_scores(words), words.bounds)]
+        return [np.diff(words.bounds), sums(predictor.word_scores(words), words.bounds), predictor.spelled_words(words)]
+
+    scores = map_texts(id_and_text(docs, id_column, text_column), score, _SCORES)
+    if predictor.vocabulary.rare_uses:
+        scores = _with_rare_counts(scores, model.rare_words)
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens")).alias("pseudo_perplexity")
+    return scores.select(F.col("id").alias(id_column), "n_tokens", "log_likelihood", perplexity)
+
 
-    scores = map_texts(id_and_text(docs, id_column, text_column), score, "n_tokens long, log_likelihood double")
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return scores.withColumn("pseudo_perplexity", perplexity).withColumnRenamed("id", id_column)
+def _with_rare_counts(scores: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """Raise each rare word's chance from its credit for spelling to that credit plus its uses in the corpus."""
+    rows = Scratch(scores.sparkSession, "scores").hold(scores.withColumn("row", F.monotonically_increasing_id()))
+    found = lookup_large(rows.select("row", F.inline("spelled")), rare_words, "word", "inner", ["row"])
+    log_odds = F.log("uses") - F.col("log_credit")
+    gain = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    gained = rows.drop("spelled").join(found.groupBy("row").agg(F.sum(gain).alias("gain")), "row", "left")
+    return gained.withColumn("log_likelihood", F.col("log_likelihood") + F.zeroifnull("gain"))
 
 
-def _count_words(texts: DataFrame, size: int) -> Vocabulary:
-    """The most frequent words seen at least twice. Words that tie at the limit are all left to spelling."""
+def _count_words(texts: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
+    """The words seen at least twice: the most frequent, and the rare ones. Words that tie at the limit are rare."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,14 +215,16 @@ def _count_words(texts: DataFrame, size: int) -> Vocabulary:
         counts = scratch.hold(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
         levels = counts.where(F.col("uses") > 1).groupBy("uses").count().orderBy(F.desc("uses")).limit(size).toArrow()
         admitted = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= size]
-        total = counts.agg(F.sum("uses")).first()[0] or 0
-        known = counts.where(F.col("uses") >= int(admitted.min(initial=total + 1))).toArrow()
-    known = known.sort_by([("uses", "descending"), ("word", "ascending")])
-    uses = known["uses"].to_numpy()
-    return Vocabulary(pd.Index(known["word"].to_numpy()), np.append(uses, total - uses.sum() + 1))
+        is_known = F.col("uses") >= int(admitted.min()) if len(admitted) else F.lit(False)
+        is_rare = ~is_known & (F.col("uses") > 1)
+        seen_once, rare_uses = counts.agg(F.count_if(F.col("uses") == 1), F.sum(F.when(is_rare, F.col("uses")))).first()
+        known = counts.where(is_known).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+        rare_words = Scratch(texts.sparkSession, "rare-words").hold(counts.where(is_rare))
+    uses = np.append(known["uses"].to_numpy(), seen_once + 1)
+    return Vocabulary(pd.Index(known["word"].to_numpy()), uses, rare_uses or 0), rare_words
 
 
-def _improved(model: MaskedModel, texts: DataFrame, training: Training) -> MaskedModel:
+def _improved(model: Predictor, texts: DataFrame, training: Training) -> Predictor:
     """The model after every task has run AdaGrad over its texts, with their changes averaged."""
     names = [f"sum_{index}" for index in range(_SUMS_PER_ROW)]
 

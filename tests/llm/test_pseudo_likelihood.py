@@ -12,7 +12,7 @@ from labtally.llm.pseudo_likelihood import Training, fit_masked_model, pseudo_li
 from labtally.llm.queries import document_likelihoods, read_table
 from labtally.llm.texts import lower_case_words
 from labtally.llm.window_network import CELLS, WindowNetwork
-from tests.llm.corpus import odd_rows, words_of
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.results import plan_of
 
 SMALL = WindowNetwork(window=2, inputs=8, width=3, hidden=5)
@@ -24,7 +24,7 @@ def paired(seed: int) -> str:
 
 
 def scores_of(model, *texts: str) -> np.ndarray:
-    return model.word_scores(lower_case_words(pa.array(texts)))
+    return model.predictor.word_scores(lower_case_words(pa.array(texts)))
 
 
 @pytest.fixture(scope="module")
@@ -83,12 +83,30 @@ def test_a_document_scores_the_sum_of_its_words_whatever_stands_beside_it(table,
     assert "Exchange" not in plan_of(scored)
 
 
-def test_the_vocabulary_holds_exact_counts_and_spells_the_words_that_tie_at_its_limit(table):
+def test_counts_are_exact_and_the_words_that_tie_at_the_vocabulary_limit_are_rare(table):
     docs = table(["a A a b b\tb c", "a c d d once"])
 
-    vocabulary = fit_masked_model(docs, Training(vocabulary_size=3, epochs=0)).vocabulary
+    model = fit_masked_model(docs, Training(vocabulary_size=3, epochs=0))
 
-    assert vocabulary.counts.tolist() == [4, 3, 5 + 1]
+    assert model.predictor.vocabulary.counts.tolist() == [4, 3, 1 + 1]
+    assert [row.uses for row in model.rare_words.collect()] == [2, 2]
+
+
+@pytest.mark.parametrize("vocabulary_size", [1, 40, 10_000])
+def test_before_training_a_word_is_as_likely_as_its_count_however_small_the_vocabulary(
+    without_broadcasts, vocabulary_size
+):
+    lexicon = words_of(prose(0, 300))
+    texts = [" ".join(Random(seed).choices(lexicon, range(300, 0, -1), k=100)) for seed in range(30)] * 2
+    counts = Counter(word for text in texts for word in words_of(text))
+    docs = documents(without_broadcasts, [{"doc_id": number % 30, "text": text} for number, text in enumerate(texts)])
+
+    rows = pseudo_likelihood(docs, fit_masked_model(docs, Training(SMALL, vocabulary_size, epochs=0))).collect()
+
+    assert len(rows) == len(texts)
+    for row in rows:
+        expected = sum(math.log(counts[word] / (counts.total() + 1)) for word in words_of(texts[row.doc_id]))
+        assert row.log_likelihood == pytest.approx(expected, rel=0.01)
 
 
 def test_good_documents_of_the_sample_lie_between_repetitive_and_littered_ones(spark, sample):
@@ -102,8 +120,9 @@ def test_good_documents_of_the_sample_lie_between_repetitive_and_littered_ones(s
     assert (good > repetitive).mean() > 0.7 and (good < littered).mean() > 0.7
 
 
-def test_odd_rows_all_get_a_score(odd_documents):
-    rows = pseudo_likelihood(odd_documents, fit_masked_model(odd_documents)).collect()
+@pytest.mark.parametrize("training", [Training(), Training(vocabulary_size=10)], ids=["all known", "mostly rare"])
+def test_odd_rows_all_get_a_score(odd_documents, training):
+    rows = pseudo_likelihood(odd_documents, fit_masked_model(odd_documents, training)).collect()
 
     assert Counter(row.n_tokens for row in rows) == Counter(len(words_of(row["text"])) for row in odd_rows())
     for row in rows:
