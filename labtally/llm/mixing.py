@@ -4,12 +4,14 @@ Every document has a fixed draw, a hash. A source is taken whole as often as fit
 once more below a threshold on the draw. To find the threshold, tokens are summed by source and by the
 leading bits of the draw. Only the bucket in which the target falls is then split by the next bits, until
 it holds a single document. Several budgets share these passes, and their mixes are nested: a larger
-budget takes every copy that a smaller one takes. Windows hold only totals: one row per source, or per bucket
-of one source.
+budget takes every copy that a smaller one takes. No task sees all sources, so they may be as many as the
+hosts of a crawl.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from labtally.sources.scratch import Scratch
 
 _DRAW_BITS = 60
 _QUOTA = ["source", "budget"]
+# Decimal weights add up to the same total in any order.
+_WEIGHT = "decimal(38,15)"
 
 
 @dataclass(frozen=True)
@@ -77,10 +81,10 @@ def plan_mix(
 ) -> Mix:
     """Find each source's target and threshold for each budget, a multiple of the size of the whole corpus.
 
-    ``weights`` has the columns ``source`` and ``weight``. Sources share a budget by weight. No target
-    exceeds ``most_repeats`` times its source's size; the excess goes to the others by weight, or stays
-    unused if all are full. Documents are taken whole, so a source misses its target by at most half of
-    the document at its threshold.
+    ``weights`` has the columns ``source`` and ``weight``, which counts to 15 decimal places. Sources share a
+    budget by weight. No target exceeds ``most_repeats`` times its source's size; the excess goes to the
+    others by weight, or stays unused if all are full. Documents are taken whole, so a source misses its
+    target by at most half of the document at its threshold.
 
     Null is a source like any other. A source without a positive weight or without tokens is left out,
     and a null text has size 0. Rows that are equal in id and text, null ids included, tie in their draw
@@ -93,7 +97,7 @@ def plan_mix(
     sizes = scratch.hold(corpus.drawn(F.col(corpus.id_column).alias("id"), corpus.size().alias("size")))
     shift = _DRAW_BITS - bucket_bits
     histogram = scratch.hold(_histogram(sizes, ["source"], shift))
-    quotas = scratch.hold(_quotas(histogram, weights, budgets, most_repeats))
+    quotas = _quotas(scratch.hold(_weighed(histogram, weights)), budgets, most_repeats)
 
     boundaries = scratch.hold(_boundaries(histogram.join(quotas.select(*_QUOTA, "wanted"), "source")))
     is_single = F.col("first_draw") == F.col("last_draw")
@@ -111,10 +115,18 @@ def plan_mix(
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
-    """Weights for the sources of ``docs``, dealt from ``cycle`` in code point order, with null last."""
-    sources = docs.select(F.col(source_column).cast("string").alias("source")).distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit(list(cycle))[place % len(cycle)])
+    """Weights for the sources of ``docs``, dealt from ``cycle`` in code point order, with null last.
+
+    Sources are numbered within ranges of names. Only one count per range comes back from the cluster.
+    """
+    in_order = F.asc_nulls_last("source")
+    names = docs.select(F.col(source_column).cast("string").alias("source")).distinct().repartitionByRange(in_order)
+    sources = Scratch(docs.sparkSession, "sources").hold(names.withColumn("part", F.spark_partition_id()))
+    counts = dict(sources.groupBy("part").count().collect())
+    before = accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=0)
+    turn = F.lit([count % len(cycle) for count in before])[F.col("part")]
+    place = turn + F.row_number().over(Window.partitionBy("part").orderBy(in_order)) - 1
+    return sources.select("source", F.lit(list(cycle))[place % len(cycle)].alias("weight"))
 
 
 def _source_key(column: str) -> Column:
@@ -128,23 +140,40 @@ def _histogram(sizes: DataFrame, keys: Sequence[str], shift: int) -> DataFrame:
     )
 
 
-def _quotas(histogram: DataFrame, weights: DataFrame, budgets: Sequence[float], most_repeats: int) -> DataFrame:
-    """Per source and budget: the target, the whole passes that fit, and the tokens wanted beyond them.
+def _weighed(histogram: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each source's size, and its weight if that is positive."""
+    weight = F.col("weight").try_cast(_WEIGHT)
+    given = weights.where(weight > 0).groupBy(_source_key("source")).agg(F.sum(weight).alias("weight"))
+    return histogram.groupBy("source").agg(F.sum("tokens").alias("source_size")).join(given, "source", "left")
+
+
+def _tokens_per_weight(sources: DataFrame, share: float, most_repeats: int) -> float:
+    """The level at which a budget is used up, if no source takes more than it has room for.
 
-    Sources fill up in the order of their room per weight. Suppose that those before a source are full and
-    the rest share what is left: the true number of tokens per weight is the greatest such level.
+    Each pass is one aggregate. It finds the sources that are full at the present level, and lets the others
+    share what those leave. That is Newton's method, and takes a few passes however many sources there are.
     """
     weight, size = F.col("weight"), F.col("source_size")
-    given = weights.where(weight > 0).groupBy(_source_key("source")).agg(F.sum(weight).cast("double").alias("weight"))
-    sources = histogram.groupBy("source").agg(F.sum("tokens").alias("source_size")).join(given, "source", "left")
-    rows = sources.select("*", F.posexplode(F.lit([float(each) for each in budgets])).alias("budget", "share"))
-
-    everyone, room = Window.partitionBy("budget"), size * float(most_repeats)
-    filling = everyone.orderBy(room / weight, "source")
-    full = F.zeroifnull(F.sum(F.when(weight > 0, room)).over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    sharing = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    rows = rows.withColumn("level", (F.col("share") * F.sum(size).over(everyone) - full) / sharing)
-    rows = rows.withColumn("target", F.least(room, F.zeroifnull(weight * F.max("level").over(everyone))))
+    level, sharing_before = 0.0, None
+    while True:
+        is_full = size * most_repeats <= weight.cast("double") * level
+        sharing, shared_weight, full_size, whole_size = sources.agg(
+            F.count_if(~is_full), F.sum(F.when(~is_full, weight)), F.sum(F.when(is_full, size)), F.sum(size)
+        ).first()
+        if not sharing:
+            return math.inf
+        if sharing == sharing_before:
+            return level
+        left = share * whole_size - most_repeats * (full_size or 0)
+        level, sharing_before = max(level, left / float(shared_weight)), sharing
+
+
+def _quotas(sources: DataFrame, budgets: Sequence[float], most_repeats: int) -> DataFrame:
+    """Per source and budget: the target, the whole passes that fit, and the tokens wanted beyond them."""
+    size, offered = F.col("source_size"), F.col("weight").cast("double") * F.col("level")
+    levels = [_tokens_per_weight(sources, share, most_repeats) for share in budgets]
+    rows = sources.select("*", F.posexplode(F.lit(levels)).alias("budget", "level"))
+    rows = rows.withColumn("target", F.least(size * float(most_repeats), F.zeroifnull(offered)))
     rows = rows.withColumn("passes", F.zeroifnull(F.floor(F.try_divide("target", size))))
     return rows.select(*_QUOTA, size, "target", "passes", (F.col("target") - F.col("passes") * size).alias("wanted"))
 

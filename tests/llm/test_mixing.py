@@ -7,8 +7,8 @@ import pytest
 
 from labtally.llm.mixing import Corpus, cycling_weights, plan_mix
 from labtally.llm.queries import mix_allotments, read_table, standard_mix
-from tests.llm.corpus import odd_rows, words_of
-from tests.results import plan_of, rows_of
+from tests.llm.corpus import documents, odd_rows, words_of
+from tests.results import plan_of, plans_written, rows_of
 
 WEIGHTS = {"hot": 1, "small": 8, "middle": 3, None: 2, "unwanted": 0}
 BUDGETS = [0.1, 0.5, 1.2, 9.0]
@@ -76,6 +76,20 @@ def test_weights_cycle_in_code_point_order_with_null_last(table):
     assert dict(cycling_weights(docs, (5, 2, 1)).collect()) == {"": 5, "B": 2, "b": 1, "é": 5, None: 2}
 
 
+def test_many_sources_of_very_different_sizes_are_weighed_and_filled_without_a_single_task(without_broadcasts):
+    without_broadcasts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    without_broadcasts.conf.set("spark.sql.shuffle.partitions", "7")
+    sizes = {f"host{number}": 5000 // number for number in range(1, 500)} | {None: 70}
+    weights = {name: (5, 2, 1)[place % 3] for place, name in enumerate([*sorted(filter(None, sizes)), None])}
+    docs = documents(without_broadcasts, [{"source": name, "text": "word " * size} for name, size in sizes.items()])
+
+    with plans_written() as plans:
+        allotments = standard_mix(docs).allotments()
+
+    assert dict(allotments.select("source", "target").collect()) == pytest.approx(reshared(sizes, weights, 1.5))
+    assert not any("SinglePartition" in plan for plan in [*plans, plan_of(allotments)])
+
+
 def test_the_sample_meets_its_targets_however_it_is_partitioned(spark, without_broadcasts, sample):
     allotments = mix_allotments(spark, sample)
     docs = read_table(without_broadcasts, sample, "documents")
