@@ -2,8 +2,8 @@
 
 All visible text is kept, navigation and footers included. Blocks start new lines and paragraphs stand
 between blank ones, list items get bullets or numbers and indents, and table cells line up in columns.
-Visibility follows the default styles of elements, the ``hidden`` attribute and inline styles. Style sheets
-and scripts aren't evaluated.
+Visibility follows the default styles of elements, the ``hidden`` attribute, inline styles and the simple rules
+of the page's own style sheets. Linked sheets and scripts aren't evaluated.
 """
 
 import re
@@ -16,6 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from labtally.llm.html_styles import Styles
 from labtally.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, parse
 from labtally.llm.texts import id_and_text, map_texts
 
@@ -34,7 +35,6 @@ _LINE, _PARAGRAPH = 1, 2
 _WIDEST_INDENT, _WIDEST_COLUMN, _WIDEST_GAP, _WIDEST_SPAN, _DEEPEST_TABLE = 40, 40, 200, 100, 8
 _COLUMN_GAP = 2
 _WHITE_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
-_STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)\s*+(!?)")
 _INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
 
@@ -59,8 +59,8 @@ def extract_text(
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    flow = _Flow()
-    pending = [_laid_out(parse(html), _Context(flow))]
+    page, flow = parse(html), _Flow()
+    pending = [_laid_out(page.body, _Context(flow, Styles(page.sheets)))]
     while pending:
         if step := next(pending[-1], None):
             pending.append(_laid_out(*step))
@@ -119,6 +119,7 @@ class _Context(NamedTuple):
     """Where text goes, and what it inherits."""
 
     flow: _Flow
+    styles: Styles
     visible: bool = True
     preformatted: bool = False
     in_list: _List | None = None
@@ -166,7 +167,7 @@ class _Table:
 def _laid_out(element: Element, context: _Context) -> Iterator[tuple[Element, _Context]]:
     """Lay out one element. Its child elements are yielded to the caller, so that depth needs no recursion."""
     tag, attributes, flow = element.tag, element.attributes, context.flow
-    style = _declared(attributes["style"]) if "style" in attributes else {}
+    style = context.styles.of(element)
     closed = tag in ("details", "dialog") and "open" not in attributes
     if tag in _NOT_DISPLAYED or "hidden" in attributes or style.get("display") == "none" or closed and tag == "dialog":
         return
@@ -221,11 +222,6 @@ def _inner_context(element: Element, style: dict[str, str], context: _Context) -
     return context._replace(flow=table.add_cell(element), in_list=None) if table and tag in CELLS else context
 
 
-def _declared(style: str) -> dict[str, str]:
-    """The last value of each property that matters here, unless an earlier one is marked important."""
-    return {name: value for name, value, _ in sorted(_STYLE.findall(style.lower()), key=lambda found: found[-1])}
-
-
 def _integer(element: Element, name: str, default: int) -> int:
     match = _INTEGER.match(element.attributes.get(name, ""))
     return int(match[1]) if match else default

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -63,8 +64,15 @@ class Element:
     children: list = field(default_factory=list)
 
 
-def parse(html: str) -> Element:
-    """The ``body`` of a page. What belongs to the head is in it too, as elements that aren't displayed."""
+class Page(NamedTuple):
+    """A page's tree, and those of its ``style`` elements that are in force."""
+
+    body: Element
+    sheets: list[Element]
+
+
+def parse(html: str) -> Page:
+    """The tree of a page. What belongs to the head is in the body too, as elements that aren't displayed."""
     builder, position = _TreeBuilder(), 0
     html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while match := _MARKUP.search(html, position):
@@ -78,12 +86,13 @@ def parse(html: str) -> Element:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).start()
                 builder.text(html[match.end() : position])
     builder.text(html[position:])
-    return builder.body
+    return Page(builder.body, builder.sheets)
 
 
 class _TreeBuilder:
     def __init__(self) -> None:
         self.body = Element("body")
+        self.sheets: list[Element] = []
         self._open = [self.body]
         # For each tag and barrier, the depths at which it is open.
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
@@ -108,6 +117,8 @@ class _TreeBuilder:
             self.body.attributes = attributes | self.body.attributes
         elif tag not in ("colgroup", "head") and self._make_room(tag):
             self._push(Element(tag, attributes))
+            if tag == "style" and not self._depth("template"):
+                self.sheets.append(self.current)
             if tag in _VOID or (source.endswith("/") and self.in_foreign_content):
                 self._close(len(self._open) - 1)
 

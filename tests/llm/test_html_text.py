@@ -27,6 +27,27 @@ LAYOUTS = {
     "closed": ("<details>a<summary>b</summary><p>c</details><dialog>d</dialog><details open>e", "b\ne"),
     "display": ("<div style='display:inline'>a</div>b<span style='display:block'>c</span>", "ab\nc"),
     "important": ("<p style='display:none !important;display:block'>a<p style='display:none;display:block'>b", "b"),
+    "sheet": ("<p class='x y'>a<p id=z>b<p class=X>c<style>/* p{display:none} */ .x, P#z {display: none}</style>", "c"),
+    "specificity": (
+        "<style>#z{display:block}p.x{display:none}.x{display:block}</style><p class=x id=z>a<p class=x>b",
+        "a",
+    ),
+    "later rule": ("<style>.x{display:none}.y{display:inline}</style><p class='y x'>a<p class=y>b", "a\n\nb"),
+    "sheet against inline": (
+        "<style>i{display:none}b{display:none!important}</style><i style=display:inline>a</i><b style=display:inline>b",
+        "a",
+    ),
+    "sheet visibility": ("<style>p{visibility:hidden}b{visibility:visible}</style><p>a<b>b</b>", "b"),
+    "other media": ("<style>@media print{p{display:none}}</style><style media=print>p{display:none}</style><p>a", "a"),
+    "rule that may show": (
+        "<style>@import 'a';.x,.y{display:none}.open>p.x{display:block}</style><p class=x>a<p class=y>b",
+        "a",
+    ),
+    "rules that never hide": (
+        "<style>body,p:empty,a p{display:none}</style><template><style>p{display:none}</style></template><p>a",
+        "a",
+    ),
+    "broken sheet": ("<style>}}{,{display:none}p{display:none</style><svg><style><g/></style></svg><p>a", "a"),
     "foreign title": ("<svg><title>a</svg>b", "b"),
     "hidden item ends": ("<ul><li hidden>a<li>b</ul>", "* b"),
     "foreign self-closing": ("<svg><title/><desc>no</desc><text>a</text></svg><div hidden/>b", "a"),
@@ -75,6 +96,11 @@ def test_hostile_nesting_keeps_every_word_and_a_linear_size(unit):
     assert text.count("x") == 20_000 and len(text) < 20_000 * 250
 
 
+@pytest.mark.parametrize("unit", ["{", "/*", "a ", "p,", "b{display:none}", "p{display:block}"])
+def test_a_hostile_style_sheet_keeps_every_word(unit):
+    assert render(f"<style>{unit * 20_000}{{display:block}}</style>{'<p>x' * 20_000}").count("x") == 20_000
+
+
 def test_a_huge_character_number_is_replaced():
     assert render(f"&#{'9' * 5000};") == "\N{REPLACEMENT CHARACTER}"
 
