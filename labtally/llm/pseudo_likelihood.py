@@ -198,7 +198,8 @@ def _with_rare_counts(scores: DataFrame, rare_words: DataFrame) -> DataFrame:
     found = lookup_large(rows.select("row", F.inline("spelled")), rare_words, "word", "inner", ["row"])
     log_odds = F.log("uses") - F.col("log_credit")
     gain = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
-    gained = rows.drop("spelled").join(found.groupBy("row").agg(F.sum(gain).alias("gain")), "row", "left")
+    gains = found.groupBy("row").agg(F.sum(gain).alias("gain"))
+    gained = rows.drop("spelled").join(gains.hint("merge"), "row", "left")
     return gained.withColumn("log_likelihood", F.col("log_likelihood") + F.zeroifnull("gain"))
 
 
