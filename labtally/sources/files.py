@@ -39,6 +39,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[str, str]:
+    """A file's full path, and its size and time of writing in milliseconds."""
+    file_system, location = locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getPath().toString(), f"{status.getLen()} {status.getModificationTime()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a file."""
     file_system, location = locate(spark, path)

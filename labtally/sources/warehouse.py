@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from labtally.columns import CASE, DAY, FLAG, L1, L2, LOCATION, PARTITION, RECEIVED, TAB
 from labtally.functions.calendar import WorkCalendar, among_days, between_days, months_holding
 from labtally.rules import FLOOR_RULES
-from labtally.sources.files import is_folder, literal
-from labtally.sources.footers import check_files
+from labtally.sources.files import is_folder, literal, stamp
+from labtally.sources.footers import FILES_WITHOUT_A_JOB, check_files
 from labtally.sources.schema import Fact, Table
 from labtally.sources.store import Store
 
@@ -151,9 +151,12 @@ class Warehouse:
     def files(self, table: Table) -> dict[str, str]:
         """The files that :meth:`read` sees, each with its size and time of writing. None of them is opened."""
         if table not in self._stamps:
-            paths = [literal(unquote(uri)) for uri in self._scan(table).inputFiles()]
-            stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
-            listing = self.spark.read.format("binaryFile").load(paths).select("path", stamp).collect() if paths else []
+            paths = [unquote(uri) for uri in self._scan(table).inputFiles()]
+            if len(paths) <= FILES_WITHOUT_A_JOB:
+                listing = [stamp(self.spark, path) for path in paths]
+            else:
+                listed = self.spark.read.format("binaryFile").load(list(map(literal, paths)))
+                listing = listed.select("path", F.concat_ws(" ", "length", F.unix_millis("modificationTime"))).collect()
             self._stamps[table] = dict(listing)
         return self._stamps[table]
 

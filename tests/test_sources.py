@@ -60,6 +60,18 @@ def test_a_source_may_be_a_folder_partitioned_by_day(spark, sources, tmp_path):
     assert rows_of(partitioned.read_files(SHIPMENTS, partitioned.files(SHIPMENTS))) == rows_of(shipments)
 
 
+def test_files_have_the_same_stamps_whether_or_not_a_job_lists_them(spark, tmp_path, monkeypatch):
+    for _ in range(2):
+        folder = deliver(tmp_path / "a b%20", shipments=[shipment()])
+    write_rows(Path(folder) / "fact_case_shipped.parquet" / "late [1].parquet", SHIPMENTS, [shipment()])
+    directly = Warehouse(spark, folder).files(SHIPMENTS)
+
+    monkeypatch.setattr("labtally.sources.warehouse.FILES_WITHOUT_A_JOB", 0)
+
+    assert Warehouse(spark, folder).files(SHIPMENTS) == directly
+    assert Warehouse(spark, folder).read_files(SHIPMENTS, directly).count() == 3
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     neighbour = Scratch(spark, "neighbour").hold(spark.range(2))
