@@ -38,6 +38,11 @@ class MinHash:
         if self._bands_needed(1) > self.hashes:
             raise ValueError(f"{self.hashes} hashes are too few for a threshold of {self.threshold}")
 
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that a pair right at it isn't lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @cached_property
     def band_width(self) -> int:
         """The most minima per band for which the signature has enough bands."""
@@ -79,6 +84,11 @@ class MinHash:
         identity = [sums(values, bounds).view(np.int64) for values in (shingles, scrambled(shingles))]
         return [sizes, *identity, stored.cast(pa.binary())]
 
+    def sets(self, texts: pa.Array) -> list[pa.Array]:
+        """One column: each text's distinct shingle hashes."""
+        shingles, sizes = shingle_sets(texts, self.shingle_words)
+        return [pa.ListArray.from_arrays(bounds_of(sizes), shingles.view(np.int64))]
+
     def band_keys(self, signatures: np.ndarray, bands: int) -> np.ndarray:
         """A number for each of the first ``bands`` bands of each signature."""
         keys = np.zeros((len(signatures), bands), np.uint64)
@@ -100,7 +110,7 @@ class FullSets:
         numbered = pa.array(shingles).dictionary_encode()
         self._shingles, self._bounds = numbered.indices.to_numpy(), bounds_of(self._sizes)
         self._marks = np.zeros(len(numbered.dictionary), bool)
-        self._threshold = Fraction(scheme.threshold).limit_denominator(1_000_000)
+        self._threshold = scheme.exact_threshold
 
     def similar(self, row: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` whose similarity to ``row`` reaches the threshold, in integer arithmetic."""

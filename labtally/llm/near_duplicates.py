@@ -4,7 +4,9 @@
 2. Each band of a signature names a bucket, and the members of a bucket are compared with its leader,
    the smallest id. That is linear work, and settles a group of close copies however large it is.
 3. Where the other members of a bucket still lie in several components, those outside the largest are
-   compared with the rest of the bucket. No candidate is skipped unless it is connected already.
+   compared with the rest of the bucket. If they are many, as when pages share a template, a count of
+   shingles first clears the bucket of those that share too few to reach the threshold. So no candidate is
+   skipped unless it is connected already or proven to be no duplicate.
 4. Large-star and small-star steps turn the links into components.
 
 Comparisons run in tiles of bounded size. A tile checks signatures first, confirms on the full sets, and
@@ -21,12 +23,13 @@ from labtally.llm.components import connected_components
 from labtally.llm.groups import join_totals, salted, salts_in_use, with_group_totals
 from labtally.llm.minhash import MINIMUM, SKETCH_COLUMNS, FullSets, MinHash
 from labtally.llm.texts import id_and_text, map_texts, packed
-from labtally.operators.joins import among, not_among
+from labtally.operators.joins import among, not_among, screened
 from labtally.sources.scratch import Scratch
 
 BLOCK_SHINGLES = 1 << 19
 
 _SET = ["set_sum", "set_check"]
+_MEMBER = ["bucket", "id", "component", "weight"]
 _TILE = ["group", "row_block", "column_block"]
 _SKETCH_SLICE_BYTES = 1 << 18
 
@@ -61,7 +64,12 @@ def near_duplicates(
         candidates = scratch.hold(_candidates(members, texts, linkable))
         settled = connected_components(_links(_leader_tiles(members, block_shingles), candidates, scheme), scratch)
         placed = scratch.hold(_with_component(members.drop("leader"), settled))
-        remaining = _links(_open_tiles(placed, scheme, block_shingles), candidates, scheme)
+        unsettled = scratch.hold(_unsettled(placed, block_shingles))
+        if not (crowded := unsettled.where("outer_blocks > 1")).isEmpty():
+            cleared = _unsettled(_within_reach(crowded, candidates, scheme, scratch), block_shingles)
+            unsettled = scratch.hold(unsettled.where("outer_blocks = 1").unionByName(cleared))
+        still_needed, _ = screened(candidates, unsettled, ["id"])
+        remaining = _links(_open_tiles(unsettled, scheme), still_needed, scheme)
 
         components = connected_components(settled.union(remaining).union(copies.select("id", "leader")), scratch)
         result = _with_component(sketches.select("id", "n_shingles"), components).select(
@@ -137,11 +145,11 @@ def _leader_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _open_tiles(members: DataFrame, scheme: MinHash, block_shingles: int) -> DataFrame:
-    """Tiles that cover every pair of members of a bucket that aren't both in its main component.
+def _unsettled(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of buckets that hold several components, with their bucket's ``main`` component and blocks.
 
-    The members outside that component fill a bucket's first blocks. Those blocks meet all blocks, while
-    the blocks of the main component never meet each other. A small bucket is a single block.
+    ``outer_blocks`` hold the members outside that component and ``main_blocks`` those inside. A small bucket
+    is a single outer block.
     """
     members = salted(members, "id")
     shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"), salts_in_use())
@@ -152,12 +160,42 @@ def _open_tiles(members: DataFrame, scheme: MinHash, block_shingles: int) -> Dat
         F.when(total > block_shingles, F.ceil(largest / block_shingles)).otherwise(0).alias("main_blocks"),
         salts_in_use(),
     )
+    return join_totals(members, buckets.where("outer_blocks > 0"), ["bucket"])
+
+
+def _within_reach(members: DataFrame, candidates: DataFrame, scheme: MinHash, scratch: Scratch) -> DataFrame:
+    """The members that may be similar to one of another component, found in linear work.
+
+    A shingle is *shared* if two components have it, and otherwise a document's own. An intersection holds at
+    most a member's shared shingles. A union holds all its shingles and the rest of the partner's: no fewer than
+    the fewest own ones in the bucket, nor than what the bucket's smallest set has beyond that intersection.
+    Texts under one id pool their counts, which only loosens the bound.
+    """
+    texts = members.select("id", "component").distinct().join(candidates.drop("signature").hint("merge"), "id")
+    sets = map_texts(texts, scheme.sets, "shingles array<long>", _SKETCH_SLICE_BYTES)
+    uses = sets.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shared = with_group_totals(uses, ["shingle"], "id", having=F.min("component") < F.max("component"))
+    counts = scratch.hold(shared.groupBy("id").agg(F.min("size").alias("size"), F.count("*").alias("shared")))
+
+    size, overlap, threshold = F.col("size"), F.col("shared"), scheme.exact_threshold
+    extremes = F.min(size - overlap).alias("fewest_own"), F.min(size).alias("smallest")
+    counted = with_group_totals(members.select(*_MEMBER).join(counts.hint("merge"), "id"), ["bucket"], "id", *extremes)
+    least_union = size + F.greatest("fewest_own", F.col("smallest") - overlap)
+    may_link = overlap * threshold.denominator >= least_union * threshold.numerator
+    return scratch.hold(counted.where(may_link).select(*_MEMBER))
+
+
+def _open_tiles(unsettled: DataFrame, scheme: MinHash) -> DataFrame:
+    """Tiles that cover every pair of members of a bucket that aren't both in its main component.
+
+    The outer blocks come first and meet all blocks, while the main blocks never meet each other.
+    """
     outer_blocks, main_blocks, block = F.col("outer_blocks"), F.col("main_blocks"), F.col("block")
     in_main = (F.col("component") == F.col("main")) & (main_blocks > 0)
     partners = F.when(in_main, outer_blocks).otherwise(outer_blocks + main_blocks)
+    own_block = F.when(in_main, outer_blocks + _block(main_blocks)).otherwise(_block(outer_blocks))
     return (
-        join_totals(members, buckets.where(outer_blocks > 0), ["bucket"])
-        .withColumn("block", F.when(in_main, outer_blocks + _block(main_blocks)).otherwise(_block(outer_blocks)))
+        unsettled.withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             "id",

@@ -11,7 +11,7 @@ import pytest
 from labtally.definitions import definition
 from labtally.llm.components import connected_components
 from labtally.llm.minhash import MINIMUM, MinHash
-from labtally.llm.near_duplicates import _open_tiles, drop_near_duplicates, near_duplicates
+from labtally.llm.near_duplicates import _open_tiles, _unsettled, _within_reach, drop_near_duplicates, near_duplicates
 from labtally.llm.queries import duplicate_groups
 from labtally.sources.scratch import Scratch
 from tests.llm.corpus import odd_rows, prose, words_of
@@ -40,6 +40,11 @@ def edited(text: str, edits: int, random: Random) -> str:
     return " ".join(words)
 
 
+def from_template(name: object, own_words: int) -> str:
+    """A text with 200 five-word shingles that all such texts have, and ``own_words`` more."""
+    return " ".join([*(f"common{number}" for number in range(204)), *(f"{name}-{n}" for n in range(own_words))])
+
+
 @pytest.mark.parametrize("block_shingles", [3000, 1 << 19], ids=["many tiles", "one tile"])
 def test_no_link_is_lost_in_a_cloud_of_copies_around_the_threshold(table, block_shingles):
     random, base = Random(1), prose(1, 150)
@@ -60,6 +65,30 @@ def test_no_link_is_lost_in_a_cloud_of_copies_around_the_threshold(table, block_
     assert sum(size > 1 for size in Counter(expected.values()).values()) > 5
 
 
+def test_links_survive_the_clearing_of_a_crowd_that_shares_a_template(table):
+    crowd = [from_template(number, 31) for number in range(60)]
+    at_the_threshold = [from_template("short", 20), from_template("long", 30)]
+    near_copy, just_below = from_template(7, 32), from_template("longer", 31)
+
+    groups = near_duplicates(table([*crowd, *at_the_threshold, near_copy, just_below]), block_shingles=3000)
+
+    assert groups.count() == 64
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(61, 60), (62, 7)]
+
+
+def test_of_a_crowd_only_those_that_may_link_are_left_to_compare(spark):
+    texts = [*(from_template(number, 26) for number in range(40)), from_template(7, 27), from_template(8, 27)]
+    connected_already = {41: 8}
+    rows = [(5, key, connected_already.get(key, key), 1) for key in range(len(texts))]
+    members = spark.createDataFrame(rows, "bucket long, id long, component long, weight long").coalesce(2)
+    candidates = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(2)
+
+    with Scratch(spark, "test") as scratch:
+        left = _within_reach(members, candidates, MinHash(), scratch).collect()
+
+    assert sorted(row.id for row in left) == [7, 40]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(table):
     first, second = ([f"{letter}{number}" for number in range(104)] for letter in "ab")
     texts = [first, first[:84], second, second[:83], ["too", "short"], ["TOO", "short"], ["too"], ["É"], ["é"]]
@@ -101,7 +130,7 @@ def test_tiles_cover_each_unsettled_pair_once_and_spare_the_main_component(spark
     rows = [(node, component, 1, 5) for node, component in components.items()]
     members = spark.createDataFrame(rows, "id long, component long, bucket long, weight long")
     tiles = defaultdict(list)
-    for seat in _open_tiles(members, THREE_WORDS, block_shingles=25).collect():
+    for seat in _open_tiles(_unsettled(members, block_shingles=25), THREE_WORDS).collect():
         tiles[seat.row_block, seat.column_block].append(seat)
 
     met = Counter(
