@@ -45,14 +45,15 @@ class MultiIndex:
     """A table for each 16-bit substring of some codes.
 
     If two codes differ in at most ``r`` bits, then for some ``t`` their substrings number ``t`` differ in at
-    most ``(r - t) // 4``. Probing each table that far therefore finds every code within the radius.
+    most ``(r - t) // 4``. Probing each table that far therefore finds every code within the radius. A table
+    with fewer entries than there are values in reach is probed only at those that it has.
     """
 
     def __init__(self, codes: np.ndarray):
         self._codes = codes
         self._tables = [
-            (np.argsort(values, kind="stable"), bounds_of(np.bincount(values, minlength=_SUBSTRING_VALUES)))
-            for values in _substrings(codes).T
+            (np.argsort(values), bounds_of(np.bincount(values, minlength=_SUBSTRING_VALUES)), np.unique(values))
+            for values in _substrings(codes).T.astype(np.intp)
         ]
         flipped = np.bitwise_count(np.arange(_SUBSTRING_VALUES))
         self._flips, self._flip_counts = np.argsort(flipped, kind="stable"), np.sort(flipped).astype(int)
@@ -60,9 +61,10 @@ class MultiIndex:
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
         """The rows whose codes differ from ``code`` in at most ``radius`` bits, in ascending order."""
         found = []
-        for number, (value, (rows, bounds)) in enumerate(zip(_substrings(code)[0], self._tables, strict=True)):
-            reach = np.searchsorted(self._flip_counts, (radius - number) // SUBSTRINGS, side="right")
-            probes = self._flips[:reach] ^ value
+        for number, (value, (rows, bounds, entries)) in enumerate(zip(_substrings(code)[0], self._tables, strict=True)):
+            reach = (radius - number) // SUBSTRINGS
+            flips = self._flips[: np.searchsorted(self._flip_counts, reach, side="right")]
+            probes = flips ^ value if len(flips) < len(entries) else entries[np.bitwise_count(entries ^ value) <= reach]
             hits = rows[ranges(bounds[probes], bounds[probes + 1] - bounds[probes])]
             found.append(hits[np.bitwise_count(self._codes[hits] ^ code) <= radius])
         hits = np.sort(np.concatenate(found))

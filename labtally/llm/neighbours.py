@@ -3,10 +3,13 @@
 Every vector gets a binary code and goes to a shard by a hash of its id, so copies of one vector can't
 overfill a shard. Queries go in blocks. For one block and one shard, a task indexes the codes' substrings,
 retrieves every code within a Hamming radius of each query, and returns the nearest by true distance.
+
+The radius is measured against all rows, so it narrows as a table grows denser. Only a query that finds too
+few rows within it, in all shards together, is asked again with a wider one.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +21,6 @@ from labtally.llm.binary_codes import BITS, SUBSTRINGS, MultiIndex, Quantizer
 from labtally.sources.scratch import Scratch
 
 _LEAST_SHARDS = 8
-_CALIBRATION_QUERIES = 256
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,15 @@ def build_index(
     k: int = 10,
     recall: float = 0.97,
     sample_rows: int = 4096,
+    trial_queries: int = 256,
     block_values: int = 1 << 22,
     seed: int = 0,
 ) -> VectorIndex:
-    """Encode every vector, with a rotation and a radius fitted on at most ``sample_rows`` distinct ones.
+    """Encode every vector, with a rotation fitted on at most ``sample_rows`` distinct ones.
 
-    The radius is the smallest that holds the share ``recall`` of the ``k`` true neighbours within the
-    sample; among all rows neighbours are closer, so recall only rises. A shard, and likewise a block of
-    queries, has up to about ``block_values`` components.
+    Up to ``trial_queries`` of those are compared with every row. The radius is the smallest that holds the
+    share ``recall`` of their ``k`` true neighbours. A shard, and likewise a block of queries, has up to about
+    ``block_values`` components.
 
     A vector takes no part if it is null, empty or zero, holds a null or non-finite component, has no
     integer id, or isn't of the most common length. An empty table gives an empty index, and other columns
@@ -60,14 +63,16 @@ def build_index(
 
     draw = F.xxhash64("id", F.lit(seed))
     thinned = usable.where(F.pmod(draw, F.lit(max(count // (2 * sample_rows), 1))) == 0)
-    sample = np.unique(_matrix(thinned.orderBy(draw, "vector").limit(sample_rows).toArrow(), length), axis=0)
+    drawn = thinned.orderBy(draw, "vector").limit(sample_rows).toArrow()
+    sample, places = np.unique(_matrix(drawn, length), axis=0, return_index=True)
+    trials = drawn.take(np.sort(places)[:trial_queries])
     quantizer = Quantizer.fit(sample if len(sample) else np.zeros((1, length)), seed)
 
     block_rows = max(block_values // length, 1)
     shards = max(math.ceil(count / block_rows), _LEAST_SHARDS)
     sharded = _encoded(usable, quantizer).withColumn("shard", _dealt(shards))
     rows = Scratch(vectors.sparkSession, "vectors").hold(sharded)
-    return VectorIndex(rows, quantizer, _radius(sample, quantizer, k, recall), shards, block_rows)
+    return VectorIndex(rows, quantizer, _radius(rows, trials, quantizer, k, recall), shards, block_rows)
 
 
 def nearest_neighbours(
@@ -76,23 +81,17 @@ def nearest_neighbours(
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, the row's id and ``score``.
 
     The score is the Euclidean distance in double precision, and ties go to the smaller id. A row with the
-    query's own id is no candidate. A shard widens the radius until it has ``k`` candidates, so a query
-    gets fewer only if the index has fewer. Queries that couldn't be indexed get no rows. An id that
+    query's own id is no candidate. The radius is widened for a query that has fewer than ``k`` candidates, so
+    it gets fewer only if the index has fewer. Queries that couldn't be indexed get no rows. An id that
     repeats, on either side, counts once with its smallest distance.
     """
-    length, radius = len(index.quantizer.centre), index.radius
-    usable = _usable(queries, id_column, vector_column).where(F.size("vector") == length)
-    blocks = max(math.ceil(usable.count() / index.block_rows), 1)
-    asked = _encoded(usable, index.quantizer).withColumn("block", _dealt(blocks))
-    asked = asked.withColumn("shard", _each(index.shards))
-    stored = index.rows.withColumn("block", _each(blocks))
-
-    tiles = asked.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block"))
-    hits = tiles.applyInArrow(
-        lambda block, shard: _search(block, shard, length, radius, k), "query_id long, id long, score double"
-    )
-    ranked = hits.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
+    usable = _usable(queries, id_column, vector_column).where(F.size("vector") == len(index.quantizer.centre))
+    nearby = _ranked(index, usable, k, [index.radius])
+    complete = nearby.withColumn("hits", F.count("*").over(Window.partitionBy("query_id"))).where(F.col("hits") == k)
+    found = Scratch(queries.sparkSession, "neighbours").hold(complete.drop("hits"))
+    if not (remote := usable.join(found.select(F.col("query_id").alias("id")), "id", "left_anti")).isEmpty():
+        found = found.unionByName(_ranked(index, remote, k, range(index.radius, BITS + SUBSTRINGS, SUBSTRINGS)))
+    return found.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
 def measured_recall(index: VectorIndex, queries: DataFrame, k: int = 10, **columns: str) -> float:
@@ -135,24 +134,56 @@ def _distances(vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(vectors - vector).sum(axis=1))
 
 
-def _radius(sample: np.ndarray, quantizer: Quantizer, k: int, recall: float) -> int:
-    if len(sample) <= k:
-        return BITS
-    codes, apart = quantizer.codes(sample), []
-    for row in range(0, len(sample), math.ceil(len(sample) / _CALIBRATION_QUERIES)):
-        nearest = np.argsort(_distances(sample, sample[row]))[1 : k + 1]
-        apart.append(np.bitwise_count(codes[nearest] ^ codes[row]))
-    return int(np.quantile(apart, recall, method="higher"))
+def _top(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's first ``k`` hits, with their ``rank``. Spark cuts them to ``k`` per task before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _radius(rows: DataFrame, trials: pa.Table, quantizer: Quantizer, k: int, recall: float) -> int:
+    """Find the trial queries' true neighbours in one scan, and see in how many bits their codes differ."""
+    trial_ids, points = trials["id"].to_numpy(), _matrix(trials, len(quantizer.centre))
+    trial_codes, trial_offsets = quantizer.codes(points), points - quantizer.centre
+
+    def nearest_of_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids, codes = batch["id"].to_numpy(), batch["code"].to_numpy().view(np.uint64)
+            offsets = _matrix(pa.table(batch), len(quantizer.centre)) - quantizer.centre
+            # Squared distances, less a term that is the same for all rows of a query.
+            scores = np.square(offsets).sum(axis=1) - 2 * trial_offsets @ offsets.T
+            scores[trial_ids[:, None] == ids] = math.inf
+            best = np.argpartition(scores, min(k, len(ids)) - 1, axis=1)[:, :k]
+            trial, row = np.indices(best.shape)[0].ravel(), best.ravel()
+            bits = np.bitwise_count(trial_codes[trial] ^ codes[row]).astype(np.int32)
+            yield pa.record_batch([trial, ids[row], scores[trial, row], bits], ["query_id", "id", "score", "bits"])
+
+    hits = rows.mapInArrow(nearest_of_each_batch, "query_id long, id long, score double, bits int")
+    apart = _top(hits.where(F.col("score") < math.inf), k).select("bits").toArrow()["bits"].to_numpy()
+    return int(np.quantile(apart, recall, method="higher")) if len(trial_ids) > k and len(apart) else BITS
+
+
+def _ranked(index: VectorIndex, queries: DataFrame, k: int, radii: Sequence[int]) -> DataFrame:
+    """Send each block of queries to each shard, which tries ``radii`` in turn until it has ``k`` candidates."""
+    length, blocks = len(index.quantizer.centre), max(math.ceil(queries.count() / index.block_rows), 1)
+    asked = _encoded(queries, index.quantizer).withColumn("block", _dealt(blocks))
+    asked = asked.withColumn("shard", _each(index.shards))
+    stored = index.rows.withColumn("block", _each(blocks))
+
+    tiles = asked.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block"))
+    hits = tiles.applyInArrow(
+        lambda block, shard: _search(block, shard, length, radii, k), "query_id long, id long, score double"
+    )
+    return _top(hits, k)
 
 
-def _search(block: pa.Table, shard: pa.Table, length: int, radius: int, k: int) -> pa.Table:
+def _search(block: pa.Table, shard: pa.Table, length: int, radii: Sequence[int], k: int) -> pa.Table:
     ids, vectors = shard["id"].to_numpy(), _matrix(shard, length)
     tables = MultiIndex(shard["code"].to_numpy().view(np.uint64))
     queries = zip(block["id"].to_numpy(), block["code"].to_numpy().view(np.uint64), _matrix(block, length), strict=True)
     hits = {}
     for query_id, code, vector in queries:
-        for reach in range(radius, BITS + SUBSTRINGS, SUBSTRINGS):
-            rows = tables.within(code, reach)
+        for radius in radii:
+            rows = tables.within(code, radius)
             rows = rows[ids[rows] != query_id]
             found = _nearest(ids[rows], _distances(vectors[rows], vector), k)
             if len(found[0]) == min(k, len(ids)):

@@ -68,6 +68,28 @@ def test_clusters_need_a_small_radius_and_copies_tie_by_id_across_shards_and_blo
     assert sorted(copies.collect()) == [(802, rank, other, 0) for rank, other in enumerate([800, 801, 803, 804], 1)]
 
 
+def test_the_radius_narrows_as_the_table_outgrows_the_sample(vectors):
+    rows = vectors(list(enumerate(np.random.default_rng(2).normal(size=(12_000, 8)).tolist())))
+
+    sparse, dense = (build_index(rows.where(f"vec_id < {count}"), sample_rows=300) for count in (300, 12_000))
+
+    assert dense.radius <= sparse.radius - 6
+    assert measured_recall(dense, rows.where("vec_id % 200 = 0")) > 0.93
+
+
+def test_a_query_far_from_all_rows_still_gets_its_neighbours(vectors):
+    random = np.random.default_rng(3)
+    points = np.repeat(random.normal(size=(3, 24)), 20, axis=0) + random.normal(0, 0.01, (60, 24))
+    outlier = random.normal(size=24)
+    index = build_index(vectors(list(enumerate(points.tolist()))))
+
+    found = nearest_neighbours(index, vectors([(0, points[0].tolist()), (100, outlier.tolist())])).collect()
+
+    assert index.radius < 4 and sorted(row.query_id for row in found) == [0] * 10 + [100] * 10
+    nearest = np.argsort(np.linalg.norm(points - outlier, axis=1))[:10]
+    assert [row.vec_id for row in sorted(found)[10:]] == nearest.tolist()
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(vectors):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [4.0, 4.0]), (1, [90.0, 4.0]), (2, [-3e38, 0.0])]
