@@ -58,6 +58,14 @@ def record(store: Store, tables: Collection[Table], warehouse: Warehouse, rules:
         store.note(table, rules=rules.settings(table.rules), inputs=inputs)
 
 
+def carry_over(store: Store, source: Table, old_files: Mapping[str, str], new_files: Mapping[str, str]) -> None:
+    """After a source's rows have moved unchanged, let the tables that covered just its old files cover the new."""
+    old_list, new_list = _save_list(store, old_files), _save_list(store, new_files)
+    for table in (Table(name, {}) for name in store.table_names()):
+        if input_list(store, table, source) == old_list:
+            store.note(table, inputs={**store.notes(table)["inputs"], source.name: new_list})
+
+
 def require_rules(store: Store, tables: Collection[Table], rules: Rules) -> None:
     """Refuse to update a table that is withdrawn, or that was built under other rules."""
     for table in tables:

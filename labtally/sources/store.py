@@ -57,6 +57,10 @@ class Store:
         after = draft._pointer.entries()
         self._pointer.switch({name: entry for name, entry in after.items() if entry != before.get(name)}, before)
 
+    def table_names(self) -> list[str]:
+        """The tables in service."""
+        return [name for name, entry in self._pointer.entries().items() if "folders" in entry]
+
     def has(self, table: Table) -> bool:
         """Whether the table is in service."""
         return "folders" in self._entry(table)
