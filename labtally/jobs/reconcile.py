@@ -7,7 +7,7 @@ from labtally.columns import CASE, DAY, FLAG, L1, L2, RECEIVED
 from labtally.operators.case_days import unit_shipments
 from labtally.operators.case_master import case_flags
 from labtally.operators.invoices import AMOUNT
-from labtally.operators.joins import bucket_count
+from labtally.operators.joins import bucket_count, grouped_in_buckets
 from labtally.operators.segments import with_counted_flag
 from labtally.operators.totals import stack
 from labtally.plans.marts.analog_digital import split_health, split_invoices
@@ -57,14 +57,14 @@ def reconciliation_run(
 def _rollups(warehouse: Warehouse, rules: Rules, scratch: Scratch) -> list[DataFrame]:
     """Shipments, invoice lines and cases with only what the checks tell apart, and a ``count`` of their rows."""
     flagged = with_counted_flag(warehouse.shipments, warehouse.accounts, rules.excluded_segment)
-    shipments = flagged.drop("account_id", "loaded_at").withColumn("remake_fault", F.lit(None).cast("string"))
-    lines = warehouse.invoice_lines.groupBy(DAY, RECEIVED, L1, L2, CASE)
+    shipments, no_fault = flagged.drop("account_id", "loaded_at", "remake_fault"), F.lit(None).cast("string")
+    buckets = bucket_count(warehouse.shipments, warehouse.invoice_lines, warehouse.cases)
+    lines = grouped_in_buckets(warehouse.invoice_lines, [DAY, RECEIVED, L1, L2, CASE], buckets)
     rollups = [
-        shipments.groupBy(*shipments.columns).count(),
+        grouped_in_buckets(shipments, shipments.columns, buckets).count().withColumn("remake_fault", no_fault),
         lines.agg(F.sum(AMOUNT).alias(AMOUNT), F.count("*").alias("count")),
-        warehouse.cases.groupBy(CASE, FLAG).count(),
+        grouped_in_buckets(warehouse.cases, [CASE, FLAG], buckets).count(),
     ]
-    buckets = bucket_count(warehouse.shipments, warehouse.invoice_lines)
     return for_each(warehouse.spark, lambda rows: scratch.hold_bucketed(rows, CASE, buckets), rollups)
 
 

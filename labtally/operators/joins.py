@@ -5,22 +5,23 @@ place in its file, never random, so a retried task deals its rows the same way.
 "left", "left_semi" or "left_anti".
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 SALTS = 32
 ROWS_PER_SALT = 100_000
 MOST_SALTED_KEYS = 10_000
 SCREEN_WORDS = 1 << 20
+ROWS_PER_BUCKET = 1_000_000
 
 _SALT, _SALT_COUNT = "_salt", "_salt_count"
 _BYTES_PER_FIELD = 16
 _ESTIMATE_MARGIN = 20
-_BYTES_PER_BUCKET = 1 << 26
 _MOST_BUCKETS = 100_000
 
 
@@ -51,9 +52,22 @@ def narrowed_to(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def bucket_count(*tables: DataFrame) -> int:
-    """How many buckets tables of these sizes need in order to be joined: at least one per core."""
+    """How many buckets give a task about :data:`ROWS_PER_BUCKET` rows of these tables: at least one per core.
+
+    The rows are counted, since one that takes a few bytes in a file takes over a hundred in every hash table
+    and sort of a task. For Parquet tables, that reads no column.
+    """
     cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, *(_estimated_bytes(rows) // _BYTES_PER_BUCKET for rows in tables)), _MOST_BUCKETS)
+    return min(max(cores, math.ceil(sum(rows.count() for rows in tables) / ROWS_PER_BUCKET)), _MOST_BUCKETS)
+
+
+def grouped_in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> GroupedData:
+    """``rows`` grouped by ``keys`` that few of them share, with one bucket's groups to a task.
+
+    A plain grouping would first hold nearly every row of a file split in memory, and then size its tasks by
+    compressed bytes.
+    """
+    return rows.repartition(buckets, *keys).groupBy(*keys)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:

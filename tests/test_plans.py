@@ -10,6 +10,7 @@ from labtally.jobs.backfill import backfill
 from labtally.jobs.load import take_in_shipments
 from labtally.jobs.reconcile import reconciliation_run
 from labtally.jobs.refresh import refresh, restate
+from labtally.operators import joins
 from labtally.operators.case_master import single_flags
 from labtally.plans.details.cases import tile_case_drilldown
 from labtally.plans.marts.analog_digital import bu_revenue_l2ad
@@ -20,8 +21,8 @@ from labtally.plans.scorecard.cards import board_cards, bu_scorecard
 from labtally.plans.views import query_views
 from labtally.rules import STANDARD_RULES
 from labtally.sources.warehouse import Warehouse
-from tests.results import plan_of, plans_written, scans
-from tests.tables import account, deliver, shipment
+from tests.results import assert_rows, plan_of, plans_written, scans
+from tests.tables import account, deliver, invoice, master_case, shipment
 
 REPORTS = [
     command
@@ -34,6 +35,10 @@ def shuffles_by(plan: str, column: str) -> int:
     return len(re.findall(rf"hashpartitioning\(.*\b{column}#", plan))
 
 
+def buckets_by(plan: str, column: str) -> set[int]:
+    return set(map(int, re.findall(rf"hashpartitioning\(.*\b{column}#.* (\d+)\)", plan)))
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, messy_sources, report):
     assert not re.search("Cartesian|NestedLoop|Python|collect_list|collect_set", plan_of(report(spark, messy_sources)))
@@ -89,6 +94,22 @@ def test_a_reconciliation_reads_each_large_table_once_and_its_checks_shuffle_no_
     assert not any(shuffles_by(plan, "case_number") for plan in plans[3:])
 
 
+def test_a_reconciliation_has_buckets_for_its_rows_however_small_their_files(spark, sources, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_BUCKET", 4)
+    numbers = [f"C{number}" for number in range(spark.sparkContext.defaultParallelism + 3)]
+    folder = sources(
+        shipments=[shipment(case=number) for number in numbers],
+        invoices=[invoice(case=number) for number in numbers],
+        cases=[master_case(case=number, flag=flag) for number in numbers for flag in ("Analog", "Digital")],
+    )
+
+    with plans_written() as plans:
+        failed = reconciliation_run(spark, folder).where("NOT passed").drop("passed")
+
+    assert buckets_by("\n\n".join(plans), "case_number") == {len(numbers)}
+    assert_rows(failed, ("recon_ad_to_l2", 1), ("recon_l2_to_l1", 4), ("recon_case_unique", len(numbers)))
+
+
 def test_no_whole_table_is_sorted_for_the_least_of_its_texts(spark, messy_sources):
     drilldown = plan_of(tile_case_drilldown(spark, messy_sources)).split("\n\n")[0]
 
