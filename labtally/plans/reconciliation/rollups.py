@@ -1,6 +1,9 @@
 """Do the parts add up to the whole? Sums should, while distinct counts need not, so gaps are measured."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtally.columns import CASE, CASE_DAY, DAY, L1, L2, MONTH
@@ -10,7 +13,7 @@ from labtally.functions.text import non_blank
 from labtally.operators.case_days import case_days, is_delivery
 from labtally.operators.case_master import case_flags
 from labtally.operators.invoices import AMOUNT, invoiced, under_each_date
-from labtally.operators.joins import small
+from labtally.operators.joins import bucket_count, grouped_in_buckets, small
 from labtally.operators.metrics import OTD
 from labtally.operators.totals import add_up, only, side_by_side, stacked_totals
 from labtally.plans.marts.analog_digital import case_health, flagged_invoices, split_health, split_invoices
@@ -155,19 +158,25 @@ def recon_parent_rollup(spark: SparkSession, data_dir: str, *, rules: Rules = ST
 def recon_case_counts(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """From a month's true number of cases, step by step, to the sum of its daily counts per unit.
 
-    Once rolled up to case-days, a case has at most a few rows per day of the month. They are brought
-    together by one shuffle, and all the coarser counts reuse its partitioning.
+    Once rolled up to case-days, a case has at most a few rows per day of the month. One shuffle and one sort
+    line them up, and each coarser count takes the rows that begin a new case, day or parent unit. Both
+    shuffles have more buckets the more shipments there are, so a task's share doesn't grow.
     """
-    shipments = scorecard_shipments(Warehouse(spark, data_dir), rules)
-    named = one_if(F.isnotnull(CASE))
+    warehouse = Warehouse(spark, data_dir)
+    buckets, named = bucket_count(warehouse.shipments), F.isnotnull(CASE)
+    of_case = Window.partitionBy(CASE, MONTH).orderBy(DAY, L1)
+
+    def first_of(*grain: str) -> Column:
+        same = [F.equal_null(column, F.lag(column).over(of_case)) for column in grain]
+        return one_if(named & ~reduce(and_, same))
+
     counts = (
-        shipments.groupBy(*CASE_DAY)
+        grouped_in_buckets(scorecard_shipments(warehouse, rules), CASE_DAY, buckets)
         .agg(F.count("*").alias("row_count"), F.max(one_if(is_delivery())).alias("otd_shipped"))
-        .withColumns({MONTH: month_start(), "by_day_unit": named})
-        .repartition(MONTH, CASE)
+        .withColumns({MONTH: month_start(), "by_day_unit": one_if(named)})
+        .repartition(buckets, CASE, MONTH)
+        .withColumns({"distinct_cases": first_of(MONTH), "by_day": first_of(DAY), "by_day_l1": first_of(DAY, L1)})
     )
-    for count, grain in {"by_day_l1": [DAY, L1], "by_day": [DAY], "distinct_cases": []}.items():
-        counts = add_up(counts, [MONTH, CASE, *grain]).withColumn(count, named)
     return add_up(counts, [MONTH]).select(
         MONTH, "row_count", "distinct_cases", "by_day", "by_day_l1", "by_day_unit", "otd_shipped"
     )

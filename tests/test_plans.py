@@ -22,7 +22,7 @@ from labtally.plans.views import query_views
 from labtally.rules import STANDARD_RULES
 from labtally.sources.warehouse import Warehouse
 from tests.results import assert_rows, plan_of, plans_written, scans
-from tests.tables import account, deliver, invoice, master_case, shipment
+from tests.tables import MAY, MAY_4, MAY_5, account, deliver, invoice, master_case, shipment
 
 REPORTS = [
     command
@@ -145,3 +145,21 @@ def test_both_profiles_share_one_pass_over_the_shipments(spark, messy_sources):
 
 def test_the_four_distinct_counts_of_cases_take_two_shuffles(spark, messy_sources):
     assert shuffles_by(plan_of(recon_case_counts(spark, messy_sources)), "case_number") == 2
+
+
+def test_case_counts_have_buckets_for_their_rows_and_no_hash_table_per_grain(run, spark, monkeypatch):
+    grains = [{"day": day, "l1": parent} for day in (MAY_4, MAY_5) for parent in (None, "Restorative")]
+    monkeypatch.setattr(joins, "ROWS_PER_BUCKET", 2 * len(grains))
+    cases = spark.sparkContext.defaultParallelism + 3
+    shipments = [
+        shipment(case=f"C{number}", l2=unit, **grain)
+        for number in range(cases)
+        for unit in ("Implant", "Model")
+        for grain in grains
+    ]
+
+    counts = run(recon_case_counts, shipments=shipments)
+
+    assert buckets_by(plan_of(counts), "case_number") == {cases}
+    assert all("business_unit_l2" in keys for keys in re.findall(r"Keys.*case_number#.*", plan_of(counts)))
+    assert_rows(counts, (MAY, 8 * cases, cases, 2 * cases, 4 * cases, 8 * cases, 8 * cases))
