@@ -1,12 +1,11 @@
 """The whole of a night's work as one job, which is published in one step."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.functions.calendar import utc_date
 from labtally.jobs.board import BOARD
 from labtally.jobs.load import take_in, take_in_shipments
 from labtally.jobs.merge import refresh_bookings
@@ -15,7 +14,7 @@ from labtally.jobs.serve import board_from_marts
 from labtally.plans.marts.feeds import REVENUE_MART
 from labtally.rules import DEFAULT_AS_OF, STANDARD_RULES, Rules
 from labtally.session import together
-from labtally.sources.deliveries import Deliveries
+from labtally.sources.deliveries import Deliveries, loaded_by
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store
@@ -66,12 +65,12 @@ def nightly_run(
     Each night receives the shipments, booking lines and accounts loaded up to its day. The shipments loaded
     on the day ``held_back`` come only with the last night, as from a slow writer.
     """
-    store, load_day = Store(spark), utc_date("loaded_at")
-    due = F.coalesce(*(F.when(load_day <= night, night) for night in sorted(nights)))
-    shipments_due = F.when(load_day == held_back, max(nights)).otherwise(due)
+    store, delivered = Store(spark), F.lit(False)
+    slow = loaded_by(held_back) & ~loaded_by(held_back - timedelta(days=1))
     with Scratch(spark, "deliveries") as scratch:
         loads = Deliveries(Warehouse(spark, data_dir), scratch, SHIPMENTS, BOOKING_LINES, ACCOUNTS)
         for night in sorted(nights):
-            loads.deliver(shipments_due == night, SHIPMENTS)
-            run_night(store, loads.deliver(due == night, BOOKING_LINES, ACCOUNTS), as_of=night, rules=rules)
+            due, delivered = loaded_by(night) & ~delivered, loaded_by(night)
+            loads.deliver(due | slow if night == max(nights) else due & ~slow, SHIPMENTS)
+            run_night(store, loads.deliver(due, BOOKING_LINES, ACCOUNTS), as_of=night, rules=rules)
     return store.read(NIGHTLY_BOARDS)

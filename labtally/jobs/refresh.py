@@ -3,30 +3,37 @@
 Distinct counts can't be topped up: a case may come in several loads. So each day that a new shipment names
 is counted again from all of that day's shipments. The exclusion of a segment has no start date, so one new
 master row takes an account's whole past off the board; the days on which it shipped are counted again too.
+
+In a large network, a single night's late rows and tagged accounts reach most days of the history. Then only the
+cases that they touch are counted again, and their new counts take the place of their old ones in each day's row.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.columns import DAY, DAY_UNIT, DAY_UNIT_TYPES
+from labtally.columns import CASE, DAY, DAY_UNIT, DAY_UNIT_TYPES
 from labtally.functions.calendar import among_days, months_holding
-from labtally.operators.case_days import CASE_MEASURES, unit_shipments
+from labtally.operators.case_days import CASE_MEASURES, counted_shipments, unit_shipments
+from labtally.operators.joins import screened
 from labtally.operators.segments import match_accounts, segment_accounts
 from labtally.operators.totals import add_up, stack
 from labtally.plans.marts.operations import CASE_MARTS, OTD_MART, CaseMart, daily_case_totals, scorecard_shipments
 from labtally.rules import DEFAULT_LOAD_CUTOFF, STANDARD_RULES, Rules
 from labtally.session import for_each
 from labtally.sources.deliveries import Deliveries, loaded_before
-from labtally.sources.provenance import input_list, intake, record, require_rules
+from labtally.sources.provenance import Intake, input_list, intake, record, require_rules
 from labtally.sources.schema import Table
 from labtally.sources.scratch import Scratch
 from labtally.sources.store import Store, days_of
 from labtally.sources.updates import replace_days
 from labtally.sources.warehouse import ACCOUNTS, SHIPMENTS, Warehouse
 
+# Up to so many days are counted as a whole sooner than their touched cases are picked out.
+MOST_WHOLE_DAYS = 31
+
 _COUNTS = ("old_shipped", "old_on_time", "new_shipped", "new_on_time")
 
 RESTATEMENTS = Table(
@@ -44,9 +51,11 @@ def refresh(store: Store, warehouse: Warehouse, *, rules: Rules = STANDARD_RULES
     """
     with store.change() as draft, Scratch(store.spark, "refresh") as scratch:
         require_rules(draft, CASE_MARTS, rules)
-        days = _stale_days(draft, warehouse, rules, scratch)
-        if days != []:
-            days = _recount(draft, warehouse, days, rules, scratch)
+        shipments, accounts = (intake(draft, CASE_MARTS, warehouse, source) for source in (SHIPMENTS, ACCOUNTS))
+        if shipments and accounts:
+            days = _work_in(draft, shipments, accounts, rules, scratch)
+        else:
+            days = _recount(draft, warehouse, None, rules, scratch)
         record(draft, CASE_MARTS, warehouse, rules)
         if store.has(OTD_MART) and input_list(store, OTD_MART, ACCOUNTS) != input_list(draft, OTD_MART, ACCOUNTS):
             _log_restatement(store, draft, months_holding(days))
@@ -101,26 +110,69 @@ def restate_segment_changes(
         return restate(store, complete, rules=rules)
 
 
-def _stale_days(store: Store, warehouse: Warehouse, rules: Rules, scratch: Scratch) -> list[date] | None:
-    """The days that new files bear on; ``None`` if any day may have changed."""
-    shipments, accounts = (intake(store, CASE_MARTS, warehouse, source) for source in (SHIPMENTS, ACCOUNTS))
-    if not shipments or not accounts:
-        return None
-    days = days_of(shipments.new) if shipments.new_files else []
+def _work_in(store: Store, shipments: Intake, accounts: Intake, rules: Rules, scratch: Scratch) -> list[date]:
+    """Replace the days that new files bear on, and return them."""
+    if not (sources := _touched_shipments(shipments, accounts, rules, scratch)):
+        return []
+    touched = stack(*(rows.select(DAY, CASE) for rows in sources)).persist()
+    try:
+        days = days_of(touched)
+        # A resumed backfill may have counted files that aren't on record, so its old counts can't be told.
+        if len(days) > MOST_WHOLE_DAYS and "backfill_runs" not in store.notes(OTD_MART):
+            return _recount_cases(store, shipments, accounts, scratch.hold(touched), days, rules, scratch)
+        return _recount(store, shipments.warehouse, days, rules, scratch) if days else []
+    finally:
+        touched.unpersist()
+
+
+def _touched_shipments(shipments: Intake, accounts: Intake, rules: Rules, scratch: Scratch) -> list[DataFrame]:
+    """The shipments of new files and those of newly excluded accounts, where there are any."""
+    touched = [shipments.new] if shipments.new_files else []
     if accounts.new_files:
         tagged, known = (segment_accounts(rows, rules.excluded_segment) for rows in (accounts.new, accounts.covered))
         if not (newcomers := scratch.hold(tagged.subtract(known))).isEmpty():
-            days += days_of(match_accounts(unit_shipments(warehouse.shipments, rules), newcomers, "left_semi"))
-    return sorted(set(days))
+            touched.append(match_accounts(unit_shipments(shipments.warehouse.shipments, rules), newcomers, "left_semi"))
+    return touched
 
 
 def _recount(store: Store, warehouse: Warehouse, days: list[date] | None, rules: Rules, scratch: Scratch) -> list[date]:
     daily = scratch.hold(daily_case_totals(scorecard_shipments(warehouse.on_days(days), rules)))
+    return _replace(store, lambda mart: mart.from_totals(daily), days)
+
+
+def _recount_cases(
+    store: Store,
+    shipments: Intake,
+    accounts: Intake,
+    touched: DataFrame,
+    days: list[date],
+    rules: Rules,
+    scratch: Scratch,
+) -> list[date]:
+    """Like :func:`_recount`, but shuffling only the shipments of the ``touched`` pairs of day and case.
+
+    The screen passes all of a pair's rows or none, so one that passes by chance is taken out and put back
+    unchanged. Rows without a case number are counted again on all these days. That leaves only named cases in
+    the rest of a stored row, which is therefore empty exactly when it counts none.
+    """
+    passed, _ = screened(shipments.warehouse.on_days(days).shipments, stack(touched, touched.select(DAY)), [DAY, CASE])
+    rows = scratch.hold(passed)
+    then = counted_shipments(rows.exceptAll(shipments.new), accounts.covered, rules)
+    now = counted_shipments(rows, accounts.warehouse.accounts, rules)
+    old, new = for_each(store.spark, scratch.hold, [daily_case_totals(then), daily_case_totals(now)])
+
+    def corrected(mart: CaseMart) -> DataFrame:
+        totals = mart.to_totals(store.read_months(mart, months_holding(days)))
+        taken_out = old.select(*DAY_UNIT, *((-F.col(measure)).alias(measure) for measure in mart.measures))
+        rest = add_up(stack(totals, taken_out), DAY_UNIT).where(F.col(mart.measures[0]) > 0)
+        return mart.from_totals(add_up(stack(rest, new), DAY_UNIT))
+
+    return _replace(store, corrected, days)
 
-    def replace(mart: CaseMart) -> Collection[date]:
-        return replace_days(store, mart, mart.from_totals(daily), days)
 
-    return sorted(set().union(*for_each(store.spark, replace, CASE_MARTS)))
+def _replace(store: Store, rows: Callable[[CaseMart], DataFrame], days: list[date] | None) -> list[date]:
+    replaced = for_each(store.spark, lambda mart: replace_days(store, mart, rows(mart), days), CASE_MARTS)
+    return sorted(set().union(*replaced))
 
 
 def _log_restatement(before: Store, after: Store, months: Collection[date]) -> None:

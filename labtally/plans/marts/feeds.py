@@ -8,7 +8,7 @@ from labtally.sources.warehouse import OTD_FEED, REVENUE_FEED, SNAPSHOT_REVENUE_
 
 
 def _exposing(name: str, feed: Table, *columns: str) -> Fact:
-    return Fact(name, {column: feed.columns[column] for column in columns})
+    return Fact(name, {column: feed.columns[column] for column in columns}, sources=(feed,))
 
 
 REVENUE_MART = _exposing(

@@ -1,6 +1,6 @@
 """Playing back how the sources were loaded, for the drills that show an update at work."""
 
-from datetime import datetime
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +32,8 @@ class Deliveries:
 def loaded_before(moment: datetime) -> Column:
     """Whether a row had arrived before ``moment``."""
     return F.col("loaded_at") < moment
+
+
+def loaded_by(day: date) -> Column:
+    """Whether a row had arrived by the end of a UTC day. The scan skips row groups on the other side of it."""
+    return loaded_before(datetime.combine(day + timedelta(days=1), time.min, UTC))

@@ -1,6 +1,6 @@
 """Refreshing, merging, restating and backfilling stored marts, also when a run dies partway."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -9,9 +9,10 @@ from labtally.jobs.corrections import refresh_analog_digital
 from labtally.jobs.merge import merge_bookings, refresh_bookings
 from labtally.jobs.nightly import run_night
 from labtally.jobs.publish import publish_analog_digital_marts, publish_l2_marts, publish_ops_marts
-from labtally.jobs.refresh import refresh, restate
+from labtally.jobs.refresh import MOST_WHOLE_DAYS, refresh, restate
 from labtally.jobs.serve import board_from_marts, serve_scorecard
 from labtally.plans.marts.analog_digital import SPLIT_BOOKINGS_MART, SPLIT_HEALTH_MART
+from labtally.plans.marts.feeds import REVENUE_MART
 from labtally.plans.marts.operations import (
     CASE_MARTS,
     OTD_MART,
@@ -44,6 +45,7 @@ from tests.tables import (
 )
 
 MARCH_2, APRIL_6 = date(2026, 3, 2), date(2026, 4, 6)
+MANY_DAYS = [MARCH_2 + timedelta(days=offset) for offset in range(MOST_WHOLE_DAYS + 1)]
 
 
 @pytest.fixture
@@ -185,6 +187,54 @@ def test_nights_take_each_file_in_once_and_leave_earlier_boards(store, delivered
     assert_equals_full_build(store, tuesday)
 
 
+def test_a_night_stores_only_the_new_files_of_the_revenue_feed(store, delivered):
+    run_night(store, delivered(revenue_feed=[feed_row(day=APRIL_6, revenue=5)]), as_of=MAY_4)
+    april = files_of_month(store, "2026-04")
+
+    run_night(store, delivered(revenue_feed=[feed_row(revenue=7)]), as_of=MAY_5)
+
+    assert files_of_month(store, "2026-04") == april
+    assert rows_of(store.read(REVENUE_MART), "report_date", "revenue") == [(APRIL_6, 5), (MAY_4, 7)]
+
+
+@pytest.mark.parametrize("session", ["spark", "without_broadcasts"])
+def test_a_refresh_that_reaches_many_days_counts_only_the_touched_cases(request, session, tmp_path, monkeypatch):
+    spark = request.getfixturevalue(session)
+    store, folder, counted = Store(spark, str(tmp_path / "store")), tmp_path / "sources", []
+    untouched = [shipment(case=f"K{number}", day=day) for number in range(10) for day in MANY_DAYS]
+    touched = [
+        shipment(on_time=False),
+        shipment(case=None),
+        shipment(l2="Model", account_id="A2"),
+        shipment(l2="Samples", account_id="A2"),
+        shipment(l2="Samples", case=None),
+        shipment(l2="Alloy", case=None, account_id="A2"),
+        shipment(l2="Hardware", l1=None, day=MARCH_2, account_id="A2"),
+        shipment(l2="Hardware", l1=None, day=MARCH_2, case="C2", tat=None),
+        shipment(l2="Shipping", day=MARCH_2, case=None),
+    ]
+    late = [*touched[:2], shipment(is_remake=True, fault="Lab"), *(shipment(day=day) for day in MANY_DAYS)]
+    tagged = account(account_number="A2", market_segment="University")
+    refresh(store, Warehouse(spark, deliver(folder, shipments=untouched + touched)))
+    everything = Warehouse(spark, deliver(folder, shipments=late, accounts=[tagged]))
+    monkeypatch.setattr(
+        "labtally.jobs.refresh.daily_case_totals", lambda rows: counted.append(rows.count()) or daily_case_totals(rows)
+    )
+
+    assert refresh(store, everything) == [*MANY_DAYS, MAY_4]
+    assert max(counted) <= len(touched + late)
+    assert_equals_full_build(store, everything)
+
+
+def test_files_that_a_resumed_backfill_has_seen_count_once_however_many_days_they_reach(store, delivered):
+    backfill(store, delivered(shipments=[shipment(day=MARCH_2), shipment()]), stop_before=APRIL_6)
+    everything = delivered(shipments=[shipment(case="C2", day=day) for day in MANY_DAYS])
+    backfill(store, everything)
+
+    assert refresh(store, everything) == MANY_DAYS
+    assert_equals_full_build(store, everything)
+
+
 @pytest.mark.parametrize("level_by", ["publish", "refresh"])
 def test_a_merged_batch_that_then_reaches_the_source_still_counts_once(spark, store, delivered, tmp_path, level_by):
     publish_l2_marts(spark, delivered(bookings=[booking()], products=[product()]).data_dir, output=store.root)
